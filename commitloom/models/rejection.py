@@ -72,12 +72,11 @@ def commit_features(calls: DataFrame, transfers: DataFrame) -> DataFrame:
         "call_id", "transfer_id", "request_type", "sent_at", "unix_micros(sent_at) AS sent_us"
     )
     order, is_commit = ["sent_us", "call_id"], "request_type = 'COMMIT'"
-    of_transfers = sent.where("transfer_id IS NOT NULL")
     attempts = scan(
-        of_transfers.distinct(),
+        sent.where("transfer_id IS NOT NULL"),
         ["transfer_id"],
         order,
-        like=of_transfers,
+        distinct=True,
         read_us=max_before("if(request_type = 'READ', sent_us, NULL)"),
         attempt=running_sum(f"int({is_commit})"),
     )

@@ -37,10 +37,10 @@ def answer_calls(
     )
     return (
         scan(
-            timeline.distinct(),
+            timeline,
             ["request_uid"],
             ["at_us", "phase", "id"],
-            like=timeline,
+            distinct=True,
             next=following("if(phase = 1, struct(id, status, at_us), NULL)"),
         )
         .where("phase = 0")

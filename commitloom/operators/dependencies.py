@@ -75,7 +75,7 @@ def _dependencies(versions: DataFrame, reads: DataFrame) -> DataFrame:
         ),
     )
     by, order = ["account_key", "amount"], ["at_ms", "phase", "tie"]
-    seen = scan(timeline.distinct(), by, order, like=timeline, newest=previous("version"))
+    seen = scan(timeline, by, order, distinct=True, newest=previous("version"))
     handed_over = "if(phase = 0 AND NOT version.writer <=> newest.writer, newest, NULL)"
     around_reads = (
         scan(seen, by, order, like=timeline, by_another=previous(handed_over))

@@ -24,9 +24,8 @@ ARRIVAL_ORDER = ("seq",)
 def _attach_commits(log: DataFrame, order: tuple[str, ...], **figures: Running) -> DataFrame:
     timed = log.selectExpr("*", f"{TS_MS} AS ts_ms")
     closing = following("if(request_type = 'COMMIT', struct(seq, ts_ms), NULL)", inclusive=True)
-    once = timed.dropDuplicates(["seq"])
     return (
-        scan(once, ["transaction_id"], order, like=timed, closing=closing, **figures)
+        scan(timed, ["transaction_id"], order, distinct=True, closing=closing, **figures)
         .selectExpr("*", "closing.seq AS commit_seq", "closing.ts_ms AS commit_ms")
         .drop("closing")
     )

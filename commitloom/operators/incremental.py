@@ -85,9 +85,10 @@ class IncrementalValidator:
         verdicts, writes = decisions.verdicts(), decisions.accepted_writes()
         if refused is not None:
             verdicts = verdicts.unionByName(refused)
-        stored, _ = side_by_side(
+        stored_verdicts, stored_writes, _ = side_by_side(
             self._spark,
             lambda: self.verdicts.write(step, verdicts),
+            lambda: materialize(writes),
             lambda: self.last_writes.apply(step, writes),
         )
-        return stored, writes
+        return stored_verdicts, stored_writes

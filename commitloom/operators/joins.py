@@ -47,10 +47,10 @@ def events_within(spans: DataFrame, events: DataFrame, by: str) -> DataFrame:
         by, "struct(*) AS event", "0L AS tie", "2 AS side", "stamp AS at_ms", "seq AS at_seq"
     )
     placed = scan(
-        stack(ends.distinct(), marks),
+        stack(ends, marks),
         [by],
         ["at_ms", "at_seq", "side", "tie"],
-        like=stack(ends, marks),
+        distinct=True,
         n_before=running_sum("if(event IS NULL, 0, 1)"),
         last_ms=previous("event.stamp"),
         next_event=following("event"),

@@ -12,9 +12,7 @@ def with_lateness(requests: DataFrame) -> DataFrame:
     Unlike a Spark watermark, which moves between batches, this depends on the log alone, so the
     same requests are late however the log is cut into batches.
     """
-    seen = scan(
-        requests.dropDuplicates(["seq"]), [], ["seq"], like=requests, clock_ms=max_before(TS_MS)
-    )
+    seen = scan(requests, [], ["seq"], distinct=True, clock_ms=max_before(TS_MS))
     return seen.selectExpr(*requests.columns, f"greatest(clock_ms - {TS_MS}, 0) AS lateness_ms")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commitloom.functions.sql import exprs
-from commitloom.operators.slices import cut_points, slice_number
+from commitloom.operators.slices import SAMPLES_PER_SLICE, cut_points, slice_number
 
 SLICES_PER_CORE = 4
 
@@ -30,12 +30,10 @@ class Running:
 
     def window(self, by: Sequence[str], order: Sequence[str]) -> str:
         """SQL for the figure as an ordinary window function."""
-        call = f"{self.function}({self.value})" + (" IGNORE NULLS" * (self.function == "last"))
-        partition = f"PARTITION BY {', '.join(by)}" if by else ""
-        ordering = ", ".join(f"{column} DESC" if self.backward else column for column in order)
+        nulls = "IGNORE NULLS" if self.function == "last" else ""
         end = "CURRENT ROW" if self.inclusive else "1 PRECEDING"
-        frame = f"ROWS BETWEEN UNBOUNDED PRECEDING AND {end}"
-        return f"{call} OVER ({partition} ORDER BY {ordering} {frame})"
+        over = f"{_window(by, order, self.backward)} ROWS BETWEEN UNBOUNDED PRECEDING AND {end}"
+        return f"{self.function}({self.value}) {nulls} OVER ({over})"
 
     def summary(self, order: Sequence[str]) -> str:
         """SQL for the aggregate that stands for a whole slice."""
@@ -77,6 +75,9 @@ def scan(
     rows: DataFrame,
     by: Sequence[str],
     order: Sequence[str],
+    *,
+    distinct: bool = False,
+    prefer: Sequence[str] = (),
     like: DataFrame | None = None,
     **figures: Running,
 ) -> DataFrame:
@@ -84,54 +85,102 @@ def scan(
 
     ``order`` names non-null integer columns; rows that contribute a value must not tie in it.
     Null is an ordinary value of ``by``, and an empty ``by`` makes the whole table one group.
+
+    With ``distinct``, rows that tie in group and order count once: the least by the ``prefer``
+    columns stays. This rides on the window's own shuffle, which makes it the cheap way to drop
+    the copies in a log.
+
     Hot groups are found by sampling ``rows``. If those are costly to compute, pass as ``like``
-    a cheaper table with about the same spread, such as the log before copies are dropped.
+    a cheaper table with about the same spread.
     """
-    hot_slice = _hot_slice(rows if like is None else like, by, order)
+    hot_slice, flooded = _hot_slice(rows if like is None else like, by, order)
+    if distinct and flooded:
+        rows = first_of_each(rows, [*by, *order], prefer)
     if hot_slice is None:
-        return _with_windows(rows, by, order, figures)
+        once = _without_ties(rows, by, order, prefer, figures) if distinct else rows
+        return _with_windows(once, by, order, figures)
 
-    sliced = rows.selectExpr("*", f"{hot_slice} AS _slice")
     piece = [*by, "_slice"]
-    summaries = (
-        sliced.where("_slice IS NOT NULL")
-        .groupBy(*piece)
-        .agg(*exprs(*(f"{figure.summary(order)} AS {name}" for name, figure in figures.items())))
-    )
-    beyond = summaries.selectExpr(
-        *(f"{column} AS _of_{column}" for column in piece),
-        *(
-            f"{replace(figure, value=name, inclusive=False).window(by, ['_slice'])} AS _far_{name}"
-            for name, figure in figures.items()
-        ),
-    )
+    sliced = rows.selectExpr("*", f"{hot_slice} AS _slice")
+    once = _without_ties(sliced, piece, order, prefer, figures) if distinct else sliced
+    ties_matter = prefer or any(figure.function == "sum" for figure in figures.values())
+    beyond = _beyond_each_slice(once if ties_matter else sliced, by, order, figures)
     same_piece = F.expr(" AND ".join(f"{column} <=> _of_{column}" for column in piece))
-    # There are at most two summaries per cut point, and MAX_SLICES bounds the cut points.
+    merged = (f"{figure.merge(name, f'_far_{name}')} AS {name}" for name, figure in figures.items())
+    # There are at most two hot slices per cut point, and MAX_SLICES bounds the cut points.
     return (
-        _with_windows(sliced, piece, order, figures)
+        _with_windows(once, piece, order, figures)
         .join(F.broadcast(beyond), same_piece, "left")
-        .selectExpr(
-            *rows.columns,
-            *(f"{figure.merge(name, f'_far_{name}')} AS {name}" for name, figure in figures.items()),
-        )
+        .selectExpr(*rows.columns, *merged)
     )
 
 
-def _with_windows(
-    rows: DataFrame, by: Sequence[str], order: Sequence[str], figures: dict[str, Running]
-) -> DataFrame:
-    windows = (f"{figure.window(by, order)} AS {name}" for name, figure in figures.items())
-    return rows.selectExpr("*", *windows)
+def first_of_each(rows: DataFrame, key: Sequence[str], prefer: Sequence[str] = ()) -> DataFrame:
+    """One row per key, the least by ``prefer``. Rivals are combined before they are shuffled."""
+    survivor = f"min_by(struct({', '.join(rows.columns)}), struct({', '.join(prefer) or 0})) AS row"
+    return rows.groupBy(*key).agg(F.expr(survivor)).select("row.*")
 
 
-def _hot_slice(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> str | None:
-    """SQL for a row's slice if its group is hot, else null. None if no group is hot."""
+def _hot_slice(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> tuple[str | None, bool]:
+    """SQL for a row's slice, null unless its group is hot, or None if no group is.
+
+    The flag tells whether some rows that tie would alone flood a slice.
+    """
     if not by:
-        return slice_number(order, cut_points(rows, order, SLICES_PER_CORE, min_rows=1))
+        cuts = cut_points(rows, order, min_rows=SAMPLES_PER_SLICE)
+        return slice_number(order, cuts), len(set(cuts)) < len(cuts)
     group = f"xxhash64({', '.join(by)})"
     cuts = cut_points(rows, [group, *order], SLICES_PER_CORE)
     hot = {key for key, n_cuts in Counter(cut[0] for cut in cuts).items() if n_cuts > 1}
     if not hot:
-        return None
+        return None, False
     number = slice_number([group, *order], [cut for cut in cuts if cut[0] in hot])
-    return f"if({group} IN ({', '.join(f'{key}L' for key in sorted(hot))}), {number}, NULL)"
+    is_hot = f"{group} IN ({', '.join(f'{key}L' for key in sorted(hot))})"
+    return f"if({is_hot}, {number}, NULL)", len(set(cuts)) < len(cuts)
+
+
+def _without_ties(
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str],
+    prefer: Sequence[str],
+    figures: dict[str, Running],
+) -> DataFrame:
+    """Drop ties by a window that is sorted as the figures will need it."""
+    backward = all(figure.backward for figure in figures.values())
+    place = f"struct({', '.join(order)})"
+    is_tie = f"lag({place}) OVER ({_window(by, order, backward, prefer)}) <=> {place}"
+    return rows.selectExpr("*", f"{is_tie} AS _is_tie").where("NOT _is_tie").drop("_is_tie")
+
+
+def _with_windows(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], figures: dict[str, Running]
+) -> DataFrame:
+    windows = (f"{figure.window(by, order)} AS {name}" for name, figure in figures.items())
+    return rows.selectExpr("*", *windows)
+
+
+def _beyond_each_slice(
+    sliced: DataFrame, by: Sequence[str], order: Sequence[str], figures: dict[str, Running]
+) -> DataFrame:
+    """For each hot slice, every figure over the group's slices on the far side of it."""
+    piece = [*by, "_slice"]
+    summaries = (f"{figure.summary(order)} AS {name}" for name, figure in figures.items())
+    far = (
+        f"{replace(figure, value=name, inclusive=False).window(by, ['_slice'])} AS _far_{name}"
+        for name, figure in figures.items()
+    )
+    return (
+        sliced.where("_slice IS NOT NULL")
+        .groupBy(*piece)
+        .agg(*exprs(*summaries))
+        .selectExpr(*(f"{column} AS _of_{column}" for column in piece), *far)
+    )
+
+
+def _window(
+    by: Sequence[str], order: Sequence[str], backward: bool, then_by: Sequence[str] = ()
+) -> str:
+    partition = f"PARTITION BY {', '.join(by)}" if by else ""
+    ordering = [f"{column} DESC" if backward else column for column in order]
+    return f"{partition} ORDER BY {', '.join([*ordering, *then_by])}"

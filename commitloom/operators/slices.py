@@ -21,6 +21,8 @@ MAX_SLICES = 100_000
 SAMPLES_PER_SLICE = 20
 MIN_SAMPLE_SIZE = 2_000
 
+MAX_SPELLED_OUT_CUTS = 15
+
 Position = tuple[int, ...]
 
 
@@ -55,15 +57,26 @@ def cut_points(
     return [sample[index * len(sample) // n_slices] for index in range(1, n_slices)]
 
 
-def slice_number(position: Sequence[str], cuts: Sequence[Position]) -> str:
-    """SQL for the number of cut points at or before a row's position, by binary search."""
+def slice_number(position: Sequence[str], cuts: Sequence[Position], first: int = 0) -> str:
+    """SQL for a row's slice, counted from ``first``: a binary search among the cut points.
+
+    A few cut points are spelled out as branches, which Spark compiles; many are kept in an array.
+    """
     if not cuts:
-        return "0"
-    table = f"from_json('{json.dumps(cuts)}', 'ARRAY<ARRAY<BIGINT>>')"
-    own = f"array({', '.join(f'bigint({part})' for part in position)})"
-    strides = ", ".join(str(1 << bit) for bit in reversed(range(len(cuts).bit_length())))
-    return f"""aggregate(array({strides}), 0, (passed, stride) ->
-        if(get({table}, passed + stride - 1) <= {own}, passed + stride, passed))"""
+        return str(first)
+    if len(cuts) > MAX_SPELLED_OUT_CUTS:
+        table = f"from_json('{json.dumps(cuts)}', 'ARRAY<ARRAY<BIGINT>>')"
+        own = f"array({', '.join(f'bigint({part})' for part in position)})"
+        strides = ", ".join(str(1 << bit) for bit in reversed(range(len(cuts).bit_length())))
+        return f"""{first} + aggregate(array({strides}), 0, (passed, stride) ->
+            if(get({table}, passed + stride - 1) <= {own}, passed + stride, passed))"""
+    middle = len(cuts) // 2
+    is_before = "false"
+    for part, bound in reversed(list(zip(position, cuts[middle]))):
+        is_before = f"({part} < {bound}L OR {part} = {bound}L AND {is_before})"
+    before = slice_number(position, cuts[:middle], first)
+    after = slice_number(position, cuts[middle + 1 :], first + middle + 1)
+    return f"if({is_before}, {before}, {after})"
 
 
 def per_slice(

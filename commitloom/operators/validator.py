@@ -41,10 +41,12 @@ _POSITION = ("turn", "seq")
 class Decisions:
     """The outcome of validation.
 
-    ``accesses`` has a row for each commit and key that it reads or writes, and one with a null key
-    for the commit itself. A read is current while the key's last write lies between ``oldest_ok``
-    and ``newest_ok``; the latter is null for a key that is not read, as is ``amount`` for a key
-    that is not written. ``rejections`` has the ``seq`` and ``reason`` of the rejected commits.
+    ``accesses`` has a row for each commit and key that it reads or writes. A read is current while
+    the key's last write lies between ``oldest_ok`` and ``newest_ok``; the latter is null for a key
+    that is not read, as is ``amount`` for a key that is not written. One more row, with a null key,
+    stands for the commit itself and has the least ``newest_ok`` of its reads.
+
+    ``rejections`` has the ``seq`` and ``reason`` of the rejected commits that name any key.
     """
 
     accesses: DataFrame
@@ -52,6 +54,7 @@ class Decisions:
 
     def verdicts(self) -> DataFrame:
         """One row per commit with its status and the reason for it."""
+        reason = "if(newest_ok IS NULL, 'NO_READ', coalesce(reason, 'OK'))"
         return (
             self.accesses.where("account_key IS NULL")
             .join(self.rejections, "seq", "left")
@@ -59,8 +62,8 @@ class Decisions:
                 "seq",
                 "transaction_id",
                 "commit_ms",
-                f"if(reason IS NULL, {ACCEPTED}, {REJECTED}) AS status",
-                "coalesce(reason, 'OK') AS reason",
+                f"if({reason} = 'OK', {ACCEPTED}, {REJECTED}) AS status",
+                f"{reason} AS reason",
             )
         )
 
@@ -91,12 +94,12 @@ def decide_by_time(gathered: DataFrame, last_writes: DataFrame | None = None) ->
     (WRITE_CONFLICT). ``last_writes`` holds the ``stamp`` of each key written before this log.
     """
     entries = gathered.selectExpr(
-        "*", f"posexplode({_with_own_row(NAMED_KEYS)}) AS (index, account_key)"
+        "*", f"posexplode_outer({NAMED_KEYS}) AS (index, key)"
     ).selectExpr(
         "*",
         "bigint(NULL) AS oldest_ok",
-        f"if({IS_READ}, ts_ms - 1, NULL) AS newest_ok",
-        f"if({IS_READ}, NULL, get(writes, index).amount) AS amount",
+        f"if({IS_READ} AND key IS NOT NULL, ts_ms - 1, NULL) AS newest_ok",
+        "get(writes, index).amount AS amount",
     )
     accesses = _accesses(entries)
     return Decisions(accesses, _rejections(accesses, "commit_ms", last_writes))
@@ -109,30 +112,23 @@ def decide_by_version(gathered: DataFrame, last_writes: DataFrame | None = None)
     the version that was read (STALE_READ), or if a key it writes was written at or after its own
     time (WRITE_CONFLICT). ``last_writes`` holds the ``stamp`` of each key written before this log.
     """
-    entries = (
-        gathered.selectExpr("*", f"posexplode({_with_own_row('kvs')}) AS (index, entry)")
-        .where(f"NOT {IS_READ} OR entry.stamp <> 0")
-        .selectExpr(
-            "*",
-            "entry.account_key",
-            "entry.amount",
-            f"if({IS_READ}, entry.stamp, NULL) AS oldest_ok",
-            f"if({IS_READ}, entry.stamp, NULL) AS newest_ok",
-        )
+    version = f"if({IS_READ} AND entry.account_key IS NOT NULL, nullif(entry.stamp, 0), NULL)"
+    entries = gathered.selectExpr("*", "posexplode_outer(kvs) AS (index, entry)").selectExpr(
+        "*",
+        "entry.account_key AS key",
+        f"{version} AS oldest_ok",
+        f"{version} AS newest_ok",
+        "entry.amount",
     )
     accesses = _accesses(entries)
     return Decisions(accesses, _rejections(accesses, "seq", last_writes, warm_up=True))
 
 
-def _with_own_row(entries: str) -> str:
-    """A list with one more, null entry, which becomes the row of the commit itself."""
-    return f"if({IS_READ}, {entries}, concat(coalesce({entries}, array()), array(NULL)))"
-
-
 def _accesses(entries: DataFrame) -> DataFrame:
     is_write = f"NOT {IS_READ} AND account_key IS NOT NULL"
     return materialize(
-        entries.where(f"commit_seq IS NOT NULL AND (account_key IS NOT NULL OR NOT {IS_READ})")
+        entries.where("commit_seq IS NOT NULL")
+        .selectExpr("*", "explode(array(key, NULL)) AS account_key")
         .groupBy(*exprs("commit_seq AS seq", "transaction_id", "commit_ms", "account_key"))
         .agg(
             *exprs(
@@ -187,7 +183,7 @@ def _rejections(
 
 
 def _sliced_checks(accesses: DataFrame, turn: str) -> tuple[DataFrame, int]:
-    checks = accesses.selectExpr(
+    checks = accesses.where("account_key IS NOT NULL").selectExpr(
         f"{turn} AS turn",
         "seq",
         "commit_ms",

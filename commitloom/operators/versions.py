@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from commitloom.functions.sql import exprs
 from commitloom.operators.joins import stack
-from commitloom.operators.scan import Running, max_before, previous, scan
+from commitloom.operators.scan import Running, first_of_each, max_before, previous, scan
 
 HAS_VALID_STAMP = "(stamp > 0)"
 
@@ -72,14 +72,9 @@ def store_versions(balances: DataFrame, writes: DataFrame, **figures: Running) -
     else the write with the lowest id.
     """
     records = store_records(balances, writes.where(HAS_VALID_STAMP))
-    versions = (
-        records.groupBy("account_key", "stamp")
-        .agg(*exprs("min(struct(write_id, amount, transaction_id)) AS first"))
-        .select("account_key", "stamp", "first.*")
-    )
     if not figures:
-        return versions
-    return scan(versions, ["account_key"], ["stamp"], like=records, **figures)
+        return first_of_each(records, ["account_key", "stamp"], prefer=["write_id"])
+    return scan(records, ["account_key"], ["stamp"], distinct=True, prefer=["write_id"], **figures)
 
 
 def with_stored_stamp(writes: DataFrame, stored: DataFrame) -> DataFrame:
@@ -92,10 +87,10 @@ def with_stored_stamp(writes: DataFrame, stored: DataFrame) -> DataFrame:
         stored.selectExpr("account_key", "stamp", "0 AS phase", "0L AS write_id"),
     )
     met = scan(
-        feed.distinct(),
+        feed,
         ["account_key"],
         ["phase", "write_id"],
-        like=feed,
+        distinct=True,
         stored_stamp=max_before(f"if(phase = 0 OR {HAS_VALID_STAMP}, stamp, NULL)"),
     )
     return met.where("phase = 1").drop("phase")
@@ -109,20 +104,16 @@ def read_as_of(reads: DataFrame, versions: DataFrame, rank: str) -> DataFrame:
     Reads and versions are merged into one timeline per key; they are never paired.
     """
     timeline = stack(
-        reads.selectExpr("*", "read_ms AS at_ms", "0 AS phase", "seq AS tie"),
+        reads.selectExpr("*", "0 AS phase"),
         versions.selectExpr(
             "account_key",
             "struct(* EXCEPT (account_key)) AS stored",
-            "stamp AS at_ms",
+            "stamp AS read_ms",
             f"if({rank} IS NULL, 2, 1) AS phase",
-            f"coalesce(~{rank}, 0) AS tie",
+            f"coalesce(~{rank}, 0) AS seq",
+            "0 AS pos",
         ),
     )
-    seen = scan(
-        timeline.distinct(),
-        ["account_key"],
-        ["at_ms", "phase", "tie"],
-        like=timeline,
-        version=previous("stored"),
-    )
+    order = ["read_ms", "phase", "seq", "pos"]
+    seen = scan(timeline, ["account_key"], order, distinct=True, version=previous("stored"))
     return seen.where("phase = 0").select(*reads.columns, "version")

@@ -11,6 +11,9 @@ from commitloom.operators.joins import events_within, lookup, stack
 from commitloom.operators.validator import Decisions, decide_requests, decide_resolved
 from commitloom.sources.tables import Tables, load
 
+# In a raw log, a read tolerates every write up to the millisecond before it.
+_READ_MS = "(newest_ok + 1)"
+
 
 def conflict_blockers(spark: SparkSession, data: Tables) -> DataFrame:
     """Explain each conflict: the keys on which a commit failed and who wrote them first."""
@@ -55,9 +58,9 @@ def transaction_durations(spark: SparkSession, data: Tables) -> DataFrame:
     decisions = decide_requests(load(spark, data, "requests"))
     bucket = "if(duration_ms = 0, 0, shiftleft(1L, length(bin(duration_ms)) - 1))"
     return (
-        _validated_accesses(decisions)
-        .groupBy("seq", "rejected")
-        .agg(*exprs("max(commit_ms - (newest_ok + 1)) AS duration_ms"))
+        decisions.accesses.where("account_key IS NULL AND newest_ok IS NOT NULL")
+        .join(decisions.rejections, "seq", "left")
+        .selectExpr(f"commit_ms - {_READ_MS} AS duration_ms", "reason IS NOT NULL AS rejected")
         .groupBy(*exprs(f"{bucket} AS bucket_ms"))
         .agg(
             *exprs(
@@ -130,7 +133,7 @@ def _conflicts(decisions: Decisions) -> DataFrame:
         .selectExpr(
             "account_key",
             "if(newest_ok IS NULL, 'WRITE_CONFLICT', 'STALE_READ') AS conflict_kind",
-            "coalesce(newest_ok + 1, commit_ms) AS from_ms",
+            f"coalesce({_READ_MS}, commit_ms) AS from_ms",
             "commit_ms AS to_ms",
             "seq AS to_seq",
         )

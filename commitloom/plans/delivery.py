@@ -14,17 +14,16 @@ def client_sequence_gaps(spark: SparkSession, data: Tables) -> DataFrame:
     numbered = load(spark, data, "requests").where(
         "response_host <> '' AND response_port IS NOT NULL AND uid >= 0"
     )
-    present = numbered.groupBy(*caller, "uid").agg(*exprs("min(seq) AS next_seq"))
     return (
-        scan(present, caller, ["uid"], like=numbered, previous_uid=max_before("uid"))
-        .selectExpr("*", "coalesce(previous_uid + 1, 0) AS first_missing")
+        scan(numbered, caller, ["uid"], distinct=True, prefer=["seq"], last_uid=max_before("uid"))
+        .selectExpr("*", "coalesce(last_uid + 1, 0) AS first_missing")
         .where("first_missing < uid")
         .selectExpr(
             *caller,
             "first_missing",
             "uid - 1 AS last_missing",
             "uid - first_missing AS n_missing",
-            "next_seq",
+            "seq AS next_seq",
         )
     )
 

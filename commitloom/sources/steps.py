@@ -24,6 +24,16 @@ from commitloom.sources.tables import (
 STREAM_HISTORY = 3
 
 
+def _step_folders(spark: SparkSession, path: str) -> dict[int, str]:
+    revisions = complete_revisions(spark, f"{path}/step=*")
+    return {int(folder.split("/")[-2].removeprefix("step=")): folder for folder in revisions}
+
+
+def read_steps(spark: SparkSession, path: str) -> DataFrame:
+    """Read a log, such as verdicts or responses, that a stream or the hourly replay has written."""
+    return spark.read.parquet(*_step_folders(spark, str(path)).values())
+
+
 class StepTable:
     """Rows per step: a log when all steps are read, a job's state when only the latest is.
 
@@ -52,8 +62,7 @@ class StepTable:
 
     def steps(self, before: float = math.inf, after: float = -math.inf) -> dict[int, str]:
         """The folder of each fully written step in a range, bounds excluded."""
-        revisions = complete_revisions(self._spark, f"{self._path}/step=*")
-        newest = {int(path.split("/")[-2].removeprefix("step=")): path for path in revisions}
+        newest = _step_folders(self._spark, self._path)
         return {step: path for step, path in newest.items() if after < step < before}
 
     def read(self, before: float = math.inf, after: float = -math.inf) -> DataFrame:

@@ -1,0 +1,5 @@
+"""Tests of the jobs and operators against SQL definitions and brute-force models."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.comparing")

@@ -40,12 +40,11 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     assert len(actual) == len(expected)
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Demand the same columns, types and rows."""
-    table = actual.toArrow()
-    assert table.schema.names == expected.schema.names
-    assert table.schema.types == expected.schema.types
-    assert_same_rows(rows_of(table), rows_of(expected))
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
+    assert_same_rows(rows_of(actual), rows_of(expected))
 
 
 def _same_value(left: object, right: object) -> bool:

@@ -9,8 +9,9 @@ from dataclasses import fields
 from pyspark.sql import DataFrame, SparkSession
 
 from commitloom import models, plans, streaming
+from commitloom.sources.inputs import locate
 from commitloom.sources.schemas import SCHEMAS
-from commitloom.sources.tables import locate, publish
+from commitloom.sources.tables import publish
 from commitloom.streaming import StreamOptions
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
@@ -30,7 +31,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         **dict(arguments["table"]),
     }
     arguments["options"] = StreamOptions(
-        **{field.name: arguments[field.name] for field in fields(StreamOptions) if field.name in arguments}
+        **{
+            field.name: arguments[field.name]
+            for field in fields(StreamOptions)
+            if field.name in arguments
+        }
     )
 
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
@@ -43,12 +48,16 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="commitloom", description="Optimistic transactions on Spark.")
+    parser = argparse.ArgumentParser(
+        prog="commitloom", description="Optimistic transactions on Spark."
+    )
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in JOBS.items():
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
-        command.add_argument("--data", metavar="FOLDER", help="holds <table>.parquet for each input")
+        command.add_argument(
+            "--data", metavar="FOLDER", help="holds <table>.parquet for each input"
+        )
         command.add_argument(
             "--table",
             metavar="NAME=PATH",
@@ -65,23 +74,24 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    if parameter.name == "output":
-        command.add_argument("--output", metavar="FOLDER", required=True, help="gets the job's tables")
-    elif parameter.name == "options":
+    flag = f"--{parameter.name.replace('_', '-')}"
+    if parameter.name == "options":
         command.add_argument("--restart", metavar="FOLDER", help="keeps the progress and the state")
         command.add_argument("--max-files-per-batch", metavar="N", type=int)
         command.add_argument("--trigger-interval", metavar="TIME", help="keep running at this pace")
         command.add_argument(
             "--pause", dest="input_ends", action="store_false", help="more input will follow"
         )
+    elif parameter.name == "output":
+        command.add_argument(flag, metavar="FOLDER", required=True, help="gets the job's tables")
+    elif parameter.default is None:
+        command.add_argument(flag, metavar="PATH")
+    elif parameter.default is parameter.empty:
+        command.add_argument(flag, metavar="N", type=parameter.annotation, required=True)
     else:
+        kind, default = parameter.annotation, parameter.default
         command.add_argument(
-            f"--{parameter.name.replace('_', '-')}",
-            metavar="N",
-            type=parameter.annotation,
-            required=parameter.default is parameter.empty,
-            default=parameter.default,
-            help=None if parameter.default is parameter.empty else "default: %(default)s",
+            flag, metavar="N", type=kind, default=default, help=f"default {default}"
         )
 
 

@@ -37,7 +37,9 @@ ASSIGNED_TRANSACTION_ID = f"""
 """
 
 # The keys of the payload that fits the request's type.
-NAMED_KEYS = "CASE request_type WHEN 'READ' THEN read_keys WHEN 'COMMIT' THEN writes.account_key END"
+NAMED_KEYS = """
+    CASE request_type WHEN 'READ' THEN read_keys WHEN 'COMMIT' THEN writes.account_key END
+"""
 
 
 def numbered_entries(payload: str, *fields: str) -> str:

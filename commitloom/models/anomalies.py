@@ -13,8 +13,9 @@ from commitloom.functions.sql import exprs
 from commitloom.operators.gather import gather
 from commitloom.operators.joins import stack
 from commitloom.operators.scan import previous
+from commitloom.sources.inputs import Tables, load
 from commitloom.sources.scratch import materialize, output_folder, scratch_scope
-from commitloom.sources.tables import Tables, load, publish
+from commitloom.sources.tables import publish
 
 HABITS = ("abandon", "resend", "long_hold", "blind_write")
 CALLER = ("response_host", "response_port")
@@ -45,7 +46,7 @@ def detect_anomalous_clients(
 
 
 def caller_habits(requests: DataFrame) -> DataFrame:
-    """Per caller and ``habit``, how many ``occasions`` it had and how many ``times`` it showed it."""
+    """Per caller and ``habit``, the ``occasions`` it had and the ``times`` it showed the habit."""
     gathered = materialize(
         gather(requests, after_read=previous(IS_READ)).selectExpr(
             *CALLER, f"{IS_READ} AS is_read", "after_read", "commit_ms - ts_ms AS held_ms"
@@ -70,9 +71,10 @@ def caller_habits(requests: DataFrame) -> DataFrame:
 def learn_normal_habits(habits: DataFrame) -> DataFrame:
     """Per ``habit``, its ``normal_share`` and the score above which chance is ruled out."""
     weight = f"least(occasions, {MAX_PEER_WEIGHT})"
+    weighted_times = f"round({weight} * times / occasions)"
     return habits.groupBy("habit").agg(
         *exprs(
-            f"(sum(round({weight} * times / occasions)) + 0.5D) / (sum({weight}) + 1) AS normal_share",
+            f"(sum({weighted_times}) + 0.5D) / (sum({weight}) + 1) AS normal_share",
             f"sqrt(2 * ln(count(*) * {len(HABITS) / FALSE_ALARM_RATE})) AS threshold",
         )
     )

@@ -11,8 +11,9 @@ from commitloom.functions.requests import TS_MS
 from commitloom.functions.sql import exprs
 from commitloom.functions.time import MINUTE_MS, floor_to
 from commitloom.models.holdout import report_metrics
+from commitloom.sources.inputs import Tables, load
 from commitloom.sources.scratch import materialize, output_folder, scratch_scope
-from commitloom.sources.tables import Tables, load, publish
+from commitloom.sources.tables import publish
 
 # 2025-03-10 02:00 UTC.
 DEFAULT_FORECAST_FROM_MS = 1_741_572_000_000
@@ -40,14 +41,17 @@ def forecast_request_rate(
             .agg(*exprs("count(DISTINCT seq) AS n"))
         )
         past = counts.where(f"minute < {start}")
-        first, total = past.selectExpr(f"coalesce(min(minute), {start})", "coalesce(sum(n), 0)").first()
+        extent = past.selectExpr(f"coalesce(min(minute), {start})", "coalesce(sum(n), 0)")
+        first, total = extent.first()
         history = _series(counts, first, start)
 
         period = _best_period(history, start - first)
         phase = f"pmod(minute, {period}) AS phase"
         profile = materialize(history.groupBy(F.expr(phase)).agg(F.avg("n").alias("typical")))
         recent = history.where(f"minute >= {start - HORIZON_MINUTES}").selectExpr("n", phase)
-        level = recent.join(profile, "phase").selectExpr("try_divide(sum(n), round(sum(typical), 3))")
+        level = recent.join(profile, "phase").selectExpr(
+            "try_divide(sum(n), round(sum(typical), 3))"
+        )
         forecast = (
             _series(counts, start, start + HORIZON_MINUTES)
             .selectExpr("*", phase)

@@ -13,8 +13,9 @@ from commitloom.functions.time import CALL_TIMEOUT_MS, HOUR_MS, MINUTE_MS
 from commitloom.models.holdout import DEFAULT_CUTOFF_MS, report_metrics
 from commitloom.operators.correlation import ANSWERED_MS, SENT_MS, answer_calls
 from commitloom.operators.joins import lookup, stack
+from commitloom.sources.inputs import Tables, load
 from commitloom.sources.scratch import materialize, output_folder, scratch_scope
-from commitloom.sources.tables import Tables, load, publish
+from commitloom.sources.tables import publish
 
 FACTORS = {
     "request_type": "request_type",
@@ -42,7 +43,9 @@ def predict_call_latency(
     output = output_folder(spark, output)
     logs = load(spark, data, "client_calls"), load(spark, data, "responses")
     with scratch_scope():
-        calls = materialize(answer_calls(*logs, "request_type", "response_host", timeout_ms=timeout_ms))
+        calls = materialize(
+            answer_calls(*logs, "request_type", "response_host", timeout_ms=timeout_ms)
+        )
         training = calls.where(f"{ANSWERED_MS} < {cutoff_ms}")
         model = publish(train_latency_model(training), f"{output}/model")
         scored = score_latency(calls.where(f"{SENT_MS} >= {cutoff_ms}"), model, timeout_ms)
@@ -77,7 +80,9 @@ def train_latency_model(answered: DataFrame) -> DataFrame:
     return stack(*fitted)
 
 
-def score_latency(calls: DataFrame, model: DataFrame, timeout_ms: int = CALL_TIMEOUT_MS) -> DataFrame:
+def score_latency(
+    calls: DataFrame, model: DataFrame, timeout_ms: int = CALL_TIMEOUT_MS
+) -> DataFrame:
     """Add ``predicted_us`` to calls. A level that the model has not seen has no effect."""
     scored = calls.selectExpr("*", "0D AS total")
     for factor in FACTORS:

@@ -17,8 +17,9 @@ from commitloom.operators.correlation import ANSWERED_MS, SENT_MS, answer_calls
 from commitloom.operators.joins import lookup, stack
 from commitloom.operators.scan import max_before, running_sum, scan
 from commitloom.runtime import side_by_side
+from commitloom.sources.inputs import Tables, load
 from commitloom.sources.scratch import materialize, output_folder, scratch_scope
-from commitloom.sources.tables import Tables, load, publish
+from commitloom.sources.tables import publish
 
 
 def _closeness(gap_us: str) -> str:
@@ -80,7 +81,7 @@ def commit_features(calls: DataFrame, transfers: DataFrame) -> DataFrame:
         read_us=max_before("if(request_type = 'READ', sent_us, NULL)"),
         attempt=running_sum(f"int({is_commit})"),
     )
-    accounts = "if(requested_at <= sent_at, array_union(array(source_key), array(target_key)), NULL)"
+    accounts = "if(requested_at <= sent_at, array_distinct(array(source_key, target_key)), NULL)"
     claims = materialize(
         lookup(attempts.where(is_commit), transfers, ["transfer_id"]).selectExpr(
             *order, "read_us", "attempt", f"explode_outer({accounts}) AS account_key"
@@ -98,7 +99,7 @@ def commit_features(calls: DataFrame, transfers: DataFrame) -> DataFrame:
 
 
 def train_rejection_model(labelled: DataFrame) -> DataFrame:
-    """Fit a ``weight`` per ``feature`` to commits that have the features and ``rejected``, 0 or 1."""
+    """Fit a ``weight`` per ``feature`` to commits with their features and ``rejected``, 0 or 1."""
     spark = labelled.sparkSession
     # One featureless commit of each fate keeps the fit finite when the log shows only one, or none.
     prior = spark.range(2).selectExpr(*(f"0 AS {name}" for name in FEATURES), "id AS rejected")
@@ -122,7 +123,9 @@ def score_rejection(features: DataFrame, model: DataFrame) -> DataFrame:
 
 
 def _labels(calls: DataFrame, responses: DataFrame, timeout_ms: int) -> DataFrame:
-    answered = answer_calls(calls.where("request_type = 'COMMIT'"), responses, timeout_ms=timeout_ms)
+    answered = answer_calls(
+        calls.where("request_type = 'COMMIT'"), responses, timeout_ms=timeout_ms
+    )
     return answered.where(f"status IN ({ACCEPTED}, {REJECTED})").selectExpr(
         "call_id", f"{ANSWERED_MS} AS answered_ms", f"int(status = {REJECTED}) AS rejected"
     )
@@ -137,6 +140,6 @@ def _area_under_roc(scored: DataFrame) -> DataFrame:
         .selectExpr(
             "sum(positives) AS n_rejected",
             "sum(negatives) AS n_accepted",
-            "try_divide(sum(positives * outscored), double(n_rejected) * n_accepted) AS area_under_roc",
+            "sum(positives * outscored) / nullif(double(n_rejected) * n_accepted, 0) AS roc_area",
         )
     )

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 
 from commitloom.functions.requests import HAS_TRANSACTION_ID, READ_ANSWERED
 from commitloom.functions.sql import MAX_LONG, exprs
+from commitloom.functions.versions import STORED_AMOUNT
 from commitloom.operators.entries import explode_entries
 from commitloom.operators.graphs import cyclic_components, spread_least_label, with_end_labels
 from commitloom.operators.joins import stack
 from commitloom.operators.scan import following, previous, scan
-from commitloom.operators.versions import STORED_AMOUNT, store_versions
+from commitloom.operators.versions import store_versions
 from commitloom.runtime import side_by_side
 from commitloom.sources.scratch import materialize
 
@@ -22,7 +23,9 @@ def amounts_read(responses: DataFrame) -> DataFrame:
     return entries.selectExpr("* EXCEPT (amount)", f"{STORED_AMOUNT} AS amount")
 
 
-def transactions_on_cycles(balances: DataFrame, writes: DataFrame, responses: DataFrame) -> DataFrame:
+def transactions_on_cycles(
+    balances: DataFrame, writes: DataFrame, responses: DataFrame
+) -> DataFrame:
     """The stored transactions that no serial order can explain, each with its ``component``."""
     writer = "nullif(transaction_id, '')"
     versions = materialize(
@@ -95,8 +98,9 @@ def taint_times(writes: DataFrame) -> DataFrame:
     """
     key = "concat('key ', account_key)"
     commit = "concat('commit ', stamp, ' ', transaction_id)"
+    inward, outward = f"{key}, {commit}, stamp", f"{commit}, {key}, {MAX_LONG}L"
     edges = writes.where(HAS_TRANSACTION_ID).selectExpr(
-        f"stack(2, {key}, {commit}, stamp, {commit}, {key}, {MAX_LONG}L) AS (source, target, below)",
+        f"stack(2, {inward}, {outward}) AS (source, target, below)",
         "stamp AS at_least",
         "stamp AS place",
     )

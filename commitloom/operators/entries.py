@@ -25,14 +25,16 @@ def explode_entries(rows: DataFrame, payload: str) -> DataFrame:
     )
 
 
-def attach_entries(requests: DataFrame, entries: DataFrame) -> DataFrame:
-    """Give each request the ordered list of its ``entries``; no list outgrows its own payload."""
+def attach_entries(requests: DataFrame, entries: DataFrame, copies: bool = False) -> DataFrame:
+    """Give each request the ordered list of its ``entries``; no list outgrows its own payload.
+
+    Set ``copies`` if ``requests`` may hold a ``seq`` more than once and so be skewed.
+    """
     lists = entries.groupBy("seq").agg(
         *exprs("sort_array(collect_list(struct(pos, * EXCEPT (seq, pos)))) AS found")
     )
-    return lookup(requests, lists, ["seq"]).selectExpr(
-        *requests.columns, "coalesce(found, array()) AS entries"
-    )
+    joined = lookup(requests, lists, ["seq"]) if copies else requests.join(lists, "seq", "left")
+    return joined.selectExpr(*requests.columns, "coalesce(found, array()) AS entries")
 
 
 def flatten_entries(requests: DataFrame) -> DataFrame:

@@ -7,13 +7,7 @@ id can hold any number of READs.
 
 from pyspark.sql import DataFrame
 
-from commitloom.functions.requests import (
-    HAS_TRANSACTION_ID,
-    IS_COMMIT,
-    IS_READ,
-    NAMED_KEYS,
-    TS_MS,
-)
+from commitloom.functions.requests import HAS_TRANSACTION_ID, IS_COMMIT, IS_READ, NAMED_KEYS, TS_MS
 from commitloom.functions.sql import exprs
 from commitloom.operators.scan import Running, following, scan
 

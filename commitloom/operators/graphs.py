@@ -5,7 +5,6 @@ log. Moving one edge per Spark job would never finish, so these operators let ea
 whole paths inside a bounded piece of the graph, or shrink the graph geometrically.
 """
 
-import math
 from functools import reduce
 from itertools import count
 
@@ -16,11 +15,11 @@ from commitloom.functions.sql import MAX_LONG, MIN_LONG, exprs
 from commitloom.operators import subgraphs
 from commitloom.operators.joins import lookup, stack
 from commitloom.operators.slices import (
-    MAX_SLICES,
     cut_points,
     max_slice_rows,
     min_slice_rows,
     per_slice,
+    slice_count,
     slice_number,
 )
 from commitloom.sources.scratch import LoopState, materialize
@@ -43,6 +42,7 @@ def spread_least_label(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     while True:
         offers = improved.selectExpr("node AS source", "label")
         entering = lookup(sliced.select("slice", "source"), offers, ["source"], "inner").distinct()
+        # One row per slice, so MAX_SLICES bounds this broadcast.
         entered = F.broadcast(entering.select("slice").distinct())
         work = stack(sliced.join(entered, "slice", "left_semi"), entering)
         reached = per_slice(work, len(cuts) + 1, subgraphs.flood, schema)
@@ -125,16 +125,22 @@ def cyclic_components(edges: DataFrame) -> DataFrame:
 
         large = lookup(classed, large_roots, ["root"], "left_semi")
         along = large.selectExpr(
-            "source", "target", f"{MAX_LONG}L AS below", f"{MIN_LONG}L AS at_least", "source AS place"
+            "source",
+            "target",
+            f"{MAX_LONG}L AS below",
+            f"{MIN_LONG}L AS at_least",
+            "source AS place",
         )
         rooted = spread_least_label(along, large_roots.selectExpr("root AS node", "root AS label"))
         found.append(rooted.withColumnRenamed("label", "component"))
         found.append(_search_classes(lookup(classed, large_roots, ["root"], "left_anti"), n_edges))
-        edges = materialize(lookup(large, rooted.selectExpr("node AS source"), ["source"], "left_anti"))
+        edges = materialize(
+            lookup(large, rooted.selectExpr("node AS source"), ["source"], "left_anti")
+        )
 
 
 def _search_classes(classed: DataFrame, n_edges: int) -> DataFrame:
-    n_slices = min(math.ceil((n_edges + 1) / min_slice_rows(classed.sparkSession)), MAX_SLICES)
+    n_slices = slice_count(classed.sparkSession, n_edges)
     sliced = classed.selectExpr("source", "target", f"pmod(hash(root), {n_slices}) AS slice")
     return per_slice(sliced, n_slices, subgraphs.cycles, "node BIGINT, component BIGINT")
 

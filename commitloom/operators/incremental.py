@@ -2,44 +2,26 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from commitloom.functions.sql import MIN_LONG
 from commitloom.operators.gather import gather, gather_resolved, open_reads
 from commitloom.operators.joins import lookup
 from commitloom.operators.validator import decide_by_time, decide_by_version
-from commitloom.operators.versions import NEWEST_WINS, apply_writes, opening_versions
 from commitloom.runtime import side_by_side
+from commitloom.sources.balance_store import BalanceStore
 from commitloom.sources.schemas import SCHEMAS
 from commitloom.sources.scratch import materialize
-from commitloom.sources.steps import KeyedTable, StepTable
+from commitloom.sources.steps import STATE_HISTORY, StepTable
 
 VERDICT_SCHEMA = "seq BIGINT, transaction_id STRING, commit_ms BIGINT, status INT, reason STRING"
-STORE_SCHEMA = "account_key STRING, amount DOUBLE, stamp BIGINT, n_writes BIGINT"
 
 _GATHER = {"requests": gather, "resolved_requests": gather_resolved}
 _DECIDE = {"requests": decide_by_time, "resolved_requests": decide_by_version}
 
 
-class BalanceStore(KeyedTable):
-    """The newest version of every account, and how many writes the account has received."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, STORE_SCHEMA, ["account_key"], NEWEST_WINS)
-
-    def start_from(self, balances: DataFrame) -> None:
-        """Fill a new store with the opening balances; an existing store is left as it is."""
-        if not self.exists():
-            self.upsert(MIN_LONG, opening_versions(balances).selectExpr("*", "0 AS n_writes"))
-
-    def apply(self, step: int, writes: DataFrame) -> DataFrame:
-        """Merge a step's stamped writes. Returns the newest write of each key among them."""
-        return self.upsert(step, apply_writes(writes.limit(0), writes))
-
-
 class OpenReads(StepTable):
     """The READs of a log that no COMMIT has closed so far."""
 
-    def __init__(self, spark: SparkSession, path: str, log: str = "requests", keep: int | None = None):
-        super().__init__(spark, path, SCHEMAS[log], keep)
+    def __init__(self, spark: SparkSession, path: str, log: str = "requests"):
+        super().__init__(spark, path, SCHEMAS[log], keep=STATE_HISTORY)
         self._gather = _GATHER[log]
 
     def gather(self, step: int, requests: DataFrame) -> DataFrame:
@@ -57,19 +39,12 @@ class IncrementalValidator:
     """Decides consecutive pieces of a log with the verdicts that the whole log would get.
 
     Between the pieces it keeps, under ``state``, the open READs and the last accepted write of
-    every key. ``keep`` limits the history of the former, as in ``StepTable``.
+    every key.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        state: str,
-        verdicts: str,
-        log: str = "requests",
-        keep: int | None = None,
-    ):
+    def __init__(self, spark: SparkSession, state: str, verdicts: str, log: str = "requests"):
         self._spark, self._decide = spark, _DECIDE[log]
-        self.open_reads = OpenReads(spark, f"{state}/open_reads", log, keep)
+        self.open_reads = OpenReads(spark, f"{state}/open_reads", log)
         self.last_writes = BalanceStore(spark, f"{state}/last_writes")
         self.verdicts = StepTable(spark, verdicts, VERDICT_SCHEMA)
 

@@ -27,43 +27,46 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return left.join(right, ["_key_hash", *on], how).drop("_key_hash")
 
 
-def events_within(spans: DataFrame, events: DataFrame, by: str) -> DataFrame:
+def events_within(
+    spans: DataFrame, events: DataFrame, by: str, span_id: Sequence[str]
+) -> DataFrame:
     """Count the events of the same key inside each span, without pairing spans with events.
 
     Events lie at ``(stamp, seq)``. A span starts at the millisecond ``from_ms``, inclusive, and
-    ends just before ``(to_ms, to_seq)``. Spans are taken once each; those that hold any event are
-    returned with ``n_events`` and ``first_event``, the earliest event as a struct.
+    ends just before ``(to_ms, to_seq)``. Spans are taken once per key and ``span_id``, a list of
+    integer columns. Those that hold any event are returned with ``n_events`` and ``first_event``,
+    the earliest event as a struct.
 
     Both ends of every span are placed among the key's events. The count is the difference of the
     running event numbers found there, so the work is linear however much the spans overlap.
     """
+    ties = {f"tie_{column}": column for column in span_id}
     ends = spans.where("from_ms <= to_ms").selectExpr(
         by,
         "struct(*) AS span",
-        "xxhash64(*) AS tie",
-        f"stack(2, -1, from_ms, {MIN_LONG}L, 1, to_ms, to_seq) AS (side, at_ms, at_seq)",
+        f"stack(2, from_ms, {MIN_LONG}L, -1, to_ms, to_seq, 1) AS (at_ms, at_seq, side)",
+        *(f"{column} AS {tie}" for tie, column in ties.items()),
     )
     marks = events.selectExpr(
-        by, "struct(*) AS event", "0L AS tie", "2 AS side", "stamp AS at_ms", "seq AS at_seq"
+        by, "struct(*) AS event", "stamp AS at_ms", "seq AS at_seq", "2 AS side"
     )
     placed = scan(
-        stack(ends, marks),
+        stack(ends, marks).fillna(0, list(ties)),
         [by],
-        ["at_ms", "at_seq", "side", "tie"],
+        ["at_ms", "at_seq", "side", *ties],
         distinct=True,
-        n_before=running_sum("if(event IS NULL, 0, 1)"),
+        n_before=running_sum("int(event IS NOT NULL)"),
         last_ms=previous("event.stamp"),
-        next_event=following("event"),
+        next=following("event"),
     )
+    # Each end can tell by itself whether its span is empty, so empty spans are not shuffled again.
+    occupied = """CASE side
+        WHEN -1 THEN next.stamp < span.to_ms OR next.stamp = span.to_ms AND next.seq < span.to_seq
+        WHEN 1 THEN last_ms >= span.from_ms
+    END"""
     return (
-        placed.where(
-            """side = 1 AND last_ms >= span.from_ms
-            OR side = -1 AND array(next_event.stamp, next_event.seq) < array(span.to_ms, span.to_seq)
-                AND next_event IS NOT NULL"""
-        )
+        placed.where(occupied)
         .groupBy("span")
-        .agg(
-            *exprs("sum(side * n_before) AS n_events", "min_by(next_event, side) AS first_event")
-        )
+        .agg(*exprs("sum(side * n_before) AS n_events", "min_by(next, side) AS first_event"))
         .select("span.*", "n_events", "first_event")
     )

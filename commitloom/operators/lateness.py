@@ -19,5 +19,9 @@ def with_lateness(requests: DataFrame) -> DataFrame:
 def late_verdicts(late: DataFrame) -> DataFrame:
     """Reject the COMMITs among late requests: their turn has passed."""
     return late.where(IS_COMMIT).selectExpr(
-        "seq", "transaction_id", f"{TS_MS} AS commit_ms", f"{REJECTED} AS status", "'LATE' AS reason"
+        "seq",
+        "transaction_id",
+        f"{TS_MS} AS commit_ms",
+        f"{REJECTED} AS status",
+        "'LATE' AS reason",
     )

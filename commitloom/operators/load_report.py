@@ -45,7 +45,9 @@ def tally(answered: DataFrame) -> DataFrame:
     )
     return (
         verdicts.unionByName(completions)
-        .groupBy(*exprs(f"{floor_to('at_ms', REPORT_INTERVAL_MS)} AS slot_ms", "kind", "latency_ms"))
+        .groupBy(
+            *exprs(f"{floor_to('at_ms', REPORT_INTERVAL_MS)} AS slot_ms", "kind", "latency_ms")
+        )
         .agg(*exprs("count(*) AS n"))
     )
 

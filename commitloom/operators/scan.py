@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commitloom.functions.sql import exprs
-from commitloom.operators.slices import SAMPLES_PER_SLICE, cut_points, slice_number
+from commitloom.operators.slices import SAMPLES_PER_SLICE, Position, cut_points, slice_number
 
 SLICES_PER_CORE = 4
 
@@ -93,15 +93,16 @@ def scan(
     Hot groups are found by sampling ``rows``. If those are costly to compute, pass as ``like``
     a cheaper table with about the same spread.
     """
-    hot_slice, flooded = _hot_slice(rows if like is None else like, by, order)
-    if distinct and flooded:
+    group = [f"xxhash64({', '.join(by)})"] if by else []
+    cuts = _cuts_in_hot_groups(rows if like is None else like, group, order)
+    if distinct and len(set(cuts)) < len(cuts):
+        # Some rows tie so often that they alone fill a slice, and no cut can separate them.
         rows = first_of_each(rows, [*by, *order], prefer)
-    if hot_slice is None:
+    if by and not cuts:
         once = _without_ties(rows, by, order, prefer, figures) if distinct else rows
         return _with_windows(once, by, order, figures)
 
-    piece = [*by, "_slice"]
-    sliced = rows.selectExpr("*", f"{hot_slice} AS _slice")
+    piece, sliced = [*by, "_slice"], _sliced(rows, group, order, cuts)
     once = _without_ties(sliced, piece, order, prefer, figures) if distinct else sliced
     ties_matter = prefer or any(figure.function == "sum" for figure in figures.values())
     beyond = _beyond_each_slice(once if ties_matter else sliced, by, order, figures)
@@ -121,22 +122,24 @@ def first_of_each(rows: DataFrame, key: Sequence[str], prefer: Sequence[str] = (
     return rows.groupBy(*key).agg(F.expr(survivor)).select("row.*")
 
 
-def _hot_slice(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> tuple[str | None, bool]:
-    """SQL for a row's slice, null unless its group is hot, or None if no group is.
+def _cuts_in_hot_groups(rows: DataFrame, group: list[str], order: Sequence[str]) -> list[Position]:
+    """The cut points inside groups that fill at least one slice. A whole table always does."""
+    if not group:
+        return cut_points(rows, order, min_rows=SAMPLES_PER_SLICE)
+    cuts = cut_points(rows, [*group, *order], SLICES_PER_CORE)
+    per_group = Counter(cut[0] for cut in cuts)
+    return [cut for cut in cuts if per_group[cut[0]] > 1]
 
-    The flag tells whether some rows that tie would alone flood a slice.
-    """
-    if not by:
-        cuts = cut_points(rows, order, min_rows=SAMPLES_PER_SLICE)
-        return slice_number(order, cuts), len(set(cuts)) < len(cuts)
-    group = f"xxhash64({', '.join(by)})"
-    cuts = cut_points(rows, [group, *order], SLICES_PER_CORE)
-    hot = {key for key, n_cuts in Counter(cut[0] for cut in cuts).items() if n_cuts > 1}
-    if not hot:
-        return None, False
-    number = slice_number([group, *order], [cut for cut in cuts if cut[0] in hot])
-    is_hot = f"{group} IN ({', '.join(f'{key}L' for key in sorted(hot))})"
-    return f"if({is_hot}, {number}, NULL)", len(set(cuts)) < len(cuts)
+
+def _sliced(
+    rows: DataFrame, group: list[str], order: Sequence[str], cuts: list[Position]
+) -> DataFrame:
+    """Add each row's ``_slice``, which is null outside the hot groups."""
+    number = slice_number([*group, *order], cuts)
+    if not group:
+        return rows.selectExpr("*", f"{number} AS _slice").repartitionById(len(cuts) + 1, "_slice")
+    hot = ", ".join(sorted({f"{cut[0]}L" for cut in cuts}))
+    return rows.selectExpr("*", f"if({group[0]} IN ({hot}), {number}, NULL) AS _slice")
 
 
 def _without_ties(

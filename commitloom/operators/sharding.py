@@ -72,7 +72,9 @@ def place_keys(loads: DataFrame, links: DataFrame, n_shards: int) -> DataFrame:
 
     coarse = stack(
         keys.selectExpr(f"{bundle('node')} AS source", f"{bundle('node')} AS target", "load"),
-        links.selectExpr(f"{bundle('source')} AS source", f"{bundle('target')} AS target", "weight"),
+        links.selectExpr(
+            f"{bundle('source')} AS source", f"{bundle('target')} AS target", "weight"
+        ),
     )
     graph = (
         coarse.groupBy("source", "target")

@@ -28,12 +28,21 @@ Position = tuple[int, ...]
 
 def min_slice_rows(spark: SparkSession) -> int:
     """The size below which a slice is not worth a task of its own."""
-    return int(spark.conf.get(MIN_ROWS_SETTING, "50000"))
+    return int(spark.conf.get(MIN_ROWS_SETTING, "25000"))
 
 
 def max_slice_rows(spark: SparkSession) -> int:
     """The size that a task is expected to hold in memory."""
-    return int(spark.conf.get(MAX_ROWS_SETTING, "2000000"))
+    return int(spark.conf.get(MAX_ROWS_SETTING, "1000000"))
+
+
+def slice_count(
+    spark: SparkSession, n_rows: int, per_core: int = 1, min_rows: int | None = None
+) -> int:
+    """Enough slices to keep every core busy and each within memory, but none that is tiny."""
+    cores = spark.sparkContext.defaultParallelism
+    wanted = max(per_core * cores, math.ceil(n_rows / max_slice_rows(spark)))
+    return max(1, min(wanted, n_rows // (min_rows or min_slice_rows(spark)), MAX_SLICES))
 
 
 def cut_points(
@@ -44,13 +53,9 @@ def cut_points(
     ``position`` lists non-null integer expressions, compared left to right. A position that alone
     fills a slice is returned more than once. ``rows`` is read twice and should be cheap to read.
     """
-    spark = rows.sparkSession
     n_rows = rows.count()
-    wanted = max(
-        per_core * spark.sparkContext.defaultParallelism, math.ceil(n_rows / max_slice_rows(spark))
-    )
-    n_slices = min(wanted, n_rows // (min_rows or min_slice_rows(spark)), MAX_SLICES)
-    if n_slices < 2:
+    n_slices = slice_count(rows.sparkSession, n_rows, per_core, min_rows)
+    if n_slices == 1:
         return []
     fraction = min(1.0, max(MIN_SAMPLE_SIZE, SAMPLES_PER_SLICE * n_slices) / n_rows)
     sample = sorted(map(tuple, rows.selectExpr(*position).sample(fraction, seed=0).collect()))

@@ -1,12 +1,13 @@
--- The reason for each of the `commits` (seq, ms), given their `read_sets` and `write_sets`. A commit
+-- The reason for each of the `commits` (seq, ms), given `read_sets` and `write_sets`. A commit
 -- wins if it read something and no earlier commit that threatens it wins. Only one set of winners
 -- fits that rule, and applying the rule over and over arrives at it.
 threats AS MATERIALIZED (
     SELECT c.seq, rival.seq AS rival_seq, read_ms IS NOT NULL AS to_read
-    FROM (SELECT seq, account_key, read_ms FROM read_sets FULL JOIN write_sets USING (seq, account_key))
+    FROM (FROM read_sets FULL JOIN write_sets USING (seq, account_key))
     JOIN commits c USING (seq)
     JOIN (FROM write_sets JOIN commits USING (seq)) rival USING (account_key)
-    WHERE rival.ms BETWEEN coalesce(read_ms, c.ms) AND c.ms AND (rival.ms, rival.seq) < (c.ms, c.seq)
+    WHERE rival.ms BETWEEN coalesce(read_ms, c.ms) AND c.ms
+        AND (rival.ms, rival.seq) < (c.ms, c.seq)
 ),
 guesses(n, winners) AS (
     SELECT 0, []::BIGINT[]

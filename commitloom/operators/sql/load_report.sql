@@ -18,7 +18,8 @@ windows AS (
     FROM events, range(1, 7) slides(ahead) GROUP BY window_end_ms
 ),
 ranks AS (
-    SELECT *, [least(greatest(q * (n_completed + 1), 1), n_completed) FOR q IN [0.5, 0.99, 0.999]] AS ranks
+    SELECT *,
+        [least(greatest(q * (n_completed + 1), 1), n_completed) FOR q IN [0.5, 0.99, 0.999]] ranks
     FROM windows
 ),
 quantiles AS (

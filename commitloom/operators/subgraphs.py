@@ -28,10 +28,14 @@ def flood(rows: pa.Table) -> pa.Table:
     """Carry the labels given at some sources as far as the edges allow, least label first."""
     edges, seeds = rows.filter(rows["label"].is_null()), rows.filter(rows["label"].is_valid())
     nodes, source, target = _numbered(edges)
-    steps = zip(target.tolist(), *(edges[name].to_numpy().tolist() for name in ("below", "at_least")))
+    steps = zip(
+        target.tolist(), *(edges[name].to_numpy().tolist() for name in ("below", "at_least"))
+    )
     leaving = _by_node(len(nodes), source, list(steps))
 
-    waiting = sorted(zip(seeds["label"].to_pylist(), pc.index_in(seeds["source"], nodes).to_pylist()))
+    waiting = sorted(
+        zip(seeds["label"].to_pylist(), pc.index_in(seeds["source"], nodes).to_pylist())
+    )
     labels: dict[int, int] = {}
     while waiting:
         label, node = heapq.heappop(waiting)

@@ -151,35 +151,41 @@ def _rejections(
     """
     checks, n_slices = _sliced_checks(accesses, turn)
     stages = [checks]
-    if warm_up and n_slices > 1:
+    if warm_up and n_slices > 2:
         stages.insert(0, checks.withColumn("oldest_ok", F.expr("bigint(NULL)")))
 
-    swept = earlier = empty_table(accesses.sparkSession, SWEEP_SCHEMA)
+    known = empty_table(accesses.sparkSession, f"{SWEEP_SCHEMA}, inherited BIGINT")
+    earlier = known
     if last_writes is not None:
-        swept = stack(swept, checks.select("slice", "account_key").distinct())
-        earlier = last_writes.join(checks, "account_key", "left_semi").selectExpr(
+        needed = checks.select("slice", "account_key").distinct()
+        earlier = last_writes.join(needed, "account_key", "left_semi").selectExpr(
             "-1 AS slice", "account_key", "stamp AS written"
         )
+        if n_slices > 1:
+            earlier = materialize(earlier)
+        known = _with_inherited(stack(known, needed), earlier)
 
     state = LoopState()
     for stage in stages:
         pending = list(range(n_slices))
         while pending:
             log.info("Deciding %d of %d slices", len(pending), n_slices)
-            is_pending = F.expr(f"slice IN ({', '.join(map(str, pending))})")
-            assumptions = (
-                _with_inherited(swept, earlier)
-                .where("inherited IS NOT NULL")
-                .selectExpr("slice", "account_key", "inherited AS assumed")
+            is_pending = F.expr(
+                f"slice IN ({', '.join(map(str, pending))})" if len(pending) < n_slices else "true"
             )
-            decided = per_slice(
-                stack(stage, assumptions).where(is_pending), n_slices, sweep_slice, SWEEP_SCHEMA
+            assumptions = known.where("inherited IS NOT NULL").selectExpr(
+                "slice", "account_key", "inherited AS assumed"
             )
-            kept = swept.where(~is_pending) if len(pending) < n_slices else swept.limit(0)
-            swept = state.replace(kept.unionByName(decided))
-            # What the last slice writes concerns no other slice.
-            pending = [] if pending == [n_slices - 1] else _misled_slices(swept, earlier)
-    return swept.where("seq IS NOT NULL").select("seq", "reason")
+            work = stack(stage, assumptions).where(is_pending)
+            swept = stack(
+                known.where(~is_pending), per_slice(work, n_slices, sweep_slice, SWEEP_SCHEMA)
+            )
+            if pending == [n_slices - 1] and stage is checks:
+                # What the last slice writes concerns no other slice.
+                return state.replace(_rejected_in(swept))
+            known = state.replace(_with_inherited(swept, earlier))
+            pending = _misled_slices(known)
+    return _rejected_in(known)
 
 
 def _sliced_checks(accesses: DataFrame, turn: str) -> tuple[DataFrame, int]:
@@ -211,6 +217,7 @@ def _spread_large_commits(checks: DataFrame, cuts: list[Position]) -> DataFrame:
     shifted = checks.selectExpr(
         "*", f"if(writes_if OR newest_ok IS NULL, 0, coalesce({shift}, 0)) AS shift"
     )
+    in_part, in_commit = "part, commit_ms, false", f"0, {MIN_LONG}L, NULL"
     links = (
         shifted.where("shift > 0")
         .select("turn", "seq", "commit_ms", "slice", F.col("shift").alias("part"))
@@ -218,7 +225,7 @@ def _spread_large_commits(checks: DataFrame, cuts: list[Position]) -> DataFrame:
         .selectExpr(
             "* EXCEPT (part)",
             f"concat('{uuid.uuid4()}', seq) AS account_key",
-            f"stack(2, part, commit_ms, false, 0, {MIN_LONG}L, NULL) AS (shift, newest_ok, writes_if)",
+            f"stack(2, {in_part}, {in_commit}) AS (shift, newest_ok, writes_if)",
         )
     )
     return stack(shifted, links).withColumn("slice", F.expr("slice - shift")).drop("shift")
@@ -227,18 +234,20 @@ def _spread_large_commits(checks: DataFrame, cuts: list[Position]) -> DataFrame:
 def _with_inherited(swept: DataFrame, earlier: DataFrame) -> DataFrame:
     """Add to what each slice knows of a key the last write that the slices before it left.
 
-    However hot a key is, it has at most one row per slice here.
+    However hot a key is, it has at most one row per slice here. Rejections have no key and pass
+    through, spread by their ``seq``.
     """
-    inherited = max_before("written").window(["account_key"], ["slice"])
-    return stack(swept.where("account_key IS NOT NULL"), earlier).selectExpr(
-        "*", f"{inherited} AS inherited"
-    )
+    inherited = F.expr(max_before("written").window(["account_key", "seq"], ["slice"]))
+    return stack(swept, earlier).withColumn("inherited", inherited).where("slice >= 0")
 
 
-def _misled_slices(swept: DataFrame, earlier: DataFrame) -> list[int]:
+def _misled_slices(known: DataFrame) -> list[int]:
     """The slices that assumed a wrong last write where it may have changed a verdict."""
-    misled = _with_inherited(swept, earlier).where(
-        """NOT inherited <=> assumed
-        AND (inherited NOT BETWEEN safe_from AND safe_to OR assumed NOT BETWEEN safe_from AND safe_to)"""
+    misled = known.where("NOT inherited <=> assumed").where(
+        "least(inherited, assumed) < safe_from OR greatest(inherited, assumed) > safe_to"
     )
     return sorted(row.slice for row in misled.select("slice").distinct().collect())
+
+
+def _rejected_in(swept: DataFrame) -> DataFrame:
+    return swept.where("seq IS NOT NULL").select("seq", "reason")

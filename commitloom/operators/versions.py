@@ -1,37 +1,30 @@
-"""The versioned balance store: an opening snapshot plus stamped writes, the newest stamp winning.
-
-A stamp is the time of the commit that wrote a value, in epoch milliseconds.
-"""
+"""The versioned store: opening balances plus stamped writes, of which the newest wins."""
 
 from pyspark.sql import DataFrame
 
 from commitloom.functions.sql import exprs
+from commitloom.functions.versions import (
+    HAS_VALID_STAMP,
+    NEWEST_WINS,
+    STORED_AMOUNT,
+    STORED_STAMP,
+    WRITE_TIME_US,
+)
 from commitloom.operators.joins import stack
 from commitloom.operators.scan import Running, first_of_each, max_before, previous, scan
 
-HAS_VALID_STAMP = "(stamp > 0)"
-
-# A stored null reads as 0, and the store keeps its write times in microseconds.
-STORED_AMOUNT = "coalesce(amount, 0)"
-STORED_STAMP = "coalesce(write_time_us div 1000, 0)"
-
-# How the rows of one account combine: the newest stamp wins, and of equals the one stored first.
-NEWEST_WINS = (
-    "max_by(amount, struct(stamp, ~step)) AS amount",
-    "max(stamp) AS stamp",
-    "sum(n_writes) AS n_writes",
-)
-
 
 def opening_versions(balances: DataFrame) -> DataFrame:
     """The ``amount`` and ``stamp`` that a read finds for each account of a balance table."""
-    return balances.selectExpr("account_key", f"{STORED_AMOUNT} AS amount", f"{STORED_STAMP} AS stamp")
+    return balances.selectExpr(
+        "account_key", f"{STORED_AMOUNT} AS amount", f"{STORED_STAMP} AS stamp"
+    )
 
 
 def as_balances(versions: DataFrame, *extra: str) -> DataFrame:
     """One version per account in the layout of the balance table, followed by ``extra`` columns."""
     return versions.selectExpr(
-        "account_key", "amount", "try_multiply(stamp, 1000) AS write_time_us", *extra
+        "account_key", "amount", f"{WRITE_TIME_US} AS write_time_us", *extra
     )
 
 

@@ -8,7 +8,6 @@ from commitloom.plans.audits import (
     audit_balances,
     audit_commit_durability,
     audit_lost_updates,
-    double_applied_transfers,
     serialization_cycles,
     store_total_timeline,
     trace_tainted_accounts,
@@ -44,6 +43,11 @@ from commitloom.plans.late_requests import (
     lateness_profile,
     reconcile_late_commits,
 )
+from commitloom.plans.reconciliation import (
+    double_applied_transfers,
+    transfer_fates,
+    unexplained_balances,
+)
 from commitloom.plans.replay import (
     build_responses,
     check_conservation,
@@ -137,8 +141,10 @@ __all__ = [
     "trace_tainted_accounts",
     "transaction_access_sets",
     "transaction_durations",
+    "transfer_fates",
     "transfers_to_requests",
     "unbalanced_transactions",
+    "unexplained_balances",
     "upsert_store_writes",
     "versioned_verdicts",
 ]

@@ -6,12 +6,13 @@ from commitloom.functions.amounts import TOLERANCE, exact, is_usable
 from commitloom.functions.requests import ACCEPTED, HAS_TRANSACTION_ID, REJECTED
 from commitloom.functions.sql import exprs
 from commitloom.functions.time import MINUTE_MS, floor_to
+from commitloom.functions.versions import HAS_VALID_STAMP
 from commitloom.operators.dependencies import amounts_read, taint_times, transactions_on_cycles
 from commitloom.operators.joins import lookup, stack
 from commitloom.operators.scan import previous
-from commitloom.operators.versions import HAS_VALID_STAMP, store_versions
+from commitloom.operators.versions import store_versions
+from commitloom.sources.inputs import Tables, load
 from commitloom.sources.scratch import materialize
-from commitloom.sources.tables import Tables, load
 
 
 def audit_balances(spark: SparkSession, data: Tables) -> DataFrame:
@@ -30,7 +31,9 @@ def store_total_timeline(spark: SparkSession, data: Tables) -> DataFrame:
         _changes(spark, data)
         .groupBy(*exprs(f"{floor_to('stamp', MINUTE_MS)} AS minute_ms"))
         .agg(
-            *exprs("count(*) AS n_versions", "sum(change) AS net_change", "count(write_id) AS n_fed")
+            *exprs(
+                "count(*) AS n_versions", "sum(change) AS net_change", "count(write_id) AS n_fed"
+            )
         )
     )
     # The window sees one row per minute, however large the store is.
@@ -45,7 +48,9 @@ def unbalanced_transactions(spark: SparkSession, data: Tables) -> DataFrame:
         .where(HAS_TRANSACTION_ID)
         .groupBy("transaction_id")
         .agg(
-            *exprs("sum(change) AS net_change", "count(*) AS n_versions", "min(stamp) AS first_stamp")
+            *exprs(
+                "sum(change) AS net_change", "count(*) AS n_versions", "min(stamp) AS first_stamp"
+            )
         )
         .where(f"abs(net_change) > {TOLERANCE}")
     )
@@ -128,43 +133,6 @@ def audit_lost_updates(spark: SparkSession, data: Tables) -> DataFrame:
     )
 
 
-def double_applied_transfers(spark: SparkSession, data: Tables) -> DataFrame:
-    """Find transfers stored more than once because the caller missed a confirmation and retried."""
-    stored = (
-        load(spark, data, "store_writes")
-        .where(f"{HAS_VALID_STAMP} AND {HAS_TRANSACTION_ID}")
-        .groupBy("transaction_id")
-        .agg(*exprs("min(stamp) AS first_stamp", "max(stamp) AS last_stamp"))
-    )
-    attempts = (
-        load(spark, data, "client_calls")
-        .where("request_type = 'COMMIT'")
-        .select("transfer_id", "transaction_id")
-        .distinct()
-    )
-    repeated = (
-        lookup(attempts, stored, ["transaction_id"], "inner")
-        .groupBy("transfer_id")
-        .agg(
-            *exprs(
-                "count(*) AS n_applied",
-                "min(first_stamp) AS first_stamp",
-                "max(last_stamp) AS last_stamp",
-            )
-        )
-        .where("n_applied > 1")
-    )
-    return repeated.join(load(spark, data, "transfers"), "transfer_id").selectExpr(
-        "transfer_id",
-        "source_key",
-        "target_key",
-        "n_applied",
-        "amount * (n_applied - 1) AS excess_amount",
-        "first_stamp",
-        "last_stamp",
-    )
-
-
 def serialization_cycles(spark: SparkSession, data: Tables) -> DataFrame:
     """Check serializability: find groups of stored transactions that depend on each other.
 

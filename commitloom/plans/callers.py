@@ -13,8 +13,9 @@ from commitloom.operators.correlation import (
     answer_calls,
 )
 from commitloom.operators.joins import lookup
+from commitloom.sources.inputs import Tables, load
 from commitloom.sources.scratch import materialize, output_folder, scratch_scope
-from commitloom.sources.tables import Tables, load, publish
+from commitloom.sources.tables import publish
 
 
 def answered_calls(spark: SparkSession, data: Tables, timeout_ms: int, *columns: str) -> DataFrame:
@@ -87,7 +88,9 @@ def host_service_levels(
     spark: SparkSession, data: Tables, timeout_ms: int = CALL_TIMEOUT_MS
 ) -> DataFrame:
     """Report the calls, timeouts, verdicts and response time of each calling host per hour."""
-    calls = answered_calls(spark, data, timeout_ms, "request_type", "response_host", "response_port")
+    calls = answered_calls(
+        spark, data, timeout_ms, "request_type", "response_host", "response_port"
+    )
     return calls.groupBy(
         *exprs(
             "coalesce(response_host, '') AS response_host",
@@ -150,7 +153,7 @@ def outage_intervals(
 def load_metrics_report(
     spark: SparkSession, data: Tables, output: str | None = None, timeout_ms: int = CALL_TIMEOUT_MS
 ) -> DataFrame:
-    """Write ``load_report``: transfer latency and verdict rates over 30 seconds, every 5 seconds."""
+    """Write ``load_report``: latency and verdict rates over 30 seconds, every 5 seconds."""
     with scratch_scope():
         calls = answered_calls(spark, data, timeout_ms, "request_type", "transfer_id")
         tallies = load_report.tally(materialize(calls.drop("request_uid")))

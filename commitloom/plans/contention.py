@@ -9,7 +9,7 @@ from commitloom.functions.time import REPORT_INTERVAL_MS, floor_to, per_second,
 from commitloom.operators.entries import explode_entries
 from commitloom.operators.joins import events_within, lookup, stack
 from commitloom.operators.validator import Decisions, decide_requests, decide_resolved
-from commitloom.sources.tables import Tables, load
+from commitloom.sources.inputs import Tables, load
 
 # In a raw log, a read tolerates every write up to the millisecond before it.
 _READ_MS = "(newest_ok + 1)"
@@ -106,7 +106,7 @@ def stale_read_report(spark: SparkSession, data: Tables) -> DataFrame:
         )
         .selectExpr("*", "least(seen_stamp, to_ms) + 1 AS from_ms", f"{MIN_LONG}L AS to_seq")
     )
-    return events_within(unseen_periods, writes, "account_key").selectExpr(
+    return events_within(unseen_periods, writes, "account_key", ["seq", "pos"]).selectExpr(
         "seq",
         "pos",
         "account_key",
@@ -139,7 +139,7 @@ def _conflicts(decisions: Decisions) -> DataFrame:
         )
     )
     writes = decisions.accepted_writes().drop("amount")
-    return events_within(at_risk, writes, "account_key").selectExpr(
+    return events_within(at_risk, writes, "account_key", ["to_seq"]).selectExpr(
         "to_seq AS seq",
         "account_key",
         "conflict_kind",

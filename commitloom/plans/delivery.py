@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from commitloom.functions.requests import TS_MS, WANTS_RESPONSE
 from commitloom.functions.sql import exprs
 from commitloom.operators.scan import max_before, scan
-from commitloom.sources.tables import Tables, load
+from commitloom.sources.inputs import Tables, load
 
 
 def client_sequence_gaps(spark: SparkSession, data: Tables) -> DataFrame:

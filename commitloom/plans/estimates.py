@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from commitloom.functions.requests import HAS_TRANSACTION_ID, IS_READ, NAMED_KEYS, TS_MS
 from commitloom.functions.sql import exprs
 from commitloom.functions.time import CALL_TIMEOUT_MS, HOUR_MS, QUARTER_HOUR_MS, floor_to
+from commitloom.functions.versions import HAS_VALID_STAMP
 from commitloom.operators.correlation import SENT_MS
 from commitloom.operators.load_report import QUANTILES
-from commitloom.operators.versions import HAS_VALID_STAMP
 from commitloom.plans.callers import answered_calls
-from commitloom.sources.tables import Tables, load
+from commitloom.sources.inputs import Tables, load
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -79,4 +79,6 @@ def _sketch(value: str, condition: str) -> str:
 def _quantiles(value: str, unit: str) -> list[str]:
     shares = ", ".join(map(str, QUANTILES.values()))
     estimates = f"percentile_approx({value}, array({shares}), {QUANTILE_ACCURACY})"
-    return [f"double({estimates}[{index}]) AS {name}_{unit}" for index, name in enumerate(QUANTILES)]
+    return [
+        f"double({estimates}[{index}]) AS {name}_{unit}" for index, name in enumerate(QUANTILES)
+    ]

@@ -7,11 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from commitloom.functions.requests import TS_MS
 from commitloom.functions.time import UTC_FOLDERS, utc_folders
 from commitloom.operators.joins import stack
+from commitloom.operators.slices import slice_count
 from commitloom.runtime import side_by_side
+from commitloom.sources.inputs import Tables, load
 from commitloom.sources.request_frames import parse_frames
 from commitloom.sources.request_lines import parse_lines
 from commitloom.sources.scratch import materialize, output_folder
-from commitloom.sources.tables import Tables, load, publish
+from commitloom.sources.tables import publish
+
+MIN_ROWS_TO_PARSE = 2_000
 
 
 def ingest_request_lines(spark: SparkSession, data: Tables, output: str | None = None) -> DataFrame:
@@ -22,7 +26,9 @@ def ingest_request_lines(spark: SparkSession, data: Tables, output: str | None =
     return _ingest(load(spark, data, "request_lines"), parse_lines, output_folder(spark, output))
 
 
-def ingest_request_frames(spark: SparkSession, data: Tables, output: str | None = None) -> DataFrame:
+def ingest_request_frames(
+    spark: SparkSession, data: Tables, output: str | None = None
+) -> DataFrame:
     """Load wire-format requests into ``requests`` and put broken frames into ``quarantine``.
 
     Returns one row per entry of every frame, read back from the two tables.
@@ -32,9 +38,11 @@ def ingest_request_frames(spark: SparkSession, data: Tables, output: str | None
 
 def _ingest(raw: DataFrame, parse: Callable[[DataFrame], DataFrame], output: str) -> DataFrame:
     position = raw.columns[0]
-    # One shuffle both spreads the parsing and gives each hourly folder a few well-sized files.
-    dated = raw.selectExpr("*", *utc_folders("unix_millis(received_at)"))
-    parsed = materialize(parse(dated.hint("rebalance", *UTC_FOLDERS)))
+    # Even ranges of time spread the costly parsing, and each task then writes to few folders. Their
+    # number is fixed because Spark would merge them by size, which says little about that cost.
+    n_ranges = slice_count(raw.sparkSession, raw.count(), min_rows=MIN_ROWS_TO_PARSE)
+    by_time = raw.repartitionByRange(n_ranges, "received_at", position)
+    parsed = materialize(parse(by_time.selectExpr("*", *utc_folders("unix_millis(received_at)"))))
     valid = parsed.where("reason IS NULL").selectExpr(
         f"{position} AS seq", "received_at AS ts", f"* EXCEPT (reason, {', '.join(raw.columns)})"
     )

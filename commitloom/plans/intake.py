@@ -17,18 +17,15 @@ from commitloom.functions.requests import (
     numbered_entries,
     write_entries,
 )
+from commitloom.functions.versions import HAS_VALID_STAMP
 from commitloom.operators.entries import attach_entries, flatten_entries
 from commitloom.operators.joins import stack
 from commitloom.operators.reads import read_entries, read_snapshot
-from commitloom.operators.versions import (
-    HAS_VALID_STAMP,
-    opening_versions,
-    read_as_of,
-    store_records,
-)
+from commitloom.operators.versions import opening_versions, read_as_of, store_records
 from commitloom.runtime import side_by_side
+from commitloom.sources.inputs import Tables, load
 from commitloom.sources.scratch import output_folder
-from commitloom.sources.tables import Tables, load, publish
+from commitloom.sources.tables import publish
 
 
 def normalize_requests(spark: SparkSession, data: Tables) -> DataFrame:
@@ -113,7 +110,7 @@ def lookup_reads_asof(spark: SparkSession, data: Tables) -> DataFrame:
 def merge_resolved_requests(
     spark: SparkSession, data: Tables, output: str | None = None
 ) -> DataFrame:
-    """Build the validator's input, ``merged_requests``: resolved reads and all other requests.
+    """Build the validator's input, ``resolved_requests``: looked-up reads and all the rest.
 
     This is a plain union, so a request that was delivered twice comes out twice. Returns the
     entries of the stored log.
@@ -129,6 +126,10 @@ def merge_resolved_requests(
     direct = requests.where("read_keys IS NULL").selectExpr(
         *header, f"if({IS_COMMIT}, {write_entries('0L AS stamp')}, array()) AS entries"
     )
-    merged = attach_entries(reads.select(*header), found).unionByName(direct)
-    stored = publish(merged, f"{output_folder(spark, output)}/merged_requests")
-    return flatten_entries(stored.drop("ts", "request_uid"))
+    merged = attach_entries(reads.select(*header), found, copies=True).unionByName(direct)
+    stored = publish(
+        merged.toDF(*header, "kvs"), f"{output_folder(spark, output)}/resolved_requests"
+    )
+    return flatten_entries(
+        stored.selectExpr("seq", "transaction_id", "request_type", "kvs AS entries")
+    )

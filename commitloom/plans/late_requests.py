@@ -10,9 +10,10 @@ from commitloom.operators.lateness import late_verdicts, with_lateness
 from commitloom.operators.validator import decide_by_time, decide_requests
 from commitloom.operators.versions import apply_writes, as_balances, opening_versions
 from commitloom.runtime import side_by_side
+from commitloom.sources.inputs import Tables, load
 from commitloom.sources.schemas import SCHEMAS
 from commitloom.sources.scratch import materialize, output_folder, scratch_scope
-from commitloom.sources.tables import Tables, load, publish, read_table
+from commitloom.sources.tables import publish, read_table
 
 CANDIDATE_DELAYS_MS = (0, 100, 1_000, 5_000, 20_000, 300_000, 3_600_000)
 
@@ -20,14 +21,13 @@ CANDIDATE_DELAYS_MS = (0, 100, 1_000, 5_000, 20_000, 300_000, 3_600_000)
 def lateness_profile(spark: SparkSession, data: Tables) -> DataFrame:
     """Help choose the allowed lateness: what each candidate setting would set aside."""
     passed = " + ".join(f"int(lateness_ms > {delay})" for delay in CANDIDATE_DELAYS_MS)
-    # A transaction counts once, on the row of its most delayed requests.
+    late_id = f"if(lateness_ms > 0 AND {HAS_TRANSACTION_ID}, transaction_id, NULL)"
+    # A level is the number of delays exceeded. A transaction counts once, at its worst level.
     levels = (
         with_lateness(load(spark, data, "requests"))
-        .groupBy(*exprs("if(lateness_ms > 0, transaction_id, NULL) AS transaction_id", f"{passed} AS level"))
+        .groupBy(*exprs(f"{late_id} AS id", f"{passed} AS level"))
         .agg(*exprs("count(*) AS n", "count_if(request_type = 'COMMIT') AS n_commits"))
-        .selectExpr(
-            "*", f"{HAS_TRANSACTION_ID} AND level = max(level) OVER (PARTITION BY transaction_id) AS worst"
-        )
+        .selectExpr("*", "id IS NOT NULL AND level = max(level) OVER (PARTITION BY id) AS worst")
     )
     settings = ", ".join(
         f"""struct(
@@ -89,12 +89,17 @@ def reconcile_late_commits(
 
 
 def backfill_late_requests(
-    spark: SparkSession, data: Tables, output: str | None = None, lateness_ms: int = CALL_TIMEOUT_MS
+    spark: SparkSession,
+    data: Tables,
+    output: str | None = None,
+    lateness_ms: int = CALL_TIMEOUT_MS,
+    stream_store: str | None = None,
 ) -> DataFrame:
-    """Correct the balance table that the stream leaves behind for the requests it set aside.
+    """Correct the balance table that the stream left behind for the requests that it set aside.
 
-    Publishes that table as ``balances``, then the ``corrections`` that a full replay calls for,
-    and then the corrected table as the next revision of ``balances``. Returns the corrections.
+    That table is read from ``stream_store`` or else rebuilt from the log. It is published as
+    ``balances``, followed by the ``corrections`` that a full replay calls for and by the corrected
+    table as the next revision of ``balances``. Returns the corrections.
     """
     output = output_folder(spark, output)
     requests = load(spark, data, "requests")
@@ -104,12 +109,18 @@ def backfill_late_requests(
         return apply_writes(store, decide_requests(log).accepted_writes())
 
     def left_by_stream() -> DataFrame:
+        if stream_store:
+            return load(spark, {"balances": stream_store}, "balances")
         on_time = materialize(with_lateness(requests).where(f"lateness_ms <= {lateness_ms}"))
-        return opening_versions(publish(as_balances(closing(on_time)), f"{output}/balances"))
+        return as_balances(closing(on_time))
 
     with scratch_scope():
-        old, new = side_by_side(spark, left_by_stream, lambda: closing(requests))
-        corrections = publish(_differences(old, new), f"{output}/corrections")
+        old, new = side_by_side(
+            spark,
+            lambda: publish(left_by_stream(), f"{output}/balances"),
+            lambda: closing(requests),
+        )
+        corrections = publish(_differences(opening_versions(old), new), f"{output}/corrections")
     apply_corrections(corrections, f"{output}/balances")
     return corrections
 

@@ -9,7 +9,7 @@ from commitloom.functions.requests import ACCEPTED, PROBLEM, REJECTED, TS_MS
 from commitloom.functions.sql import exprs
 from commitloom.functions.time import HOUR_MS, floor_to
 from commitloom.operators.entries import flatten_entries
-from commitloom.operators.incremental import BalanceStore, IncrementalValidator
+from commitloom.operators.incremental import IncrementalValidator
 from commitloom.operators.joins import stack
 from commitloom.operators.reads import read_replayed
 from commitloom.operators.responses import by_destination, replay_responses
@@ -21,9 +21,11 @@ from commitloom.operators.versions import (
     require_unique_keys,
 )
 from commitloom.runtime import side_by_side
+from commitloom.sources.balance_store import BalanceStore
+from commitloom.sources.inputs import Tables, load
 from commitloom.sources.scratch import output_folder, scratch_scope
 from commitloom.sources.steps import StepTable
-from commitloom.sources.tables import Tables, load, publish
+from commitloom.sources.tables import publish
 
 HOUR_SUMMARY_SCHEMA = """
     hour_ms BIGINT, n_requests BIGINT, n_committed BIGINT, n_rejected BIGINT,
@@ -61,7 +63,7 @@ def replay_transaction_log(
 
 
 def replayed_reads(spark: SparkSession, data: Tables) -> DataFrame:
-    """Find the amount and version that every read sees in a replay, and the commit that wrote it."""
+    """Find the amount and version that every read sees in a replay, and who wrote it."""
     requests = load(spark, data, "requests")
     store = opening_versions(load(spark, data, "balances"))
     return read_replayed(requests, decide_requests(requests).accepted_writes(), store)

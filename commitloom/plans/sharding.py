@@ -6,8 +6,9 @@ from commitloom.functions.sql import exprs
 from commitloom.operators.graphs import connected_components
 from commitloom.operators.joins import lookup
 from commitloom.operators.sharding import key_links, key_memberships, place_keys
+from commitloom.sources.inputs import Tables, load
 from commitloom.sources.scratch import materialize, output_folder, scratch_scope
-from commitloom.sources.tables import Tables, load, publish
+from commitloom.sources.tables import publish
 
 
 def independent_key_groups(spark: SparkSession, data: Tables) -> DataFrame:
@@ -41,16 +42,23 @@ def assign_key_shards(
     with scratch_scope():
         memberships = materialize(key_memberships(load(spark, data, "requests")))
         loads = memberships.groupBy("account_key").agg(*exprs("count(*) AS load"))
-        shards = publish(place_keys(loads, key_links(memberships), n_shards), f"{output}/key_shards")
+        shards = publish(
+            place_keys(loads, key_links(memberships), n_shards), f"{output}/key_shards"
+        )
         hashed = f"pmod(hash(account_key), {n_shards})"
         metrics = (
             lookup(memberships, shards, ["account_key"], "inner")
             .groupBy("unit")
-            .agg(*exprs("min(shard) < max(shard) AS spans", f"min({hashed}) < max({hashed}) AS would"))
+            .agg(
+                *exprs(
+                    "min(shard) < max(shard) AS spans",
+                    f"min({hashed}) < max({hashed}) AS spans_if_hashed",
+                )
+            )
             .selectExpr(
                 "count(*) AS n_transactions",
                 "count_if(spans) AS n_spanning",
-                "count_if(would) AS n_spanning_if_hashed",
+                "count_if(spans_if_hashed) AS n_spanning_if_hashed",
             )
         )
         publish(metrics, f"{output}/metrics")

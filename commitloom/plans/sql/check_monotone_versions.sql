@@ -7,6 +7,7 @@ WITH met AS (
     LEFT JOIN ({{opening_store}}) o USING (account_key)
 )
 SELECT *,
-    CASE WHEN stamp <= 0 THEN 'NOT_POSITIVE' WHEN stamp = stored_stamp THEN 'SAME_STAMP' ELSE 'OLDER'
+    CASE
+        WHEN stamp <= 0 THEN 'NOT_POSITIVE' WHEN stamp = stored_stamp THEN 'SAME_STAMP' ELSE 'OLDER'
     END AS violation
 FROM met WHERE stamp <= 0 OR stamp <= stored_stamp

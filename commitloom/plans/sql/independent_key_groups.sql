@@ -1,7 +1,7 @@
 WITH RECURSIVE log AS ({{request_log}}), {{entries}},
 named AS (
     SELECT seq, transaction_id, account_key
-    FROM (SELECT seq, account_key FROM read_entries UNION SELECT seq, account_key FROM write_entries)
+    FROM (FROM read_entries UNION ALL BY NAME FROM write_entries)
     JOIN log USING (seq)
 ),
 links AS MATERIALIZED (

@@ -5,12 +5,10 @@ from pyspark.sql import functions as F
 
 from commitloom.functions.sql import exprs
 from commitloom.functions.time import CLEANUP_INTERVAL_MS
+from commitloom.functions.versions import HAS_VALID_STAMP, STORED_AMOUNT, STORED_STAMP
 from commitloom.operators.joins import lookup, stack
 from commitloom.operators.scan import following, previous, running_sum
 from commitloom.operators.versions import (
-    HAS_VALID_STAMP,
-    STORED_AMOUNT,
-    STORED_STAMP,
     as_balances,
     opening_versions,
     refused_writes,
@@ -19,8 +17,9 @@ from commitloom.operators.versions import (
     with_stored_stamp,
 )
 from commitloom.runtime import side_by_side
+from commitloom.sources.inputs import Tables, load
 from commitloom.sources.scratch import materialize, output_folder
-from commitloom.sources.tables import Tables, load, publish
+from commitloom.sources.tables import publish
 
 # 2025-03-10 00:00 UTC.
 DEFAULT_RESTORE_POINT_MS = 1_741_564_800_000
@@ -39,7 +38,9 @@ def upsert_store_writes(spark: SparkSession, data: Tables, output: str | None =
     balances, writes = load(spark, data, "balances"), load(spark, data, "store_writes")
     valid = writes.where(HAS_VALID_STAMP).withColumn("amount", F.expr(STORED_AMOUNT))
     records = stack(
-        balances.selectExpr("*", f"{STORED_STAMP} AS stamp"), as_balances(valid, "stamp", "write_id")
+        balances.selectExpr("*", f"{STORED_STAMP} AS stamp"), as_balances(
+            valid, "stamp", "write_id"
+        )
     )
     merged = materialize(
         records.groupBy("account_key")
@@ -168,7 +169,9 @@ def compact_store_versions(
         store_versions(balances, writes)
         .groupBy(*exprs("account_key", f"if(stamp >= {horizon}, stamp, NULL) AS recent_stamp"))
         .agg(
-            *exprs("max(stamp) AS stamp", "max_by(amount, stamp) AS amount", "count(*) AS n_versions")
+            *exprs(
+                "max(stamp) AS stamp", "max_by(amount, stamp) AS amount", "count(*) AS n_versions"
+            )
         )
         .selectExpr(
             "account_key",

@@ -10,8 +10,9 @@ from commitloom.operators.entries import explode_entries
 from commitloom.operators.gather import gather, summarize_reads, summarize_transactions
 from commitloom.operators.joins import lookup
 from commitloom.operators.scan import running_sum
+from commitloom.sources.inputs import Tables, load
 from commitloom.sources.scratch import output_folder
-from commitloom.sources.tables import Tables, clustered, load, publish
+from commitloom.sources.tables import clustered, publish
 
 
 def gather_transactions(spark: SparkSession, data: Tables, output: str | None = None) -> DataFrame:
@@ -82,7 +83,9 @@ def open_transaction_peaks(
     An id is open from its first READ until its next COMMIT or until the cleanup interval ends.
     """
     named = load(spark, data, "requests").where(HAS_TRANSACTION_ID)
-    opened = named.where(IS_READ).groupBy("transaction_id").agg(*exprs(f"min({TS_MS}) AS opened_ms"))
+    opened = named.where(IS_READ).groupBy("transaction_id").agg(
+        *exprs(f"min({TS_MS}) AS opened_ms")
+    )
     commits = named.where(IS_COMMIT).selectExpr("transaction_id", f"{TS_MS} AS closed_ms")
     spans = (
         lookup(commits, opened, ["transaction_id"], "inner")

@@ -9,8 +9,9 @@ from commitloom.operators.joins import lookup, stack
 from commitloom.operators.ledger import postings, split_transfers
 from commitloom.operators.scan import running_sum, scan
 from commitloom.runtime import side_by_side
+from commitloom.sources.inputs import Tables, load
 from commitloom.sources.scratch import materialize, output_folder, scratch_scope
-from commitloom.sources.tables import Tables, load, publish
+from commitloom.sources.tables import publish
 
 _BOOK_ORDER = ("requested_us", "transfer_id")
 
@@ -73,7 +74,9 @@ def running_balances(spark: SparkSession, data: Tables) -> DataFrame:
     )
 
 
-def transfers_to_requests(spark: SparkSession, data: Tables, output: str | None = None) -> DataFrame:
+def transfers_to_requests(
+    spark: SparkSession, data: Tables, output: str | None = None
+) -> DataFrame:
     """Turn each sound transfer into the READ and the COMMIT of its first attempt.
 
     The COMMIT sets both accounts as if the READ had returned the opening balances. Publishes the
@@ -89,8 +92,9 @@ def transfers_to_requests(spark: SparkSession, data: Tables, output: str | None
     for end in ("source", "target"):
         held = balances.selectExpr(f"account_key AS {end}_key", f"amount AS {end}_balance")
         orders = lookup(orders, held, [f"{end}_key"])
+    steps = orders.selectExpr("*", "posexplode(array('READ', 'COMMIT')) AS (step, request_type)")
     attempts = materialize(
-        orders.selectExpr("*", "posexplode(array('READ', 'COMMIT')) AS (step, request_type)").selectExpr(
+        steps.selectExpr(
             "transfer_id",
             "request_type",
             "client_address",

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from commitloom.functions.sql import exprs
+from commitloom.functions.versions import WRITE_TIME_US
 from commitloom.operators.validator import decide_requests, decide_resolved
+from commitloom.sources.inputs import Tables, load
 from commitloom.sources.scratch import output_folder
-from commitloom.sources.tables import Tables, load, publish
+from commitloom.sources.tables import publish
 
 
 def commit_verdicts(spark: SparkSession, data: Tables) -> DataFrame:
@@ -28,7 +30,7 @@ def versioned_verdicts(spark: SparkSession, data: Tables) -> DataFrame:
 def committed_writes(spark: SparkSession, data: Tables, output: str | None = None) -> DataFrame:
     """Write ``versions``, the stamped single-key writes that accepted commits send to the store."""
     writes = decide_requests(load(spark, data, "requests")).accepted_writes()
-    versions = writes.selectExpr("*", "stamp * 1000 AS write_time_us")
+    versions = writes.selectExpr("*", f"{WRITE_TIME_US} AS write_time_us")
     return publish(versions, f"{output_folder(spark, output)}/versions")
 
 

@@ -21,8 +21,8 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 
     One step's tasks fill the cores that the tail of another's stage leaves idle.
     """
+    # Each thread gets its own copy of the caller's job group and other local properties.
+    targets = [inheritable_thread_target(spark)(step) for step in steps]
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps
-        ]
+        running = [pool.submit(copy_context().run, target) for target in targets]
         return [step.result() for step in running]

@@ -1,91 +1,91 @@
-"""Decoding requests that were logged as JSON text."""
-
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from commitloom.functions.requests import CLEAN_TYPE
-
-
-def _field(path: str, of: str = "request", as_type: str = "VARIANT") -> str:
-    return f"try_variant_get({of}, '$.{path}', '{as_type}')"
-
-
-def _is(value: str, types: str) -> str:
-    """Whether a JSON value is missing, null or of a type whose name starts as a pattern says."""
-    return f"coalesce(schema_of_variant({value}), 'VOID') RLIKE '^(VOID|{types})'"
+"""Decoding requests that were logged as JSON text.
 
+Lines are parsed as variants, which keep each value's JSON type. Parsing straight against a schema
+would quietly accept a number where a string belongs.
+"""
 
-_WRITES = _field("writePayload.keyValue", as_type="ARRAY<VARIANT>")
+from pyspark.sql import DataFrame
 
-# The declared request: what each known field must satisfy. Other fields are ignored.
-_FIELD_CHECKS = {
-    "uid": f"""
-        {_is(_field("uid"), "BIGINT")}
-        OR to_json({_field("uid")}) RLIKE '^"-?[0-9]+"$'
-            AND {_field("uid", as_type="BIGINT")} IS NOT NULL
-    """,
-    "requestUid": _is(_field("requestUid"), "STRING"),
-    "responseHost": _is(_field("responseHost"), "STRING"),
-    "responsePort": f"""
-        {_is(_field("responsePort"), "BIGINT")}
-        AND {_field("responsePort", as_type="INT")} <=> {_field("responsePort", as_type="BIGINT")}
-    """,
-    "transactionId": _is(_field("transactionId"), "STRING"),
-    "type": _is(_field("type"), "STRING"),
-    "readPayload": f"""
-        {_is(_field("readPayload"), "OBJECT")}
-        AND {_is(_field("readPayload.key"), "ARRAY<(STRING|VOID)>")}
-    """,
-    "writePayload": f"""
-        {_is(_field("writePayload"), "OBJECT")}
-        AND {_is(_field("writePayload.keyValue"), "ARRAY")}
-        AND forall(coalesce({_WRITES}, array()), entry ->
-            {_is("entry", "OBJECT")}
-            AND {_is(_field("key", "entry"), "STRING")}
-            AND {_is(_field("value", "entry"), "BIGINT|DECIMAL|DOUBLE")})
-    """,
+# The known fields of a request and their types. Other fields are ignored.
+FIELDS = {
+    "uid": "BIGINT",
+    "requestUid": "STRING",
+    "responseHost": "STRING",
+    "responsePort": "INT",
+    "transactionId": "STRING",
+    "type": "STRING",
+    "readPayload": "STRUCT<key: ARRAY<STRING>>",
+    "writePayload": "STRUCT<keyValue: ARRAY<STRUCT<key: STRING, value: DOUBLE>>>",
 }
 
+# A write payload of this shape needs no check entry by entry.
+_USUAL_WRITES = "^OBJECT<keyValue: ARRAY<OBJECT<key: STRING, value: (DOUBLE|DECIMAL[(0-9,)]+)>>>"
+
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the columns of a request to each ``raw_line``, and a ``reason`` if it cannot be read.
 
-    Lines are parsed as variants, which keep each value's JSON type; parsing against a schema would
-    quietly turn a number into a string. Missing strings become empty and missing numbers 0.
+    Missing strings become empty and missing numbers 0. A missing payload stays null.
     """
-    # The parser ignores whatever follows the first value. Putting the line into a list, with a
-    # closing mark that it cannot contain itself, shows whether it was exactly one value.
-    listed = lines.selectExpr(
-        "*", "try_parse_json(concat('[', raw_line, ',', xxhash64(raw_line), ']')) AS listed"
-    )
+    # The parser ignores whatever follows the first value. Putting the line into a list, before a
+    # mark that it cannot contain itself, shows whether it was exactly one value.
+    listed = "try_parse_json(concat('[', raw_line, ',', xxhash64(raw_line), ']'))"
     is_one_value = "try_variant_get(listed, '$[1]', 'BIGINT') = xxhash64(raw_line)"
-    parsed = listed.selectExpr("*", f"if({is_one_value}, variant_get(listed, '$[0]'), NULL) AS request")
-    wrong_types = " ".join(
-        f"WHEN NOT ({check}) THEN 'WRONG_TYPE: {name}'" for name, check in _FIELD_CHECKS.items()
+    as_given = ", ".join(f"{name}: VARIANT" for name in FIELDS)
+    as_typed = ", ".join(f"{name}: {kind}" for name, kind in FIELDS.items())
+    parsed = lines.selectExpr("*", f"{listed} AS listed").selectExpr(
+        "*",
+        f"try_variant_get(listed, '$[0]', 'STRUCT<{as_given}>') AS given",
+        f"try_variant_get(listed, '$[0]', 'STRUCT<{as_typed}>') AS typed",
     )
-    typed = parsed.selectExpr(
+    wrong_types = " ".join(f"WHEN NOT ({_fits(name)}) THEN 'WRONG_TYPE: {name}'" for name in FIELDS)
+    return parsed.selectExpr(
         *lines.columns,
         f"""CASE
-            WHEN raw_line IS NULL OR NOT raw_line RLIKE '[^ \t\r\n]' THEN 'EMPTY'
-            WHEN request IS NULL THEN 'MALFORMED_JSON'
-            WHEN try_cast(request AS MAP<STRING, VARIANT>) IS NULL THEN 'NOT_AN_OBJECT'
+            WHEN coalesce(btrim(raw_line, ' \t\r\n'), '') = '' THEN 'EMPTY'
+            WHEN ({is_one_value}) IS NOT TRUE THEN 'MALFORMED_JSON'
+            WHEN given IS NULL THEN 'NOT_AN_OBJECT'
             {wrong_types}
         END AS reason""",
-        f"coalesce({_field('uid', as_type='BIGINT')}, 0) AS uid",
-        f"coalesce({_field('requestUid', as_type='STRING')}, '') AS request_uid",
-        f"coalesce({_field('responseHost', as_type='STRING')}, '') AS response_host",
-        f"coalesce({_field('responsePort', as_type='INT')}, 0) AS response_port",
-        f"coalesce({_field('transactionId', as_type='STRING')}, '') AS transaction_id",
-        f"{_field('type', as_type='STRING')} AS request_type",
-        f"""if({_is(_field("readPayload"), "VOID")}, NULL, transform(
-            coalesce({_field("readPayload.key", as_type="ARRAY<STRING>")}, array()),
-            key -> coalesce(key, '')
+        "coalesce(typed.uid, 0) AS uid",
+        "coalesce(typed.requestUid, '') AS request_uid",
+        "coalesce(typed.responseHost, '') AS response_host",
+        "coalesce(typed.responsePort, 0) AS response_port",
+        "coalesce(typed.transactionId, '') AS transaction_id",
+        "if(typed.type IN ('READ', 'COMMIT'), typed.type, 'UNKNOWN') AS request_type",
+        """if(typed.readPayload IS NULL, NULL, transform(
+            coalesce(typed.readPayload.key, array()), key -> coalesce(key, '')
         )) AS read_keys""",
-        f"""if({_is(_field("writePayload"), "VOID")}, NULL, transform(
-            coalesce({_WRITES}, array()),
-            entry -> struct(
-                coalesce({_field("key", "entry", "STRING")}, '') AS account_key,
-                coalesce({_field("value", "entry", "DOUBLE")}, 0) AS amount)
+        """if(typed.writePayload IS NULL, NULL, transform(
+            coalesce(typed.writePayload.keyValue, array()),
+            e -> struct(coalesce(e.key, '') AS account_key, coalesce(e.value, 0) AS amount)
         )) AS writes""",
     )
-    return typed.withColumn("request_type", F.expr(CLEAN_TYPE))
+
+
+def _fits(name: str) -> str:
+    """False if a field is given with a wrong type; true or null otherwise."""
+    value = f"given.{name}"
+    kind = f"schema_of_variant({value})"
+    in_range = f"typed.{name} IS NOT NULL"
+    match name:
+        case "uid":
+            quoted = f"""to_json({value}) RLIKE '^"-?[0-9]+"$'"""
+            return f"if({in_range}, {kind} = 'BIGINT' OR {quoted}, {kind} = 'VOID')"
+        case "responsePort":
+            return f"{kind} = if({in_range}, 'BIGINT', 'VOID')"
+        case "readPayload":
+            return f"{_is(value, '$', 'OBJECT')} AND {_is(value, '$.key', 'ARRAY<(STRING|VOID)>')}"
+        case "writePayload":
+            return f"""{kind} RLIKE '{_USUAL_WRITES}'
+                OR {_is(value, "$", "OBJECT")} AND {_is(value, "$.keyValue", "ARRAY")}
+                AND forall(try_variant_get({value}, '$.keyValue', 'ARRAY<VARIANT>'), entry ->
+                    {_is("entry", "$", "OBJECT")} AND {_is("entry", "$.key", "STRING")}
+                    AND {_is("entry", "$.value", "BIGINT|DECIMAL|DOUBLE")})"""
+        case _:
+            return f"{kind} IN ('STRING', 'VOID')"
+
+
+def _is(value: str, path: str, kinds: str) -> str:
+    """Whether what lies at a path is JSON null or of a type whose name starts like a pattern."""
+    return f"schema_of_variant(try_variant_get({value}, '{path}')) RLIKE '^(VOID|{kinds})'"

@@ -39,3 +39,8 @@ SCHEMAS = {
         transaction_id STRING, kvs ARRAY<STRUCT<account_key: STRING, amount: DOUBLE>>
     """,
 }
+
+
+def quarantine_schema(table: str) -> str:
+    """The layout in which a table's unusable rows are set aside."""
+    return f"{SCHEMAS[table]}, reason STRING"

@@ -10,18 +10,12 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from commitloom.functions.sql import exprs
-from commitloom.sources.files import OwnFolder
-from commitloom.sources.tables import (
-    clustered,
-    complete_revisions,
-    empty_table,
-    fill_revision,
-    next_revision,
-)
+from commitloom.functions.sql import MIN_LONG, exprs
+from commitloom.sources.files import OwnFolder, glob
+from commitloom.sources.tables import complete_revisions, empty_table, publish
 
 # A stream repeats at most its last two steps, and each of those needs the one before it.
-STREAM_HISTORY = 3
+STATE_HISTORY = 3
 
 
 def _step_folders(spark: SparkSession, path: str) -> dict[int, str]:
@@ -34,16 +28,29 @@ def read_steps(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(*_step_folders(spark, str(path)).values())
 
 
+def read_latest(spark: SparkSession, path: str) -> DataFrame:
+    """Read a table that a stream rewrites in every step, such as its totals."""
+    folders = _step_folders(spark, str(path))
+    return spark.read.parquet(folders[max(folders)])
+
+
+def read_current(spark: SparkSession, path: str, *key: str) -> DataFrame:
+    """Read a table in which a stream keeps the latest row per key, such as its call outcomes."""
+    schema = read_latest(spark, f"{path}/changes").drop("step").schema.toDDL()
+    return KeyedTable(spark, str(path), schema, key).read()
+
+
 class StepTable:
     """Rows per step: a log when all steps are read, a job's state when only the latest is.
 
-    With ``keep`` set, only that many of the steps written through this object are retained.
+    With ``keep`` set, this object retains only that many of the steps that it has created, so
+    that a long-running job does not pile up old state. Steps of earlier runs are never touched.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keep: int | None = None):
         self._spark, self._path, self._keep = spark, path, keep
         self._empty = empty_table(spark, schema)
-        self._written: deque[OwnFolder] = deque()
+        self._created: deque[OwnFolder] = deque()
 
     @property
     def columns(self) -> list[str]:
@@ -52,12 +59,12 @@ class StepTable:
 
     def write(self, step: int, rows: DataFrame) -> DataFrame:
         """Store the declared columns of a step's rows and return them as stored."""
-        revision = next_revision(self._spark, f"{self._path}/step={step}")
-        stored = fill_revision(rows.to(self._empty.schema), revision)
-        if self._keep:
-            self._written.append(revision)
-            if len(self._written) > self._keep:
-                self._written.popleft().remove()
+        folder = f"{self._path}/step={step}"
+        if self._keep and not glob(self._spark, folder):
+            self._created.append(OwnFolder(self._spark, folder))
+        stored = publish(rows.to(self._empty.schema), folder)
+        while self._keep and len(self._created) > self._keep:
+            self._created.popleft().remove()
         return stored
 
     def steps(self, before: float = math.inf, after: float = -math.inf) -> dict[int, str]:
@@ -84,7 +91,8 @@ class KeyedTable:
 
     ``merge`` lists the aggregates that combine a key's rows from several steps; by default the
     latest step wins. Every ``compact_after`` steps the changes are folded into a snapshot sorted
-    by key, so that a reader opens few folders and a filter on the key skips most files.
+    by key, so that a reader opens few folders and a filter on the key skips most files. Past
+    states stay readable for at least that many steps.
     """
 
     def __init__(
@@ -96,15 +104,22 @@ class KeyedTable:
         merge: Sequence[str] = (),
         compact_after: int = 16,
     ):
-        self._changes = StepTable(spark, f"{path}/changes", f"{schema}, step BIGINT")
-        self._snapshots = StepTable(spark, f"{path}/snapshots", f"{schema}, step BIGINT", keep=2)
+        numbered = f"{schema}, step BIGINT"
+        self._snapshots = StepTable(spark, f"{path}/snapshots", numbered, keep=2)
+        self._changes = StepTable(spark, f"{path}/changes", numbered, keep=2 * compact_after)
         values = [name for name in self._changes.columns if name not in (*key, "step")]
         self._merge = merge or [f"max_by({name}, step) AS {name}" for name in values]
         self._key, self._compact_after = key, compact_after
 
-    def exists(self) -> bool:
-        """Whether any step has been written."""
-        return bool(self._changes.steps())
+    @staticmethod
+    def exists_at(spark: SparkSession, path: str) -> bool:
+        """Whether a folder holds a keyed table of which any step has been written."""
+        return bool(_step_folders(spark, f"{path}/changes"))
+
+    def seed(self, rows: DataFrame) -> None:
+        """Fill a new table ahead of its first step; an existing table is left as it is."""
+        if not self._changes.steps():
+            self.upsert(MIN_LONG, rows)
 
     def upsert(self, step: int, rows: DataFrame) -> DataFrame:
         """Merge a step's rows, at most one per key, all at once. Returns them as stored."""
@@ -112,7 +127,7 @@ class KeyedTable:
         stored = self._changes.write(step, rows.selectExpr("*", numbered))
         if len(self._changes.steps(step + 1, self._compacted(step))) >= self._compact_after:
             merged = self._merged(self._unmerged(step).unionByName(stored))
-            self._snapshots.write(step, clustered(merged, *self._key).selectExpr("*", numbered))
+            self._snapshots.write(step, merged.orderBy(*self._key).selectExpr("*", numbered))
         return stored.drop("step")
 
     def read(self, before: float = math.inf, matching: DataFrame | None = None) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Loading the input tables and publishing results.
+"""Publishing tables and reading them back.
 
 A published table is a folder of numbered revisions, ``<table>/rev-000001`` and so on, each a
 plain Parquet dataset. Readers take the newest revision that carries Spark's ``_SUCCESS`` marker.
@@ -6,24 +6,11 @@ So they see the old table or the new one but never a mixture, a rerun doubles no
 has to delete or rename what an earlier run wrote.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from commitloom.sources import files
-from commitloom.sources.schemas import SCHEMAS
-
-Tables = str | Mapping[str, str]
-"""A folder that holds ``<table>.parquet`` for every input, or the location of each by name."""
-
-
-def locate(data: Tables, table: str) -> str:
-    """The location of one input table."""
-    if not isinstance(data, Mapping):
-        return f"{data}/{table}.parquet"
-    if table not in data:
-        raise ValueError(f"No location was given for the table {table}.")
-    return str(data[table])
 
 
 def complete_revisions(spark: SparkSession, pattern: str) -> list[str]:
@@ -32,14 +19,15 @@ def complete_revisions(spark: SparkSession, pattern: str) -> list[str]:
     return [marker.removesuffix("/_SUCCESS") for marker in markers]
 
 
-def _current(spark: SparkSession, path: str) -> str:
+def current_files(spark: SparkSession, path: str) -> str:
+    """The newest complete revision of a published table, or else the path itself."""
     return max(complete_revisions(spark, path), default=path)
 
 
 def read_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Read a published table or a plain Parquet file or folder."""
     reader = spark.read.schema(schema) if schema else spark.read
-    return reader.parquet(_current(spark, str(path)))
+    return reader.parquet(current_files(spark, str(path)))
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
@@ -47,50 +35,20 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     return spark.sql(f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{schema}>>)) LIMIT 0")
 
 
-def load(spark: SparkSession, data: Tables, table: str) -> DataFrame:
-    """Read an input table with its declared schema."""
-    return read_table(spark, locate(data, table), SCHEMAS[table])
-
-
-def load_stream(
-    spark: SparkSession, data: Tables, table: str, max_files_per_batch: int | None = None
-) -> DataFrame:
-    """Follow the files of an input table as a stream, oldest file first."""
-    path = _current(spark, locate(data, table))
-    if files.is_file(spark, path):
-        # The file source takes a folder or a pattern, so a lone file is named by a pattern.
-        folder, separator, name = path.rpartition("/")
-        path = f"{folder}{separator}{{{name}}}"
-    reader = spark.readStream.schema(SCHEMAS[table])
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return reader.parquet(path)
-
-
-def next_revision(spark: SparkSession, path: str) -> files.OwnFolder:
-    """Claim the folder for a table's next revision, past any that a failed run left unfinished."""
-    taken = [int(folder.rpartition("-")[2]) for folder in files.glob(spark, f"{path}/rev-*")]
-    return files.OwnFolder(spark, f"{path}/rev-{max(taken, default=0) + 1:06d}")
-
-
-def fill_revision(
-    rows: DataFrame, revision: files.OwnFolder, partition_by: Sequence[str] = ()
-) -> DataFrame:
-    """Write rows into a claimed revision, which makes it current, and return them as stored."""
-    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-    writer.mode("append").partitionBy(*partition_by).parquet(revision.path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(revision.path)
-
-
 def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write rows as the next revision of a table and return them as stored."""
-    return fill_revision(rows, next_revision(rows.sparkSession, path), partition_by)
+    spark = rows.sparkSession
+    taken = [int(folder.rpartition("-")[2]) for folder in files.glob(spark, f"{path}/rev-*")]
+    revision = f"{path}/rev-{max(taken, default=0) + 1:06d}"
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    writer.partitionBy(*partition_by).parquet(revision)
+    return spark.read.schema(rows.schema).parquet(revision)
 
 
-def clustered(rows: DataFrame, *columns: str) -> DataFrame:
-    """Lay rows out in sorted ranges of the columns, ready to be written.
+def clustered(rows: DataFrame, group: str, *order: str) -> DataFrame:
+    """Lay rows out for writing so that each group lies together and in order.
 
-    Each group lies together and Parquet statistics lead a reader straight to it. Unlike a folder
-    per group, a huge group spreads over many files and tiny groups share one.
+    Unlike with a folder per group, tiny groups share a file, where Parquet statistics lead a
+    reader to them, and a huge group is split over several files.
     """
-    return rows.repartitionByRange(*columns).sortWithinPartitions(*columns)
+    return rows.hint("rebalance", group).sortWithinPartitions(group, *order)

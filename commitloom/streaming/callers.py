@@ -22,8 +22,9 @@ from commitloom.functions.time import (
 from commitloom.operators.correlation import answer_calls
 from commitloom.operators.joins import stack
 from commitloom.operators.load_report import REPORT_SCHEMA, TALLY_KEY, TALLY_SCHEMA, report, tally
+from commitloom.runtime import portable
+from commitloom.sources.inputs import Tables
 from commitloom.sources.steps import KeyedTable
-from commitloom.sources.tables import Tables
 from commitloom.streaming.runner import StreamOptions, StreamRun
 
 RATE_SCHEMA = """
@@ -51,7 +52,9 @@ class Correlator:
     def __init__(self, run: StreamRun, timeout_ms: int):
         self._run, self._timeout_ms = run, timeout_ms
         spark = run.spark
-        self._heard = KeyedTable(spark, f"{run.state}/heard", HEARD_SCHEMA, ["at_ms", "response_id"])
+        self._heard = KeyedTable(
+            spark, f"{run.state}/heard", HEARD_SCHEMA, ["at_ms", "response_id"]
+        )
         self.outcomes = KeyedTable(
             spark, f"{run.output}/outcomes", OUTCOME_SCHEMA, ["at_ms", "call_id"]
         )
@@ -67,7 +70,9 @@ class Correlator:
     def update(self, step: int, batch: DataFrame) -> DataFrame:
         """Answer anew every call that a batch brings or may answer, and return those outcomes."""
         earliest_ms, latest_ms = batch.selectExpr("min(at_ms)", "max(at_ms)").fillna(0).first()
-        in_reach = F.col("at_ms").between(earliest_ms - self._timeout_ms, latest_ms + self._timeout_ms)
+        in_reach = F.col("at_ms").between(
+            earliest_ms - self._timeout_ms, latest_ms + self._timeout_ms
+        )
         tokens = batch.select("request_uid")
         self._heard.upsert(step, batch.where("response_id IS NOT NULL").distinct())
         responses = self._heard.read(step + 1, matching=tokens).where(in_reach)
@@ -128,7 +133,9 @@ def stream_load_metrics(
         ends = f"explode({report_window_ends('slot_ms')}) AS window_end_ms"
         outdated = corrections.selectExpr(ends).distinct()
         first, last = f"window_end_ms - {REPORT_WINDOW_MS}", "window_end_ms - 1"
-        slots = outdated.selectExpr(f"explode(sequence({first}, {last}, {REPORT_INTERVAL_MS})) AS slot_ms")
+        slots = outdated.selectExpr(
+            f"explode(sequence({first}, {last}, {REPORT_INTERVAL_MS})) AS slot_ms"
+        )
         fresh = report(tallies.read(step + 1, matching=slots))
         windows.upsert(step, fresh.join(outdated, "window_end_ms", "left_semi"))
 
@@ -141,27 +148,27 @@ def stream_outcome_rates(
     data: Tables,
     output: str | None = None,
     options: StreamOptions | None = None,
+    forget_after_ms: int = 0,
 ) -> DataFrame:
-    """Keep ``rates``: commits and rejections per second over 30 seconds, every 5 seconds."""
+    """Keep ``rates``: commits and rejections per second over 30 seconds, every 5 seconds.
+
+    By default a response counts however late it is logged, so all are remembered. Setting
+    ``forget_after_ms`` bounds the state and gives up on responses that are later than that.
+    """
     run = StreamRun(spark, data, output, options)
     rates = KeyedTable(spark, f"{run.output}/rates", RATE_SCHEMA, ["window_end_ms"])
-
-    # Streaming de-duplication does not combine before its shuffle, so a flood of copies would all
-    # reach one task. This thins them out where they are read.
-    def thin_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.column_names).aggregate([]).to_batches()
-
     verdicts = (
         run.source("responses")
         .where(f"status IN ({ACCEPTED}, {REJECTED})")
         .select("response_id", "received_at", "status")
     )
-    window = F.window("received_at", f"{REPORT_WINDOW_MS} milliseconds", f"{REPORT_INTERVAL_MS} milliseconds")
+    verdicts = verdicts.mapInArrow(portable(_thin_copies), verdicts.schema)
+    if forget_after_ms:
+        verdicts = verdicts.withWatermark("received_at", f"{forget_after_ms} milliseconds")
+    length, slide = f"{REPORT_WINDOW_MS} milliseconds", f"{REPORT_INTERVAL_MS} milliseconds"
     counts = (
-        verdicts.mapInArrow(thin_copies, verdicts.schema)
-        .dropDuplicates(["response_id"])
-        .groupBy(window)
+        verdicts.dropDuplicates(["response_id", "received_at"])
+        .groupBy(F.window("received_at", length, slide))
         .agg(
             *exprs(
                 f"count_if(status = {ACCEPTED}) AS n_committed",
@@ -178,3 +185,9 @@ def stream_outcome_rates(
     )
     run.drain(counts, rates.upsert, mode="update")
     return rates.read()
+
+
+def _thin_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop copies where they are read; streaming de-duplication would send them all to one task."""
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.column_names).aggregate([]).to_batches()

@@ -11,9 +11,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from commitloom.sources.inputs import Tables, load_stream
 from commitloom.sources.scratch import materialize, output_folder, scratch_scope
-from commitloom.sources.steps import STREAM_HISTORY, StepTable
-from commitloom.sources.tables import Tables, load_stream
+from commitloom.sources.steps import STATE_HISTORY, StepTable
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -53,9 +53,13 @@ class StreamRun:
         """A result table to which every step adds its rows."""
         return StepTable(self.spark, f"{self.output}/{name}", schema)
 
+    def output_snapshot(self, name: str, schema: str) -> StepTable:
+        """A result table that every step rewrites in full."""
+        return StepTable(self.spark, f"{self.output}/{name}", schema, keep=STATE_HISTORY)
+
     def state_table(self, name: str, schema: str) -> StepTable:
         """A table that every step rewrites for the next."""
-        return StepTable(self.spark, f"{self.state}/{name}", schema, keep=STREAM_HISTORY)
+        return StepTable(self.spark, f"{self.state}/{name}", schema, keep=STATE_HISTORY)
 
     def drain(
         self, stream: DataFrame, handle: Callable[[int, DataFrame], object], mode: str = "append"

@@ -5,15 +5,16 @@ from pyspark.sql import DataFrame, SparkSession
 from commitloom.functions.requests import PROBLEM
 from commitloom.functions.time import CALL_TIMEOUT_MS
 from commitloom.operators.entries import flatten_entries
-from commitloom.operators.incremental import BalanceStore, IncrementalValidator
+from commitloom.operators.incremental import IncrementalValidator
 from commitloom.operators.joins import stack
 from commitloom.operators.lateness import late_verdicts
 from commitloom.operators.reads import read_entries
 from commitloom.operators.responses import RESPONSE_SCHEMA, by_destination, replay_responses
 from commitloom.runtime import side_by_side
-from commitloom.sources.schemas import SCHEMAS
-from commitloom.sources.steps import STREAM_HISTORY
-from commitloom.sources.tables import Tables, load
+from commitloom.sources.balance_store import BalanceStore
+from commitloom.sources.inputs import Tables, load
+from commitloom.sources.schemas import quarantine_schema
+from commitloom.sources.tables import read_table
 from commitloom.streaming.ordering import Arrivals, Release, TimeOrderedLog
 from commitloom.streaming.runner import StreamOptions, StreamRun
 
@@ -36,7 +37,7 @@ def stream_transaction_service(
     store = BalanceStore(spark, f"{run.output}/balances")
     store.start_from(load(spark, data, "balances"))
     responses = run.output_log("responses", RESPONSE_SCHEMA)
-    quarantine = run.output_log("quarantine", f"{SCHEMAS['requests']}, reason STRING")
+    quarantine = run.output_log("quarantine", quarantine_schema("requests"))
 
     def respond(release: Release, verdicts: DataFrame, writes: DataFrame) -> None:
         keys = read_entries(release.requests).select("account_key")
@@ -93,10 +94,17 @@ def stream_versioned_verdicts(
     data: Tables,
     output: str | None = None,
     options: StreamOptions | None = None,
+    last_writes: str | None = None,
 ) -> DataFrame:
-    """Validate the stream of resolved requests as they arrive, appending to ``verdicts``."""
+    """Validate the stream of resolved requests as they arrive, appending to ``verdicts``.
+
+    A new validator takes over from an earlier one if given the table of its ``last_writes``.
+    """
     run = StreamRun(spark, data, output, options)
     validator, arrivals = _validator(run, "resolved_requests"), Arrivals(run, "resolved_requests")
+    if last_writes:
+        inherited = ("last_write_ms AS stamp", "double(NULL) AS amount")
+        validator.last_writes.seed(read_table(spark, last_writes).selectExpr("*", *inherited))
     run.drain(
         run.source("resolved_requests"),
         lambda step, batch: validator.decide(step, arrivals.admit(step, batch)),
@@ -105,4 +113,4 @@ def stream_versioned_verdicts(
 
 
 def _validator(run: StreamRun, log: str) -> IncrementalValidator:
-    return IncrementalValidator(run.spark, run.state, f"{run.output}/verdicts", log, STREAM_HISTORY)
+    return IncrementalValidator(run.spark, run.state, f"{run.output}/verdicts", log)

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from commitloom.functions.versions import HAS_VALID_STAMP, STORED_AMOUNT
 from commitloom.operators.entries import flatten_entries
-from commitloom.operators.incremental import BalanceStore
 from commitloom.operators.reads import read_entries, read_snapshot
 from commitloom.operators.responses import (
     ASKS_FOR_AMOUNTS,
@@ -12,17 +12,12 @@ from commitloom.operators.responses import (
     by_destination,
     read_responses,
 )
-from commitloom.operators.versions import (
-    HAS_VALID_STAMP,
-    STORED_AMOUNT,
-    opening_versions,
-    refused_writes,
-    with_stored_stamp,
-)
+from commitloom.operators.versions import opening_versions, refused_writes, with_stored_stamp
 from commitloom.runtime import side_by_side
-from commitloom.sources.schemas import SCHEMAS
+from commitloom.sources.balance_store import BalanceStore
+from commitloom.sources.inputs import Tables, load
+from commitloom.sources.schemas import quarantine_schema
 from commitloom.sources.steps import KeyedTable
-from commitloom.sources.tables import Tables, load
 from commitloom.streaming.runner import StreamOptions, StreamRun
 
 
@@ -44,7 +39,9 @@ def stream_answer_reads(
         lowest_seq = batch.agg(F.min("seq")).first()[0]
         known = answered.read(step).where(F.col("seq") >= lowest_seq)
         reads = batch.dropDuplicates(["seq"]).join(known, "seq", "left_anti")
-        amounts = read_snapshot(read_entries(reads), opening_versions(load(spark, data, "balances")))
+        amounts = read_snapshot(
+            read_entries(reads), opening_versions(load(spark, data, "balances"))
+        )
         answered.upsert(step, responses.write(step, by_destination(read_responses(reads, amounts))))
 
     run.drain(run.source("requests").where(ASKS_FOR_AMOUNTS), answer)
@@ -66,7 +63,9 @@ def stream_upsert_balances(
     run = StreamRun(spark, data, output, options)
     store = BalanceStore(spark, f"{run.output}/balances")
     store.start_from(load(spark, data, "balances"))
-    quarantine = run.output_log("quarantine", f"{SCHEMAS['store_writes']}, reason STRING")
+    quarantine = KeyedTable(
+        spark, f"{run.output}/quarantine", quarantine_schema("store_writes"), ["write_id"]
+    )
 
     def merge(step: int, batch: DataFrame) -> None:
         writes = batch.where(HAS_VALID_STAMP).selectExpr(
@@ -74,9 +73,10 @@ def stream_upsert_balances(
         )
         stored = store.read(step, matching=writes.select("account_key"))
         effective = with_stored_stamp(writes, stored).where("stamp > coalesce(stored_stamp, 0)")
-        refused = refused_writes(batch).join(quarantine.read(step), "write_id", "left_anti")
         side_by_side(
-            spark, lambda: store.apply(step, effective), lambda: quarantine.write(step, refused)
+            spark,
+            lambda: store.apply(step, effective),
+            lambda: quarantine.upsert(step, refused_writes(batch)),
         )
 
     run.drain(run.source("store_writes"), merge)

@@ -10,9 +10,9 @@ from commitloom.functions.sql import exprs
 from commitloom.functions.time import HOUR_MS, UTC_FOLDERS, floor_to, utc_folders
 from commitloom.operators.joins import stack
 from commitloom.sources import files
+from commitloom.sources.inputs import Tables
 from commitloom.sources.schemas import SCHEMAS
-from commitloom.sources.steps import STREAM_HISTORY, StepTable
-from commitloom.sources.tables import Tables, empty_table
+from commitloom.sources.tables import empty_table
 from commitloom.streaming.runner import StreamOptions, StreamRun
 
 TOTALS_SCHEMA = "n_requests BIGINT, n_reads BIGINT, n_commits BIGINT, n_other BIGINT"
@@ -27,7 +27,7 @@ def stream_count_requests(
 ) -> DataFrame:
     """Keep ``totals`` of every row that the source delivers, to prove that a run drains it."""
     run = StreamRun(spark, data, output, options)
-    totals = StepTable(spark, f"{run.output}/totals", TOTALS_SCHEMA, keep=STREAM_HISTORY)
+    totals = run.output_snapshot("totals", TOTALS_SCHEMA)
     counts = run.source("requests").selectExpr(
         "count(*) AS n_requests",
         "count_if(request_type = 'READ') AS n_reads",
@@ -53,7 +53,7 @@ def stream_hot_keys(
     """
     run = StreamRun(spark, data, output, options)
     counters = run.state_table("counters", "account_key STRING, n BIGINT, missed BIGINT")
-    hot_keys = StepTable(spark, f"{run.output}/hot_keys", HOT_KEY_SCHEMA, keep=STREAM_HISTORY)
+    hot_keys = run.output_snapshot("hot_keys", HOT_KEY_SCHEMA)
     share = Fraction(str(hot_share))
 
     def count(step: int, batch: DataFrame) -> None:
@@ -61,11 +61,15 @@ def stream_hot_keys(
         before = counters.latest(step)
         n_before = sum(row.n for row in before.where("account_key IS NULL").collect())
         n_total = n_before + batch.count()
-        mentions = batch.selectExpr("explode(array_union(keys, array(NULL))) AS account_key", "1 AS n")
+        mentions = batch.selectExpr(
+            "explode(array_union(keys, array(NULL))) AS account_key", "1 AS n"
+        )
         merged = (
             stack(mentions, before)
             .groupBy("account_key")
-            .agg(*exprs("sum(n) AS n", f"coalesce(max(missed), {n_before * share // 10}) AS missed"))
+            .agg(
+                *exprs("sum(n) AS n", f"coalesce(max(missed), {n_before * share // 10}) AS missed")
+            )
         )
         kept = counters.write(step, merged.where(f"n + missed > {n_total * share // 10}"))
         hot = kept.where(f"account_key IS NOT NULL AND n + missed >= {math.ceil(n_total * share)}")

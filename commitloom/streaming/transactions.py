@@ -9,10 +9,10 @@ from commitloom.operators.gather import gather, summarize_reads, summarize_trans
 from commitloom.operators.incremental import OpenReads
 from commitloom.operators.joins import lookup, stack
 from commitloom.runtime import side_by_side
-from commitloom.sources.schemas import SCHEMAS
+from commitloom.sources.inputs import Tables
+from commitloom.sources.schemas import SCHEMAS, quarantine_schema
 from commitloom.sources.scratch import materialize
-from commitloom.sources.steps import STREAM_HISTORY
-from commitloom.sources.tables import Tables, clustered
+from commitloom.sources.tables import clustered
 from commitloom.streaming.ordering import Release, TimeOrderedLog
 from commitloom.streaming.runner import StreamOptions, StreamRun
 
@@ -35,9 +35,9 @@ def stream_gather_transactions(
     late; late requests go to ``quarantine``. Returns the size of every transaction.
     """
     run = StreamRun(spark, data, output, options)
-    open_reads = OpenReads(spark, f"{run.state}/open_reads", keep=STREAM_HISTORY)
+    open_reads = OpenReads(spark, f"{run.state}/open_reads")
     transactions = run.output_log("transactions", GATHERED_SCHEMA)
-    quarantine = run.output_log("quarantine", f"{SCHEMAS['requests']}, reason STRING")
+    quarantine = run.output_log("quarantine", quarantine_schema("requests"))
 
     def store_transactions(release: Release) -> None:
         gathered = open_reads.gather(release.step, release.requests.where(HAS_TRANSACTION_ID))
@@ -71,7 +71,9 @@ def stream_expire_transactions(
     expiries = run.output_log("expiries", EXPIRY_SCHEMA)
 
     def expire(release: Release) -> None:
-        requests = stack(open_reads.latest(release.step), release.requests.where(HAS_TRANSACTION_ID))
+        requests = stack(
+            open_reads.latest(release.step), release.requests.where(HAS_TRANSACTION_ID)
+        )
         uncommitted = _uncommitted_reads(materialize(gather(requests).where(IS_READ)), cleanup_ms)
         is_over = f"deadline_ms < {release.complete_before_ms}L"
         expired = summarize_reads(

@@ -88,7 +88,9 @@ def _requests(random: Random) -> list[dict]:
                 "seq": seq,
                 "ts": ts,
                 "uid": random.choice([index // 10, index // 7, None, -1]),
-                "request_uid": random.choice([f"u{index}"] * 6 + [f"u{index - 1}", "u", " ", "", None]),
+                "request_uid": random.choice(
+                    [f"u{index}"] * 6 + [f"u{index - 1}", "u", " ", "", None]
+                ),
                 "response_host": random.choice(HOSTS),
                 "response_port": random.choice([1, 1, 2, None]),
                 "transaction_id": random.choice(ids + ["monitor"] * 2 * (kind == "READ")),
@@ -107,7 +109,9 @@ def _resolved_requests(random: Random) -> list[dict]:
         kind, kvs = _request_type(random), []
         for key in _keys(random):
             known = stamps.setdefault(key, [MIN_LONG])
-            kvs.append((key, 1.0, random.choice(known[:2] * 2 + known[-2:] * 2 + [0, None, 2**63 - 1])))
+            kvs.append(
+                (key, 1.0, random.choice(known[:2] * 2 + known[-2:] * 2 + [0, None, 2**63 - 1]))
+            )
             if kind == "COMMIT":
                 known.append(ts // 1000)
         rows.append(
@@ -183,7 +187,9 @@ def _calls_and_responses(random: Random) -> tuple[list[dict], list[dict]]:
             }
         )
         for _ in range(random.choice([0, 0, 1, 1, 1, 2, 3])):
-            delay_us = random.choice([0, 1, 700, 700, 30_000, 4_000_000, 20_000_000, 20_000_001, -1])
+            delay_us = random.choice(
+                [0, 1, 700, 700, 30_000, 4_000_000, 20_000_000, 20_000_001, -1]
+            )
             responses.append(
                 {
                     "received_at": sent_at + delay_us,

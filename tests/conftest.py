@@ -37,7 +37,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def sliced_spark(spark) -> SparkSession:
-    """A session with such small slices that a few hundred rows take the paths meant for billions."""
+    """A session with slices so small that a few hundred rows take the paths meant for billions."""
     session = spark.newSession()
     session.conf.set(MIN_ROWS_SETTING, 10)
     session.conf.set(MAX_ROWS_SETTING, 100)

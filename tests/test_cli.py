@@ -22,14 +22,17 @@ def test_audit_takes_the_location_of_the_store(spark, tmp_path, capsys):
 
 def test_parameters_reach_the_job_and_the_result_is_saved(spark, tmp_path):
     data = write_tables(tmp_path, requests=[read(1, 0, "old"), read(2, 11, "new")])
-    main(["abandoned_transactions", "--data", data, "--cleanup-ms", "10", "--save", f"{data}/result"])
+    main(
+        ["abandoned_transactions", "--data", data, "--cleanup-ms", "10", "--save", f"{data}/result"]
+    )
     saved = read_table(spark, f"{data}/result").select("transaction_id", "expired")
     assert dict(saved.collect()) == {"old": True, "new": False}
 
 
 def test_stream_keeps_its_progress_where_it_is_told_to(spark, tmp_path):
     data = write_tables(tmp_path, requests=[read(1, 0, "t")])
-    main(["stream_count_requests", "--data", data, "--output", f"{data}/out", "--restart", f"{data}/state"])
+    folders = ["--output", f"{data}/out", "--restart", f"{data}/state"]
+    main(["stream_count_requests", "--data", data, *folders])
     assert (tmp_path / "state/progress").is_dir()
     assert [path.name for path in (tmp_path / "out").iterdir()] == ["totals"]
 

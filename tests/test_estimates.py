@@ -60,11 +60,15 @@ def test_distinct_counts(spark, tables):
         FROM requests GROUP BY 1
     """
     estimates, so_far = sorted(rows_of(plans.approx_active_keys(spark, tables))), set()
-    for estimate, (slot_ms, *lists) in zip(estimates, sorted(rows_of(duck(tables, named))), strict=True):
+    for estimate, (slot_ms, *lists) in zip(
+        estimates, sorted(rows_of(duck(tables, named))), strict=True
+    ):
         read, written, ids = (set(values or []) - {None} for values in lists)
         so_far |= read | written
         assert estimate[0] == slot_ms
-        assert estimate[1:] == pytest.approx([len(read), len(written), len(ids), len(so_far)], rel=0.05)
+        assert estimate[1:] == pytest.approx(
+            [len(read), len(written), len(ids), len(so_far)], rel=0.05
+        )
 
 
 def test_shards_are_even_and_keep_circles_of_keys_together(spark, tmp_path):
@@ -73,7 +77,9 @@ def test_shards_are_even_and_keep_circles_of_keys_together(spark, tmp_path):
         keys = [f"circle {seq % 60} key {n}" for n in random.sample(range(6), 2)]
         log.append(commit(seq, seq, f"t{seq}", **dict.fromkeys(keys, 1.0)))
     log += [commit(-seq, 0, None, loner=1.0) for seq in range(1, 1_500)]
-    shards = plans.assign_key_shards(spark, write_tables(tmp_path, requests=log), tmp_path, n_shards=4)
+    shards = plans.assign_key_shards(
+        spark, write_tables(tmp_path, requests=log), tmp_path, n_shards=4
+    )
 
     loads = Counter()
     for row in shards.collect():

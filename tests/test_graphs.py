@@ -36,12 +36,14 @@ def test_connected_components_of_a_path_a_star_and_scattered_pairs(sliced_spark)
     edges = [(f"path{n}", f"path{n + 1}") for n in range(120)]
     edges += [("hub", f"leaf{n}") for n in range(60)]
     edges += [(f"n{random.randrange(50)}", f"m{random.randrange(50)}") for _ in range(40)]
-    found = connected_components(sliced_spark.createDataFrame(edges, "source STRING, target STRING"))
+    found = connected_components(
+        sliced_spark.createDataFrame(edges, "source STRING, target STRING")
+    )
     assert groups_of(found) == mutually_reachable(edges + [edge[::-1] for edge in edges])
 
 
 def long_ring_behind_small_cycles():
-    """A cycle too long for one task, and smaller ones that lead into it without being part of it."""
+    """A cycle too long for one task, and smaller ones that lead into it but are no part of it."""
     ring = [(n, (n + 1) % 130) for n in range(130)]
     return ring + [(200, 201), (201, 200), (201, 5), (300, 302), (302, 301), (301, 300), (300, 200)]
 
@@ -62,7 +64,13 @@ def test_taint_follows_a_long_chain_but_never_goes_back_in_time(sliced_spark, tm
     steps += [("k5", 3, "earlier"), ("also spared", 3, "earlier")]
     steps += [(f"k{n + end}", 11 + n, f"t{n}") for n in range(100) for end in (0, 1)]
     writes = [
-        {"write_id": n, "applied_at": 0, "account_key": key, "stamp": stamp, "transaction_id": owner}
+        {
+            "write_id": n,
+            "applied_at": 0,
+            "account_key": key,
+            "stamp": stamp,
+            "transaction_id": owner,
+        }
         for n, (key, stamp, owner) in enumerate(steps)
     ]
     tainted = trace_tainted_accounts(sliced_spark, write_tables(tmp_path, store_writes=writes))

@@ -69,7 +69,9 @@ def entry_rows(position, received_us, request):
 def expected_rows(path, decode):
     table = pq.read_table(path)
     rows = zip(table[0].to_pylist(), table[1].cast("int64").to_pylist(), table[2].to_pylist())
-    return in_order(row for position, us, raw in rows for row in entry_rows(position, us, decode(raw)))
+    return in_order(
+        row for position, us, raw in rows for row in entry_rows(position, us, decode(raw))
+    )
 
 
 def decode_with_json_module(line):
@@ -94,8 +96,12 @@ def decode_with_json_module(line):
             "response_port": port,
             "transaction_id": typed(fields.get("transactionId"), str),
             "request_type": kind if kind in ("READ", "COMMIT") else "UNKNOWN",
-            "read_keys": None if fields.get("readPayload") is None else [typed(k, str) for k in keys],
-            "writes": [(typed(w.get("key"), str), float(typed(w.get("value"), float, int))) for w in writes],
+            "read_keys": None if fields.get("readPayload") is None else [
+                typed(k, str) for k in keys
+            ],
+            "writes": [
+                (typed(w.get("key"), str), float(typed(w.get("value"), float, int))) for w in writes
+            ],
         }
     except (TypeError, ValueError, struct.error):
         return None
@@ -108,11 +114,17 @@ def decode_with_protobuf():
     errors = pytest.importorskip("google.protobuf.message")
 
     def message(name, *fields):
-        return {"name": name, "field": [{"number": n, **field} for n, field in enumerate(fields, 1)]}
+        return {
+            "name": name, "field": [{"number": n, **field} for n, field in enumerate(fields, 1)]
+        }
 
     kinds = ["INT64", "STRING", "STRING", "INT32", "STRING", "INT32"]
     layout = [
-        message("Write", {"name": "key", "type": "TYPE_STRING"}, {"name": "value", "type": "TYPE_DOUBLE"}),
+        message(
+            "Write",
+            {"name": "key", "type": "TYPE_STRING"},
+            {"name": "value", "type": "TYPE_DOUBLE"},
+        ),
         message("Keys", {"name": "items", "type": "TYPE_STRING", "label": "LABEL_REPEATED"}),
         message("Writes", {"name": "items", "type_name": ".Write", "label": "LABEL_REPEATED"}),
         message(
@@ -166,7 +178,9 @@ def test_every_line_lands_in_one_table_also_after_a_rerun(spark, tmp_path):
     ingest_request_lines(spark, data, output)
     result = ingest_request_lines(spark, data, output)
 
-    assert rows_of(result) == expected_rows(f"{data}/request_lines.parquet", decode_with_json_module)
+    assert rows_of(result) == expected_rows(
+        f"{data}/request_lines.parquet", decode_with_json_module
+    )
     quarantine = read_table(spark, output / "quarantine").select("raw_line", "reason")
     assert rows_of(quarantine) == in_order(INVALID_LINES.items())
     requests = read_table(spark, output / "requests")
@@ -192,7 +206,8 @@ def test_sample_frames_match_the_protobuf_library(spark, samples, decode_with_pr
 def test_corrupted_frames_match_the_protobuf_library(decode_with_protobuf):
     random = Random(5)
     write = field(1, field(1, b"key") + field(2, 2.5))
-    body = field(1, 7) + field(3, b"host") + field(6, 2) + field(7, field(1, b"a")) + field(8, write)
+    body = field(1, 7) + field(3, b"host") + field(6, 2)
+    body += field(7, field(1, b"a")) + field(8, write)
     for _ in range(5_000):
         corrupted = bytearray(body)
         for _ in range(random.randint(1, 2)):
@@ -206,7 +221,9 @@ def test_corrupted_frames_match_the_protobuf_library(decode_with_protobuf):
 def test_frame_with_repeated_unknown_and_negative_fields():
     unknown_group = varint(20 << 3 | 3) + field(1, 99) + varint(20 << 3 | 4)
     parts = [field(7, field(1, b"a")), field(1, 1), field(1, -2), field(4, -3), field(6, 9)]
-    parts += [unknown_group, field(15, b"\xff"), field(7, field(1, "é".encode())), field(8, field(1, b""))]
+    parts += [
+        unknown_group, field(15, b"\xff"), field(7, field(1, "é".encode())), field(8, field(1, b""))
+    ]
     assert decode_frame(sized(b"".join(parts))) == DEFAULTS | {
         "uid": -2,
         "response_port": -3,

@@ -14,9 +14,10 @@ from commitloom.models.forecast import DEFAULT_FORECAST_FROM_MS
 from commitloom.models.holdout import DEFAULT_CUTOFF_MS
 from commitloom.models.latency import score_latency
 from commitloom.models.rejection import commit_features, score_rejection
-from commitloom.sources.tables import load, read_table
+from commitloom.sources.inputs import load
+from commitloom.sources.tables import read_table
 from tests.building import commit, read, write_tables
-from tests.comparing import duck
+from tests.comparing import duck, rows_of
 
 CALL_MODELS = [models.predict_commit_rejection, models.predict_call_latency]
 
@@ -31,7 +32,10 @@ def calls_of(tables) -> list[dict]:
 def trained(spark, samples, tmp_path_factory):
     """The output folder and the results by call of each call model on the sample."""
     outputs = {job: tmp_path_factory.mktemp(job.__name__) for job in CALL_MODELS}
-    return {job: (out, dict(job(spark, samples / "sf0.01", out).collect())) for job, out in outputs.items()}
+    return {
+        job: (out, dict(job(spark, samples / "sf0.01", out).collect()))
+        for job, out in outputs.items()
+    }
 
 
 def test_rejection_scores_rank_held_out_commits(spark, samples, trained):
@@ -40,9 +44,11 @@ def test_rejection_scores_rank_held_out_commits(spark, samples, trained):
     for call in calls_of(samples / "sf0.01"):
         if call["call_id"] in scores:
             by_status[call["status"]].append(scores[call["call_id"]])
-    area = mean((bad > good) + (bad == good) / 2 for bad in by_status[412] for good in by_status[200])
+    area = mean(
+        (bad > good) + (bad == good) / 2 for bad in by_status[412] for good in by_status[200]
+    )
     assert area >= 0.9
-    assert read_table(spark, output / "metrics").first().area_under_roc == pytest.approx(area)
+    assert read_table(spark, output / "metrics").first().roc_area == pytest.approx(area)
 
     inputs = (load(spark, samples / "sf0.01", table) for table in ("client_calls", "transfers"))
     rescored = score_rejection(commit_features(*inputs), read_table(spark, output / "model"))
@@ -61,17 +67,25 @@ def test_latency_model_beats_the_median_of_each_request_type(spark, samples, tra
     error = median(abs(call["latency_us"] - predicted[call["call_id"]]) for call in held_out)
     baseline = median(abs(call["latency_us"] - typical[call["request_type"]]) for call in held_out)
     assert error <= 0.75 * baseline
-    assert read_table(spark, output / "metrics").first()[1:] == pytest.approx((error, baseline), rel=0.01)
+    assert read_table(spark, output / "metrics").first()[1:] == pytest.approx(
+        (error, baseline), rel=0.01
+    )
 
     calls = load(spark, samples / "sf0.01", "client_calls")
-    rescored = score_latency(calls, read_table(spark, output / "model")).select("call_id", "predicted_us")
+    rescored = score_latency(calls, read_table(spark, output / "model")).select(
+        "call_id", "predicted_us"
+    )
     assert predicted.items() <= dict(rescored.collect()).items()
 
 
 @pytest.mark.parametrize("job", CALL_MODELS)
-def test_results_need_no_later_call_and_no_response_after_the_cutoff(spark, samples, trained, tmp_path, job):
+def test_results_need_no_later_call_and_no_response_after_the_cutoff(
+    spark, samples, trained, tmp_path, job
+):
     now_ms = DEFAULT_CUTOFF_MS + 120_000
-    for table, end_ms in [("client_calls", now_ms), ("transfers", now_ms), ("responses", DEFAULT_CUTOFF_MS)]:
+    for table, end_ms in [
+        ("client_calls", now_ms), ("transfers", now_ms), ("responses", DEFAULT_CUTOFF_MS)
+    ]:
         rows = pq.read_table(samples / f"sf0.01/{table}.parquet")
         known = rows.filter(pc.less(rows[1].cast("int64"), end_ms * 1000))
         pq.write_table(known[::-1], tmp_path / f"{table}.parquet")
@@ -81,7 +95,9 @@ def test_results_need_no_later_call_and_no_response_after_the_cutoff(spark, samp
 
 @pytest.mark.parametrize("cutoff_ms", [0, DEFAULT_CUTOFF_MS])
 @pytest.mark.parametrize(("job", "limit"), list(zip(CALL_MODELS, [1, 20_000_000])))
-def test_every_awkward_call_gets_a_result_even_without_training_data(spark, awkward, job, limit, cutoff_ms):
+def test_every_awkward_call_gets_a_result_even_without_training_data(
+    spark, awkward, job, limit, cutoff_ms
+):
     due = [
         call["call_id"]
         for call in calls_of(awkward)
@@ -95,8 +111,8 @@ def test_every_awkward_call_gets_a_result_even_without_training_data(spark, awkw
 
 @pytest.mark.parametrize(("size", "gain"), [("sf0.01", 0.1), ("sf0.1", 0.4)])
 def test_forecast_beats_the_mean(spark, samples, tmp_path, size, gain):
-    minutes = "SELECT epoch_us(ts) // 60000000 * 60000, count(DISTINCT seq) FROM requests GROUP BY 1"
-    counts = dict(zip(*duck(samples / size, minutes).to_pydict().values()))
+    minutes = "SELECT epoch_us(ts) // 60000000 * 60000, count(DISTINCT seq) FROM requests"
+    counts = dict(rows_of(duck(samples / size, f"{minutes} GROUP BY 1")))
     usual = mean(counts.get(ms, 0) for ms in range(min(counts), DEFAULT_FORECAST_FROM_MS, 60_000))
     forecast = models.forecast_request_rate(spark, samples / size, tmp_path).collect()
 
@@ -110,14 +126,18 @@ def test_forecast_beats_the_mean(spark, samples, tmp_path, size, gain):
 def test_forecast_finds_the_period_and_ignores_the_future(spark, tmp_path):
     past = [minute for minute in range(0, 120, 10) for _ in range(5)]
     log = [read(seq, minute * 60_000, None) for seq, minute in enumerate(past + [123] * 99)]
-    forecast = models.forecast_request_rate(spark, write_tables(tmp_path, requests=log * 2), from_ms=7_200_000)
+    forecast = models.forecast_request_rate(
+        spark, write_tables(tmp_path, requests=log * 2), from_ms=7_200_000
+    )
     assert sorted(forecast.collect()) == [
-        (minute * 60_000, 99 * (minute == 123), 5 * (minute % 10 == 0)) for minute in range(120, 180)
+        (minute * 60_000, 99 * (minute == 123), 5 * (minute % 10 == 0))
+        for minute in range(120, 180)
     ]
 
 
 def test_forecast_without_a_past_is_zero(spark, empty):
-    assert [row[1:] for row in models.forecast_request_rate(spark, empty).collect()] == [(0, 0)] * 60
+    forecast = models.forecast_request_rate(spark, empty)
+    assert [row[1:] for row in forecast.collect()] == [(0, 0)] * 60
 
 
 def test_callers_with_planted_habits_and_no_others_are_flagged(spark, tmp_path):

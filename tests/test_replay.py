@@ -5,8 +5,8 @@ from random import Random
 import pytest
 
 from commitloom import plans
-from commitloom.operators.incremental import BalanceStore
 from commitloom.plans.late_requests import apply_corrections
+from commitloom.sources.balance_store import BalanceStore
 from commitloom.sources.steps import read_steps
 from commitloom.sources.tables import read_table
 from tests.building import balance, commit, deliver, read, request, write_tables
@@ -29,10 +29,13 @@ def test_replay_publishes_each_table_once_however_often_it_runs(spark, tmp_path)
         closing = plans.replay_transaction_log(spark, data, output)
 
     assert rows_of(closing) == [("alice", 75, 12, 1), ("bob", 75, 12, 1)]
-    assert rows_of(read_table(spark, output / "verdicts").select("seq", "status")) == [(3, 200), (4, 412)]
+    verdicts = read_table(spark, output / "verdicts").select("seq", "status")
+    assert rows_of(verdicts) == [(3, 200), (4, 412)]
     quarantine = read_table(spark, output / "quarantine").select("seq", "reason")
     assert rows_of(quarantine) == [(5, "READ_WITHOUT_PAYLOAD")]
-    responses = read_table(spark, output / "responses").select("destination", "status", "entries.amount")
+    responses = read_table(spark, output / "responses").select(
+        "destination", "status", "entries.amount"
+    )
     assert responses.collect() == [
         ("a.invalid:1", 412, [50, 100]),
         ("caller.invalid:1", 0, [50, 100, 0]),
@@ -67,7 +70,8 @@ def test_concurrent_callers_that_retry_until_accepted_conserve_money(sliced_spar
             store |= {key: (amount, now) for key, amount in amounts.items()}
             orders.remove(order)
 
-    check = plans.check_conservation(sliced_spark, write_tables(tmp_path, requests=log, balances=[])).first()
+    data = write_tables(tmp_path, requests=log, balances=[])
+    check = plans.check_conservation(sliced_spark, data).first()
     assert (check.conserved, check.n_committed, check.n_keys) == (True, 500, len(store))
     assert len(log) > 2 * 500
 
@@ -88,7 +92,9 @@ def test_hourly_runs_resume_repeat_and_take_in_stragglers(spark, tmp_path):
     assert summaries[1] == (2 * HOUR, 3, 1, 1, 1, 3)
     verdicts = read_steps(spark, output / "verdicts").select("seq", "reason")
     assert rows_of(verdicts) == [(3, "OK"), (4, "STALE_READ"), (6, "OK")]
-    stored = BalanceStore(spark, f"{output}/balances").read().select("account_key", "amount", "n_writes")
+    stored = BalanceStore(spark, f"{output}/balances").read().select(
+        "account_key", "amount", "n_writes"
+    )
     assert rows_of(stored) == [("alice", 1, 1), ("bob", 50, 0), ("carol", 3, 1)]
 
 
@@ -106,3 +112,4 @@ def test_backfill_inserts_deletes_and_takes_a_stamp_back(spark, tmp_path):
     corrected = [("alice", 100, 1_000), ("bob", 50, 1_000), ("k", 3, 30_000)]
     assert rows_of(read_table(spark, tmp_path / "balances")) == corrected
     assert rows_of(apply_corrections(corrections, f"{tmp_path}/balances")) == corrected
+    assert plans.backfill_late_requests(spark, data, stream_store=f"{tmp_path}/balances").isEmpty()

@@ -8,14 +8,16 @@ import pytest
 from commitloom import plans
 from commitloom.definitions import sql_definitions
 from commitloom.sources.tables import read_table
-from tests.building import commit, read, write_tables
+from tests.building import balance, commit, read, write_tables
 from tests.comparing import assert_same_rows, duck, rows_of
 
 
 @pytest.fixture(scope="module")
 def log(awkward) -> dict[int, dict]:
     table = pq.read_table(f"{awkward}/requests.parquet")
-    return {row["seq"]: row for row in table.append_column("us", table["ts"].cast("int64")).to_pylist()}
+    return {
+        row["seq"]: row for row in table.append_column("us", table["ts"].cast("int64")).to_pylist()
+    }
 
 
 def destination(row):
@@ -47,7 +49,9 @@ def test_normalize_matches_brute_force(spark, awkward, log):
     expected = [
         (seq, pos, not row["transaction_id"], kind, row["us"] // 1000, destination(row), *entry)
         for seq, row in log.items()
-        for kind in [row["request_type"] if row["request_type"] in ("READ", "COMMIT") else "UNKNOWN"]
+        for kind in [
+            row["request_type"] if row["request_type"] in ("READ", "COMMIT") else "UNKNOWN"
+        ]
         for pos, *entry in entries(row)
     ]
     assert_same_rows(rows_of(normalized.drop("transaction_id")), expected)
@@ -57,10 +61,21 @@ def test_normalize_matches_brute_force(spark, awkward, log):
 
 def test_responses_match_brute_force(sliced_spark, awkward, log):
     definitions = sql_definitions(plans)
-    status = {row["seq"]: row["status"] for row in duck(awkward, definitions["commit_verdicts"]).to_pylist()}
+    status = {
+        row["seq"]: row["status"]
+        for row in duck(awkward, definitions["commit_verdicts"]).to_pylist()
+    }
     seen = {row[:2]: row[4] for row in rows_of(duck(awkward, definitions["replayed_reads"]))}
     expected = [
-        (seq, pos, destination(row), row["request_uid"], status.get(seq, 0), key, seen.get((seq, pos), amount))
+        (
+            seq,
+            pos,
+            destination(row),
+            row["request_uid"],
+            status.get(seq, 0),
+            key,
+            seen.get((seq, pos), amount),
+        )
         for seq, row in log.items()
         if row["request_uid"]
         if seq in status or row["request_type"] == "READ" and row["read_keys"] is not None
@@ -88,3 +103,14 @@ def test_gathered_requests_lie_together_and_in_time_order(spark, tmp_path):
     plans.gather_transactions(spark, write_tables(tmp_path, requests=requests), tmp_path)
     stored = read_table(spark, tmp_path / "transactions").select("commit_seq", "seq")
     assert stored.collect() == [(1, 4), (1, 3), (1, 1), (5, 2), (5, 5), (7, 6), (7, 7)]
+
+
+def test_the_merged_log_can_be_validated(spark, tmp_path):
+    requests = [read(1, 10, "t", "k"), read(2, 10, "u", "k")]
+    requests += [commit(3, 11, "t", k=1), commit(4, 12, "u", k=2)]
+    data = write_tables(tmp_path, requests=requests, balances=[balance("k", 0, 5)])
+    plans.merge_resolved_requests(spark, data, tmp_path)
+    verdicts = plans.versioned_verdicts(
+        spark, {"resolved_requests": tmp_path / "resolved_requests"}
+    )
+    assert rows_of(verdicts.select("seq", "reason")) == [(3, "OK"), (4, "STALE_READ")]

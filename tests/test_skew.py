@@ -105,7 +105,9 @@ def test_scan_shares_out_a_group_that_holds_half_of_the_rows(unmerged_spark):
 def test_lookup_in_an_aggregate_shares_out_a_hot_key(unmerged_spark):
     unmerged_spark.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     unmerged_spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
-    rows = unmerged_spark.range(80_000).selectExpr("if(id % 2 = 0, -1, id) AS key", "md5(string(id)) AS text")
+    rows = unmerged_spark.range(80_000).selectExpr(
+        "if(id % 2 = 0, -1, id) AS key", "md5(string(id)) AS text"
+    )
     joined = lookup(rows, rows.groupBy("key").count(), ["key"]).where("length(text) + count > 0")
     assert largest_task_share(joined) < 0.2
 
@@ -115,7 +117,12 @@ def test_events_within_matches_brute_force(sliced_spark):
     keys = ["hot", "hot", "a", "b"]
     events = [(random.choice(keys), random.randrange(60), seq) for seq in range(150)]
     spans = {
-        (random.choice([*keys, "none"]), random.randrange(60), random.randrange(60), random.randrange(150))
+        (
+            random.choice([*keys, "none"]),
+            random.randrange(60),
+            random.randrange(60),
+            random.randrange(150),
+        )
         for _ in range(200)
     }
     expected = []
@@ -124,8 +131,11 @@ def test_events_within_matches_brute_force(sliced_spark):
         if inside:
             expected.append((key, from_ms, to_ms, to_seq, len(inside), min(inside)[2]))
     found = events_within(
-        sliced_spark.createDataFrame([*spans, *spans], "key STRING, from_ms LONG, to_ms LONG, to_seq LONG"),
+        sliced_spark.createDataFrame(
+            [*spans, *spans], "key STRING, from_ms LONG, to_ms LONG, to_seq LONG"
+        ),
         sliced_spark.createDataFrame(events, "key STRING, stamp LONG, seq LONG"),
         "key",
+        ["from_ms", "to_ms", "to_seq"],
     )
     assert rows_of(found.withColumn("first_event", F.col("first_event.seq"))) == in_order(expected)

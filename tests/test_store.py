@@ -4,14 +4,17 @@ import pyarrow.parquet as pq
 import pytest
 
 from commitloom import plans
-from commitloom.plans import transfers as transfer_jobs
-from commitloom.sources.tables import load, read_table
+from commitloom.plans import transfers
+from commitloom.sources.inputs import load
+from commitloom.sources.tables import read_table
 from tests.building import balance, write_tables
 from tests.comparing import assert_same_rows, rows_of
 
 
 def write(write_id, key, amount, stamp):
-    return {"write_id": write_id, "applied_at": 0, "account_key": key, "amount": amount, "stamp": stamp}
+    return {
+        "write_id": write_id, "applied_at": 0, "account_key": key, "amount": amount, "stamp": stamp
+    }
 
 
 def order(transfer_id, source, target, amount, address="caller.invalid:7"):
@@ -28,12 +31,17 @@ def order(transfer_id, source, target, amount, address="caller.invalid:7"):
 @pytest.fixture
 def store(spark, tmp_path):
     untouched = {"account_key": "kept", "amount": None, "write_time_us": 5_999}
-    feed = [write(1, "a", 3, 30), write(2, "a", 2, 20), write(3, "a", 4, 30), write(4, "kept", 9, 5)]
+    feed = [
+        write(1, "a", 3, 30), write(2, "a", 2, 20), write(3, "a", 4, 30), write(4, "kept", 9, 5)
+    ]
     feed += [write(5, "new", None, 25), write(6, "a", 7, 0)] * 2
     book = [order(1, "a", "b", 0.25), order(2, "c", "d", 1, "no port"), order(3, "a", "a", 1)]
     book += [order(4, None, "a", 1), order(5, "a", "b", None), order(6, "a", "b", float("nan"))]
     return write_tables(
-        tmp_path / "in", balances=[balance("a", 1, 10), untouched], store_writes=feed, transfers=book
+        tmp_path / "in",
+        balances=[balance("a", 1, 10), untouched],
+        store_writes=feed,
+        transfers=book,
     )
 
 
@@ -44,7 +52,8 @@ def test_merging_a_feed_into_its_own_result_changes_nothing(spark, store, tmp_pa
     assert rows_of(read_table(spark, tmp_path / "quarantine").select("write_id")) == [(6,)]
 
     in_place = {"balances": tmp_path / "balances", "store_writes": f"{store}/store_writes.parquet"}
-    assert {row.outcome for row in plans.upsert_store_writes(spark, in_place, tmp_path).collect()} == {"KEPT"}
+    again = plans.upsert_store_writes(spark, in_place, tmp_path)
+    assert {row.outcome for row in again.collect()} == {"KEPT"}
     assert rows_of(read_table(spark, tmp_path / "balances")) == merged
 
 
@@ -67,21 +76,26 @@ def test_compaction_keeps_the_version_at_the_horizon_and_one_before(spark, store
 
 def test_unsound_transfers_and_unusable_addresses_are_quarantined(spark, store, tmp_path):
     plans.settle_transfers(spark, store, tmp_path / "settled")
-    assert rows_of(read_table(spark, tmp_path / "settled/quarantine").select("transfer_id", "reason")) == [
+    unsound = read_table(spark, tmp_path / "settled/quarantine").select("transfer_id", "reason")
+    assert rows_of(unsound) == [
         (3, "SAME_ACCOUNT"),
         (4, "MISSING_KEY"),
         (5, "MISSING_AMOUNT"),
         (6, "UNUSABLE_AMOUNT"),
     ]
     plans.parse_client_addresses(spark, store, tmp_path / "parsed")
-    unanswerable = read_table(spark, tmp_path / "parsed/quarantine").select("transfer_id", "problem")
+    unanswerable = read_table(spark, tmp_path / "parsed/quarantine").select(
+        "transfer_id", "problem"
+    )
     assert rows_of(unanswerable) == [(2, "NOT_TWO_PARTS")]
 
 
 def test_settlement_that_loses_money_publishes_nothing(spark, store, tmp_path, monkeypatch):
-    postings = transfer_jobs.postings
-    monkeypatch.setattr(transfer_jobs, "postings", lambda book: postings(book).where("side = 'DEBIT'"))
-    with pytest.raises(transfer_jobs.MoneyNotConserved, match="-1.25"):
+    postings = transfers.postings
+    monkeypatch.setattr(
+        transfers, "postings", lambda book: postings(book).where("side = 'DEBIT'")
+    )
+    with pytest.raises(transfers.MoneyNotConserved, match="-1.25"):
         plans.settle_transfers(spark, store, tmp_path / "out")
     assert not (tmp_path / "out").exists()
 
@@ -97,7 +111,9 @@ def test_requests_made_from_transfers_replay_to_the_settled_balances(spark, stor
 
 def test_transfers_to_requests_matches_brute_force(sliced_spark, awkward):
     held = {row[0]: row[1] or 0.0 for row in rows_of(pq.read_table(f"{awkward}/balances.parquet"))}
-    book = sorted(rows_of(pq.read_table(f"{awkward}/transfers.parquet")), key=lambda row: row[1::-1])
+    book = sorted(
+        rows_of(pq.read_table(f"{awkward}/transfers.parquet")), key=lambda row: row[1::-1]
+    )
     expected = []
     for transfer_id, _, address, source, target, amount in book:
         if None not in (source, target, amount) and source != target and abs(amount) <= 1e15:

@@ -8,10 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from commitloom import streaming
+from commitloom import plans, streaming
 from commitloom.definitions import sql_definitions
-from commitloom.operators.incremental import BalanceStore
-from commitloom.sources.steps import StepTable, read_steps
+from commitloom.sources.balance_store import BalanceStore
+from commitloom.sources.steps import StepTable, read_current, read_latest, read_steps
 from commitloom.sources.tables import publish
 from commitloom.streaming import StreamOptions
 from tests.building import balance, commit, deliver, frame, read, request, write_tables
@@ -34,7 +34,11 @@ def run_in_pieces(spark, job, tables, folder):
             rows = pq.read_table(f"{tables}/{table}.parquet")
             size = len(rows) // 3 + 1
             for piece in pieces:
-                deliver(folder, table, rows.slice((2 - piece if table == "responses" else piece) * size, size))
+                deliver(
+                    folder,
+                    table,
+                    rows.slice((2 - piece if table == "responses" else piece) * size, size),
+                )
         result = job(spark, folder, folder / "out", options)
     return result
 
@@ -42,7 +46,8 @@ def run_in_pieces(spark, job, tables, folder):
 @pytest.fixture(scope="module")
 def results(run_ahead, spark, awkward, tmp_path_factory):
     def run(job):
-        return run_in_pieces(spark, getattr(streaming, job), awkward, tmp_path_factory.mktemp(job)).toArrow()
+        folder = tmp_path_factory.mktemp(job)
+        return run_in_pieces(spark, getattr(streaming, job), awkward, folder).toArrow()
 
     return run_ahead(test_stream_in_pieces_matches_its_definition, run)
 
@@ -71,12 +76,15 @@ def test_service_survives_failures_between_verdicts_and_responses(spark, tmp_pat
 
     with pytest.raises(StreamingQueryException, match="made-up failure"):
         streaming.stream_transaction_service(spark, data, output)
-    assert rows_of(read_steps(spark, output / "verdicts").select("seq", "reason")) == [(2, "OK"), (5, "LATE")]
+    verdicts = read_steps(spark, output / "verdicts").select("seq", "reason")
+    assert rows_of(verdicts) == [(2, "OK"), (5, "LATE")]
     with pytest.raises(OSError, match="made-up failure"):
         streaming.stream_transaction_service(spark, data, output)
 
     # The input was declared ended, so the verdicts up to its end stand and this commit is late.
-    deliver(tmp_path, "requests", [transfer[1], commit(7, 50_000, "u"), read(8, 50_002, "v", "bob")])
+    deliver(
+        tmp_path, "requests", [transfer[1], commit(7, 50_000, "u"), read(8, 50_002, "v", "bob")]
+    )
     responses = streaming.stream_transaction_service(spark, data, output)
 
     assert rows_of(responses.select("seq", "status", "account_key", "amount")) == [
@@ -104,19 +112,23 @@ def test_expiry_holds_only_the_reads_of_open_transactions(spark, tmp_path):
     data = write_tables(tmp_path, requests=log)
     expired = streaming.stream_expire_transactions(spark, data, tmp_path, cleanup_ms=100)
     assert rows_of(expired) == [("slow", 0, 100, 2, 2)]
-    assert rows_of(StepTable(spark, f"{tmp_path}/restart/open_reads", "seq BIGINT").latest()) == [(6,)]
+    assert rows_of(read_latest(spark, tmp_path / "restart/open_reads").select("seq")) == [(6,)]
 
 
 def test_reads_are_answered_from_the_store_as_it_is_on_arrival(spark, tmp_path):
     for seq, amount in [(1, 10), (2, 20)]:
-        publish(frame(spark, "balances", [balance("k", amount, seq)]), f"{tmp_path}/balances.parquet")
+        publish(
+            frame(spark, "balances", [balance("k", amount, seq)]), f"{tmp_path}/balances.parquet"
+        )
         deliver(tmp_path, "requests", [read(1, 0, "t", "k"), read(seq, 0, "t", "k")])
         answers = streaming.stream_answer_reads(spark, tmp_path, tmp_path / "out")
     assert rows_of(answers.select("seq", "amount")) == [(1, 10), (2, 20)]
 
 
 def test_a_late_response_moves_an_outcome_out_of_its_windows(spark, tmp_path):
-    call = {"call_id": 1, "sent_at": 0, "request_uid": "u", "transfer_id": 1, "request_type": "COMMIT"}
+    call = {
+        "call_id": 1, "sent_at": 0, "request_uid": "u", "transfer_id": 1, "request_type": "COMMIT"
+    }
     deliver(tmp_path, "client_calls", [call])
     for response_id, seconds in [(1, 19), (2, 1)]:
         heard = {"response_id": response_id, "received_at": seconds * 10**6}
@@ -151,7 +163,7 @@ def test_hot_keys_are_within_bounds_and_rare_keys_are_forgotten(spark, tmp_path)
     for row in hot:
         assert row.total_requests == 16_000
         assert 0 <= counts[row.account_key] - row.approx_requests <= 8
-    assert StepTable(spark, f"{tmp_path}/out/restart/counters", "n BIGINT").latest().count() == 5
+    assert read_latest(spark, tmp_path / "out/restart/counters").count() == 5
 
 
 def test_stream_with_a_trigger_interval_runs_until_it_is_stopped(spark, tmp_path):
@@ -170,3 +182,37 @@ def test_stream_with_a_trigger_interval_runs_until_it_is_stopped(spark, tmp_path
         finally:
             query.stop()
     assert rows_of(running.result()) == [(3, 1, 1, 1)]
+
+
+def test_a_new_validator_takes_over_from_the_last_writes_of_an_old_one(spark, tmp_path):
+    def attempt(seq, ms, seen):
+        return [
+            request(seq, ms, "t", request_type="READ", kvs=[("k", 0.0, seen)]),
+            request(seq + 1, ms, "t", request_type="COMMIT", kvs=[("k", 1.0, 0)]),
+        ]
+
+    old = write_tables(tmp_path / "old", resolved_requests=attempt(1, 10, seen=5))
+    new = write_tables(tmp_path / "new", resolved_requests=attempt(3, 20, 5) + attempt(5, 30, 10))
+    plans.last_writes(spark, old, old)
+    verdicts = streaming.stream_versioned_verdicts(spark, new, last_writes=f"{old}/last_writes")
+    assert rows_of(verdicts.select("seq", "reason")) == [(4, "STALE_READ"), (6, "OK")]
+
+
+def test_the_live_store_can_be_audited(spark, tmp_path):
+    data = write_tables(tmp_path, balances=[balance("a", 1, 10), balance("b", 2, 10)])
+    for write_id, stamp in [(1, 20), (2, 0), (2, 0)]:
+        write = {"write_id": write_id, "applied_at": 0, "account_key": "a", "amount": 5}
+        deliver(tmp_path, "store_writes", [write | {"stamp": stamp}])
+    streaming.stream_upsert_balances(spark, data, tmp_path / "out", FINISH)
+    audit = plans.audit_balances(spark, {"balances": tmp_path / "out/balances"})
+    assert audit.select("total_amount", "n_rows").first() == (7, 2)
+    quarantine = read_current(spark, tmp_path / "out/quarantine", "write_id")
+    assert rows_of(quarantine.select("write_id", "reason")) == [(2, "STAMP_NOT_POSITIVE")]
+
+
+def test_rates_with_bounded_state_give_up_on_very_late_responses(spark, tmp_path):
+    for response_id, seconds in enumerate([1_000, 1_000, 0]):
+        heard = {"response_id": response_id, "received_at": seconds * 10**6, "status": 200}
+        deliver(tmp_path, "responses", [heard])
+    rates = streaming.stream_outcome_rates(spark, tmp_path, None, FINISH, forget_after_ms=60_000)
+    assert [row.n_committed for row in rates.collect()] == [2] * 6

@@ -7,9 +7,10 @@ import pytest
 from pyspark.errors import PySparkException
 
 from commitloom.sources.files import OwnFolder
+from commitloom.sources.inputs import load
 from commitloom.sources.scratch import LoopState, materialize, scratch_scope, shared_folder
 from commitloom.sources.steps import KeyedTable, StepTable
-from commitloom.sources.tables import load, publish, read_table
+from commitloom.sources.tables import publish, read_table
 from tests.comparing import rows_of
 
 
@@ -52,7 +53,7 @@ def test_a_table_drops_only_steps_that_it_wrote_itself(spark, tmp_path):
     assert sorted(table.steps()) == [0, 3, 4]
 
 
-def test_compaction_changes_no_past_or_present_state(spark, tmp_path):
+def test_compaction_changes_neither_the_present_nor_the_recent_past(spark, tmp_path):
     table = KeyedTable(
         spark, str(tmp_path), "key BIGINT, n BIGINT", ["key"], ["sum(n) AS n"], compact_after=2
     )
@@ -60,7 +61,7 @@ def test_compaction_changes_no_past_or_present_state(spark, tmp_path):
         table.upsert(step, spark.range(step % 2 + 1).selectExpr("id AS key", "1 AS n"))
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
     assert rows_of(table.read()) == [(0, 7), (1, 3)]
-    assert rows_of(table.read(before=3)) == [(0, 3), (1, 1)]
+    assert rows_of(table.read(before=4)) == [(0, 4), (1, 2)]
     assert rows_of(table.read(before=5, matching=spark.range(1, 3).toDF("key"))) == [(1, 2)]
 
 

@@ -61,15 +61,30 @@ RULES = {
         {2: "OK"},
     ),
     "of two commits in one millisecond the first wins": (
-        [read(1, 0, "t", "k"), read(2, 0, "u", "k"), commit(3, 1.9, "t", k=1), commit(4, 1.1, "u", k=2)],
+        [
+            read(1, 0, "t", "k"),
+            read(2, 0, "u", "k"),
+            commit(3, 1.9, "t", k=1),
+            commit(4, 1.1, "u", k=2),
+        ],
         {3: "OK", 4: "STALE_READ"},
     ),
     "a write to keys that were never read spoils other reads": (
-        [read(1, 0, "t", "a", "b"), read(2, 1, "u", "c"), commit(3, 2, "u", a=75), commit(4, 3, "t", b=1)],
+        [
+            read(1, 0, "t", "a", "b"),
+            read(2, 1, "u", "c"),
+            commit(3, 2, "u", a=75),
+            commit(4, 3, "t", b=1),
+        ],
         {3: "OK", 4: "STALE_READ"},
     ),
     "one key is not written twice in a millisecond": (
-        [read(1, 0, "t", "a"), read(2, 0, "u", "b"), commit(3, 5, "t", k=1), commit(4, 5, "u", k=2)],
+        [
+            read(1, 0, "t", "a"),
+            read(2, 0, "u", "b"),
+            commit(3, 5, "t", k=1),
+            commit(4, 5, "u", k=2),
+        ],
         {3: "OK", 4: "WRITE_CONFLICT"},
     ),
     "a commit needs a key read under its own id since that id's last commit": (
@@ -85,7 +100,12 @@ RULES = {
         {4: "OK", 5: "NO_READ", 6: "NO_READ", 7: "NO_READ"},
     ),
     "times before 1970 are rounded down": (
-        [read(1, -2, "t", "k"), commit(2, -0.9, "t", k=1), read(3, 0.5, "u", "k"), commit(4, 1, "u")],
+        [
+            read(1, -2, "t", "k"),
+            commit(2, -0.9, "t", k=1),
+            read(3, 0.5, "u", "k"),
+            commit(4, 1, "u"),
+        ],
         {2: "OK", 4: "OK"},
     ),
 }
@@ -199,7 +219,9 @@ def test_one_slice_matches_a_serial_run(transactions):
             for key in reads | writes
         ]
     numbers = ("slice", "turn", "seq", "commit_ms", "oldest_ok", "newest_ok", "assumed")
-    schema = dict.fromkeys(numbers, pa.int64()) | {"account_key": pa.string(), "writes_if": pa.bool_()}
+    schema = dict.fromkeys(numbers, pa.int64()) | {
+        "account_key": pa.string(), "writes_if": pa.bool_()
+    }
     swept = sweep_slice(pa.Table.from_pylist(accesses, pa.schema(schema))).to_pylist()
     rejected = {seq: reason for seq, reason in serial_reasons(log).items() if reason != "OK"}
     assert {row["seq"]: row["reason"] for row in swept if row["seq"]} == rejected

@@ -1,40 +1,18 @@
-"""Optimistic validation of a whole log of commits, in parallel and with the serial result.
+"""Optimistic validation: of the commits that compete for a key, the first one wins.
 
-Each verdict depends on which earlier commits were accepted, so on a hot key the dependencies form
-chains as long as the log. Splitting the work by key would leave that key to one task. It is split
-by position instead:
-
-1. The commits are cut into even slices of consecutive commits, whatever keys they touch.
-2. Every slice is decided on its own, from an assumption about the last write of its keys.
-3. A window over one row per key and slice gives each slice the last writes that the slices
-   before it really left. Slices to which the difference matters are decided again.
-
-When no slice has to be decided again, all agree with their predecessors, and by induction with a
-serial run. Every pass settles at least the first unsettled slice. In practice a wrong assumption
-spoils only a few commits near the start of a slice, and three or four passes settle them all.
+Raw and resolved logs state their reads differently, as a time or as a version. Both are reduced to
+one table of accesses, which says what last write of a key each commit can tolerate.
 """
 
-import logging
-import uuid
-from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from commitloom.functions.requests import ACCEPTED, IS_READ, NAMED_KEYS, REJECTED
-from commitloom.functions.sql import MIN_LONG, exprs
+from commitloom.functions.sql import exprs
+from commitloom.operators.fixpoint import find_rejections
 from commitloom.operators.gather import gather, gather_resolved
-from commitloom.operators.joins import stack
-from commitloom.operators.scan import max_before
-from commitloom.operators.slices import Position, cut_points, per_slice, slice_number
-from commitloom.operators.sweep import SWEEP_SCHEMA, sweep_slice
-from commitloom.sources.scratch import LoopState, materialize
-from commitloom.sources.tables import empty_table
-
-log = logging.getLogger(__name__)
-
-_POSITION = ("turn", "seq")
+from commitloom.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -93,16 +71,15 @@ def decide_by_time(gathered: DataFrame, last_writes: DataFrame | None = None) ->
     time of that READ (STALE_READ), or if a key it writes was written in its own millisecond
     (WRITE_CONFLICT). ``last_writes`` holds the ``stamp`` of each key written before this log.
     """
-    entries = gathered.selectExpr(
-        "*", f"posexplode_outer({NAMED_KEYS}) AS (index, key)"
-    ).selectExpr(
+    keys = gathered.selectExpr("*", f"posexplode_outer({NAMED_KEYS}) AS (index, key)")
+    entries = keys.selectExpr(
         "*",
         "bigint(NULL) AS oldest_ok",
         f"if({IS_READ} AND key IS NOT NULL, ts_ms - 1, NULL) AS newest_ok",
         "get(writes, index).amount AS amount",
     )
     accesses = _accesses(entries)
-    return Decisions(accesses, _rejections(accesses, "commit_ms", last_writes))
+    return Decisions(accesses, find_rejections(accesses, "commit_ms", last_writes))
 
 
 def decide_by_version(gathered: DataFrame, last_writes: DataFrame | None = None) -> Decisions:
@@ -121,10 +98,11 @@ def decide_by_version(gathered: DataFrame, last_writes: DataFrame | None = None)
         "entry.amount",
     )
     accesses = _accesses(entries)
-    return Decisions(accesses, _rejections(accesses, "seq", last_writes, warm_up=True))
+    return Decisions(accesses, find_rejections(accesses, "seq", last_writes, warm_up=True))
 
 
 def _accesses(entries: DataFrame) -> DataFrame:
+    """Count every entry towards its key and towards its commit. A key's last amount is written."""
     is_write = f"NOT {IS_READ} AND account_key IS NOT NULL"
     return materialize(
         entries.where("commit_seq IS NOT NULL")
@@ -138,116 +116,3 @@ def _accesses(entries: DataFrame) -> DataFrame:
             )
         )
     )
-
-
-def _rejections(
-    accesses: DataFrame, turn: str, last_writes: DataFrame | None, warm_up: bool = False
-) -> DataFrame:
-    """The commits that fail when taken in the order of ``turn``, then ``seq``.
-
-    Where a read demands one exact version, a wrong verdict makes all later reads of its keys look
-    stale, and errors spread instead of fading. ``warm_up`` first settles the log under the milder
-    rule that a read must not be too old. On a consistent log that is the answer already.
-    """
-    checks, n_slices = _sliced_checks(accesses, turn)
-    stages = [checks]
-    if warm_up and n_slices > 2:
-        stages.insert(0, checks.withColumn("oldest_ok", F.expr("bigint(NULL)")))
-
-    known = empty_table(accesses.sparkSession, f"{SWEEP_SCHEMA}, inherited BIGINT")
-    earlier = known
-    if last_writes is not None:
-        needed = checks.select("slice", "account_key").distinct()
-        earlier = last_writes.join(needed, "account_key", "left_semi").selectExpr(
-            "-1 AS slice", "account_key", "stamp AS written"
-        )
-        if n_slices > 1:
-            earlier = materialize(earlier)
-        known = _with_inherited(stack(known, needed), earlier)
-
-    state = LoopState()
-    for stage in stages:
-        pending = list(range(n_slices))
-        while pending:
-            log.info("Deciding %d of %d slices", len(pending), n_slices)
-            is_pending = F.expr(
-                f"slice IN ({', '.join(map(str, pending))})" if len(pending) < n_slices else "true"
-            )
-            assumptions = known.where("inherited IS NOT NULL").selectExpr(
-                "slice", "account_key", "inherited AS assumed"
-            )
-            work = stack(stage, assumptions).where(is_pending)
-            swept = stack(
-                known.where(~is_pending), per_slice(work, n_slices, sweep_slice, SWEEP_SCHEMA)
-            )
-            if pending == [n_slices - 1] and stage is checks:
-                # What the last slice writes concerns no other slice.
-                return state.replace(_rejected_in(swept))
-            known = state.replace(_with_inherited(swept, earlier))
-            pending = _misled_slices(known)
-    return _rejected_in(known)
-
-
-def _sliced_checks(accesses: DataFrame, turn: str) -> tuple[DataFrame, int]:
-    checks = accesses.where("account_key IS NOT NULL").selectExpr(
-        f"{turn} AS turn",
-        "seq",
-        "commit_ms",
-        "account_key",
-        "oldest_ok",
-        "newest_ok",
-        "if(amount IS NULL, NULL, true) AS writes_if",
-    )
-    cuts = cut_points(checks, _POSITION)
-    sliced = checks.selectExpr("*", f"{slice_number(_POSITION, cuts)} AS slice")
-    return _spread_large_commits(sliced, cuts), len(cuts) + 1
-
-
-def _spread_large_commits(checks: DataFrame, cuts: list[Position]) -> DataFrame:
-    """Share out the reads of any commit that has read more keys than fit into a slice.
-
-    Such a commit appears as several equal cut points with empty slices between them, which take
-    a part of its reads each. A part reports a stale read by writing a made-up key if it fails,
-    and the commit itself reads that key.
-    """
-    widths = [f"{seq}L, {width}" for (_, seq), width in Counter(cuts).items() if width > 1]
-    if not widths:
-        return checks
-    shift = f"pmod(hash(account_key), map({', '.join(widths)})[seq])"
-    shifted = checks.selectExpr(
-        "*", f"if(writes_if OR newest_ok IS NULL, 0, coalesce({shift}, 0)) AS shift"
-    )
-    in_part, in_commit = "part, commit_ms, false", f"0, {MIN_LONG}L, NULL"
-    links = (
-        shifted.where("shift > 0")
-        .select("turn", "seq", "commit_ms", "slice", F.col("shift").alias("part"))
-        .distinct()
-        .selectExpr(
-            "* EXCEPT (part)",
-            f"concat('{uuid.uuid4()}', seq) AS account_key",
-            f"stack(2, {in_part}, {in_commit}) AS (shift, newest_ok, writes_if)",
-        )
-    )
-    return stack(shifted, links).withColumn("slice", F.expr("slice - shift")).drop("shift")
-
-
-def _with_inherited(swept: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Add to what each slice knows of a key the last write that the slices before it left.
-
-    However hot a key is, it has at most one row per slice here. Rejections have no key and pass
-    through, spread by their ``seq``.
-    """
-    inherited = F.expr(max_before("written").window(["account_key", "seq"], ["slice"]))
-    return stack(swept, earlier).withColumn("inherited", inherited).where("slice >= 0")
-
-
-def _misled_slices(known: DataFrame) -> list[int]:
-    """The slices that assumed a wrong last write where it may have changed a verdict."""
-    misled = known.where("NOT inherited <=> assumed").where(
-        "least(inherited, assumed) < safe_from OR greatest(inherited, assumed) > safe_to"
-    )
-    return sorted(row.slice for row in misled.select("slice").distinct().collect())
-
-
-def _rejected_in(swept: DataFrame) -> DataFrame:
-    return swept.where("seq IS NOT NULL").select("seq", "reason")

@@ -1,7 +1,5 @@
 """Running a request log against the balance store, in one batch or hour by hour."""
 
-from itertools import dropwhile
-
 from pyspark.sql import DataFrame, SparkSession
 
 from commitloom.functions.amounts import TOLERANCE, exact
@@ -29,7 +27,7 @@ from commitloom.sources.tables import publish
 
 HOUR_SUMMARY_SCHEMA = """
     hour_ms BIGINT, n_requests BIGINT, n_committed BIGINT, n_rejected BIGINT,
-    keys_written BIGINT, store_rows BIGINT
+    keys_written BIGINT, store_rows BIGINT, requests_so_far BIGINT
 """
 
 
@@ -114,10 +112,13 @@ def replay_hourly_increments(
         .agg(*exprs("count(DISTINCT seq) AS n_requests"))
     )
     summaries = _hour_summaries(spark, output)
-    finished = set(summaries.read().select("hour_ms", "n_requests").collect())
-    for hour in dropwhile(lambda hour: hour in finished, sorted(hours.collect())):
-        replay_hour(spark, data, output, hour.hour_ms)
-    return summaries.read()
+    finished = dict(summaries.read().select("hour_ms", "requests_so_far").collect())
+    requests_so_far = 0
+    for hour_ms, n_requests in sorted(hours.collect()):
+        requests_so_far += n_requests
+        if finished.get(hour_ms) != requests_so_far:
+            replay_hour(spark, data, output, hour_ms)
+    return summaries.read().drop("requests_so_far")
 
 
 def replay_hour(spark: SparkSession, data: Tables, output: str, hour_ms: int) -> DataFrame:
@@ -138,13 +139,14 @@ def replay_hour(spark: SparkSession, data: Tables, output: str, hour_ms: int) ->
         written = store.apply(hour_ms, writes).select("account_key")
 
     if summaries.steps(before=hour_ms):
-        size_before = summaries.latest(before=hour_ms).select("store_rows")
+        so_far = summaries.latest(before=hour_ms).select("store_rows", "requests_so_far")
     else:
-        size_before = balances.selectExpr("count(*) AS store_rows")
+        so_far = balances.selectExpr("count(*) AS store_rows", "0L AS requests_so_far")
+    # The store grows by the keys written, less those that it held already.
     facts = stack(
+        so_far,
         requests.select("seq").distinct(),
         verdicts.select("status"),
-        size_before,
         written.selectExpr("account_key", "1L AS store_rows"),
         store.read(before=hour_ms, matching=written).selectExpr("-1L AS store_rows"),
     )
@@ -155,8 +157,9 @@ def replay_hour(spark: SparkSession, data: Tables, output: str, hour_ms: int) ->
         f"count_if(status = {REJECTED}) AS n_rejected",
         "count(account_key) AS keys_written",
         "sum(store_rows) AS store_rows",
+        "sum(requests_so_far) + count(seq) AS requests_so_far",
     )
-    return summaries.write(hour_ms, summary)
+    return summaries.write(hour_ms, summary).drop("requests_so_far")
 
 
 def _hour_summaries(spark: SparkSession, output: str) -> StepTable:

@@ -11,7 +11,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from commitloom.functions.sql import MIN_LONG, exprs
-from commitloom.sources.files import OwnFolder, glob
+from commitloom.sources.files import OwnFolder, glob, is_file
 from commitloom.sources.tables import complete_revisions, empty_table, publish
 
 # A stream repeats at most its last two steps, and each of those needs the one before it.
@@ -114,7 +114,7 @@ class KeyedTable:
     @staticmethod
     def exists_at(spark: SparkSession, path: str) -> bool:
         """Whether a folder holds a keyed table of which any step has been written."""
-        return bool(_step_folders(spark, f"{path}/changes"))
+        return not is_file(spark, path) and bool(_step_folders(spark, f"{path}/changes"))
 
     def seed(self, rows: DataFrame) -> None:
         """Fill a new table ahead of its first step; an existing table is left as it is."""

@@ -70,15 +70,13 @@ class Correlator:
     def update(self, step: int, batch: DataFrame) -> DataFrame:
         """Answer anew every call that a batch brings or may answer, and return those outcomes."""
         earliest_ms, latest_ms = batch.selectExpr("min(at_ms)", "max(at_ms)").fillna(0).first()
-        in_reach = F.col("at_ms").between(
-            earliest_ms - self._timeout_ms, latest_ms + self._timeout_ms
-        )
-        tokens = batch.select("request_uid")
+        from_ms, to_ms = earliest_ms - self._timeout_ms, latest_ms + self._timeout_ms
+        tokens, at_ms = batch.select("request_uid"), F.col("at_ms")
         self._heard.upsert(step, batch.where("response_id IS NOT NULL").distinct())
-        responses = self._heard.read(step + 1, matching=tokens).where(in_reach)
+        responses = self._heard.read(step + 1, tokens).where(at_ms.between(from_ms, to_ms))
         calls = stack(
             batch.where("call_id IS NOT NULL"),
-            self.outcomes.read(step, matching=tokens).where(in_reach),
+            self.outcomes.read(step, tokens).where(at_ms.between(from_ms, latest_ms)),
         )
         answered = answer_calls(
             calls, responses, "at_ms", "request_type", "transfer_id", timeout_ms=self._timeout_ms

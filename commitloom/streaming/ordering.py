@@ -69,14 +69,19 @@ class TimeOrderedLog:
 
     def drain(self) -> None:
         """Run the stream until it stops."""
-        last_step = max(self._clock.steps(), default=0)
-        if last_step % 2 and last_step not in self._held.steps():
-            self._release_rest(last_step)
+        step, finished = self._last_step()
+        if step % 2 == 1 and not finished:
+            self._release_rest(step)
         self._run.drain(self._run.source("requests"), self._admit)
-        last_step = max(self._clock.steps(), default=-1)
+        step, finished = self._last_step()
         options = self._run.options
-        if last_step % 2 == 0 and options.input_ends and not options.trigger_interval:
-            self._release_rest(last_step + 1)
+        if step % 2 == 0 and finished and options.input_ends and not options.trigger_interval:
+            self._release_rest(step + 1)
+
+    def _last_step(self) -> tuple[int, bool]:
+        """The last step begun, which writes the clock first, and whether it got to its end."""
+        begun = max(self._clock.steps(), default=-1)
+        return begun, begun == max(self._held.steps(), default=-1)
 
     def _admit(self, number: int, batch: DataFrame) -> None:
         step = 2 * number
@@ -105,7 +110,6 @@ class TimeOrderedLog:
             self._release(step, self._clock.write(step, past_the_end), nothing, nothing)
 
     def _release(self, step: int, clock: DataFrame, on_time: DataFrame, late: DataFrame) -> None:
-        """The clock is written first and the held requests last: they bracket a finished step."""
         newest_ms, released_before_ms = clock.fillna(MIN_LONG).first()
         waiting = self._held.latest(step).unionByName(on_time)
         is_due = f"{TS_MS} < {released_before_ms}L"

@@ -1,6 +1,7 @@
 """Watching and archiving the raw request stream, whatever its requests mean."""
 
 import math
+import secrets
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
@@ -109,6 +110,8 @@ def stream_land_requests(
         hours = ",".join(f"date={row.date}/hour={row.hour}" for row in touched)
         missing = batch.dropDuplicates(["seq"]).join(archived(f"{{{hours}}}"), "seq", "left_anti")
         writer = missing.hint("rebalance", *UTC_FOLDERS).write.partitionBy(*UTC_FOLDERS)
+        # Under the default attempt id, the files left by a killed job would be committed as well.
+        writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         writer.mode("append").parquet(archive)
 
     run.drain(run.source("requests").selectExpr("*", *utc_folders(TS_MS)), land)

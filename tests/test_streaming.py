@@ -216,3 +216,20 @@ def test_rates_with_bounded_state_give_up_on_very_late_responses(spark, tmp_path
         deliver(tmp_path, "responses", [heard])
     rates = streaming.stream_outcome_rates(spark, tmp_path, None, FINISH, forget_after_ms=60_000)
     assert [row.n_committed for row in rates.collect()] == [2] * 6
+
+
+def test_a_misdated_response_leaves_a_slow_answer_standing(spark, tmp_path):
+    call = {"call_id": 1, "sent_at": 5_000_000, "request_uid": "u", "request_type": "READ"}
+    deliver(tmp_path, "client_calls", [call])
+    for response_id, seconds in [(1, 25), (2, 0)]:
+        heard = {"response_id": response_id, "received_at": seconds * 10**6}
+        deliver(tmp_path, "responses", [heard | {"request_uid": "u", "status": 0}])
+    outcomes = streaming.stream_correlate_responses(spark, tmp_path, None, FINISH)
+    assert rows_of(outcomes) == [(1, "u", False, 1, 0, 20_000_000)]
+
+
+def test_archive_ignores_the_files_of_a_killed_job(spark, tmp_path):
+    data = write_tables(tmp_path, requests=[read(1, 0, "t")])
+    unfinished = tmp_path / "out/archive/_temporary/0/task_1_0000_m_000000/date=1970-01-01/hour=0"
+    write_tables(unfinished, requests=[read(1, 0, "t")])
+    assert streaming.stream_land_requests(spark, data, tmp_path / "out").first().n_requests == 1

@@ -24,7 +24,14 @@ from pyspark.sql import functions as F
 from commitloom.functions.sql import MIN_LONG
 from commitloom.operators.joins import stack
 from commitloom.operators.scan import max_before
-from commitloom.operators.slices import Position, cut_points, per_slice, slice_number
+from commitloom.operators.slices import (
+    Position,
+    cut_points,
+    in_slices,
+    per_slice,
+    slice_number,
+    slices_of,
+)
 from commitloom.operators.sweep import SWEEP_SCHEMA, sweep_slice
 from commitloom.sources.scratch import LoopState, materialize
 from commitloom.sources.tables import empty_table
@@ -81,8 +88,7 @@ class _Fixpoint:
 
     def _sweep(self, checks: DataFrame, slices: list[int]) -> DataFrame:
         """Replace the findings of some slices, assuming the last writes that they now inherit."""
-        listed = ", ".join(map(str, slices))
-        is_due = F.expr(f"slice IN ({listed})" if len(slices) < self._n_slices else "true")
+        is_due = in_slices(slices, self._n_slices)
         assumptions = self._found.where("inherited IS NOT NULL").selectExpr(
             "slice", "account_key", "inherited AS assumed"
         )
@@ -105,7 +111,7 @@ class _Fixpoint:
         misled = self._found.where("NOT inherited <=> assumed").where(
             "least(inherited, assumed) < safe_from OR greatest(inherited, assumed) > safe_to"
         )
-        return sorted(row.slice for row in misled.select("slice").distinct().collect())
+        return slices_of(misled)
 
 
 def _sliced_checks(accesses: DataFrame, turn: str) -> tuple[DataFrame, int]:

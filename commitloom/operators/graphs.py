@@ -9,18 +9,19 @@ from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from commitloom.functions.sql import MAX_LONG, MIN_LONG, exprs
 from commitloom.operators import subgraphs
 from commitloom.operators.joins import lookup, stack
 from commitloom.operators.slices import (
     cut_points,
+    in_slices,
     max_slice_rows,
     min_slice_rows,
     per_slice,
     slice_count,
     slice_number,
+    slices_of,
 )
 from commitloom.sources.scratch import LoopState, materialize
 
@@ -35,25 +36,35 @@ def spread_least_label(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     position = ("place", "xxhash64(source, target)")
     cuts = cut_points(edges, position)
     sliced = edges.selectExpr("*", f"{slice_number(position, cuts)} AS slice").drop("place")
-    schema = f"node {_node_type(edges)}, label BIGINT"
+    schema = f"node {_node_type(edges)}, label BIGINT, origin INT"
 
-    state = LoopState()
-    labels = improved = seeds.groupBy("node").agg(F.min("label").alias("label"))
+    label_state, offer_state = LoopState(), LoopState()
+    labels = seeds.groupBy("node").agg(*exprs("min(label) AS label", "-1 AS origin"))
     while True:
-        offers = improved.selectExpr("node AS source", "label")
-        entering = lookup(sliced.select("slice", "source"), offers, ["source"], "inner").distinct()
-        # One row per slice, so MAX_SLICES bounds this broadcast.
-        entered = F.broadcast(entering.select("slice").distinct())
-        work = stack(sliced.join(entered, "slice", "left_semi"), entering)
-        reached = per_slice(work, len(cuts) + 1, subgraphs.flood, schema)
-        labels = state.replace(
-            stack(reached, labels.selectExpr("node", "label", "label AS known"))
-            .groupBy("node")
-            .agg(*exprs("min(label) AS label", "NOT min(label) <=> min(known) AS improved"))
+        # A label has an origin, the slice that found it, only in the pass that improves it.
+        improved = labels.where("origin IS NOT NULL").withColumnRenamed("node", "source")
+        offers = offer_state.replace(
+            lookup(sliced, improved, ["source"], "inner")
+            .where("label < below AND slice <> origin")
+            .select("slice", "source", "label")
+            .distinct()
         )
-        improved = labels.where("improved")
-        if not cuts or improved.isEmpty():
-            return labels.select("node", "label")
+        entered = slices_of(offers)
+        if entered:
+            work = stack(sliced.where(in_slices(entered, len(cuts) + 1)), offers)
+            reached = per_slice(work, len(cuts) + 1, subgraphs.flood, schema)
+            labels = label_state.replace(
+                stack(reached, labels.selectExpr("node", "label", "label AS known"))
+                .groupBy("node")
+                .agg(
+                    *exprs(
+                        "min(label) AS label",
+                        "if(min(label) <=> min(known), NULL, min_by(origin, label)) AS origin",
+                    )
+                )
+            )
+        if not entered or not cuts:
+            return labels.drop("origin")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ import math
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from commitloom.runtime import portable
 
@@ -84,6 +85,17 @@ def slice_number(position: Sequence[str], cuts: Sequence[Position], first: int =
     return f"if({is_before}, {before}, {after})"
 
 
+def slices_of(rows: DataFrame) -> list[int]:
+    """The distinct values of a table's ``slice`` column, in order."""
+    return sorted(row.slice for row in rows.select("slice").distinct().collect())
+
+
+def in_slices(slices: Sequence[int], n_slices: int) -> Column:
+    """Whether a row's ``slice`` is one of those listed."""
+    listed = ", ".join(map(str, slices))
+    return F.expr(f"slice IN ({listed})" if len(slices) < n_slices else "true")
+
+
 def per_slice(
     rows: DataFrame, n_slices: int, work: Callable[[pa.Table], pa.Table], schema: str
 ) -> DataFrame:

@@ -1,6 +1,8 @@
 """The task-side steps of the graph operators, each on one piece of a graph of bounded size."""
 
 import heapq
+import math
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -10,57 +12,48 @@ MAX_IMBALANCE = 1.03
 PLACEMENT_PASSES = 10
 
 
-def _numbered(edges: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The nodes of an edge table, and the sources and targets as indices into them."""
-    nodes = pc.unique(pa.chunked_array(edges["source"].chunks + edges["target"].chunks))
-    source, target = (pc.index_in(edges[end], nodes).to_numpy() for end in ("source", "target"))
-    return nodes, source, target
-
-
-def _by_node(n_nodes: int, node: np.ndarray, values: list) -> list[list]:
-    lists = [[] for _ in range(n_nodes)]
-    for index, value in zip(node.tolist(), values):
-        lists[index].append(value)
-    return lists
-
-
 def flood(rows: pa.Table) -> pa.Table:
-    """Carry the labels given at some sources as far as the edges allow, least label first."""
-    edges, seeds = rows.filter(rows["label"].is_null()), rows.filter(rows["label"].is_valid())
+    """Carry the labels offered to some sources as far as the edges allow, least label first."""
+    edges, offers = rows.filter(rows["label"].is_null()), rows.filter(rows["label"].is_valid())
     nodes, source, target = _numbered(edges)
-    steps = zip(
-        target.tolist(), *(edges[name].to_numpy().tolist() for name in ("below", "at_least"))
-    )
-    leaving = _by_node(len(nodes), source, list(steps))
+    leaving = _Adjacency(len(nodes), source, np.arange(len(edges)))
+    target = memoryview(target)
+    below, at_least = (memoryview(edges[name].to_numpy()) for name in ("below", "at_least"))
 
-    waiting = sorted(
-        zip(seeds["label"].to_pylist(), pc.index_in(seeds["source"], nodes).to_pylist())
-    )
-    labels: dict[int, int] = {}
+    offered_to = pc.index_in(offers["source"], nodes).to_numpy().tolist()
+    labels = dict(zip(offered_to, offers["label"].to_numpy().tolist()))
+    waiting = sorted((label, node) for node, label in labels.items())
     while waiting:
         label, node = heapq.heappop(waiting)
-        if node in labels:
+        if label > labels[node]:
             continue
-        labels[node] = label
-        for neighbour, below, at_least in leaving[node]:
-            if label < below and neighbour not in labels:
-                heapq.heappush(waiting, (max(label, at_least), neighbour))
-    return pa.table({"node": nodes.take(list(labels)), "label": list(labels.values())})
+        for edge in leaving[node]:
+            passed, neighbour = max(label, at_least[edge]), target[edge]
+            if label < below[edge] and passed < labels.get(neighbour, math.inf):
+                labels[neighbour] = passed
+                heapq.heappush(waiting, (passed, neighbour))
+    return pa.table(
+        {
+            "node": nodes.take(list(labels)),
+            "label": list(labels.values()),
+            "origin": pa.repeat(rows["slice"][0], len(labels)),
+        }
+    )
 
 
 def components(edges: pa.Table) -> pa.Table:
     """Name each node's connected component by one of its members."""
     nodes, source, target = _numbered(edges)
-    neighbours = _by_node(len(nodes), np.r_[source, target], np.r_[target, source].tolist())
-    return pa.table({"node": nodes, "component": nodes.take(_claim(range(len(nodes)), neighbours))})
+    neighbours = _Adjacency(len(nodes), np.r_[source, target], np.r_[target, source])
+    component = _claim(range(len(nodes)), neighbours)
+    return pa.table({"node": nodes, "component": nodes.take(component)})
 
 
 def cycles(edges: pa.Table) -> pa.Table:
     """Name the strongly connected component of each node on a cycle, by Kosaraju's algorithm."""
     nodes, source, target = _numbered(edges)
-    successors = _by_node(len(nodes), source, target.tolist())
-    predecessors = _by_node(len(nodes), target, source.tolist())
-    component = _claim(reversed(_finishing_order(successors)), predecessors)
+    finished = _finishing_order(_Adjacency(len(nodes), source, target))
+    component = _claim(reversed(finished), _Adjacency(len(nodes), target, source))
     on_cycle = np.bincount(component)[component] > 1
     return pa.table({"node": nodes, "component": nodes.take(component)}).filter(on_cycle)
 
@@ -89,7 +82,28 @@ def balanced_parts(graph: pa.Table) -> pa.Table:
     return pa.table({"node": nodes, "part": part.astype(np.int32)})
 
 
-def _claim(roots, neighbours: list[list[int]]) -> list[int]:
+class _Adjacency:
+    """The integers that belong to each node, such as its neighbours, packed into one array."""
+
+    def __init__(self, n_nodes: int, node: np.ndarray, values: np.ndarray):
+        self._values = memoryview(values[np.argsort(node)])
+        self._starts = memoryview(np.r_[0, np.bincount(node, minlength=n_nodes).cumsum()])
+
+    def __len__(self) -> int:
+        return len(self._starts) - 1
+
+    def __getitem__(self, node: int) -> memoryview:
+        return self._values[self._starts[node] : self._starts[node + 1]]
+
+
+def _numbered(edges: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The nodes of an edge table, and the sources and targets as indices into them."""
+    nodes = pc.unique(pa.chunked_array(edges["source"].chunks + edges["target"].chunks))
+    source, target = (pc.index_in(edges[end], nodes).to_numpy() for end in ("source", "target"))
+    return nodes, source, target
+
+
+def _claim(roots: Iterable[int], neighbours: _Adjacency) -> list[int]:
     """Let each root in turn claim every unclaimed node that it reaches."""
     owner = [-1] * len(neighbours)
     for root in roots:
@@ -102,7 +116,7 @@ def _claim(roots, neighbours: list[list[int]]) -> list[int]:
     return owner
 
 
-def _finishing_order(successors: list[list[int]]) -> list[int]:
+def _finishing_order(successors: _Adjacency) -> list[int]:
     """The nodes in the order in which a depth-first search is done with them."""
     finished, entered = [], [False] * len(successors)
     path = [(node, False) for node in range(len(successors))]

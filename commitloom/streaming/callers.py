@@ -22,7 +22,7 @@ from commitloom.functions.time import (
 from commitloom.operators.correlation import answer_calls
 from commitloom.operators.joins import stack
 from commitloom.operators.load_report import REPORT_SCHEMA, TALLY_KEY, TALLY_SCHEMA, report, tally
-from commitloom.runtime import portable
+from commitloom.runtime import portable, side_by_side
 from commitloom.sources.inputs import Tables
 from commitloom.sources.steps import KeyedTable
 from commitloom.streaming.runner import StreamOptions, StreamRun
@@ -72,8 +72,10 @@ class Correlator:
         earliest_ms, latest_ms = batch.selectExpr("min(at_ms)", "max(at_ms)").fillna(0).first()
         from_ms, to_ms = earliest_ms - self._timeout_ms, latest_ms + self._timeout_ms
         tokens, at_ms = batch.select("request_uid"), F.col("at_ms")
-        self._heard.upsert(step, batch.where("response_id IS NOT NULL").distinct())
-        responses = self._heard.read(step + 1, tokens).where(at_ms.between(from_ms, to_ms))
+        heard = batch.where("response_id IS NOT NULL")
+        responses = stack(
+            heard, self._heard.read(step, tokens).where(at_ms.between(from_ms, to_ms))
+        )
         calls = stack(
             batch.where("call_id IS NOT NULL"),
             self.outcomes.read(step, tokens).where(at_ms.between(from_ms, latest_ms)),
@@ -81,7 +83,12 @@ class Correlator:
         answered = answer_calls(
             calls, responses, "at_ms", "request_type", "transfer_id", timeout_ms=self._timeout_ms
         )
-        return self.outcomes.upsert(step, answered)
+        stored, _ = side_by_side(
+            self._run.spark,
+            lambda: self.outcomes.upsert(step, answered),
+            lambda: self._heard.upsert(step, heard.distinct()),
+        )
+        return stored
 
 
 def stream_correlate_responses(

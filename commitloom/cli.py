@@ -25,28 +25,26 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name and show the first rows of its result."""
     arguments = vars(_parser().parse_args(argv))
     job = JOBS[arguments["job"]]
-    folder = arguments["data"]
-    arguments["data"] = {
-        **({table: locate(folder, table) for table in SCHEMAS} if folder else {}),
-        **dict(arguments["table"]),
-    }
-    arguments["options"] = StreamOptions(
-        **{
-            field.name: arguments[field.name]
-            for field in fields(StreamOptions)
-            if field.name in arguments
-        }
-    )
-
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("commitloom").setLevel(logging.INFO)
-    arguments["spark"] = SparkSession.builder.appName(f"commitloom {job.__name__}").getOrCreate()
-    result = job(**{name: arguments[name] for name in inspect.signature(job).parameters})
+
+    stream_options = {field.name for field in fields(StreamOptions)} & arguments.keys()
+    values = arguments | {
+        "spark": SparkSession.builder.appName(f"commitloom {job.__name__}").getOrCreate(),
+        "data": _locations(arguments["data"], arguments["table"]),
+        "options": StreamOptions(**{name: arguments[name] for name in stream_options}),
+    }
+    result = job(**{name: values[name] for name in inspect.signature(job).parameters})
     if arguments["save"]:
         result = publish(result, arguments["save"])
     result.show(arguments["show"], truncate=60)
 
 
+def _locations(folder: str | None, named: list[tuple[str, str]]) -> dict[str, str]:
+    in_folder = {table: locate(folder, table) for table in SCHEMAS} if folder else {}
+    return in_folder | dict(named)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="commitloom", description="Optimistic transactions on Spark."

@@ -24,15 +24,17 @@ class OpenReads(StepTable):
         super().__init__(spark, path, SCHEMAS[log], keep=STATE_HISTORY)
         self._gather = _GATHER[log]
 
-    def gather(self, step: int, requests: DataFrame) -> DataFrame:
-        """Gather the next piece of the log with the reads held for it, and hold what stays open."""
+    def gather(self, step: int, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Gather the next piece of the log with the reads held for it.
+
+        Returns the requests of the committed transactions, and the reads to write for this step.
+        """
         waiting = self.latest(step)
         committing = requests.where("request_type = 'COMMIT'").select("transaction_id").distinct()
         due = lookup(waiting, committing, ["transaction_id"], "left_semi")
         idle = lookup(waiting, committing, ["transaction_id"], "left_anti")
         gathered = materialize(self._gather(requests.unionByName(due)))
-        self.write(step, idle.unionByName(open_reads(gathered)))
-        return gathered.where("commit_seq IS NOT NULL")
+        return gathered.where("commit_seq IS NOT NULL"), idle.unionByName(open_reads(gathered))
 
 
 class IncrementalValidator:
@@ -55,15 +57,16 @@ class IncrementalValidator:
 
         ``refused`` holds verdicts reached without validation, to be stored with the others.
         """
-        gathered = self.open_reads.gather(step, requests)
+        gathered, still_open = self.open_reads.gather(step, requests)
         decisions = self._decide(gathered, self.last_writes.read(step))
         verdicts, writes = decisions.verdicts(), decisions.accepted_writes()
         if refused is not None:
             verdicts = verdicts.unionByName(refused)
-        stored_verdicts, stored_writes, _ = side_by_side(
+        stored_verdicts, stored_writes, *_ = side_by_side(
             self._spark,
             lambda: self.verdicts.write(step, verdicts),
             lambda: materialize(writes),
             lambda: self.last_writes.apply(step, writes),
+            lambda: self.open_reads.write(step, still_open),
         )
         return stored_verdicts, stored_writes

@@ -3,7 +3,7 @@
 A window sends each group to a single task, and one account or transaction id can hold a third of
 a log. ``scan`` cuts such hot groups into slices along their order, runs the window inside each
 slice, and adds what the other slices of the group contribute, which is one summary row each.
-Groups of ordinary size take the plain window and pay nothing extra.
+Groups that a sample shows to be of ordinary size take the plain window.
 """
 
 from collections import Counter

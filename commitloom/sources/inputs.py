@@ -1,13 +1,19 @@
-"""Loading the input tables. The output of one job can be the input of the next."""
+"""Loading the input tables. The output of one job can be the input of the next.
+
+A table is a file or a folder of Parquet, unless its name ends in the suffix of another format.
+"""
 
 from collections.abc import Mapping
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 
 from commitloom.sources import files
 from commitloom.sources.balance_store import BalanceStore
 from commitloom.sources.schemas import SCHEMAS
-from commitloom.sources.tables import current_files, read_table
+from commitloom.sources.tables import current_files
+
+OTHER_FORMATS = {".json": "json", ".jsonl": "json", ".orc": "orc"}
 
 Tables = str | Mapping[str, str]
 """A folder that holds ``<table>.parquet`` for every input, or the location of each by name."""
@@ -27,19 +33,24 @@ def load(spark: SparkSession, data: Tables, table: str) -> DataFrame:
     path = locate(data, table)
     if table == "balances" and BalanceStore.exists_at(spark, path):
         return BalanceStore(spark, path).as_balances()
-    return read_table(spark, path, SCHEMAS[table])
+    return spark.read.load(current_files(spark, path), **_reading(path, table))
 
 
 def load_stream(
     spark: SparkSession, data: Tables, table: str, max_files_per_batch: int | None = None
 ) -> DataFrame:
     """Follow the files of an input table as a stream, oldest file first."""
-    path = current_files(spark, locate(data, table))
+    location = locate(data, table)
+    path = current_files(spark, location)
     if files.is_file(spark, path):
         # The file source takes a folder or a pattern, so a lone file is named by a pattern.
         folder, separator, name = path.rpartition("/")
         path = f"{folder}{separator}{{{name}}}"
-    reader = spark.readStream.schema(SCHEMAS[table])
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return reader.parquet(path)
+    pace = {"maxFilesPerTrigger": max_files_per_batch} if max_files_per_batch else {}
+    return spark.readStream.load(path, **_reading(location, table), **pace)
+
+
+def _reading(path: str, table: str) -> dict[str, str]:
+    """Reader options. A record that does not fit the schema is an error, not a row of nulls."""
+    file_format = OTHER_FORMATS.get(PurePosixPath(path).suffix, "parquet")
+    return {"format": file_format, "schema": SCHEMAS[table], "mode": "FAILFAST"}

@@ -5,6 +5,7 @@ failure. The batch handlers write through step tables, in which a repeated step
 so every effect happens exactly once.
 """
 
+import logging
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -15,6 +16,8 @@ from commitloom.sources.inputs import Tables, load_stream
 from commitloom.sources.scratch import materialize, output_folder, scratch_scope
 from commitloom.sources.steps import STATE_HISTORY, StepTable
 
+log = logging.getLogger(__name__)
+
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -23,7 +26,9 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 class StreamOptions:
     """How a stream runs.
 
-    ``restart`` is the folder for its progress and state, by default inside the output folder.
+    ``restart`` is the folder for its progress and state, by default inside the output folder. The
+    two belong together: to start afresh, name a new one of each.
+
     Without a ``trigger_interval``, such as "10 seconds", the stream stops by itself once the
     available input is used up. ``input_ends`` then says that no more will come, so that requests
     held back for stragglers are decided; turn it off to pause a stream that will be resumed.
@@ -70,6 +75,7 @@ class StreamRun:
             # Spark would read a batch again in full for each use; a table is read by column.
             with scratch_scope():
                 handle(number, materialize(batch, self.spark))
+            log.info("Finished micro-batch %d into %s", number, self.output)
 
         interval = self.options.trigger_interval
         writer = (

@@ -39,14 +39,14 @@ def stream_gather_transactions(
     transactions = run.output_log("transactions", GATHERED_SCHEMA)
     quarantine = run.output_log("quarantine", quarantine_schema("requests"))
 
-    def store_transactions(release: Release) -> None:
-        gathered = open_reads.gather(release.step, release.requests.where(HAS_TRANSACTION_ID))
-        transactions.write(release.step, clustered(gathered, "commit_seq", "ts_ms", "seq"))
-
     def handle(release: Release) -> None:
-        late = release.late.selectExpr("*", "'LATE' AS reason")
+        step = release.step
+        gathered, still_open = open_reads.gather(step, release.requests.where(HAS_TRANSACTION_ID))
         side_by_side(
-            spark, lambda: store_transactions(release), lambda: quarantine.write(release.step, late)
+            spark,
+            lambda: transactions.write(step, clustered(gathered, "commit_seq", "ts_ms", "seq")),
+            lambda: open_reads.write(step, still_open),
+            lambda: quarantine.write(step, release.late.selectExpr("*", "'LATE' AS reason")),
         )
 
     TimeOrderedLog(run, lateness_ms, handle).drain()

@@ -11,6 +11,8 @@ from commitloom.sources.inputs import load
 from commitloom.sources.scratch import LoopState, materialize, scratch_scope, shared_folder
 from commitloom.sources.steps import KeyedTable, StepTable
 from commitloom.sources.tables import publish, read_table
+from commitloom.streaming import stream_count_requests
+from tests.building import commit, frame, read
 from tests.comparing import rows_of
 
 
@@ -90,3 +92,12 @@ def test_a_cluster_must_name_a_shared_folder():
 def test_an_existing_folder_is_never_taken_over(spark, tmp_path):
     with pytest.raises(FileExistsError):
         OwnFolder(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("file_format", ["json", "orc"])
+def test_a_log_may_come_in_another_format(spark, tmp_path, file_format):
+    log = frame(spark, "requests", [read(1, 5, "t", "k", None), commit(2, 6, "t", k=1.5)])
+    data = {"requests": tmp_path / f"log.{file_format}"}
+    log.write.save(str(data["requests"]), file_format)
+    assert rows_of(load(spark, data, "requests")) == rows_of(log)
+    assert rows_of(stream_count_requests(spark, data)) == [(2, 1, 1, 0)]

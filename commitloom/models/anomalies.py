@@ -85,6 +85,7 @@ def score_callers(habits: DataFrame, model: DataFrame) -> DataFrame:
     deviance = """2 * (times * ln(share / normal_share)
         + coalesce((occasions - times) * ln((1 - share) / (1 - normal_share)), 0))"""
     striking = "struct(flagged, score, habit)"
+    # The model has one row per habit.
     return (
         habits.join(F.broadcast(model), "habit")
         .selectExpr("*", "times / occasions AS share")

@@ -107,9 +107,8 @@ def train_rejection_model(labelled: DataFrame) -> DataFrame:
     # There are a few thousand counts at most. In a fixed order they always give the same weights.
     ordered = materialize(counts.repartition(1).sortWithinPartitions(*FEATURES, "rejected"))
     examples = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(ordered)
-    fit = LogisticRegression(labelCol="rejected", weightCol="count", regParam=REGULARIZATION).fit(
-        examples
-    )
+    learner = LogisticRegression(labelCol="rejected", weightCol="count", regParam=REGULARIZATION)
+    fit = learner.fit(examples)
     weights = [(INTERCEPT, fit.intercept), *zip(FEATURES, fit.coefficients.toArray().tolist())]
     return spark.createDataFrame(weights, "feature STRING, weight DOUBLE").coalesce(1)
 

@@ -11,17 +11,20 @@ one link per Spark job would never end. The work is split by position instead:
 
 When no slice has to be decided again, all agree with their predecessors, and by induction with a
 serial run. Every pass settles at least the first unsettled slice. In practice the effect of a
-wrong assumption fades within a few commits, and a few passes settle any number of slices.
+wrong assumption fades within a few commits, and a few passes settle any number of slices. Where
+it does not fade on a hot key, ``chains`` supplies better assumptions.
 """
 
 import logging
 import uuid
 from collections import Counter
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commitloom.functions.sql import MIN_LONG
+from commitloom.operators.chains import look_ahead
 from commitloom.operators.joins import stack
 from commitloom.operators.scan import max_before
 from commitloom.operators.slices import (
@@ -40,21 +43,24 @@ log = logging.getLogger(__name__)
 
 _POSITION = ("turn", "seq")
 
+# A log that is not settled after this many passes probably has a hot key with a lasting chain.
+PLAIN_PASSES = 3
+
 
 def find_rejections(
-    accesses: DataFrame, turn: str, last_writes: DataFrame | None, warm_up: bool = False
+    accesses: DataFrame, turn: str, last_writes: DataFrame | None, exact_versions: bool = False
 ) -> DataFrame:
     """The ``seq`` and ``reason`` of the commits that fail in the order of ``turn``, then ``seq``.
 
-    Where a read demands one exact version, a wrong verdict makes all later reads of its keys look
-    stale, and errors spread instead of fading. ``warm_up`` first settles the log under the milder
-    rule that a read must not be too old. On a consistent log that is the answer already.
+    Where reads demand ``exact_versions``, a wrong verdict makes all later reads of its keys look
+    stale, and errors spread instead of fading. Such a log is first settled under the milder rule
+    that a read must not be too old. If the log is consistent, that is the answer already.
     """
     checks, n_slices = _sliced_checks(accesses, turn)
     fixpoint = _Fixpoint(checks, n_slices, last_writes)
-    if warm_up and n_slices > 2:
+    if exact_versions and n_slices > 2:
         fixpoint.settle(checks.withColumn("oldest_ok", F.expr("bigint(NULL)")))
-    return fixpoint.settle(checks).where("seq IS NOT NULL").select("seq", "reason")
+    return fixpoint.settle(checks, exact_versions).where("seq IS NOT NULL").select("seq", "reason")
 
 
 class _Fixpoint:
@@ -72,10 +78,10 @@ class _Fixpoint:
             self._before_the_log = materialize(relevant) if n_slices > 1 else relevant
             self._found = self._with_inherited(stack(self._found, keys))
 
-    def settle(self, checks: DataFrame) -> DataFrame:
+    def settle(self, checks: DataFrame, exact_versions: bool = False) -> DataFrame:
         """Decide all slices, and again those that were misled, until none is."""
         pending = list(range(self._n_slices))
-        while pending:
+        for n_passes in count(1):
             log.info("Deciding %d of %d slices", len(pending), self._n_slices)
             swept = self._sweep(checks, pending)
             if pending == [self._n_slices - 1]:
@@ -83,8 +89,11 @@ class _Fixpoint:
                 self._found, pending = self._state.replace(swept), []
             else:
                 self._found = self._state.replace(self._with_inherited(swept))
-                pending = self._misled_slices()
-        return self._found
+                pending = slices_of(self._misled())
+            if not pending:
+                return self._found
+            if min(n_passes, self._n_slices - pending[0]) >= PLAIN_PASSES and not exact_versions:
+                pending = self._look_ahead(checks, pending[0])
 
     def _sweep(self, checks: DataFrame, slices: list[int]) -> DataFrame:
         """Replace the findings of some slices, assuming the last writes that they now inherit."""
@@ -106,12 +115,23 @@ class _Fixpoint:
         timeline = stack(swept, self._before_the_log)
         return timeline.withColumn("inherited", inherited).where("slice >= 0")
 
-    def _misled_slices(self) -> list[int]:
-        """The slices that assumed a wrong last write where it may have changed a verdict."""
-        misled = self._found.where("NOT inherited <=> assumed").where(
+    def _misled(self) -> DataFrame:
+        """The wrong assumptions that may have changed a verdict."""
+        return self._found.where("NOT inherited <=> assumed").where(
             "least(inherited, assumed) < safe_from OR greatest(inherited, assumed) > safe_to"
         )
-        return slices_of(misled)
+
+    def _look_ahead(self, checks: DataFrame, first_unsettled: int) -> list[int]:
+        """Let later slices inherit what hot keys will likely bring; returns those now misled."""
+        keys = self._misled().select("account_key").distinct()
+        unsettled = f"slice >= {first_unsettled}"
+        likely = look_ahead(checks.where(unsettled), self._found.where(unsettled), keys)
+        self._found = self._state.replace(
+            self._found.join(likely, ["account_key", "slice"], "left")
+            .withColumn("inherited", F.expr("if(seq IS NULL, coalesce(likely, inherited), NULL)"))
+            .drop("likely")
+        )
+        return slices_of(self._misled())
 
 
 def _sliced_checks(accesses: DataFrame, turn: str) -> tuple[DataFrame, int]:

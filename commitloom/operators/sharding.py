@@ -12,7 +12,7 @@ from commitloom.operators.slices import per_slice
 from commitloom.runtime import side_by_side
 from commitloom.sources.scratch import materialize
 
-MERGE_LEVELS = 3
+MAX_MERGE_LEVELS = 4
 # Clusters are hashed into this many bundles, which bounds the graph that one task arranges.
 N_BUNDLES = 2_048
 # A cluster may grow to this share of one shard's load, so that shards can still be evened out.
@@ -53,9 +53,8 @@ def key_links(memberships: DataFrame) -> DataFrame:
 def place_keys(loads: DataFrame, links: DataFrame, n_shards: int) -> DataFrame:
     """Give every ``account_key`` of a ``load`` table a ``shard``, cutting few links.
 
-    This is multilevel partitioning. Keys are merged with their closest partners into ever larger
-    clusters across the cluster; the coarse graph that remains has a fixed size and is arranged by
-    one task.
+    This is multilevel partitioning. Joins merge keys with their closest partners into ever larger
+    clusters. The coarse graph that remains has a bounded size and is arranged by one task.
     """
     spark = loads.sparkSession
     keys, links = side_by_side(
@@ -64,8 +63,10 @@ def place_keys(loads: DataFrame, links: DataFrame, n_shards: int) -> DataFrame:
         lambda: materialize(links),
     )
     max_load = (keys.agg(F.sum("load")).first()[0] or 0) / n_shards * CLUSTER_SHARE
-    for _ in range(MERGE_LEVELS):
+    for _ in range(MAX_MERGE_LEVELS):
         keys, links = _merge_partners(keys, links, max_load)
+        if keys.select("node").distinct().count() <= N_BUNDLES:
+            break
 
     def bundle(node: str) -> str:
         return f"int(pmod(xxhash64({node}), {N_BUNDLES}))"
@@ -83,6 +84,7 @@ def place_keys(loads: DataFrame, links: DataFrame, n_shards: int) -> DataFrame:
         .selectExpr("*", f"{n_shards} AS n_parts", "0 AS slice")
     )
     shards = per_slice(graph, 1, subgraphs.balanced_parts, "node INT, part INT")
+    # One row per bundle, so N_BUNDLES bounds this broadcast.
     return (
         keys.selectExpr("account_key", "load", f"{bundle('node')} AS node")
         .join(F.broadcast(shards), "node")

@@ -19,10 +19,11 @@ def sweep_slice(rows: pa.Table) -> pa.Table:
     """Decide a slice's commits in order, starting from assumed last writes.
 
     An input row is an access, which writes its key if the commit's fate equals ``writes_if``, or,
-    with a null ``seq``, the ``assumed`` last write of a key. An output row is a rejection or, with
-    a null ``seq``, what the slice knows of a key: the last write it ``assumed``, the range of last
-    writes that none of the accesses resting on that assumption would mind, and the stamp it has
-    ``written`` last, if any.
+    with a null ``seq``, the ``assumed`` last write of a key.
+
+    An output row is a rejection, which names a key if the commit failed on that one alone, or,
+    with a null ``seq``, what the slice knows of a key: the last write it ``assumed``, the range of
+    last writes that no access resting on that would mind, and the stamp it has ``written`` last.
     """
     given = rows.filter(rows["seq"].is_null())
     accesses = rows.filter(rows["seq"].is_valid())
@@ -34,8 +35,11 @@ def sweep_slice(rows: pa.Table) -> pa.Table:
     seq, commit_ms = accesses["seq"].to_numpy(), accesses["commit_ms"].to_numpy()
     opens = np.r_[True, seq[1:] != seq[:-1]]
 
+    def sum_in_commit(values: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(values, np.flatnonzero(opens), dtype=np.int64)
+
     def any_in_commit(flags: np.ndarray) -> np.ndarray:
-        return np.logical_or.reduceat(flags, np.flatnonzero(opens))
+        return sum_in_commit(flags) > 0
 
     has_read = any_in_commit(accesses["newest_ok"].is_valid().to_numpy())
     writes_if = _filled(accesses["writes_if"].cast(pa.int8()), -1)
@@ -49,13 +53,14 @@ def sweep_slice(rows: pa.Table) -> pa.Table:
         _versions_met(last_write, key, oldest_ok, limit, writes_if, commit_ms, closes), np.int64
     )
 
-    stale = any_in_commit((met != NEVER) & ((met < oldest_ok) | (met > newest_ok)))
-    overtaken = any_in_commit((writes_if == 1) & (met >= commit_ms))
-    reason = pc.case_when(
-        pc.make_struct(~has_read, stale, overtaken), "NO_READ", "STALE_READ", "WRITE_CONFLICT"
-    )
-    is_whole = ~any_in_commit(writes_if == 0)
-    rejections = pa.table({"seq": seq[opens], "reason": reason}).filter(is_whole).drop_null()
+    stale = (met != NEVER) & ((met < oldest_ok) | (met > newest_ok))
+    overtaken = (writes_if == 1) & (met >= commit_ms)
+    faults = pc.make_struct(~has_read, any_in_commit(stale), any_in_commit(overtaken))
+    reason = pc.case_when(faults, "NO_READ", "STALE_READ", "WRITE_CONFLICT")
+    failed = stale | overtaken
+    culprit = pa.array(sum_in_commit(failed * key), mask=sum_in_commit(failed) != 1)
+    rejections = pa.table({"seq": seq[opens], "reason": reason, "account_key": keys.take(culprit)})
+    rejections = rejections.filter(pc.and_(reason.is_valid(), ~any_in_commit(writes_if == 0)))
 
     exposed = met == assumed[key]
     safe_from, safe_to = np.full_like(assumed, NEVER), np.full_like(assumed, FOREVER)

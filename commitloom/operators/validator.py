@@ -98,7 +98,7 @@ def decide_by_version(gathered: DataFrame, last_writes: DataFrame | None = None)
         "entry.amount",
     )
     accesses = _accesses(entries)
-    return Decisions(accesses, find_rejections(accesses, "seq", last_writes, warm_up=True))
+    return Decisions(accesses, find_rejections(accesses, "seq", last_writes, exact_versions=True))
 
 
 def _accesses(entries: DataFrame) -> DataFrame:

@@ -103,3 +103,20 @@ def test_shards_are_even_and_keep_circles_of_keys_together(spark, tmp_path):
 )
 def test_nothing_to_estimate(spark, empty, job):
     assert job(spark, empty).isEmpty()
+
+
+def test_every_awkward_key_gets_one_shard(spark, awkward):
+    named = duck(awkward, sql_definitions(plans)["independent_key_groups"]).select(["account_key"])
+    shards = plans.assign_key_shards(spark, awkward).where("shard BETWEEN 0 AND 15")
+    assert rows_of(shards.select("account_key")) == rows_of(named)
+
+
+def test_hot_keys_count_every_awkward_row_once(spark, awkward):
+    hot = """
+        SELECT key, count(*) AS n, (SELECT count(*) FROM requests) AS total
+        FROM (
+            SELECT unnest(list_distinct(list_concat(read_keys, written))) AS key
+            FROM (SELECT read_keys, [w.account_key FOR w IN writes] AS written FROM requests)
+        ) GROUP BY key HAVING n >= 0.005 * total
+    """
+    assert rows_of(streaming.stream_hot_keys(spark, awkward)) == rows_of(duck(awkward, hot))

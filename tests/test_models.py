@@ -155,3 +155,11 @@ def test_callers_with_planted_habits_and_no_others_are_flagged(spark, tmp_path):
     flagged = callers.where("is_anomalous").select("response_host", "striking_habit")
     assert dict(flagged.collect()) == {habit: habit for habit in planted}
     assert callers.count() == 54
+
+
+def test_awkward_callers_get_one_finite_score_each(sliced_spark, awkward):
+    callers = models.detect_anomalous_clients(sliced_spark, awkward).where(
+        "score BETWEEN 0 AND 100"
+    )
+    logged = duck(awkward, "SELECT DISTINCT response_host, response_port FROM requests")
+    assert rows_of(callers.select("response_host", "response_port")) == rows_of(logged)

@@ -153,13 +153,26 @@ def test_contended_log_matches_a_serial_run(sliced_spark, n_keys, longest_ms):
     assert reasons(decide_requests(frame(sliced_spark, "requests", log))) == serial_reasons(log)
 
 
-def test_chain_in_which_every_verdict_flips_the_next(sliced_spark):
+@pytest.mark.parametrize("period", [2, 5])
+def test_steady_chain_on_a_hot_key_needs_far_fewer_passes_than_slices(sliced_spark, caplog, period):
     log = []
-    for index in range(201):
-        log.append(read(2 * index, 10 * index, f"t{index}", "hot"))
-        log.append(commit(2 * index + 1, 10 * index + 15, f"t{index}", hot=1))
+    for index in range(1_500):
+        log.append(read(2 * index, 10 * index, f"t{index}", "hot", f"partner {index}"))
+        log.append(commit(2 * index + 1, 10 * (index + period) - 5, f"t{index}", hot=1))
+    with caplog.at_level("INFO", "commitloom.operators.fixpoint"):
+        found = reasons(decide_requests(frame(sliced_spark, "requests", log)))
+    assert found == {2 * n + 1: "STALE_READ" if n % period else "OK" for n in range(1_500)}
+    assert caplog.messages[0] == "Deciding 30 of 30 slices"
+    assert len(caplog.messages) <= 4
+
+
+def test_chain_that_hops_from_key_to_key(sliced_spark):
+    log = []
+    for index in range(101):
+        log.append(read(2 * index, 0, f"t{index}", f"k{index}"))
+        log.append(commit(2 * index + 1, index, f"t{index}", **{f"k{index + 1}": 1}))
     found = reasons(decide_requests(frame(sliced_spark, "requests", log)))
-    assert found == {2 * index + 1: "STALE_READ" if index % 2 else "OK" for index in range(201)}
+    assert found == {2 * n + 1: "STALE_READ" if n % 2 else "OK" for n in range(101)}
 
 
 @pytest.mark.parametrize(("rival_key", "expected"), [("k123", "STALE_READ"), ("other", "OK")])

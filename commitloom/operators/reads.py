@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 
 from commitloom.functions.requests import IS_READ, TS_MS
+from commitloom.functions.sql import MIN_LONG
 from commitloom.operators.entries import explode_entries
-from commitloom.operators.joins import lookup
-from commitloom.operators.versions import read_as_of
+from commitloom.operators.joins import lookup, stack
+from commitloom.operators.scan import previous, scan
 
 
 def read_entries(requests: DataFrame, *columns: str) -> DataFrame:
@@ -20,15 +21,44 @@ def read_snapshot(reads: DataFrame, store: DataFrame) -> DataFrame:
     return found.selectExpr(*reads.columns, "coalesce(amount, 0) AS amount", "stamp")
 
 
+def read_as_of(reads: DataFrame, versions: DataFrame, rank: str, since: str = "stamp") -> DataFrame:
+    """Take reads once each and add the newest ``version`` dated strictly before ``read_ms``.
+
+    ``version`` is a struct of the version's columns, null if there is none. A version dates from
+    ``since``. Of those that share a key and date, the one with the lowest ``rank`` counts, null
+    first. Reads and versions are merged into one timeline per key; they are never paired.
+    """
+    timeline = stack(
+        reads.selectExpr("*", "0 AS phase"),
+        versions.selectExpr(
+            "account_key",
+            "struct(* EXCEPT (account_key)) AS stored",
+            f"{since} AS read_ms",
+            f"if({rank} IS NULL, 2, 1) AS phase",
+            f"coalesce(~{rank}, 0) AS seq",
+            "0 AS pos",
+        ),
+    )
+    order = ["read_ms", "phase", "seq", "pos"]
+    seen = scan(timeline, ["account_key"], order, distinct=True, version=previous("stored"))
+    return seen.where("phase = 0").select(*reads.columns, "version")
+
+
 def read_replayed(requests: DataFrame, accepted_writes: DataFrame, store: DataFrame) -> DataFrame:
-    """What every read saw: the last accepted write before it, or else the opening store."""
-    writes = accepted_writes.select("account_key", "amount", "stamp", "seq")
-    return read_snapshot(read_as_of(read_entries(requests), writes, rank="seq"), store).selectExpr(
+    """What every read saw: the last accepted write before it, or else the opening store.
+
+    The opening store precedes the whole log, whatever its stamps say.
+    """
+    versions = stack(
+        accepted_writes.selectExpr("account_key", "amount", "stamp", "seq", "stamp AS since_ms"),
+        store.selectExpr("account_key", "amount", "stamp", f"{MIN_LONG}L AS since_ms"),
+    )
+    return read_as_of(read_entries(requests), versions, rank="seq", since="since_ms").selectExpr(
         "seq",
         "pos",
         "account_key",
         "read_ms",
-        "coalesce(version.amount, amount) AS amount",
-        "coalesce(version.stamp, stamp) AS stamp",
+        "coalesce(version.amount, 0) AS amount",
+        "version.stamp",
         "version.seq AS writer_seq",
     )

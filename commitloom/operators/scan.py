@@ -17,6 +17,8 @@ from commitloom.functions.sql import exprs
 from commitloom.operators.slices import SAMPLES_PER_SLICE, Position, cut_points, slice_number
 
 SLICES_PER_CORE = 4
+# In a table of fewer slices, not even a third of the rows would be worth splitting.
+MIN_SLICES_TO_SAMPLE = 6
 
 
 @dataclass(frozen=True)
@@ -126,7 +128,7 @@ def _cuts_in_hot_groups(rows: DataFrame, group: list[str], order: Sequence[str])
     """The cut points inside groups that fill at least one slice. A whole table always does."""
     if not group:
         return cut_points(rows, order, min_rows=SAMPLES_PER_SLICE)
-    cuts = cut_points(rows, [*group, *order], SLICES_PER_CORE)
+    cuts = cut_points(rows, [*group, *order], SLICES_PER_CORE, min_slices=MIN_SLICES_TO_SAMPLE)
     per_group = Counter(cut[0] for cut in cuts)
     return [cut for cut in cuts if per_group[cut[0]] > 1]
 

@@ -47,16 +47,20 @@ def slice_count(
 
 
 def cut_points(
-    rows: DataFrame, position: Sequence[str], per_core: int = 1, min_rows: int | None = None
+    rows: DataFrame,
+    position: Sequence[str],
+    per_core: int = 1,
+    min_rows: int | None = None,
+    min_slices: int = 2,
 ) -> list[Position]:
-    """Ascending positions that cut rows into even slices; none if one slice is enough.
+    """Ascending positions that cut rows into even slices; none for fewer than ``min_slices``.
 
     ``position`` lists non-null integer expressions, compared left to right. A position that alone
     fills a slice is returned more than once. ``rows`` is read twice and should be cheap to read.
     """
     n_rows = rows.count()
     n_slices = slice_count(rows.sparkSession, n_rows, per_core, min_rows)
-    if n_slices == 1:
+    if n_slices < min_slices:
         return []
     fraction = min(1.0, max(MIN_SAMPLE_SIZE, SAMPLES_PER_SLICE * n_slices) / n_rows)
     sample = sorted(map(tuple, rows.selectExpr(*position).sample(fraction, seed=0).collect()))

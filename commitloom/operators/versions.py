@@ -11,7 +11,7 @@ from commitloom.functions.versions import (
     WRITE_TIME_US,
 )
 from commitloom.operators.joins import stack
-from commitloom.operators.scan import Running, first_of_each, max_before, previous, scan
+from commitloom.operators.scan import Running, first_of_each, max_before, scan
 
 
 def opening_versions(balances: DataFrame) -> DataFrame:
@@ -87,26 +87,3 @@ def with_stored_stamp(writes: DataFrame, stored: DataFrame) -> DataFrame:
         stored_stamp=max_before(f"if(phase = 0 OR {HAS_VALID_STAMP}, stamp, NULL)"),
     )
     return met.where("phase = 1").drop("phase")
-
-
-def read_as_of(reads: DataFrame, versions: DataFrame, rank: str) -> DataFrame:
-    """Take reads once each and add the newest ``version`` stamped strictly before ``read_ms``.
-
-    ``version`` is a struct of the version's columns, null if there is none. Of the versions that
-    share a key and stamp, the one with the lowest value in the ``rank`` column counts, null first.
-    Reads and versions are merged into one timeline per key; they are never paired.
-    """
-    timeline = stack(
-        reads.selectExpr("*", "0 AS phase"),
-        versions.selectExpr(
-            "account_key",
-            "struct(* EXCEPT (account_key)) AS stored",
-            "stamp AS read_ms",
-            f"if({rank} IS NULL, 2, 1) AS phase",
-            f"coalesce(~{rank}, 0) AS seq",
-            "0 AS pos",
-        ),
-    )
-    order = ["read_ms", "phase", "seq", "pos"]
-    seen = scan(timeline, ["account_key"], order, distinct=True, version=previous("stored"))
-    return seen.where("phase = 0").select(*reads.columns, "version")

@@ -20,8 +20,8 @@ from commitloom.functions.requests import (
 from commitloom.functions.versions import HAS_VALID_STAMP
 from commitloom.operators.entries import attach_entries, flatten_entries
 from commitloom.operators.joins import stack
-from commitloom.operators.reads import read_entries, read_snapshot
-from commitloom.operators.versions import opening_versions, read_as_of, store_records
+from commitloom.operators.reads import read_as_of, read_entries, read_snapshot
+from commitloom.operators.versions import opening_versions, store_records
 from commitloom.runtime import side_by_side
 from commitloom.sources.inputs import Tables, load
 from commitloom.sources.scratch import output_folder

@@ -6,9 +6,9 @@ of any executor, is read back with column pruning, and tells the planner its tru
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -76,3 +76,10 @@ def scratch_scope() -> Iterator[None]:
         _scoped_folders.reset(token)
         for folder in folders:
             folder.remove()
+
+
+def materialize_only(build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what a function returns, and drop the tables that it materialized on the way."""
+    enclosing = copy_context()
+    with scratch_scope():
+        return enclosing.run(materialize, build())

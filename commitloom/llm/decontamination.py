@@ -79,7 +79,7 @@ def _scanned(
         windows = context.broadcast(tuple(WindowSet.of(share, width)))
         widen = text_udf(partial(_widen_overlaps, windows), OVERLAP)
         rows = between_turns.replace(rows) if turn else rows
-        rows = rows.withColumn("overlap", widen(F.expr("string(row.text)"), "overlap"))
+        rows = rows.withColumn("overlap", widen("row.text", "overlap"))
     return rows
 
 

@@ -49,7 +49,7 @@ class LanguageFilters:
         unknown = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
         if not self.languages:
             return unknown
-        decided = text_udf(self._decide, "lang STRING, score DOUBLE")(text.cast("string"))
+        decided = text_udf(self._decide, "lang STRING, score DOUBLE")(text)
         return F.when(text.rlike(r"\p{L}"), decided).otherwise(unknown)
 
     def corrected_hits(self, texts: pa.Array) -> np.ndarray:

@@ -57,7 +57,7 @@ def learn_quality(
 def quality_score(network: ByteNetwork, text: Column) -> Column:
     """The probability that a text is good, from all of its bytes. Null and empty texts get 0."""
     score = text_udf(lambda texts: pa.array(network.probabilities(*chunks_of(texts))), "DOUBLE")
-    return F.when(text != "", score(text.cast("string"))).otherwise(0.0)
+    return F.when(text != "", score(text)).otherwise(0.0)
 
 
 def keep_good(

@@ -8,7 +8,12 @@ from commitloom.llm.decontamination import find_overlaps
 from commitloom.llm.exact_dedup import DigestIndex
 from commitloom.llm.frames import in_fold
 from commitloom.llm.language_id import learn_languages
+from commitloom.llm.language_model import train_and_score
+from commitloom.llm.near_dedup import near_duplicate_classes
+from commitloom.llm.packing import pack
 from commitloom.llm.quality import MIN_SCORE, learn_quality, quality_score
+from commitloom.llm.substring_dedup import cut_repeats
+from commitloom.llm.tokens import token_pieces
 from commitloom.llm.warc import read_archives, resolve_revisits, write_archives
 from commitloom.sources.inputs import Tables, locate
 from commitloom.sources.scratch import materialize, output_folder
@@ -20,6 +25,22 @@ def corpus_table(spark: SparkSession, data: Tables, table: str) -> DataFrame:
     return read_table(spark, locate(data, table))
 
 
+def near_duplicates(spark: SparkSession, data: Tables) -> DataFrame:
+    """Give every document the class of its near copies, and mark the one that stays."""
+    return near_duplicate_classes(corpus_table(spark, data, "documents")).drop("row_key")
+
+
+def packing_plan(documents: DataFrame) -> DataFrame:
+    """Where each piece of the documents lies in the sequences, with a checksum for its ids."""
+    pieces = token_pieces(documents).withColumn("ids_crc32", F.crc32("ids"))
+    return pack(pieces.drop("ids"))
+
+
+def packed_documents(spark: SparkSession, data: Tables) -> DataFrame:
+    """Tokenize all documents and pack them into training sequences."""
+    return packing_plan(corpus_table(spark, data, "documents"))
+
+
 def quality_network(spark: SparkSession, data: Tables) -> ByteNetwork:
     """The quality classifier, learned from the labels outside the held-out fifth."""
     labels = corpus_table(spark, data, "labels").where(~in_fold(5, 0))
@@ -84,6 +105,25 @@ def exact_duplicates(
     )
 
 
+def without_repeats(spark: SparkSession, data: Tables) -> DataFrame:
+    """Cut the passages out of every document that an earlier one has too."""
+    return cut_repeats(corpus_table(spark, data, "documents"))
+
+
+def language_model_scores(spark: SparkSession, data: Tables, output: str | None = None) -> DataFrame:
+    """Score every document with a model of all but a held-out seventh, saved in ``output``."""
+    documents, folder = corpus_table(spark, data, "documents"), output_folder(spark, output)
+    return train_and_score(documents, ~in_fold(7, 2), folder).selectExpr(
+        "doc_id",
+        "NOT is_training AS held_out",
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        "base_score",
+        "score",
+    )
+
+
 def document_languages(spark: SparkSession, data: Tables) -> DataFrame:
     """Identify the language of every document, learning from all but a held-out third."""
     documents, held_out = corpus_table(spark, data, "documents"), in_fold(3, 1)

@@ -12,9 +12,15 @@ from pyspark.sql import SparkSession
 from commitloom.sources import files
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """An existing path with the name of its file system, as tasks need it."""
+    (found,) = files.glob(spark, path)
+    return found
+
+
 def new_folder(spark: SparkSession, path: str) -> str:
-    """Create a folder that must not exist yet, and return its path with the file system's name."""
-    return files.glob(spark, files.OwnFolder(spark, path).path)[0]
+    """Create a folder that must not exist yet, and return its qualified path."""
+    return qualified(spark, files.OwnFolder(spark, path).path)
 
 
 @contextmanager

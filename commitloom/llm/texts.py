@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from commitloom.llm.arrays import GOLDEN, eight_bytes, mix, offsets_of, portions, ranges
 
@@ -39,7 +40,7 @@ def blocks(texts: pa.Array, max_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
 
 
 def text_udf(
-    work: Callable[..., pa.Array], returns: str, max_bytes: int = BLOCK_BYTES
+    work: Callable[..., pa.Array], returns: DataType | str, max_bytes: int = BLOCK_BYTES
 ) -> Callable[..., Column]:
     """A column function of a text and maybe more columns, which ``work`` gets block by block."""
 
@@ -50,7 +51,11 @@ def text_udf(
             for block in blocks(texts, max_bytes)
         )
 
-    return F.arrow_udf(in_blocks, returns)
+    def call(text: Column | str, *others: Column | str) -> Column:
+        text = F.col(text) if isinstance(text, str) else text
+        return F.arrow_udf(in_blocks, returns)(text.cast("string"), *others)
+
+    return call
 
 
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

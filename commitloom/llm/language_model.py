@@ -3,11 +3,14 @@
 The model is interpolated Kneser-Ney over add-one unigrams, with nothing pruned. It grows with the
 corpus, so it is never broadcast: it lies in a folder as many small memory-mapped tries, and the
 trigrams of the texts are sent to the trie that can score them. A trigram's shard follows from its
-middle word. The trigrams of a frequent word are dealt over as many shards as it takes, and those
-shards exchange the tallies that smoothing needs, so the model does not depend on the sharding.
+middle word.
+
+The trigrams of a frequent middle word are dealt over as many shards as it takes. So are its pairs
+and contexts, as trigrams that lack one word, and a text asks for those three terms of a cost
+separately. The shards exchange the tallies that smoothing needs, so no score depends on sharding.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -17,11 +20,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from commitloom.functions.sql import exprs
-from commitloom.llm.arrays import GOLDEN, mix, offsets_of, owners
+from commitloom.llm.arrays import GOLDEN, mix, offsets_of, owners, ranges
 from commitloom.llm.frames import stored
 from commitloom.llm.packets import PACKETS, Route, by_address, gathered, pack, unpack_all
 from commitloom.llm.storage import new_folder, qualified
-from commitloom.llm.trie import CONTEXT, COSTS_PER_DECADE, MIDDLE, PAIR, ShardCounts, Trie, cost_of
+from commitloom.llm.trie import (
+    CONTEXT,
+    COSTS_PER_DECADE,
+    MIDDLE,
+    NO_WORD,
+    PAIR,
+    TRIGRAM,
+    ShardCounts,
+    Trie,
+    cost_of,
+)
 from commitloom.llm.vocabulary import Block, blocks_in, count_words, encoded, token_blocks
 from commitloom.sources.scratch import materialize
 from commitloom.sources.tables import publish, read_table
@@ -54,14 +67,17 @@ class Model(NamedTuple):
         """Over how many shards the trigrams around words with these counts are dealt."""
         return 2 * counts // self.shard_tokens + 1
 
+    def first_shards(self, ids: np.ndarray) -> np.ndarray:
+        """The first of the consecutive shards of each middle word."""
+        return (mix(ids.view(np.uint64)) % self.n_shards).view(np.int64)
+
     def shards(
         self, block: Block, before: np.ndarray, middle: np.ndarray, word: np.ndarray
     ) -> np.ndarray:
         """The shard of each of a block's trigrams."""
-        hashes, spread = mix(block.words.view(np.uint64)), self.spread(block.counts)
-        shards = (hashes % self.n_shards).view(np.int64)[middle]
-        dealt = np.flatnonzero((spread > 1)[middle])
-        deal = (mix(hashes[before[dealt]] * GOLDEN + hashes[word[dealt]]) >> 1).view(np.int64)
+        ids, spread = block.words.view(np.uint64), self.spread(block.counts)
+        shards, dealt = self.first_shards(block.words)[middle], np.flatnonzero((spread > 1)[middle])
+        deal = (mix(ids[before[dealt]] * GOLDEN + ids[word[dealt]]) >> 1).view(np.int64)
         shards[dealt] = (shards[dealt] + deal % spread[middle[dealt]]) % self.n_shards
         return shards
 
@@ -136,7 +152,7 @@ def _shared_tallies(corpus: DataFrame, model: Model) -> DataFrame:
 
     def tally(packets: pa.Table) -> pa.Table:
         counts = ShardCounts(*unpack_all(packets))
-        own = pa.concat_tables(map(counts.tallies, (PAIR, CONTEXT)))
+        own = pa.concat_tables(map(counts.tallies, (MIDDLE, PAIR, CONTEXT)))
         return own.append_column("address", pa.repeat(packets["address"][0], len(own)))
 
     def summed(shares: DataFrame) -> DataFrame:
@@ -146,24 +162,38 @@ def _shared_tallies(corpus: DataFrame, model: Model) -> DataFrame:
             *("kind", "middle", "other", "address"),
             *(f"sum({name}) {over} AS {name}" for name in ("total", "kinds")),
             f"count(*) {over} > 1 AS is_shared",
-            f"min(address) {over} = address AS is_first",
+            f"kind = {PAIR} AND min(address) {over} = address AS is_first",
         )
 
     dealt = _training_trigrams(corpus, model, min_spread=2).groupBy("address")
     tallies = materialize(summed(dealt.applyInArrow(tally, TALLIES)))
     of_middles = (
-        tallies.where(f"kind = {PAIR}")
+        tallies.where(f"kind <> {CONTEXT}")
         .groupBy(*exprs(f"{MIDDLE}L AS kind", "middle", "0L AS other", "address"))
         .agg(*exprs("sum(if(is_first, total, 0)) AS total", "count_if(is_first) AS kinds"))
     )
-    return tallies.unionByName(summed(of_middles)).where("is_shared").drop("is_shared", "is_first")
+    full = tallies.where(f"kind <> {MIDDLE}").unionByName(summed(of_middles))
+    return full.where("is_shared").drop("is_shared", "is_first")
 
 
-def _trigrams(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Every token after its two predecessors, which are ends at the start of a text."""
-    before, middle = np.roll(block.tokens, 2), np.roll(block.tokens, 1)
+def _trigrams(block: Block, model: Model, places: np.ndarray) -> tuple[np.ndarray, ...]:
+    """What the tokens at some places ask of the shards: before, middle, word, terms and place.
+
+    At the start of a text, both predecessors are ends.
+    """
+    before = np.roll(block.tokens, 2)
     before[offsets_of(block.lengths)[:-1]] = block.tokens[-1]
-    return before, middle, block.tokens
+    is_dealt = (model.spread(block.counts) > 1)[block.tokens[places - 1]]
+    dealt, no_word = places[is_dealt], len(block.words) - 1
+    terms = np.where(is_dealt, TRIGRAM, PAIR | CONTEXT | TRIGRAM)
+    places, terms = np.r_[places, dealt, dealt], np.r_[terms, np.repeat([PAIR, CONTEXT], len(dealt))]
+    return (
+        np.where(terms == PAIR, no_word, before[places]),
+        block.tokens[places - 1],
+        np.where(terms == CONTEXT, no_word, block.tokens[places]),
+        terms,
+        places,
+    )
 
 
 def _training_trigrams(corpus: DataFrame, model: Model, min_spread: int) -> DataFrame:
@@ -171,20 +201,29 @@ def _training_trigrams(corpus: DataFrame, model: Model, min_spread: int) -> Data
     route = Route(model.n_shards)
 
     def count(block: Block) -> pa.RecordBatch:
-        before, middle, word = _trigrams(block)
-        wanted = (model.spread(block.counts) >= min_spread)[middle]
+        wanted = (model.spread(block.counts) >= min_spread)[np.roll(block.tokens, 1)]
         wanted &= block.is_training.astype(bool).repeat(block.lengths)
-        n = len(block.words)
-        contexts, context = np.unique(middle[wanted] * n + before[wanted], return_inverse=True)
-        distinct, counts = np.unique(context * n + word[wanted], return_counts=True)
+        (before, middle, word), n = _trigrams(block, model, wanted.nonzero()[0])[:3], len(block.words)
+        contexts, context = np.unique(middle * n + before, return_inverse=True)
+        distinct, counts = np.unique(context * n + word, return_counts=True)
         (middle, before), word = np.divmod(contexts[distinct // n], n), distinct % n
         return _send(route, model, block, (before, middle, word), counts)
 
-    return route.deliver(corpus.mapInArrow(lambda rows: map(count, blocks_in(rows)), PACKETS))
+    def announce(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Give a dealt word a node in each of its shards, even in one that gets nothing else."""
+        for _, (_, ids, counts) in gathered(parts):
+            spread = model.spread(counts) * (model.spread(counts) > 1)
+            shards = ranges(model.first_shards(ids), spread) % model.n_shards
+            nothing = np.full(len(shards), NO_WORD)
+            yield route.send(shards, nothing, ids.repeat(spread), nothing, nothing, nothing)
+
+    vocabulary = read_table(corpus.sparkSession, f"{model.folder}/vocabulary")
+    counted = corpus.mapInArrow(lambda rows: map(count, blocks_in(rows)), PACKETS)
+    return route.deliver(counted.union(vocabulary.mapInArrow(announce, PACKETS)))
 
 
 def _send(
-    route: Route, model: Model, block: Block, trigrams: tuple[np.ndarray, ...], *more: np.ndarray
+    route: Route, model: Model, block: Block, trigrams: Sequence[np.ndarray], *more: np.ndarray
 ) -> pa.RecordBatch:
     ids = (block.words[index] for index in trigrams)
     word_costs = cost_of(model.unigram(block.counts))[trigrams[-1]]
@@ -195,10 +234,10 @@ def _scores(corpus: DataFrame, model: Model) -> DataFrame:
     route = Route(model.n_shards)
 
     def ask(block: Block) -> pa.RecordBatch:
-        trigrams = _trigrams(block)
-        order = np.argsort(trigrams[1])
-        asker = np.broadcast_to(block.number, len(order)), owners(block.lengths)[order]
-        return _send(route, model, block, tuple(part[order] for part in trigrams), *asker)
+        # In order of the middle word, questions compress well and search the same part of a trie.
+        *trigrams, terms, places = _trigrams(block, model, np.argsort(np.roll(block.tokens, 1)))
+        asker = np.broadcast_to(block.number, len(places)), owners(block.lengths)[places]
+        return _send(route, model, block, trigrams, terms, *asker)
 
     # Any task can open any trie, so a shard that is asked too much is simply split.
     questions = route.deliver(corpus.mapInArrow(lambda rows: map(ask, blocks_in(rows)), PACKETS))

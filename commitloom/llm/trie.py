@@ -22,8 +22,8 @@ from commitloom.llm.storage import create, map_file
 
 COSTS_PER_DECADE = 16
 
-# The kinds of tally that smoothing needs in full, even if a word's trigrams lie in many shards.
-MIDDLE, PAIR, CONTEXT = range(3)
+NO_WORD = 0
+MIDDLE, PAIR, CONTEXT, TRIGRAM = 0, 1, 2, 4
 
 
 def cost_of(probabilities: np.ndarray) -> np.ndarray:
@@ -75,31 +75,44 @@ class Trie(NamedTuple):
         return cls(*(Level(*(part.as_buffer() for part in row)) for row in zip(*levels.columns)))
 
     def costs(
-        self, before: np.ndarray, middle: np.ndarray, word: np.ndarray, word_cost: np.ndarray
+        self,
+        before: np.ndarray,
+        middle: np.ndarray,
+        word: np.ndarray,
+        word_cost: np.ndarray,
+        terms: np.ndarray,
     ) -> np.ndarray:
-        """The cost of each word after its two predecessors, given its cost as a unigram."""
-        costs, runs = word_cost.astype(np.int64), run_offsets(middle)
+        """Some ``terms`` of the cost of each word after two others, given its cost as a unigram.
+
+        The whole cost is the sum of three: that of the word after the middle word alone (PAIR),
+        the backoff weight of its CONTEXT, and what a known TRIGRAM changes about these.
+        """
+        runs = run_offsets(middle)
         roots = np.full(len(runs) - 1, -1)
         known, nodes = self.middles.find(np.zeros_like(roots), middle[runs[:-1]])
         roots[known] = nodes
         roots = roots.repeat(np.diff(runs))
         rows = np.flatnonzero(roots >= 0)
         roots = roots[rows]
-        costs[rows] += self.middles.costs[roots]
 
+        of_pair, ranks = word_cost.copy(), np.full(len(rows), -1)
+        of_pair[rows] += self.middles.costs[roots]
         paired, pairs = self.pairs.find(roots, word[rows])
-        costs[rows[paired]] = self.pairs.costs[pairs]
-        ranks = np.full(len(rows), -1)
+        of_pair[rows[paired]] = self.pairs.costs[pairs]
         ranks[paired] = pairs - self.pairs.pointers[roots[paired]]
 
+        of_context, of_trigram = np.zeros((2, len(word)), np.int64)
         seen, contexts = self.contexts.find(roots, before[rows])
         rows, ranks = rows[seen], ranks[seen]
-        costs[rows] += self.contexts.costs[contexts]
+        of_context[rows] = self.contexts.costs[contexts]
 
         possible = np.flatnonzero(ranks >= 0)
         whole, trigrams = self.trigrams.find(contexts[possible], ranks[possible])
-        costs[rows[possible[whole]]] = self.trigrams.costs[trigrams]
-        return costs
+        rows = rows[possible[whole]]
+        of_trigram[rows] = self.trigrams.costs[trigrams] - of_pair[rows] - of_context[rows]
+
+        by_term = {PAIR: of_pair, CONTEXT: of_context, TRIGRAM: of_trigram}
+        return sum(cost * (terms & term > 0) for term, cost in by_term.items())
 
 
 class Tally(NamedTuple):
@@ -109,9 +122,17 @@ class Tally(NamedTuple):
     total: np.ndarray
     kinds: np.ndarray
 
+    @classmethod
+    def of(cls, keys: np.ndarray, parents: np.ndarray, counts: np.ndarray) -> "Tally":
+        sums = (np.bincount(parents, terms, len(keys)) for terms in (counts, counts > 0))
+        return cls(keys, *(column.astype(np.int64) for column in sums))
+
 
 class ShardCounts:
-    """The trigrams of a shard, added up. A pair counts once for each word seen before it."""
+    """The trigrams of a shard, added up. A pair counts once for each word seen before it.
+
+    A row with NO_WORD at either end counts for nothing; it only gives the rest a node.
+    """
 
     def __init__(
         self,
@@ -123,28 +144,30 @@ class ShardCounts:
     ):
         self._middles, root = np.unique(middle, return_inverse=True)
         self._n_ids = max(before.max(initial=0), word.max(initial=0)) + 1
-        pairs, pair = np.unique(root * self._n_ids + word, return_inverse=True)
-        contexts, context = np.unique(root * self._n_ids + before, return_inverse=True)
-        trigrams, trigram = np.unique(context * len(pairs) + pair, return_inverse=True)
-        self._context, self._pair = np.divmod(trigrams, max(1, len(pairs)))
-        self._counts = np.bincount(trigram, count)
+        has_word, has_before = word != NO_WORD, before != NO_WORD
+        pairs, pair = np.unique((root * self._n_ids + word)[has_word], return_inverse=True)
+        contexts, context = np.unique((root * self._n_ids + before)[has_before], return_inverse=True)
         self._word_costs = np.zeros(len(pairs), np.uint8)
-        self._word_costs[pair] = word_cost
+        self._word_costs[pair] = word_cost[has_word]
+
+        whole = context[has_word[has_before]] * len(pairs) + pair[has_before[has_word]]
+        trigrams, trigram = np.unique(whole, return_inverse=True)
+        self._context, self._pair = np.divmod(trigrams, max(1, len(pairs)))
+        self._counts = np.bincount(trigram, count[has_word & has_before])
 
-        n_before, pair_root = np.bincount(self._pair), pairs // self._n_ids
+        of_pairs = Tally.of(pairs, self._pair, np.ones(len(trigrams)))
         roots = np.arange(len(self._middles)) * self._n_ids
-        context_totals = np.bincount(self._context, self._counts)
         self._tallies = {
-            MIDDLE: Tally(roots, np.bincount(pair_root, n_before), np.bincount(pair_root)),
-            PAIR: Tally(pairs, n_before, np.ones(len(pairs), np.int64)),
-            CONTEXT: Tally(contexts, context_totals, np.bincount(self._context)),
+            MIDDLE: Tally.of(roots, pairs // self._n_ids, of_pairs.total),
+            PAIR: of_pairs,
+            CONTEXT: Tally.of(contexts, self._context, self._counts),
         }
 
     def tallies(self, kind: int) -> pa.Table:
         """This shard's share of the tallies of a kind, by ``middle`` and ``other`` word."""
         keys, total, kinds = self._tallies[kind]
         root, other = np.divmod(keys, self._n_ids)
-        columns = np.full(len(keys), kind), self._middles[root], other, total.astype(int), kinds
+        columns = np.full(len(keys), kind), self._middles[root], other, total, kinds
         return pa.table(list(columns), ["kind", "middle", "other", "total", "kinds"])
 
     def adopt(self, tallies: pa.Table) -> None:

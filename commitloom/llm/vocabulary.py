@@ -34,7 +34,7 @@ class Block(NamedTuple):
     """A row of a table of blocks, unpacked. ``tokens`` are indices into ``words`` and ``counts``.
 
     Fresh from ``token_blocks``, words are hashes and counts are those in the block's training
-    texts. After ``encoded``, they are the vocabulary's ids and counts.
+    texts. After ``encoded``, they are the vocabulary's ids and counts, followed by a 0 each.
     """
 
     number: int
@@ -94,7 +94,7 @@ def encoded(corpus: DataFrame, vocabulary: DataFrame) -> DataFrame:
         block, index, ids, counts = unpack_all(answers)
         order = np.argsort(index, kind="stable")
         rows = (order[block[order] == number] for number in own["block"].to_pylist())
-        words = pa.array([pack(ids[row], counts[row]) for row in rows])
+        words = pa.array([pack(np.append(ids[row], 0), np.append(counts[row], 0)) for row in rows])
         return own.drop_columns("address").append_column("words", words)
 
     n_blocks = max(1, corpus.count())

@@ -160,8 +160,9 @@ def _widen_overlaps(windows: Broadcast, texts: pa.Array, overlaps: pa.StructArra
         new_items[row].add(items)
 
     _, n_hit, item_ids, spans = (field.to_pylist() for field in overlaps.flatten())
+    spans = [[(span["start"], span["end"]) for span in own] for own in spans]
     for row, found in new_spans.items():
-        spans[row] = merged(found + [(span["start"], span["end"]) for span in spans[row]])
+        spans[row] = merged(found + spans[row])
         item_ids[row] = sorted(set(item_ids[row]).union(*new_items[row]) - {None})
         n_hit[row] = np.diff(words.starts.searchsorted(spans[row] + words.text_starts[row])).sum()
     return structs(

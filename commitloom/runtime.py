@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
+from threading import Lock
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -29,15 +30,24 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
         return [step.result() for step in running]
 
 
+_settings_lock = Lock()
+_values_to_restore: dict[tuple[SparkSession, str], list[str | None]] = {}
+
+
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change a setting of the session for the actions run inside the block."""
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, value)
+    """Change a setting of the session until the last of all blocks that do so has ended."""
+    with _settings_lock:
+        earlier = _values_to_restore.setdefault((spark, key), [])
+        earlier.append(spark.conf.get(key, None))
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
+        with _settings_lock:
+            if (before := earlier.pop()) is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, before)
+            if not earlier:
+                del _values_to_restore[spark, key]

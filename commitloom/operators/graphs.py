@@ -5,7 +5,7 @@ log. Moving one edge per Spark job would never finish, so these operators let ea
 whole paths inside a bounded piece of the graph, or shrink the graph geometrically.
 """
 
-from functools import reduce
+import logging
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -23,48 +23,62 @@ from commitloom.operators.slices import (
     slice_number,
     slices_of,
 )
+from commitloom.runtime import side_by_side
 from commitloom.sources.scratch import LoopState, materialize
 
+log = logging.getLogger(__name__)
+
+MAX_LABEL_TABLES = 8
+
 
 def spread_least_label(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """The least ``label`` that reaches each ``node`` from the seeds, which have those columns.
 
     An edge passes on only labels under its ``below``, and raises them to its ``at_least``. Edges
     are sliced by ``place``, which should be close for edges that follow each other on a path: a
-    pass is needed each time a label has to cross into another slice.
+    pass is needed each time a label has to cross into another slice. A pass reads only the edges
+    that a changed label can still pass, and writes only the labels that it improves.
     """
     position = ("place", "xxhash64(source, target)")
     cuts = cut_points(edges, position)
+    n_slices = len(cuts) + 1
     sliced = edges.selectExpr("*", f"{slice_number(position, cuts)} AS slice").drop("place")
     schema = f"node {_node_type(edges)}, label BIGINT, origin INT"
 
-    label_state, offer_state = LoopState(), LoopState()
-    labels = seeds.groupBy("node").agg(*exprs("min(label) AS label", "-1 AS origin"))
-    while True:
-        # A label has an origin, the slice that found it, only in the pass that improves it.
-        improved = labels.where("origin IS NOT NULL").withColumnRenamed("node", "source")
-        offers = offer_state.replace(
-            lookup(sliced, improved, ["source"], "inner")
+    def least(*labels: DataFrame) -> DataFrame:
+        best = exprs("min(label) AS label", "min_by(origin, label) AS origin")
+        return stack(*labels).groupBy("node").agg(*best)
+
+    def offers_to(open_edges: DataFrame, labels: DataFrame) -> DataFrame:
+        return (
+            lookup(open_edges, labels.withColumnRenamed("node", "source"), ["source"], "inner")
             .where("label < below AND slice <> origin")
             .select("slice", "source", "label")
             .distinct()
         )
-        entered = slices_of(offers)
-        if entered:
-            work = stack(sliced.where(in_slices(entered, len(cuts) + 1)), offers)
-            reached = per_slice(work, len(cuts) + 1, subgraphs.flood, schema)
-            labels = label_state.replace(
-                stack(reached, labels.selectExpr("node", "label", "label AS known"))
-                .groupBy("node")
-                .agg(
-                    *exprs(
-                        "min(label) AS label",
-                        "if(min(label) <=> min(known), NULL, min_by(origin, label)) AS origin",
-                    )
-                )
-            )
-        if not entered or not cuts:
-            return labels.drop("origin")
+
+    changed = least(seeds.selectExpr("node", "label", "-1 AS origin"))
+    if n_slices == 1:
+        reached = per_slice(stack(sliced, offers_to(sliced, changed)), 1, subgraphs.flood, schema)
+        return materialize(least(changed, reached).drop("origin"))
+
+    sliced, changed = materialize(sliced.repartitionById(n_slices, "slice")), materialize(changed)
+    known, offer_state, merged_state = [changed], LoopState(), LoopState()
+    while (lowest := changed.selectExpr("min(label)").first()[0]) is not None:
+        open_edges = sliced.where(f"below > {lowest}L")
+        offers = offer_state.replace(offers_to(open_edges, changed))
+        if not (entered := slices_of(offers)):
+            break
+        log.info("Spreading labels in %d of %d slices", len(entered), n_slices)
+        work = stack(open_edges.where(in_slices(entered, n_slices)), offers)
+        reached = least(per_slice(work, n_slices, subgraphs.flood, schema))
+        before = stack(*known).selectExpr("node AS known_node", "label AS known_label")
+        no_better = exprs("node = known_node", "label >= known_label")
+        changed = materialize(reached.join(before, no_better, "left_anti"))
+        known.append(changed)
+        if len(known) > MAX_LABEL_TABLES:
+            known = [merged_state.replace(least(*known))]
+    return least(*known).drop("origin")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -76,7 +90,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     state, merges = LoopState(), []
     edges = state.replace(edges.select("source", "target"))
-    for level in count():
+    while edges.count() > min_slice_rows(edges.sparkSession):
+        level = len(merges)
         first = f"if(xxhash64({level}, source) < xxhash64({level}, target), source, target)"
         leaders = materialize(
             edges.selectExpr("explode(array(source, target)) AS node", f"{first} AS candidate")
@@ -93,8 +108,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
             )
             .distinct()
         )
-        if edges.count() <= min_slice_rows(edges.sparkSession):
-            break
 
     schema = f"node {_node_type(edges)}, component {_node_type(edges)}"
     found = per_slice(edges.selectExpr("*", "0 AS slice"), 1, subgraphs.components, schema)
@@ -110,12 +123,12 @@ def cyclic_components(edges: DataFrame) -> DataFrame:
 
     Nodes are integers, and the work is least if most edges lead to a greater one. The members of a
     cycle agree on the least node they can reach, so only edges between such nodes are kept. That
-    leaves separate classes, which tasks search for cycles. A class too large for a task first
-    loses the component of its least node, and is then divided again.
+    leaves separate classes, which tasks search for cycles. A class too large for a task is split
+    at random, which leaves a fixed share of it on average, and is then divided again.
     """
     spark = edges.sparkSession
     found = []
-    while True:
+    for turn in count():
         against = edges.selectExpr(
             "target AS source",
             "source AS target",
@@ -132,22 +145,42 @@ def cyclic_components(edges: DataFrame) -> DataFrame:
         n_edges = classed.count()
         large_roots = classed.groupBy("root").count().where(f"count > {max_slice_rows(spark)}")
         if n_edges <= max_slice_rows(spark) or large_roots.isEmpty():
-            return reduce(DataFrame.unionByName, found, _search_classes(classed, n_edges))
+            return stack(_search_classes(classed, n_edges), *found)
 
-        large = lookup(classed, large_roots, ["root"], "left_semi")
-        along = large.selectExpr(
-            "source",
-            "target",
-            f"{MAX_LONG}L AS below",
-            f"{MIN_LONG}L AS at_least",
-            "source AS place",
-        )
-        rooted = spread_least_label(along, large_roots.selectExpr("root AS node", "root AS label"))
-        found.append(rooted.withColumnRenamed("label", "component"))
-        found.append(_search_classes(lookup(classed, large_roots, ["root"], "left_anti"), n_edges))
-        edges = materialize(
-            lookup(large, rooted.selectExpr("node AS source"), ["source"], "left_anti")
-        )
+        components, edges = _split(lookup(classed, large_roots, ["root"], "left_semi"), turn)
+        small = lookup(classed, large_roots, ["root"], "left_anti")
+        found += [components, _search_classes(small, n_edges)]
+
+
+def _split(edges: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:
+    """Some cyclic components of a graph, and a part of its edges that holds all the others.
+
+    Nodes get a random rank. The members of a component agree on the least rank that reaches them
+    and on the least that they reach. Where these two are the same, they are all of a component.
+    """
+    ranks = edges.selectExpr("explode(array(source, target)) AS node").selectExpr(
+        "node", f"xxhash64({turn}, node) AS label"
+    )
+
+    def least_rank(source: str, target: str) -> DataFrame:
+        ends = (f"{source} AS source", f"{target} AS target", f"{source} AS place")
+        passable = edges.selectExpr(*ends, f"{MAX_LONG}L AS below", f"{MIN_LONG}L AS at_least")
+        return spread_least_label(passable, ranks).withColumnRenamed("label", f"from_{source}")
+
+    along, against = side_by_side(
+        edges.sparkSession,
+        lambda: least_rank("source", "target"),
+        lambda: least_rank("target", "source"),
+    )
+    ranked = materialize(along.join(against, "node"))
+    closed = ranked.where("from_source = from_target")
+    sizes = closed.groupBy("from_source").agg(*exprs("min(node) AS component", "count(*) AS n"))
+    components = lookup(closed, sizes.where("n > 1"), ["from_source"], "inner")
+    classes = ranked.where("from_source <> from_target").selectExpr(
+        "node", "struct(from_source, from_target) AS label"
+    )
+    inside = with_end_labels(edges, classes).where("source_label = target_label")
+    return components.select("node", "component"), materialize(inside.select("source", "target"))
 
 
 def _search_classes(classed: DataFrame, n_edges: int) -> DataFrame:

@@ -6,8 +6,8 @@ from random import Random
 import pytest
 
 from commitloom.operators.graphs import connected_components, cyclic_components
-from commitloom.plans import trace_tainted_accounts
-from tests.building import write_tables
+from commitloom.plans import serialization_cycles, trace_tainted_accounts
+from tests.building import balance, write_tables
 from tests.comparing import in_order, rows_of
 
 
@@ -53,12 +53,51 @@ def nearly_ordered():
     return [(n, n + random.choice([-3, -1, 1, 1, 2, 2, 5, 9])) for n in [*range(10, 100)] * 2]
 
 
-@pytest.mark.parametrize("graph", [long_ring_behind_small_cycles, nearly_ordered])
+def long_path_to_the_least_node():
+    return [(n, n + 1) for n in range(1, 130)] + [(130, 0)]
+
+
+def descending_path():
+    return [(n + 1, n) for n in range(130)]
+
+
+def random_graph_with_acyclic_roots():
+    random = Random(5)
+    edges = [tuple(random.sample(range(5, 120), 2)) for _ in range(220)]
+    return edges + [(random.randrange(5, 120), sink) for sink in [*range(5)] * 4]
+
+
+GRAPHS = [
+    long_ring_behind_small_cycles,
+    nearly_ordered,
+    long_path_to_the_least_node,
+    descending_path,
+    random_graph_with_acyclic_roots,
+]
+
+
+@pytest.mark.parametrize("graph", GRAPHS)
 def test_cyclic_components(sliced_spark, graph):
     found = cyclic_components(sliced_spark.createDataFrame(graph(), "source LONG, target LONG"))
     assert groups_of(found) == mutually_reachable(graph())
 
 
+def test_one_stale_read_behind_a_hot_key_is_no_cycle(sliced_spark, tmp_path):
+    writes = [
+        {"write_id": n, "applied_at": 0, "account_key": "hot" if n else "cold", "amount": n + 1}
+        | {"stamp": n + 2, "transaction_id": f"t{n:03d}"}
+        for n in range(201)
+    ]
+    stale = {"response_id": 1, "received_at": 10**6, "status": 0, "transaction_id": "t200"}
+    data = write_tables(
+        tmp_path,
+        store_writes=writes,
+        responses=[stale | {"kvs": [("cold", 0.0)]}],
+        balances=[balance("cold", 0, 1)],
+    )
+    assert serialization_cycles(sliced_spark, data).isEmpty()
+
+
 def test_taint_follows_a_long_chain_but_never_goes_back_in_time(sliced_spark, tmp_path):
     steps = [("k0", 10, None), ("k0", 10, "same stamp"), ("spared", 10, "same stamp")]
     steps += [("k5", 3, "earlier"), ("also spared", 3, "earlier")]

@@ -12,11 +12,14 @@ one link per Spark job would never end. The work is split by position instead:
 When no slice has to be decided again, all agree with their predecessors, and by induction with a
 serial run. Every pass settles at least the first unsettled slice. In practice the effect of a
 wrong assumption fades within a few commits, and a few passes settle any number of slices. Where
-it does not fade on a hot key, ``chains`` supplies better assumptions.
+it does not fade on a hot key, ``chains`` supplies better assumptions. If even those fail, a pass
+takes only a few times as many slices as the one before it settled, so that the number of slices
+decided stays in proportion to the log.
 """
 
 import logging
 import uuid
+from bisect import bisect_left
 from collections import Counter
 from itertools import count
 
@@ -45,6 +48,8 @@ _POSITION = ("turn", "seq")
 
 # A log that is not settled after this many passes probably has a hot key with a lasting chain.
 PLAIN_PASSES = 3
+# Later passes take so many slices for each that the pass before has settled.
+SLICES_PER_SETTLED = 3
 
 
 def find_rejections(
@@ -80,10 +85,10 @@ class _Fixpoint:
 
     def settle(self, checks: DataFrame, exact_versions: bool = False) -> DataFrame:
         """Decide all slices, and again those that were misled, until none is."""
-        pending = list(range(self._n_slices))
+        pending = due = list(range(self._n_slices))
         for n_passes in count(1):
-            log.info("Deciding %d of %d slices", len(pending), self._n_slices)
-            swept = self._sweep(checks, pending)
+            log.info("Deciding %d of %d slices", len(due), self._n_slices)
+            swept = self._sweep(checks, due)
             if pending == [self._n_slices - 1]:
                 # What the last slice writes concerns no other slice.
                 self._found, pending = self._state.replace(swept), []
@@ -92,8 +97,12 @@ class _Fixpoint:
                 pending = slices_of(self._misled())
             if not pending:
                 return self._found
-            if min(n_passes, self._n_slices - pending[0]) >= PLAIN_PASSES and not exact_versions:
-                pending = self._look_ahead(checks, pending[0])
+            n_settled = max(1, bisect_left(due, pending[0]))
+            width = SLICES_PER_SETTLED * n_settled if n_passes > PLAIN_PASSES else self._n_slices
+            is_lasting = min(n_passes, self._n_slices - pending[0]) >= PLAIN_PASSES
+            if is_lasting and width > SLICES_PER_SETTLED and not exact_versions:
+                pending = self._look_ahead(checks, pending[0], width)
+            due = pending[:width]
 
     def _sweep(self, checks: DataFrame, slices: list[int]) -> DataFrame:
         """Replace the findings of some slices, assuming the last writes that they now inherit."""
@@ -121,10 +130,10 @@ class _Fixpoint:
             "least(inherited, assumed) < safe_from OR greatest(inherited, assumed) > safe_to"
         )
 
-    def _look_ahead(self, checks: DataFrame, first_unsettled: int) -> list[int]:
+    def _look_ahead(self, checks: DataFrame, first: int, width: int) -> list[int]:
         """Let later slices inherit what hot keys will likely bring; returns those now misled."""
         keys = self._misled().select("account_key").distinct()
-        unsettled = f"slice >= {first_unsettled}"
+        unsettled = f"slice >= {first} AND slice < {first + width}"
         likely = look_ahead(checks.where(unsettled), self._found.where(unsettled), keys)
         self._found = self._state.replace(
             self._found.join(likely, ["account_key", "slice"], "left")

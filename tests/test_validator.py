@@ -166,6 +166,19 @@ def test_steady_chain_on_a_hot_key_needs_far_fewer_passes_than_slices(sliced_spa
     assert len(caplog.messages) <= 4
 
 
+def test_a_steady_chain_over_linked_keys_takes_work_in_proportion(sliced_spark, caplog):
+    random, log = Random(1), []
+    for index in range(800):
+        keys = random.sample("abc", 2)
+        log.append(read(2 * index, index, f"t{index}", *keys))
+        log.append(commit(2 * index + 1, index + 11, f"t{index}", **dict.fromkeys(keys, 1.0)))
+    with caplog.at_level("INFO", "commitloom.operators.fixpoint"):
+        found = reasons(decide_requests(frame(sliced_spark, "requests", log)))
+    assert found == serial_reasons(log)
+    n_slices, *later = (record.args[0] for record in caplog.records)
+    assert n_slices >= 16 and sum(later[3:]) <= 3 * n_slices
+
+
 def test_chain_that_hops_from_key_to_key(sliced_spark):
     log = []
     for index in range(101):

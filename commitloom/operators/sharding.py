@@ -1,22 +1,23 @@
 """Which keys appear in transactions together, and how to keep such keys on one validator."""
 
+import heapq
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commitloom.functions.requests import HAS_TRANSACTION_ID, NAMED_KEYS
 from commitloom.functions.sql import exprs
-from commitloom.operators import subgraphs
-from commitloom.operators.graphs import with_end_labels
-from commitloom.operators.joins import lookup, stack
-from commitloom.operators.slices import per_slice
+from commitloom.operators.graphs import connected_components, with_end_labels
+from commitloom.operators.joins import lookup
+from commitloom.operators.placement import MAX_ARRANGED, MAX_IMBALANCE, place_nodes, refine
 from commitloom.runtime import side_by_side
 from commitloom.sources.scratch import materialize
 
-MAX_MERGE_LEVELS = 4
-# Clusters are hashed into this many bundles, which bounds the graph that one task arranges.
-N_BUNDLES = 2_048
-# A cluster may grow to this share of one shard's load, so that shards can still be evened out.
-CLUSTER_SHARE = 0.25
+# Merging stops at this share of one shard's load, so that shards can still be evened out...
+CLUSTER_SHARE = 0.04
+# ...and when a level leaves more than this share of the linked clusters.
+MIN_SHRINKAGE = 0.95
 
 
 def key_memberships(requests: DataFrame) -> DataFrame:
@@ -53,45 +54,51 @@ def key_links(memberships: DataFrame) -> DataFrame:
 def place_keys(loads: DataFrame, links: DataFrame, n_shards: int) -> DataFrame:
     """Give every ``account_key`` of a ``load`` table a ``shard``, cutting few links.
 
-    This is multilevel partitioning. Joins merge keys with their closest partners into ever larger
-    clusters. The coarse graph that remains has a bounded size and is arranged by one task.
+    This is multilevel partitioning. A connected group of keys stays whole if it fits. In the
+    others, joins merge keys with their closest partners into ever larger clusters for as long as
+    that helps. The clusters are placed by load and links, and then single keys may still move.
     """
     spark = loads.sparkSession
-    keys, links = side_by_side(
-        spark,
-        lambda: materialize(loads.selectExpr("*", "account_key AS node")),
-        lambda: materialize(links),
-    )
-    max_load = (keys.agg(F.sum("load")).first()[0] or 0) / n_shards * CLUSTER_SHARE
-    for _ in range(MAX_MERGE_LEVELS):
-        keys, links = _merge_partners(keys, links, max_load)
-        if keys.select("node").distinct().count() <= N_BUNDLES:
-            break
-
-    def bundle(node: str) -> str:
-        return f"int(pmod(xxhash64({node}), {N_BUNDLES}))"
-
-    coarse = stack(
-        keys.selectExpr(f"{bundle('node')} AS source", f"{bundle('node')} AS target", "load"),
-        links.selectExpr(
-            f"{bundle('source')} AS source", f"{bundle('target')} AS target", "weight"
-        ),
-    )
-    graph = (
-        coarse.groupBy("source", "target")
-        .agg(*exprs("sum(load) AS load", "double(sum(weight)) AS weight"))
-        .fillna(0)
-        .selectExpr("*", f"{n_shards} AS n_parts", "0 AS slice")
-    )
-    shards = per_slice(graph, 1, subgraphs.balanced_parts, "node INT, part INT")
-    # One row per bundle, so N_BUNDLES bounds this broadcast.
-    return (
-        keys.selectExpr("account_key", "load", f"{bundle('node')} AS node")
-        .join(F.broadcast(shards), "node")
-        .selectExpr("account_key", "part AS shard", "load")
+    loads, links = side_by_side(spark, lambda: materialize(loads), lambda: materialize(links))
+    even_load = (loads.agg(F.sum("load")).first()[0] or 0) / n_shards
+    keys, coarse_links = _whole_groups(loads, links, n_shards, even_load)
+    n_before = math.inf
+    while MAX_ARRANGED < (n_linked := _count_ends(coarse_links)) < MIN_SHRINKAGE * n_before:
+        keys, coarse_links = _merge_partners(keys, coarse_links, CLUSTER_SHARE * even_load)
+        n_before = n_linked
+
+    clusters = materialize(keys.groupBy("node").agg(F.sum("load").alias("load")))
+    shards = place_nodes(clusters, coarse_links, n_shards, even_load).drop("load")
+    placed = lookup(keys, shards, ["node"]).selectExpr("account_key AS node", "load", "shard")
+    return refine(materialize(placed), links, n_shards, even_load).selectExpr(
+        "node AS account_key", "shard", "load"
     )
 
 
+def _count_ends(links: DataFrame) -> int:
+    return links.selectExpr("explode(array(source, target))").distinct().count()
+
+
+def _whole_groups(
+    loads: DataFrame, links: DataFrame, n_shards: int, even_load: float
+) -> list[DataFrame]:
+    """Make one cluster of each connected group, unless it would overfill the emptiest shard."""
+    groups = connected_components(links).withColumnRenamed("node", "account_key")
+    members = materialize(loads.join(groups, "account_key", "left"))
+    sizes = members.dropna().groupBy("component").agg(F.sum("load").alias("load"))
+    # There are at most n_shards / CLUSTER_SHARE of these.
+    heavy = sizes.where(f"load > {CLUSTER_SHARE * even_load}").select("load", "component").collect()
+    filled, too_heavy = [0] * n_shards, []
+    for load, component in sorted(heavy, reverse=True):
+        if filled[0] + load <= MAX_IMBALANCE * even_load:
+            heapq.heapreplace(filled, filled[0] + load)
+        else:
+            too_heavy.append(component)
+    label = F.when(~F.col("component").isin(too_heavy), F.col("component"))
+    keys = members.selectExpr("*", "account_key AS node")
+    return _coarsened(keys, links, keys.select("node", F.coalesce(label, "node").alias("label")))
+
+
 def _merge_partners(keys: DataFrame, links: DataFrame, max_load: float) -> list[DataFrame]:
     """Let every cluster join the heavier neighbour to which it is most tightly linked.
 
@@ -122,6 +129,11 @@ def _merge_partners(keys: DataFrame, links: DataFrame, max_load: float) -> list[
     merged = materialize(
         clusters.join(moves, "node", "left").selectExpr("node", "coalesce(partner, node) AS label")
     )
+    return _coarsened(keys, links, merged)
+
+
+def _coarsened(keys: DataFrame, links: DataFrame, merged: DataFrame) -> list[DataFrame]:
+    """The keys and links once each ``node`` has joined the cluster that is its ``label``."""
     coarser_links = (
         with_end_labels(links, merged)
         .where("source_label <> target_label")

@@ -8,7 +8,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-MAX_IMBALANCE = 1.03
 PLACEMENT_PASSES = 10
 
 
@@ -59,23 +58,22 @@ def cycles(edges: pa.Table) -> pa.Table:
 
 
 def balanced_parts(graph: pa.Table) -> pa.Table:
-    """Split nodes into ``n_parts`` of similar ``load`` with little ``weight`` between them.
+    """Split nodes into ``n_parts``, each within a ``capacity`` of ``load``, cutting few links.
 
     Heaviest first, each node goes to the part it is most linked to, discounted by how full that
     part is (Nishimura and Ugander, "Restreaming graph partitioning", 2013).
     """
     nodes, source, target = _numbered(graph)
-    n_parts = graph["n_parts"][0].as_py()
+    n_parts, capacity = graph["n_parts"][0].as_py(), graph["capacity"][0].as_py()
     load = np.bincount(source, graph["load"].to_numpy(), len(nodes))
     weights = np.zeros((len(nodes), len(nodes)))
     weights[source, target] = graph["weight"].to_numpy() * (source != target)
     weights += weights.T
 
-    capacity = MAX_IMBALANCE * load.sum() / n_parts
     part = np.full(len(nodes), n_parts)
     for _ in range(PLACEMENT_PASSES):
         room = np.full(n_parts, capacity)
-        for node in np.lexsort((nodes.to_numpy(), -load)):
+        for node in np.lexsort((pc.rank(nodes).to_numpy(), -load)):
             pull = np.bincount(part, weights[node], n_parts + 1)[:n_parts].round(6)
             part[node] = np.lexsort((room, pull * room * (room >= load[node])))[-1]
             room[part[node]] -= load[node]

@@ -91,6 +91,30 @@ def test_shards_are_even_and_keep_circles_of_keys_together(spark, tmp_path):
     assert metrics.n_spanning <= 0.1 * metrics.n_spanning_if_hashed
 
 
+@pytest.mark.parametrize(
+    ("n_circles", "circle_keys", "stray_share"), [(16, 200, 0), (3_000, 8, 0), (320, 40, 0.01)]
+)
+def test_many_circles_stay_together(spark, tmp_path, n_circles, circle_keys, stray_share):
+    def key(seed, circle):
+        return f"struct(concat({circle}, ' ', pmod(xxhash64(id, {seed}), {circle_keys})), 1D)"
+
+    own = f"id % {n_circles}"
+    strays = f"pmod(hash(id), 1000) < {1000 * stray_share}"
+    other = f"if({strays}, pmod(hash(id, 0), {n_circles}), {own})"
+    writes = f"array({key(1, own)}, {key(2, other)})"
+    spark.range(4 * n_circles * circle_keys).selectExpr(
+        "id AS seq",
+        "'COMMIT' AS request_type",
+        f"CAST({writes} AS ARRAY<STRUCT<account_key: STRING, amount: DOUBLE>>) AS writes",
+    ).write.parquet(f"{tmp_path}/requests.parquet")
+    shards = plans.assign_key_shards(spark, tmp_path, tmp_path)
+
+    loads = [load for _, load in shards.groupBy("shard").sum("load").collect()]
+    assert loads == pytest.approx([sum(loads) / 16] * 16, rel=0.1)
+    metrics = read_table(spark, tmp_path / "metrics").first()
+    assert metrics.n_spanning <= 5 * stray_share * metrics.n_transactions
+
+
 @pytest.mark.parametrize(
     "job",
     [

@@ -33,7 +33,8 @@ def ingest_request_frames(
 
     Returns one row per entry of every frame, read back from the two tables.
     """
-    return _ingest(load(spark, data, "request_frames"), parse_frames, output_folder(spark, output))
+    frames, output = load(spark, data, "request_frames"), output_folder(spark, output)
+    return _ingest(frames, lambda raw: materialize(parse_frames(raw)), output)
 
 
 def _ingest(raw: DataFrame, parse: Callable[[DataFrame], DataFrame], output: str) -> DataFrame:
@@ -42,7 +43,7 @@ def _ingest(raw: DataFrame, parse: Callable[[DataFrame], DataFrame], output: str
     # number is fixed because Spark would merge them by size, which says little about that cost.
     n_ranges = slice_count(raw.sparkSession, raw.count(), min_rows=MIN_ROWS_TO_PARSE)
     by_time = raw.repartitionByRange(n_ranges, "received_at", position)
-    parsed = materialize(parse(by_time.selectExpr("*", *utc_folders("unix_millis(received_at)"))))
+    parsed = parse(by_time.selectExpr("*", *utc_folders("unix_millis(received_at)")))
     valid = parsed.where("reason IS NULL").selectExpr(
         f"{position} AS seq", "received_at AS ts", f"* EXCEPT (reason, {', '.join(raw.columns)})"
     )

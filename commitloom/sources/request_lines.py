@@ -6,6 +6,9 @@ would quietly accept a number where a string belongs.
 
 from pyspark.sql import DataFrame
 
+from commitloom.runtime import setting
+from commitloom.sources.scratch import materialize
+
 # The known fields of a request and their types. Other fields are ignored.
 FIELDS = {
     "uid": "BIGINT",
@@ -25,8 +28,15 @@ _USUAL_WRITES = "^OBJECT<keyValue: ARRAY<OBJECT<key: STRING, value: (DOUBLE|DECI
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the columns of a request to each ``raw_line``, and a ``reason`` if it cannot be read.
 
-    Missing strings become empty and missing numbers 0. A missing payload stays null.
+    Missing strings become empty and missing numbers 0. A missing payload stays null. Of a field
+    that is given twice, the last value counts. The result is a stored table, as the parser allows
+    that only under a setting of the session.
     """
+    with setting(lines.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true"):
+        return materialize(_parsed(lines))
+
+
+def _parsed(lines: DataFrame) -> DataFrame:
     # The parser ignores whatever follows the first value. Putting the line into a list, before a
     # mark that it cannot contain itself, shows whether it was exactly one value.
     listed = "try_parse_json(concat('[', raw_line, ',', xxhash64(raw_line), ']'))"

@@ -1,6 +1,7 @@
 """Building small input tables. Times are given in milliseconds and stored as microseconds."""
 
 import os
+import struct
 from pathlib import Path
 
 import pyarrow as pa
@@ -61,3 +62,20 @@ def deliver(folder: Path, table: str, rows: list[dict] | pa.Table) -> None:
     pq.write_table(rows if isinstance(rows, pa.Table) else arrow_table(table, rows), hidden)
     os.utime(hidden, (1_700_000_000 + number,) * 2)
     hidden.rename(target / f"part-{number:03d}.parquet")
+
+
+def varint(value):
+    value %= 2**64
+    return bytes([value]) if value < 128 else bytes([value & 127 | 128]) + varint(value >> 7)
+
+
+def sized(body):
+    return varint(len(body)) + body
+
+
+def field(number, value):
+    if isinstance(value, bytes):
+        return varint(number << 3 | 2) + sized(value)
+    if isinstance(value, float):
+        return varint(number << 3 | 1) + struct.pack("<d", value)
+    return varint(number << 3) + varint(value)

@@ -11,7 +11,7 @@ import pytest
 from commitloom.plans import commit_verdicts, ingest_request_frames, ingest_request_lines
 from commitloom.sources.request_frames import DEFAULTS, decode_frame
 from commitloom.sources.tables import read_table
-from tests.building import write_tables
+from tests.building import field, sized, varint, write_tables
 from tests.comparing import in_order, rows_of
 
 VALID_LINES = [
@@ -23,6 +23,9 @@ VALID_LINES = [
     '{"type":"COMMIT","transactionId":"t","writePayload":{"keyValue":[{"key":"a","value":1e-7},'
     '{"value":3},{"key":"b"},null,{"key":"c","value":220.89000000000001}]}}',
     '{"writePayload":{"keyValue":[{"key":"w","value":2}]},"readPayload":{"key":["r"]}}',
+    '{"type":"READ","x":1,"x":2}',
+    '{"type":"READ","meta":{"a":1,"a":2},"readPayload":{"y":0,"key":["a"],"y":0}}',
+    '{"uid":1,"uid":2}',
 ]
 INVALID_LINES = {
     None: "EMPTY",
@@ -152,23 +155,6 @@ def decode_with_protobuf():
     return decode
 
 
-def varint(value):
-    value %= 2**64
-    return bytes([value]) if value < 128 else bytes([value & 127 | 128]) + varint(value >> 7)
-
-
-def sized(body):
-    return varint(len(body)) + body
-
-
-def field(number, value):
-    if isinstance(value, bytes):
-        return varint(number << 3 | 2) + sized(value)
-    if isinstance(value, float):
-        return varint(number << 3 | 1) + struct.pack("<d", value)
-    return varint(number << 3) + varint(value)
-
-
 def test_every_line_lands_in_one_table_also_after_a_rerun(spark, tmp_path):
     lines = [
         {"line_id": index, "received_at": index * 1_200_000_000 - 1, "raw_line": line}
@@ -181,6 +167,7 @@ def test_every_line_lands_in_one_table_also_after_a_rerun(spark, tmp_path):
     assert rows_of(result) == expected_rows(
         f"{data}/request_lines.parquet", decode_with_json_module
     )
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys", None) is None
     quarantine = read_table(spark, output / "quarantine").select("raw_line", "reason")
     assert rows_of(quarantine) == in_order(INVALID_LINES.items())
     requests = read_table(spark, output / "requests")
@@ -188,6 +175,7 @@ def test_every_line_lands_in_one_table_also_after_a_rerun(spark, tmp_path):
         ("date=1969-12-31", "hour=23"),
         ("date=1970-01-01", "hour=0"),
         ("date=1970-01-01", "hour=1"),
+        ("date=1970-01-01", "hour=2"),
     }
     verdicts = commit_verdicts(spark, {"requests": output / "requests"})
     assert rows_of(verdicts.select("transaction_id", "status")) == [("t", 200)]

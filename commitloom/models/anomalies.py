@@ -10,15 +10,15 @@ from pyspark.sql import functions as F
 
 from commitloom.functions.requests import IS_READ, WANTS_RESPONSE
 from commitloom.functions.sql import exprs
-from commitloom.operators.gather import gather
+from commitloom.operators.gather import gather, summarize_transactions
 from commitloom.operators.joins import stack
-from commitloom.operators.scan import previous
 from commitloom.sources.inputs import Tables, load
 from commitloom.sources.scratch import materialize, output_folder, scratch_scope
 from commitloom.sources.tables import publish
 
 HABITS = ("abandon", "resend", "long_hold", "blind_write")
 CALLER = ("response_host", "response_port")
+FIRST_UNREAD_WRITES = "min_by(n_unread_writes, struct(ts_ms, seq))"
 
 # A transaction is held long if it stays open for longer than this share of all transactions do.
 LONG_HOLD_QUANTILE = 0.95
@@ -46,19 +46,24 @@ def detect_anomalous_clients(
 
 
 def caller_habits(requests: DataFrame) -> DataFrame:
-    """Per caller and ``habit``, the ``occasions`` it had and the ``times`` it showed the habit."""
-    gathered = materialize(
-        gather(requests, after_read=previous(IS_READ)).selectExpr(
-            *CALLER, f"{IS_READ} AS is_read", "after_read", "commit_ms - ts_ms AS held_ms"
-        )
-    )
-    reads, commits = gathered.where("is_read"), gathered.where("NOT is_read")
+    """Per caller and ``habit``, the ``occasions`` it had and the ``times`` it showed the habit.
+
+    A commit writes blindly if it sets a key that its transaction has not read. It is judged as it
+    was first sent, since a resent one finds its reads used up.
+    """
+    gathered = materialize(gather(requests).selectExpr("*", "commit_ms - ts_ms AS held_ms"))
+    reads = gathered.where(IS_READ)
     long_ms = reads.agg(F.percentile_approx("held_ms", LONG_HOLD_QUANTILE)).first()[0] or 0
     tokens = requests.where(WANTS_RESPONSE).groupBy(*CALLER, "request_uid")
+    commits = (
+        gathered.where(f"NOT {IS_READ}")
+        .join(summarize_transactions(gathered).select("seq", "n_unread_writes"), "seq")
+        .groupBy(*CALLER, "request_uid", F.expr(f"if({WANTS_RESPONSE}, NULL, seq) AS untokened"))
+    )
     occasions = stack(
         reads.selectExpr(*CALLER, "'abandon' AS habit", "held_ms IS NULL AS shown"),
         reads.selectExpr(*CALLER, "'long_hold' AS habit", f"held_ms > {long_ms} AS shown"),
-        commits.selectExpr(*CALLER, "'blind_write' AS habit", "after_read IS NOT TRUE AS shown"),
+        commits.agg(*exprs("'blind_write' AS habit", f"{FIRST_UNREAD_WRITES} > 0 AS shown")),
         tokens.agg(*exprs("'resend' AS habit", "min(seq) < max(seq) AS shown")),
     )
     return (

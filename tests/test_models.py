@@ -157,6 +157,18 @@ def test_callers_with_planted_habits_and_no_others_are_flagged(spark, tmp_path):
     assert callers.count() == 54
 
 
+def test_a_write_is_blind_if_its_key_was_not_read_and_a_resend_is_not(spark, tmp_path):
+    sent = commit(4, 1, "u", a=1)
+    logs = {
+        "blind": [read(1, 0, "t", "a"), commit(2, 1, "t", z=1)],
+        "resends": [read(3, 0, "u", "a"), sent, sent | {"seq": 5}],
+    }
+    log = [row | {"response_host": host} for host, rows in logs.items() for row in rows]
+    callers = models.detect_anomalous_clients(spark, write_tables(tmp_path, requests=log))
+    shares = callers.select("response_host", "blind_write_share")
+    assert rows_of(shares) == [("blind", 1), ("resends", 0)]
+
+
 def test_awkward_callers_get_one_finite_score_each(sliced_spark, awkward):
     callers = models.detect_anomalous_clients(sliced_spark, awkward).where(
         "score BETWEEN 0 AND 100"

@@ -38,6 +38,7 @@ from commitloom.plans.intake import (
     normalize_requests,
     route_requests,
 )
+from commitloom.plans.isolation import audit_rejections, audit_torn_reads
 from commitloom.plans.late_requests import (
     backfill_late_requests,
     lateness_profile,
@@ -48,6 +49,7 @@ from commitloom.plans.reconciliation import (
     transfer_fates,
     unexplained_balances,
 )
+from commitloom.plans.repair import repair_store
 from commitloom.plans.replay import (
     build_responses,
     check_conservation,

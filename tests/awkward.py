@@ -123,7 +123,29 @@ def _resolved_requests(random: Random) -> list[dict]:
                 "kvs": random.choice([kvs] * 15 + [[*kvs, None], None]),
             }
         )
-    return rows
+    return rows + _torn_reads(rows[-1]["seq"], rows[-1]["ts"])
+
+
+def _torn_reads(last_seq: int, ts: int) -> list[dict]:
+    """A commit of three keys, and readers that see one of its writes and miss others."""
+    new, old = ts // 1000, MIN_LONG
+    steps = [
+        ("writer", "READ", [("x", old)]),
+        ("writer", "COMMIT", [("x", 0), ("y", 0), ("z", 0), (None, 0)]),
+        ("stopped", "READ", [("x", new), ("x", old), ("y", None), ("z", new + 1), (None, old)]),
+        ("stopped", "COMMIT", []),
+        ("never commits", "READ", [("x", new), ("x", new), ("y", old)]),
+    ]
+    return [
+        {
+            "seq": seq,
+            "ts": ts,
+            "transaction_id": transaction_id,
+            "request_type": kind,
+            "kvs": [(key, 1.0, stamp) for key, stamp in entries],
+        }
+        for seq, (transaction_id, kind, entries) in enumerate(steps, last_seq + 1)
+    ]
 
 
 def _balances(random: Random) -> list[dict]:

@@ -3,8 +3,9 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import fields
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,17 +22,21 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(
+    argv: Sequence[str] | None = None,
+    jobs: Mapping[str, Callable[..., DataFrame]] = JOBS,
+    tables: Collection[str] = SCHEMAS,
+) -> None:
     """Run the job that the arguments name and show the first rows of its result."""
-    arguments = vars(_parser().parse_args(argv))
-    job = JOBS[arguments["job"]]
+    arguments = vars(_parser(jobs, tables).parse_args(argv))
+    job = jobs[arguments["job"]]
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("commitloom").setLevel(logging.INFO)
 
     stream_options = {field.name for field in fields(StreamOptions)} & arguments.keys()
     values = arguments | {
         "spark": SparkSession.builder.appName(f"commitloom {job.__name__}").getOrCreate(),
-        "data": _locations(arguments["data"], arguments["table"]),
+        "data": _locations(tables, arguments["data"], arguments["table"]),
         "options": StreamOptions(**{name: arguments[name] for name in stream_options}),
     }
     result = job(**{name: values[name] for name in inspect.signature(job).parameters})
@@ -40,17 +45,19 @@ def main(argv: Sequence[str] | None = None) -> None:
     result.show(arguments["show"], truncate=60)
 
 
-def _locations(folder: str | None, named: list[tuple[str, str]]) -> dict[str, str]:
-    in_folder = {table: locate(folder, table) for table in SCHEMAS} if folder else {}
+def _locations(
+    tables: Collection[str], folder: str | None, named: list[tuple[str, str]]
+) -> dict[str, str]:
+    in_folder = {table: locate(folder, table) for table in tables} if folder else {}
     return in_folder | dict(named)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(
-        prog="commitloom", description="Optimistic transactions on Spark."
-    )
+def _parser(
+    jobs: Mapping[str, Callable[..., DataFrame]], tables: Collection[str]
+) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="commitloom", description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument(
@@ -59,7 +66,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument(
             "--table",
             metavar="NAME=PATH",
-            type=_named_location,
+            type=partial(_named_location, tables),
             action="append",
             default=[],
             help="the location of one input; may be repeated",
@@ -77,6 +84,8 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
         command.add_argument("--restart", metavar="FOLDER", help="keeps the progress and the state")
         command.add_argument("--max-files-per-batch", metavar="N", type=int)
         command.add_argument("--trigger-interval", metavar="TIME", help="keep running at this pace")
+        command.add_argument("--event-time", metavar="COLUMN", help="dates the requests")
+        command.add_argument("--heartbeats", metavar="FOLDER", help='of heartbeats, or "clock"')
         command.add_argument(
             "--pause", dest="input_ends", action="store_false", help="more input will follow"
         )
@@ -93,8 +102,8 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
         )
 
 
-def _named_location(text: str) -> tuple[str, str]:
+def _named_location(tables: Collection[str], text: str) -> tuple[str, str]:
     name, _, path = text.partition("=")
-    if name not in SCHEMAS or not path:
-        raise argparse.ArgumentTypeError(f"expected NAME=PATH with a NAME of {', '.join(SCHEMAS)}")
+    if name not in tables or not path:
+        raise argparse.ArgumentTypeError(f"expected NAME=PATH with a NAME of {', '.join(tables)}")
     return name, path

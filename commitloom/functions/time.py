@@ -22,12 +22,19 @@ def floor_to(ms: str, width_ms: int) -> str:
     return f"({ms} - pmod({ms}, {width_ms}))"
 
 
-def utc_folders(ms: str) -> tuple[str, str]:
+def utc_folders(ms: str) -> list[str]:
     """The ``date`` and ``hour`` columns by which logs are laid out in folders."""
-    return (
-        f"date_from_unix_date(int({floor_to(ms, DAY_MS)} div {DAY_MS})) AS date",
-        f"int(pmod({ms}, {DAY_MS}) div {HOUR_MS}) AS hour",
-    )
+    return [f"{value} AS {name}" for name, value in _date_and_hour(ms)]
+
+
+def in_utc_folder(ms: str) -> str:
+    """Whether a row's ``date`` and ``hour`` are those of an instant."""
+    return " AND ".join(f"{name} = {value}" for name, value in _date_and_hour(ms))
+
+
+def _date_and_hour(ms: str) -> list[tuple[str, str]]:
+    date = f"date_from_unix_date(int({floor_to(ms, DAY_MS)} div {DAY_MS}))"
+    return list(zip(UTC_FOLDERS, (date, f"int(pmod({ms}, {DAY_MS}) div {HOUR_MS})")))
 
 
 def report_window_ends(ms: str) -> str:

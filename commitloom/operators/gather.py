@@ -41,11 +41,6 @@ def gather_resolved(resolved: DataFrame) -> DataFrame:
     return _attach_commits(resolved.where("request_type IN ('READ', 'COMMIT')"), ARRIVAL_ORDER)
 
 
-def open_reads(gathered: DataFrame) -> DataFrame:
-    """The READs that no COMMIT has closed yet, in the layout of their log."""
-    return gathered.where("commit_seq IS NULL").drop("ts_ms", "commit_seq", "commit_ms")
-
-
 def summarize_reads(reads: DataFrame, *by: str) -> DataFrame:
     """How many READs each group has, how many distinct keys they name, and when they came."""
     return (

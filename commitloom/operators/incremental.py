@@ -2,39 +2,52 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from commitloom.operators.gather import gather, gather_resolved, open_reads
-from commitloom.operators.joins import lookup
+from commitloom.functions.requests import NAMED_KEYS
+from commitloom.operators.gather import gather, gather_resolved
+from commitloom.operators.joins import stack
 from commitloom.operators.validator import decide_by_time, decide_by_version
 from commitloom.runtime import side_by_side
 from commitloom.sources.balance_store import BalanceStore
+from commitloom.sources.keyed import KeyedTable
 from commitloom.sources.schemas import SCHEMAS
 from commitloom.sources.scratch import materialize
-from commitloom.sources.steps import STATE_HISTORY, StepTable
+from commitloom.sources.steps import StepTable
 
 VERDICT_SCHEMA = "seq BIGINT, transaction_id STRING, commit_ms BIGINT, status INT, reason STRING"
 
 _GATHER = {"requests": gather, "resolved_requests": gather_resolved}
 _DECIDE = {"requests": decide_by_time, "resolved_requests": decide_by_version}
+_KEYS = {"requests": NAMED_KEYS, "resolved_requests": "kvs.account_key"}
 
 
-class OpenReads(StepTable):
-    """The READs of a log that no COMMIT has closed so far."""
+class OpenReads(KeyedTable):
+    """The READs of a log that no COMMIT has closed so far.
+
+    A read is stored with ``n`` = 1 when it is left open and with -1 when it is closed, so a step
+    does not touch the reads that stay abandoned.
+    """
 
     def __init__(self, spark: SparkSession, path: str, log: str = "requests"):
-        super().__init__(spark, path, SCHEMAS[log], keep=STATE_HISTORY)
+        key, merge = ["transaction_id", "seq"], ["any_value(request) AS request", "sum(n) AS n"]
+        schema = f"transaction_id STRING, seq BIGINT, request STRUCT<{SCHEMAS[log]}>, n BIGINT"
+        super().__init__(spark, path, schema, key, merge, keep="n <> 0")
         self._gather = _GATHER[log]
 
     def gather(self, step: int, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Gather the next piece of the log with the reads held for it.
 
-        Returns the requests of the committed transactions, and the reads to write for this step.
+        Returns the requests of the committed transactions, and the changes to upsert for this step.
         """
-        waiting = self.latest(step)
-        committing = requests.where("request_type = 'COMMIT'").select("transaction_id").distinct()
-        due = lookup(waiting, committing, ["transaction_id"], "left_semi")
-        idle = lookup(waiting, committing, ["transaction_id"], "left_anti")
-        gathered = materialize(self._gather(requests.unionByName(due)))
-        return gathered.where("commit_seq IS NOT NULL"), idle.unionByName(open_reads(gathered))
+        committing = requests.where("request_type = 'COMMIT'").select("transaction_id")
+        due = self.read(step, matching=committing).selectExpr("request.*", "true AS was_held")
+        gathered = materialize(self._gather(stack(requests, due)))
+        changes = gathered.where("isnull(commit_seq) = isnull(was_held)").selectExpr(
+            "transaction_id",
+            "seq",
+            f"struct({', '.join(requests.columns)}) AS request",
+            "if(was_held, -1, 1) AS n",
+        )
+        return gathered.where("commit_seq IS NOT NULL").drop("was_held"), changes
 
 
 class IncrementalValidator:
@@ -45,7 +58,7 @@ class IncrementalValidator:
     """
 
     def __init__(self, spark: SparkSession, state: str, verdicts: str, log: str = "requests"):
-        self._spark, self._decide = spark, _DECIDE[log]
+        self._spark, self._decide, self._keys = spark, _DECIDE[log], _KEYS[log]
         self.open_reads = OpenReads(spark, f"{state}/open_reads", log)
         self.last_writes = BalanceStore(spark, f"{state}/last_writes")
         self.verdicts = StepTable(spark, verdicts, VERDICT_SCHEMA)
@@ -57,8 +70,9 @@ class IncrementalValidator:
 
         ``refused`` holds verdicts reached without validation, to be stored with the others.
         """
-        gathered, still_open = self.open_reads.gather(step, requests)
-        decisions = self._decide(gathered, self.last_writes.read(step))
+        gathered, read_changes = self.open_reads.gather(step, requests)
+        keys = gathered.selectExpr(f"explode({self._keys}) AS account_key")
+        decisions = self._decide(gathered, self.last_writes.read(step, matching=keys))
         verdicts, writes = decisions.verdicts(), decisions.accepted_writes()
         if refused is not None:
             verdicts = verdicts.unionByName(refused)
@@ -67,6 +81,6 @@ class IncrementalValidator:
             lambda: self.verdicts.write(step, verdicts),
             lambda: materialize(writes),
             lambda: self.last_writes.apply(step, writes),
-            lambda: self.open_reads.write(step, still_open),
+            lambda: self.open_reads.upsert(step, read_changes),
         )
         return stored_verdicts, stored_writes

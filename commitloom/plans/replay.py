@@ -1,5 +1,8 @@
 """Running a request log against the balance store, in one batch or hour by hour."""
 
+from itertools import accumulate
+from operator import xor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from commitloom.functions.amounts import TOLERANCE, exact
@@ -20,14 +23,14 @@ from commitloom.operators.versions import (
 )
 from commitloom.runtime import side_by_side
 from commitloom.sources.balance_store import BalanceStore
-from commitloom.sources.inputs import Tables, load
-from commitloom.sources.scratch import output_folder, scratch_scope
+from commitloom.sources.inputs import FILE_TYPE, Tables, list_files, load, load_files, load_hour
+from commitloom.sources.scratch import materialize, output_folder, scratch_scope
 from commitloom.sources.steps import StepTable
 from commitloom.sources.tables import publish
 
 HOUR_SUMMARY_SCHEMA = """
     hour_ms BIGINT, n_requests BIGINT, n_committed BIGINT, n_rejected BIGINT,
-    keys_written BIGINT, store_rows BIGINT, requests_so_far BIGINT
+    keys_written BIGINT, store_rows BIGINT, files_so_far BIGINT
 """
 
 
@@ -103,22 +106,16 @@ def replay_hourly_increments(
 ) -> DataFrame:
     """Catch up on the request log in hourly runs and return a summary of every hour.
 
-    Work resumes at the first hour that is unfinished or has gained requests since it was run.
+    Work resumes at the first hour that is unfinished or has gained files since it was run. Only
+    new files are read to find that out.
     """
     output = output_folder(spark, output)
-    hours = (
-        load(spark, data, "requests")
-        .groupBy(*exprs(f"{floor_to(TS_MS, HOUR_MS)} AS hour_ms"))
-        .agg(*exprs("count(DISTINCT seq) AS n_requests"))
-    )
     summaries = _hour_summaries(spark, output)
-    finished = dict(summaries.read().select("hour_ms", "requests_so_far").collect())
-    requests_so_far = 0
-    for hour_ms, n_requests in sorted(hours.collect()):
-        requests_so_far += n_requests
-        if finished.get(hour_ms) != requests_so_far:
-            replay_hour(spark, data, output, hour_ms)
-    return summaries.read().drop("requests_so_far")
+    finished = dict(summaries.read().select("hour_ms", "files_so_far").collect())
+    for hour_ms, files_so_far in _files_by_hour(spark, data, output).items():
+        if finished.get(hour_ms) != files_so_far:
+            _run_hour(spark, data, output, hour_ms, files_so_far)
+    return summaries.read().drop("files_so_far")
 
 
 def replay_hour(spark: SparkSession, data: Tables, output: str, hour_ms: int) -> DataFrame:
@@ -126,40 +123,64 @@ def replay_hour(spark: SparkSession, data: Tables, output: str, hour_ms: int) ->
 
     Extends ``verdicts`` and ``balances``, and saves last writes and open reads under ``state``.
     The summary is written last and marks the hour as finished. A repeated hour starts from the
-    same state as before and replaces its own output.
+    same state as before and replaces its own output, so the changes of all hours are kept.
     """
-    hour = f"ts >= timestamp_millis({hour_ms}) AND ts < timestamp_millis({hour_ms + HOUR_MS})"
-    requests, balances = load(spark, data, "requests").where(hour), load(spark, data, "balances")
+    if hour_ms % HOUR_MS:
+        raise ValueError(f"{hour_ms} is not the start of an hour.")
+    files_so_far = _files_by_hour(spark, data, output).get(hour_ms, 0)
+    return _run_hour(spark, data, output, hour_ms, files_so_far)
+
+
+def _run_hour(
+    spark: SparkSession, data: Tables, output: str, hour_ms: int, files_so_far: int
+) -> DataFrame:
+    balances = load(spark, data, "balances")
     validator = IncrementalValidator(spark, f"{output}/state", f"{output}/verdicts")
     store, summaries = BalanceStore(spark, f"{output}/balances"), _hour_summaries(spark, output)
     store.start_from(balances)
+    if summaries.steps(before=hour_ms):
+        so_far = summaries.latest(before=hour_ms).select("store_rows")
+    else:
+        so_far = balances.selectExpr("count(*) AS store_rows")
 
     with scratch_scope():
+        requests = materialize(load_hour(spark, data, hour_ms))
         verdicts, writes = validator.decide(hour_ms, requests)
         written = store.apply(hour_ms, writes).select("account_key")
+        # The store grows by the keys written, less those that it held already.
+        facts = stack(
+            so_far,
+            requests.select("seq").distinct(),
+            verdicts.select("status"),
+            written.selectExpr("account_key", "1L AS store_rows"),
+            store.read(before=hour_ms, matching=written).selectExpr("-1L AS store_rows"),
+        )
+        summary = facts.selectExpr(
+            f"{hour_ms}L AS hour_ms",
+            "count(seq) AS n_requests",
+            f"count_if(status = {ACCEPTED}) AS n_committed",
+            f"count_if(status = {REJECTED}) AS n_rejected",
+            "count(account_key) AS keys_written",
+            "sum(store_rows) AS store_rows",
+            f"{files_so_far}L AS files_so_far",
+        )
+        return summaries.write(hour_ms, summary).drop("files_so_far")
 
-    if summaries.steps(before=hour_ms):
-        so_far = summaries.latest(before=hour_ms).select("store_rows", "requests_so_far")
-    else:
-        so_far = balances.selectExpr("count(*) AS store_rows", "0L AS requests_so_far")
-    # The store grows by the keys written, less those that it held already.
-    facts = stack(
-        so_far,
-        requests.select("seq").distinct(),
-        verdicts.select("status"),
-        written.selectExpr("account_key", "1L AS store_rows"),
-        store.read(before=hour_ms, matching=written).selectExpr("-1L AS store_rows"),
-    )
-    summary = facts.selectExpr(
-        f"{hour_ms}L AS hour_ms",
-        "count(seq) AS n_requests",
-        f"count_if(status = {ACCEPTED}) AS n_committed",
-        f"count_if(status = {REJECTED}) AS n_rejected",
-        "count(account_key) AS keys_written",
-        "sum(store_rows) AS store_rows",
-        "sum(requests_so_far) + count(seq) AS requests_so_far",
-    )
-    return summaries.write(hour_ms, summary).drop("requests_so_far")
+
+def _files_by_hour(spark: SparkSession, data: Tables, output: str) -> dict[int, int]:
+    """For each hour of the log, in order, a hash of the files that hold it and all before it."""
+    catalogue = StepTable(spark, f"{output}/state/files", f"file {FILE_TYPE}, hour_ms BIGINT")
+    present, known = list_files(spark, data, "requests"), catalogue.read()
+    # Spark holds the list of an input's files on the driver in any case.
+    if new := [row.file.file_path for row in present.join(known, "file", "left_anti").collect()]:
+        added = load_files(spark, data, "requests", new).selectExpr(
+            "file", f"{floor_to(TS_MS, HOUR_MS)} AS hour_ms"
+        )
+        known = stack(known, catalogue.write(len(catalogue.steps()), added.distinct()))
+    current = known.join(present, "file", "left_semi")
+    hashes = current.groupBy("hour_ms").agg(*exprs("bit_xor(xxhash64(file, hour_ms))"))
+    hours = dict(sorted(hashes.collect()))
+    return dict(zip(hours, accumulate(hours.values(), xor)))
 
 
 def _hour_summaries(spark: SparkSession, output: str) -> StepTable:

@@ -1,13 +1,28 @@
 """The balance table as the streams and the hourly replay maintain it."""
 
+from typing import Protocol
+
 from pyspark.sql import DataFrame, SparkSession
 
 from commitloom.functions.versions import NEWEST_WINS, STORED_AMOUNT, STORED_STAMP, WRITE_TIME_US
-from commitloom.sources.steps import KeyedTable
+from commitloom.sources.keyed import KeyedTable
 
 STORE_SCHEMA = "account_key STRING, amount DOUBLE, stamp BIGINT, n_writes BIGINT"
 
 
+class Store(Protocol):
+    """What the service needs of a balance store, however that keeps its rows."""
+
+    def start_from(self, balances: DataFrame) -> None:
+        """Fill a new store with the opening balances; leave an existing one as it is."""
+
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The current ``amount`` and ``stamp`` of each listed ``account_key`` that it holds."""
+
+    def apply(self, step: int, writes: DataFrame) -> object:
+        """Merge a step's stamped writes; the newest of a key wins. The last step may come again."""
+
+
 class BalanceStore(KeyedTable):
     """The newest version of every account, and how many writes the account has received."""
 
@@ -19,10 +34,15 @@ class BalanceStore(KeyedTable):
         opening = (f"{STORED_AMOUNT} AS amount", f"{STORED_STAMP} AS stamp", "0 AS n_writes")
         self.seed(balances.selectExpr("account_key", *opening))
 
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The current version of each listed ``account_key`` that the store holds."""
+        return self.read(matching=keys)
+
     def apply(self, step: int, writes: DataFrame) -> DataFrame:
         """Merge a step's stamped writes. Returns the newest write of each key among them."""
         return self.upsert(step, self._merged(writes.selectExpr("*", "1 AS n_writes", "0 AS step")))
 
-    def as_balances(self) -> DataFrame:
-        """The current store in the layout of the balance table."""
-        return self.read().selectExpr("account_key", "amount", f"{WRITE_TIME_US} AS write_time_us")
+    def as_balances(self, keys: DataFrame | None = None) -> DataFrame:
+        """The current store, or some of its keys, in the layout of the balance table."""
+        current = self.read(matching=keys)
+        return current.selectExpr("account_key", "amount", f"{WRITE_TIME_US} AS write_time_us")

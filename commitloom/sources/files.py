@@ -20,6 +20,18 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files under a path."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def mark(spark: SparkSession, path: str) -> None:
+    """Create an empty file, unless there is one."""
+    file_system, location = _resolve(spark, path)
+    file_system.createNewFile(location)
+
+
 class OwnFolder:
     """A folder that this object created: the only kind of path that the library ever removes."""
 

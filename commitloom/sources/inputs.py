@@ -4,16 +4,22 @@ A table is a file or a folder of Parquet, unless its name ends in the suffix of
 """
 
 from collections.abc import Mapping
+from functools import cache
 from pathlib import PurePosixPath
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from commitloom.functions.time import HOUR_MS, UTC_FOLDERS, in_utc_folder
 from commitloom.sources import files
 from commitloom.sources.balance_store import BalanceStore
 from commitloom.sources.schemas import SCHEMAS
 from commitloom.sources.tables import current_files
 
 OTHER_FORMATS = {".json": "json", ".jsonl": "json", ".orc": "orc"}
+FILE_TYPE = "STRUCT<file_path: STRING, file_size: BIGINT, file_modification_time: TIMESTAMP>"
+_FILE = "struct(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time) AS file"
 
 Tables = str | Mapping[str, str]
 """A folder that holds ``<table>.parquet`` for every input, or the location of each by name."""
@@ -29,11 +35,41 @@ def locate(data: Tables, table: str) -> str:
 
 
 def load(spark: SparkSession, data: Tables, table: str) -> DataFrame:
-    """Read an input table with its declared schema. ``balances`` may also be a live store."""
+    """Read the declared columns of an input table. ``balances`` may also be a live store."""
     path = locate(data, table)
     if table == "balances" and BalanceStore.exists_at(spark, path):
         return BalanceStore(spark, path).as_balances()
-    return spark.read.load(current_files(spark, path), **_reading(path, table))
+    return _declared(spark.read.load(current_files(spark, path), **_reading(path, table)), table)
+
+
+def load_balances(spark: SparkSession, data: Tables, keys: DataFrame) -> DataFrame:
+    """The balance of each listed ``account_key``. Of a live store only their parts are read."""
+    path = locate(data, "balances")
+    if BalanceStore.exists_at(spark, path):
+        return BalanceStore(spark, path).as_balances(keys)
+    return load(spark, data, "balances").join(keys.distinct(), "account_key", "left_semi")
+
+
+def load_hour(spark: SparkSession, data: Tables, hour_ms: int) -> DataFrame:
+    """One hour of the request log. If that has folders by date and hour, only one is read."""
+    path = locate(data, "requests")
+    log = spark.read.load(current_files(spark, path), **_reading(path, "requests"))
+    if set(UTC_FOLDERS) <= set(log.columns):
+        log = log.where(in_utc_folder(f"{hour_ms}L"))
+    hour = f"ts >= timestamp_millis({hour_ms}) AND ts < timestamp_millis({hour_ms + HOUR_MS})"
+    return _declared(log.where(hour), "requests")
+
+
+def list_files(spark: SparkSession, data: Tables, table: str) -> DataFrame:
+    """Each ``file`` of an input table as a struct of its path, size and date. None is opened."""
+    path = current_files(spark, locate(data, table))
+    return spark.read.load(path, "binaryFile", recursiveFileLookup=True).selectExpr(_FILE)
+
+
+def load_files(spark: SparkSession, data: Tables, table: str, paths: list[str]) -> DataFrame:
+    """The rows in some of the files that ``list_files`` names, each with its ``file``."""
+    rows = spark.read.load(list(map(unquote, paths)), **_reading(locate(data, table), table))
+    return rows.selectExpr("*", _FILE)
 
 
 def load_stream(
@@ -47,7 +83,19 @@ def load_stream(
         folder, separator, name = path.rpartition("/")
         path = f"{folder}{separator}{{{name}}}"
     pace = {"maxFilesPerTrigger": max_files_per_batch} if max_files_per_batch else {}
-    return spark.readStream.load(path, **_reading(location, table), **pace)
+    # Folders add no columns, so it does not matter which of them exist when the stream starts.
+    reader = spark.readStream.option("recursiveFileLookup", True)
+    return reader.load(path, **_reading(location, table), **pace)
+
+
+def _declared(rows: DataFrame, table: str) -> DataFrame:
+    """Without the columns that Spark derives from the names of folders."""
+    return rows.select(*_columns(table))
+
+
+@cache
+def _columns(table: str) -> list[str]:
+    return StructType.fromDDL(SCHEMAS[table]).names
 
 
 def _reading(path: str, table: str) -> dict[str, str]:

@@ -19,6 +19,8 @@ SCHEMAS = {
     # Unparsed requests, as JSON text and as length-prefixed Protocol Buffers messages.
     "request_lines": "line_id BIGINT, received_at TIMESTAMP, raw_line STRING",
     "request_frames": "frame_id BIGINT, received_at TIMESTAMP, raw_frame BINARY",
+    # Signs that time has passed although no request came.
+    "heartbeats": "heartbeat_no INT, ts TIMESTAMP",
     # The store, one row per account, and the feed of single-key writes sent to it.
     "balances": "account_key STRING, amount DOUBLE, write_time_us BIGINT",
     "store_writes": """

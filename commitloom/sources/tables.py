@@ -35,13 +35,15 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     return spark.sql(f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{schema}>>)) LIMIT 0")
 
 
-def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def publish(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), **options: int | str
+) -> DataFrame:
     """Write rows as the next revision of a table and return them as stored."""
     spark = rows.sparkSession
     taken = [int(folder.rpartition("-")[2]) for folder in files.glob(spark, f"{path}/rev-*")]
     revision = f"{path}/rev-{max(taken, default=0) + 1:06d}"
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-    writer.partitionBy(*partition_by).parquet(revision)
+    writer.options(**options).partitionBy(*partition_by).parquet(revision)
     return spark.read.schema(rows.schema).parquet(revision)
 
 

@@ -12,6 +12,7 @@ from commitloom.streaming.callers import (
 from commitloom.streaming.runner import StreamOptions
 from commitloom.streaming.service import (
     stream_commit_verdicts,
+    stream_live_service,
     stream_transaction_service,
     stream_versioned_verdicts,
 )

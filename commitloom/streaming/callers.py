@@ -14,8 +14,10 @@ from commitloom.functions.requests import ACCEPTED, REJECTED
 from commitloom.functions.sql import exprs
 from commitloom.functions.time import (
     CALL_TIMEOUT_MS,
+    MINUTE_MS,
     REPORT_INTERVAL_MS,
     REPORT_WINDOW_MS,
+    floor_to,
     per_second,
     report_window_ends,
 )
@@ -24,7 +26,8 @@ from commitloom.operators.joins import stack
 from commitloom.operators.load_report import REPORT_SCHEMA, TALLY_KEY, TALLY_SCHEMA, report, tally
 from commitloom.runtime import portable, side_by_side
 from commitloom.sources.inputs import Tables
-from commitloom.sources.steps import KeyedTable
+from commitloom.sources.keyed import KeyedTable
+from commitloom.sources.scratch import materialize
 from commitloom.streaming.runner import StreamOptions, StreamRun
 
 RATE_SCHEMA = """
@@ -46,18 +49,16 @@ class Correlator:
     """Keeps ``outcomes``, the best answer so far to every call, and all responses heard.
 
     Either stream may run ahead, so a call counts as timed out only until its answer turns up.
-    Both tables are keyed by time first, which lets a batch skip the history it cannot affect.
+    Both tables are parted by the minute, which lets a batch skip the history it cannot affect.
     """
 
     def __init__(self, run: StreamRun, timeout_ms: int):
+        def by_minute(path: str, schema: str, position: str) -> KeyedTable:
+            return KeyedTable(run.spark, path, schema, ["at_ms", position], part=_minute("at_ms"))
+
         self._run, self._timeout_ms = run, timeout_ms
-        spark = run.spark
-        self._heard = KeyedTable(
-            spark, f"{run.state}/heard", HEARD_SCHEMA, ["at_ms", "response_id"]
-        )
-        self.outcomes = KeyedTable(
-            spark, f"{run.output}/outcomes", OUTCOME_SCHEMA, ["at_ms", "call_id"]
-        )
+        self._heard = by_minute(f"{run.state}/heard", HEARD_SCHEMA, "response_id")
+        self.outcomes = by_minute(f"{run.output}/outcomes", OUTCOME_SCHEMA, "call_id")
 
     def source(self) -> DataFrame:
         """The calls and the responses as one stream."""
@@ -69,16 +70,18 @@ class Correlator:
 
     def update(self, step: int, batch: DataFrame) -> DataFrame:
         """Answer anew every call that a batch brings or may answer, and return those outcomes."""
-        earliest_ms, latest_ms = batch.selectExpr("min(at_ms)", "max(at_ms)").fillna(0).first()
-        from_ms, to_ms = earliest_ms - self._timeout_ms, latest_ms + self._timeout_ms
-        tokens, at_ms = batch.select("request_uid"), F.col("at_ms")
-        heard = batch.where("response_id IS NOT NULL")
-        responses = stack(
-            heard, self._heard.read(step, tokens).where(at_ms.between(from_ms, to_ms))
-        )
+
+        def minutes_until(last: str) -> DataFrame:
+            first = _minute(f"(at_ms - {self._timeout_ms})")
+            return batch.selectExpr(f"explode(sequence({first}, {last}, {MINUTE_MS})) AS part")
+
+        # Every call that is read must find all of its responses, even at the end of its minute.
+        answer_minutes = minutes_until(f"{_minute('at_ms')} + {MINUTE_MS + self._timeout_ms}")
+        tokens, heard = batch.select("request_uid"), batch.where("response_id IS NOT NULL")
+        responses = stack(heard, self._heard.read(step, tokens, answer_minutes))
         calls = stack(
             batch.where("call_id IS NOT NULL"),
-            self.outcomes.read(step, tokens).where(at_ms.between(from_ms, latest_ms)),
+            self.outcomes.read(step, tokens, minutes_until("at_ms")),
         )
         answered = answer_calls(
             calls, responses, "at_ms", "request_type", "transfer_id", timeout_ms=self._timeout_ms
@@ -91,6 +94,10 @@ class Correlator:
         return stored
 
 
+def _minute(ms: str) -> str:
+    return floor_to(ms, MINUTE_MS)
+
+
 def stream_correlate_responses(
     spark: SparkSession,
     data: Tables,
@@ -123,16 +130,20 @@ def stream_load_metrics(
     correlator = Correlator(run, timeout_ms)
     tallies = KeyedTable(spark, f"{run.state}/tallies", TALLY_SCHEMA, TALLY_KEY, ["sum(n) AS n"])
     windows = KeyedTable(spark, f"{run.output}/load_report", REPORT_SCHEMA, ["window_end_ms"])
-
-    def tally_affected(changed: DataFrame, before: int) -> DataFrame:
-        of_transfers = correlator.outcomes.read(before, matching=changed.select("transfer_id"))
-        unattached = changed.where("transfer_id IS NULL").select("call_id")
-        return tally(stack(of_transfers, correlator.outcomes.read(before, matching=unattached)))
+    # The outcomes once more, by transfer. A call without a transfer is a unit of its own.
+    by_unit = KeyedTable(
+        spark, f"{run.state}/by_unit", f"unit BIGINT, {OUTCOME_SCHEMA}", ["unit", "call_id"]
+    )
 
     def update(step: int, batch: DataFrame) -> None:
-        changed = correlator.update(step, batch)
-        taken_back = tally_affected(changed, step).withColumn("n", -F.col("n"))
-        net = stack(tally_affected(changed, step + 1), taken_back).groupBy(*TALLY_KEY)
+        changed = correlator.update(step, batch).withColumn("unit", F.nvl("transfer_id", "call_id"))
+        before, _ = side_by_side(
+            spark,
+            lambda: materialize(by_unit.read(step, matching=changed.select("unit"))),
+            lambda: by_unit.upsert(step, changed),
+        )
+        after = stack(changed, before.join(changed, "call_id", "left_anti"))
+        net = stack(tally(after), tally(before).withColumn("n", -F.col("n"))).groupBy(*TALLY_KEY)
         corrections = tallies.upsert(step, net.agg(F.sum("n").alias("n")).where("n <> 0"))
 
         ends = f"explode({report_window_ends('slot_ms')}) AS window_end_ms"
@@ -153,12 +164,10 @@ def stream_outcome_rates(
     data: Tables,
     output: str | None = None,
     options: StreamOptions | None = None,
-    forget_after_ms: int = 0,
 ) -> DataFrame:
     """Keep ``rates``: commits and rejections per second over 30 seconds, every 5 seconds.
 
-    By default a response counts however late it is logged, so all are remembered. Setting
-    ``forget_after_ms`` bounds the state and gives up on responses that are later than that.
+    A response counts however late it is logged, so all are remembered.
     """
     run = StreamRun(spark, data, output, options)
     rates = KeyedTable(spark, f"{run.output}/rates", RATE_SCHEMA, ["window_end_ms"])
@@ -168,8 +177,6 @@ def stream_outcome_rates(
         .select("response_id", "received_at", "status")
     )
     verdicts = verdicts.mapInArrow(portable(_thin_copies), verdicts.schema)
-    if forget_after_ms:
-        verdicts = verdicts.withWatermark("received_at", f"{forget_after_ms} milliseconds")
     length, slide = f"{REPORT_WINDOW_MS} milliseconds", f"{REPORT_INTERVAL_MS} milliseconds"
     counts = (
         verdicts.dropDuplicates(["response_id", "received_at"])

@@ -5,40 +5,64 @@ request is late if it trails any request before it in the log by more than the a
 That does not depend on batch boundaries, and late requests are handed on so they can be answered.
 """
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from commitloom.functions.requests import TS_MS
-from commitloom.functions.sql import MIN_LONG
+from commitloom.functions.sql import MIN_LONG, exprs
+from commitloom.operators.joins import lookup, stack
 from commitloom.operators.lateness import with_lateness
 from commitloom.runtime import side_by_side
+from commitloom.sources.inputs import load_stream
+from commitloom.sources.keyed import KeyedTable
 from commitloom.sources.schemas import SCHEMAS
 from commitloom.sources.scratch import materialize, scratch_scope
 from commitloom.streaming.runner import StreamRun
 
+log = logging.getLogger(__name__)
+
+WALL_CLOCK = "clock"
+
 
 class Arrivals:
-    """Lets each position of an ordered log through in one step only, remembering just the highest.
+    """Lets each position of a log through in one step only; its copies go to ``redelivered``.
 
-    Rows at or below it can only be copies. They are kept as ``redelivered`` all the same, so that a
-    source that breaks the order loses nothing unnoticed.
+    Only rows at or below the highest position so far are looked up among those seen. One that is
+    new all the same has been overtaken by a later file, and is let through with a warning.
     """
 
-    def __init__(self, run: StreamRun, log: str):
+    def __init__(self, run: StreamRun, table: str):
+        self._spark = run.spark
         self._position = run.state_table("position", "seq BIGINT")
-        self._redelivered = run.output_log("redelivered", SCHEMAS[log])
+        self._seen = KeyedTable(
+            run.spark, f"{run.state}/seen", "seq BIGINT", ["seq"], ["true AS seen"], part="seq"
+        )
+        self._redelivered = run.output_log("redelivered", SCHEMAS[table])
 
     def admit(self, step: int, batch: DataFrame) -> DataFrame:
-        """The rows of a batch that lie beyond all earlier batches."""
-        reached = self._position.latest(step)
-        self._position.write(step, batch.select("seq").union(reached).selectExpr("max(seq) AS seq"))
-        highest = reached.dropna().first()
+        """The rows of a batch whose position no earlier batch has had."""
+        reached, positions = self._position.latest(step), batch.select("seq")
+        advanced = positions.union(reached).selectExpr("max(seq) AS seq")
+        highest, *_ = side_by_side(
+            self._spark,
+            lambda: reached.dropna().first(),
+            lambda: self._position.write(step, advanced),
+            lambda: self._seen.upsert(step, positions.distinct()),
+        )
         if highest is None:
             return batch
-        self._redelivered.write(step, batch.where(f"seq <= {highest.seq}"))
-        return batch.where(f"seq > {highest.seq}")
+        behind = batch.where(f"seq <= {highest.seq}")
+        seen = self._seen.read(step, matching=behind.select("seq"))
+        behind = materialize(lookup(behind, seen, ["seq"]))
+        self._redelivered.write(step, behind.where("seen"))
+        overtaken = behind.where("seen IS NULL").drop("seen")
+        if n_overtaken := overtaken.count():
+            log.warning("%d rows of step %d came after rows with a higher seq", n_overtaken, step)
+        return batch.where(f"seq > {highest.seq}").unionByName(overtaken)
 
 
 @dataclass(frozen=True)
@@ -47,59 +71,115 @@ class Release:
 
     ``requests`` are on time and later than those of all earlier steps. With them the log is
     complete for all times before ``complete_before_ms``. ``late`` are the step's late arrivals.
+    ``heartbeat_no`` is SQL for the heartbeat that released a request, 0 if none did.
     """
 
     step: int
     requests: DataFrame
     late: DataFrame
     complete_before_ms: int
+    heartbeat_no: str = "0"
+
+    def is_empty(self) -> bool:
+        """Whether only time has passed."""
+        return self.requests.union(self.late).isEmpty()
 
 
 class TimeOrderedLog:
     """Holds requests back until nothing on time can precede them, then hands them to a handler.
 
-    Micro-batch ``n`` is step ``2n``. If the input ends after it, step ``2n + 1`` releases the rest.
+    The clock is the greatest time of any request or heartbeat. Micro-batch ``n`` is step ``2n``. If
+    the input ends after it, step ``2n + 1`` releases the rest. An input other than ``requests``
+    needs ``decode``, which turns the rows of a step into requests.
     """
 
-    def __init__(self, run: StreamRun, lateness_ms: int, handle: Callable[[Release], object]):
+    def __init__(
+        self,
+        run: StreamRun,
+        lateness_ms: int,
+        handle: Callable[[Release], object],
+        table: str = "requests",
+        decode: Callable[[int, DataFrame], DataFrame] = lambda _, requests: requests,
+    ):
         self._run, self._lateness_ms, self._handle = run, lateness_ms, handle
+        self._table, self._decode = table, decode
         self._arrivals = Arrivals(run, "requests")
         self._clock = run.state_table("clock", "newest_ms BIGINT, released_before_ms BIGINT")
         self._held = run.state_table("held", SCHEMAS["requests"])
+        self._heartbeats = run.output_log("heartbeats", SCHEMAS["heartbeats"])
 
     def drain(self) -> None:
         """Run the stream until it stops."""
         step, finished = self._last_step()
         if step % 2 == 1 and not finished:
             self._release_rest(step)
-        self._run.drain(self._run.source("requests"), self._admit)
+        self._run.drain(self._source(), self._admit)
         step, finished = self._last_step()
         options = self._run.options
-        if step % 2 == 0 and finished and options.input_ends and not options.trigger_interval:
+        stays_open = options.trigger_interval or options.heartbeats or not options.input_ends
+        if step % 2 == 0 and finished and not stays_open:
             self._release_rest(step + 1)
 
+    def _source(self) -> DataFrame:
+        """The input and any heartbeats as one stream, so a repeated batch has the same ones."""
+        rows, spark = self._run.source(self._table), self._run.spark
+        if not (location := self._run.options.heartbeats):
+            return rows
+        if location == WALL_CLOCK:
+            ticks = spark.readStream.format("rate").load()
+            beats = ticks.selectExpr("int(value + 1) AS heartbeat_no", "timestamp AS ts")
+        else:
+            beats = load_stream(spark, {"heartbeats": location}, "heartbeats")
+        return stack(rows, beats.selectExpr("struct(*) AS beat"))
+
     def _last_step(self) -> tuple[int, bool]:
         """The last step begun, which writes the clock first, and whether it got to its end."""
         begun = max(self._clock.steps(), default=-1)
         return begun, begun == max(self._held.steps(), default=-1)
 
     def _admit(self, number: int, batch: DataFrame) -> None:
-        step = 2 * number
-        before = self._clock.latest(step)
-        times = batch.selectExpr(
-            f"{TS_MS} AS newest_ms", f"{TS_MS} - {self._lateness_ms} AS released_before_ms"
-        )
-        advanced = before.union(times).groupBy().max().toDF(*before.columns)
+        step, options = 2 * number, self._run.options
+        rows = batch.where("beat IS NULL").drop("beat") if options.heartbeats else batch
+        requests = self._decode(step, rows)
+        if options.event_time:
+            chosen = F.expr(options.event_time).cast("timestamp")
+            requests = requests.withColumn("ts", F.coalesce(chosen, "ts"))
+        requests, before = requests.select(self._held.columns), self._clock.latest(step)
+        advanced, heartbeat_no = self._advanced(before, requests), "0"
+        if options.heartbeats and (options.heartbeats != WALL_CLOCK or rows.isEmpty()):
+            beats = self._heartbeats.write(step, batch.select("beat.*").dropna())
+            heartbeat_no = self._releasing_heartbeat(advanced.fillna(MIN_LONG).first(), beats)
+            advanced = self._advanced(advanced, beats)
+
         clock, arrived = side_by_side(
             self._run.spark,
             lambda: self._clock.write(step, advanced),
-            lambda: materialize(with_lateness(self._arrivals.admit(step, batch))),
+            lambda: materialize(with_lateness(self._arrivals.admit(step, requests))),
         )
         released = before.fillna(MIN_LONG).first()
         closed_ms = released.released_before_ms if released else MIN_LONG
         is_late = f"(lateness_ms > {self._lateness_ms} OR {TS_MS} < {closed_ms}L)"
         on_time = arrived.where(f"NOT {is_late}").drop("lateness_ms")
-        self._release(step, clock, on_time, arrived.where(is_late).drop("lateness_ms"))
+        late = arrived.where(is_late).drop("lateness_ms")
+        self._release(step, clock, on_time, late, heartbeat_no)
+
+    def _advanced(self, clock: DataFrame, rows: DataFrame) -> DataFrame:
+        times = rows.selectExpr(TS_MS, f"{TS_MS} - {self._lateness_ms}")
+        return clock.union(times).groupBy().max().toDF(*clock.columns)
+
+    def _releasing_heartbeat(self, clock: Row, beats: DataFrame) -> str:
+        """SQL for the first heartbeat that releases a request which the clock still holds."""
+        reach = f"least({TS_MS} - {self._lateness_ms}, {clock.newest_ms + 1}L) AS before_ms"
+        # At most one row for each millisecond of the allowed lateness.
+        firsts = (
+            beats.groupBy(*exprs(reach))
+            .agg(F.min("heartbeat_no"))
+            .where(f"before_ms > {clock.released_before_ms}L")
+            .collect()
+        )
+        numbers = ", ".join(f"if({TS_MS} < {before}L, {number}, NULL)" for before, number in firsts)
+        by_traffic = f"{TS_MS} < {clock.released_before_ms}L"
+        return f"if({by_traffic}, 0, least({numbers}, NULL))" if firsts else "0"
 
     def _release_rest(self, step: int) -> None:
         past_the_end = self._clock.latest(step).selectExpr(
@@ -107,11 +187,14 @@ class TimeOrderedLog:
         )
         nothing = self._held.latest(step).limit(0)
         with scratch_scope():
-            self._release(step, self._clock.write(step, past_the_end), nothing, nothing)
+            self._release(step, self._clock.write(step, past_the_end), nothing, nothing, "0")
 
-    def _release(self, step: int, clock: DataFrame, on_time: DataFrame, late: DataFrame) -> None:
+    def _release(
+        self, step: int, clock: DataFrame, on_time: DataFrame, late: DataFrame, heartbeat_no: str
+    ) -> None:
         newest_ms, released_before_ms = clock.fillna(MIN_LONG).first()
         waiting = self._held.latest(step).unionByName(on_time)
         is_due = f"{TS_MS} < {released_before_ms}L"
-        self._handle(Release(step, waiting.where(is_due), late, min(released_before_ms, newest_ms)))
+        complete_before_ms = min(released_before_ms, newest_ms)
+        self._handle(Release(step, waiting.where(is_due), late, complete_before_ms, heartbeat_no))
         self._held.write(step, waiting.where(f"NOT {is_due}"))

@@ -6,12 +6,12 @@ so every effect happens exactly once.
 """
 
 import logging
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from commitloom.runtime import setting
 from commitloom.sources.inputs import Tables, load_stream
 from commitloom.sources.scratch import materialize, output_folder, scratch_scope
 from commitloom.sources.steps import STATE_HISTORY, StepTable
@@ -32,12 +32,19 @@ class StreamOptions:
     Without a ``trigger_interval``, such as "10 seconds", the stream stops by itself once the
     available input is used up. ``input_ends`` then says that no more will come, so that requests
     held back for stragglers are decided; turn it off to pause a stream that will be resumed.
+
+    The streams that put requests into time order take two more options. ``event_time`` is a column
+    or SQL expression that dates a request in place of its time of arrival. ``heartbeats`` moves
+    time on while no requests come: a folder to which ``heartbeat_no`` and ``ts`` rows are added, or
+    "clock" for the wall clock, which counts only while the input is idle.
     """
 
     restart: str | None = None
     max_files_per_batch: int | None = None
     trigger_interval: str | None = None
     input_ends: bool = True
+    event_time: str | None = None
+    heartbeats: str | None = None
 
 
 class StreamRun:
@@ -84,22 +91,11 @@ class StreamRun:
             .option("checkpointLocation", f"{self.state}/progress")
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         )
-        with _state_on_disk(self.spark):
+        # State that may outgrow memory goes to RocksDB, unless the session has chosen otherwise.
+        provider = self.spark.conf.get(_STATE_STORE_SETTING, _ROCKSDB)
+        with setting(self.spark, _STATE_STORE_SETTING, provider):
             query = writer.start()
         try:
             query.awaitTermination()
         finally:
             query.stop()
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start queries with RocksDB state, which may outgrow memory, unless the session chose."""
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE_SETTING)

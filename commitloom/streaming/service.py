@@ -1,5 +1,8 @@
 """The transaction service as a stream: validating commits, storing writes and responding."""
 
+from dataclasses import replace
+from os import PathLike
+
 from pyspark.sql import DataFrame, SparkSession
 
 from commitloom.functions.requests import PROBLEM
@@ -11,61 +14,121 @@ from commitloom.operators.lateness import late_verdicts
 from commitloom.operators.reads import read_entries
 from commitloom.operators.responses import RESPONSE_SCHEMA, by_destination, replay_responses
 from commitloom.runtime import side_by_side
-from commitloom.sources.balance_store import BalanceStore
+from commitloom.sources.balance_store import BalanceStore, Store
 from commitloom.sources.inputs import Tables, load
+from commitloom.sources.request_frames import parse_frames
 from commitloom.sources.schemas import quarantine_schema
+from commitloom.sources.scratch import materialize
 from commitloom.sources.tables import read_table
 from commitloom.streaming.ordering import Arrivals, Release, TimeOrderedLog
 from commitloom.streaming.runner import StreamOptions, StreamRun
 
 
+class Service:
+    """Answers the requests of each release, and keeps a store current.
+
+    A step first makes durable its ``verdicts`` and the amounts that it found in the store. Only
+    then are the accepted writes applied and the ``responses`` written, so a repeated step gives the
+    same answers even from a store that keeps no history. ``store`` may be the folder of one.
+    """
+
+    def __init__(self, run: StreamRun, balances: DataFrame, store: Store | str | None):
+        if store is None or isinstance(store, str | PathLike):
+            store = BalanceStore(run.spark, str(store or f"{run.output}/balances"))
+        store.start_from(balances)
+        self._spark, self._store, self._validator = run.spark, store, _validator(run, "requests")
+        self._found = run.state_table("found", "account_key STRING, amount DOUBLE, stamp BIGINT")
+        self._responses = run.output_log("responses", f"{RESPONSE_SCHEMA}, heartbeat_no INT")
+        self._quarantine = run.output_log("quarantine", quarantine_schema("requests"))
+
+    def serve(self, release: Release) -> None:
+        """Decide, store and answer the requests of a step."""
+        if release.is_empty():
+            return
+        step, requests, late = release.step, release.requests, release.late
+        keys = read_entries(requests).select("account_key")
+        (verdicts, writes), found = side_by_side(
+            self._spark,
+            lambda: self._validator.decide(step, requests, late_verdicts(late)),
+            lambda: self._stored_before(step, keys),
+        )
+        owed = replay_responses(
+            stack(requests, late.where("request_type = 'COMMIT'")),
+            verdicts,
+            stack(writes, self._validator.last_writes.read(step, matching=keys)),
+            found,
+        )
+        woken = requests.selectExpr("seq", f"{release.heartbeat_no} AS heartbeat_no")
+        owed = owed.join(woken.where("heartbeat_no <> 0"), "seq", "left").fillna(0, "heartbeat_no")
+        set_aside = stack(
+            late.selectExpr("*", "'LATE' AS reason"),
+            requests.selectExpr("*", f"{PROBLEM} AS reason").where("reason IS NOT NULL"),
+        )
+        side_by_side(
+            self._spark,
+            lambda: self._store.apply(step, writes),
+            lambda: self._responses.write(step, by_destination(owed)),
+            lambda: self._quarantine.write(step, set_aside),
+        )
+
+    def response_entries(self) -> DataFrame:
+        """One row for each entry of every response so far."""
+        header = ("request_uid", "response_host", "response_port", "status")
+        entries = flatten_entries(self._responses.read())
+        return entries.select("seq", "pos", *header, "account_key", "amount", "heartbeat_no")
+
+    def _stored_before(self, step: int, keys: DataFrame) -> DataFrame:
+        if step in self._found.steps():
+            return self._found.latest(step + 1)
+        return self._found.write(step, self._store.lookup(keys.distinct()))
+
+
 def stream_transaction_service(
     spark: SparkSession,
     data: Tables,
     output: str | None = None,
     options: StreamOptions | None = None,
     lateness_ms: int = CALL_TIMEOUT_MS,
+    store: Store | str | None = None,
 ) -> DataFrame:
     """Run the whole service on the request stream and return the entries of its responses.
 
     Each step first makes its ``verdicts`` durable. Only then are the accepted writes merged into
-    ``balances`` and the ``responses`` written. Late and malformed requests go to ``quarantine``; of
-    these only late commits are answered, with a rejection.
+    the store, by default ``balances``, and the ``responses`` written. Late and malformed requests
+    go to ``quarantine``; of these only late commits are answered, with a rejection.
     """
     run = StreamRun(spark, data, output, options)
-    validator = _validator(run, "requests")
-    store = BalanceStore(spark, f"{run.output}/balances")
-    store.start_from(load(spark, data, "balances"))
-    responses = run.output_log("responses", RESPONSE_SCHEMA)
-    quarantine = run.output_log("quarantine", quarantine_schema("requests"))
+    service = Service(run, load(spark, data, "balances"), store)
+    TimeOrderedLog(run, lateness_ms, service.serve).drain()
+    return service.response_entries().drop("heartbeat_no")
 
-    def respond(release: Release, verdicts: DataFrame, writes: DataFrame) -> None:
-        keys = read_entries(release.requests).select("account_key")
-        owed = replay_responses(
-            stack(release.requests, release.late.where("request_type = 'COMMIT'")),
-            verdicts,
-            stack(writes, validator.last_writes.read(release.step, matching=keys)),
-            store.read(release.step, matching=keys),
-        )
-        responses.write(release.step, by_destination(owed))
 
-    def serve(release: Release) -> None:
-        step, late = release.step, release.late
-        verdicts, writes = validator.decide(step, release.requests, late_verdicts(late))
-        set_aside = stack(
-            late.selectExpr("*", "'LATE' AS reason"),
-            release.requests.selectExpr("*", f"{PROBLEM} AS reason").where("reason IS NOT NULL"),
-        )
-        side_by_side(
-            spark,
-            lambda: store.apply(step, writes),
-            lambda: respond(release, verdicts, writes),
-            lambda: quarantine.write(step, set_aside),
-        )
+def stream_live_service(
+    spark: SparkSession,
+    data: Tables,
+    output: str | None = None,
+    options: StreamOptions | None = None,
+    lateness_ms: int = CALL_TIMEOUT_MS,
+    store: Store | str | None = None,
+) -> DataFrame:
+    """Run the service on wire-format requests whose stream may pause but never ends.
+
+    It writes the tables of ``stream_transaction_service``, frames that cannot be read as
+    ``broken_frames``, and the ``heartbeats`` it has taken. Without later traffic only a heartbeat
+    releases a held request, and ``heartbeat_no`` says in each response which one did.
+    """
+    run = StreamRun(spark, data, output, replace(options or StreamOptions(), input_ends=False))
+    service = Service(run, load(spark, data, "balances"), store)
+    broken = run.output_log("broken_frames", quarantine_schema("request_frames"))
+
+    def decode(step: int, frames: DataFrame) -> DataFrame:
+        parsed = materialize(parse_frames(frames))
+        broken.write(step, parsed.where("reason IS NOT NULL"))
+        valid = parsed.where("reason IS NULL")
+        return valid.selectExpr("*", "frame_id AS seq", "received_at AS ts")
 
-    TimeOrderedLog(run, lateness_ms, serve).drain()
-    header = ("seq", "request_uid", "response_host", "response_port", "status")
-    return flatten_entries(responses.read().select(*header, "entries"))
+    TimeOrderedLog(run, lateness_ms, service.serve, "request_frames", decode).drain()
+    return service.response_entries().withColumnRenamed("seq", "frame_id")
 
 
 def stream_commit_verdicts(
@@ -83,7 +146,8 @@ def stream_commit_verdicts(
     validator = _validator(run, "requests")
 
     def decide(release: Release) -> None:
-        validator.decide(release.step, release.requests, late_verdicts(release.late))
+        if not release.is_empty():
+            validator.decide(release.step, release.requests, late_verdicts(release.late))
 
     TimeOrderedLog(run, lateness_ms, decide).drain()
     return validator.verdicts.read()
@@ -98,6 +162,7 @@ def stream_versioned_verdicts(
 ) -> DataFrame:
     """Validate the stream of resolved requests as they arrive, appending to ``verdicts``.
 
+    A file that comes after one with higher positions is decided in its order of arrival too.
     A new validator takes over from an earlier one if given the table of its ``last_writes``.
     """
     run = StreamRun(spark, data, output, options)

@@ -1,7 +1,6 @@
 """The balance store on the stream: serving reads from it and keeping it current."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from commitloom.functions.versions import HAS_VALID_STAMP, STORED_AMOUNT
 from commitloom.operators.entries import flatten_entries
@@ -15,9 +14,9 @@ from commitloom.operators.responses import (
 from commitloom.operators.versions import opening_versions, refused_writes, with_stored_stamp
 from commitloom.runtime import side_by_side
 from commitloom.sources.balance_store import BalanceStore
-from commitloom.sources.inputs import Tables, load
+from commitloom.sources.inputs import Tables, load, load_balances
+from commitloom.sources.keyed import KeyedTable
 from commitloom.sources.schemas import quarantine_schema
-from commitloom.sources.steps import KeyedTable
 from commitloom.streaming.runner import StreamOptions, StreamRun
 
 
@@ -33,15 +32,15 @@ def stream_answer_reads(
     """
     run = StreamRun(spark, data, output, options)
     responses = run.output_log("responses", RESPONSE_SCHEMA)
-    answered = KeyedTable(spark, f"{run.state}/answered", "seq BIGINT, status INT", ["seq"])
+    answered = KeyedTable(
+        spark, f"{run.state}/answered", "seq BIGINT, status INT", ["seq"], part="seq"
+    )
 
     def answer(step: int, batch: DataFrame) -> None:
-        lowest_seq = batch.agg(F.min("seq")).first()[0]
-        known = answered.read(step).where(F.col("seq") >= lowest_seq)
+        known = answered.read(step, matching=batch.select("seq"))
         reads = batch.dropDuplicates(["seq"]).join(known, "seq", "left_anti")
-        amounts = read_snapshot(
-            read_entries(reads), opening_versions(load(spark, data, "balances"))
-        )
+        balances = load_balances(spark, data, read_entries(batch).select("account_key"))
+        amounts = read_snapshot(read_entries(reads), opening_versions(balances))
         answered.upsert(step, responses.write(step, by_destination(read_responses(reads, amounts))))
 
     run.drain(run.source("requests").where(ASKS_FOR_AMOUNTS), answer)

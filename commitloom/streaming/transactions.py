@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from commitloom.functions.requests import HAS_TRANSACTION_ID, IS_READ
-from commitloom.functions.sql import exprs
 from commitloom.functions.time import CALL_TIMEOUT_MS, CLEANUP_INTERVAL_MS
+from commitloom.operators.expiry import uncommitted_reads
 from commitloom.operators.gather import gather, summarize_reads, summarize_transactions
 from commitloom.operators.incremental import OpenReads
-from commitloom.operators.joins import lookup, stack
+from commitloom.operators.joins import stack
 from commitloom.runtime import side_by_side
 from commitloom.sources.inputs import Tables
 from commitloom.sources.schemas import SCHEMAS, quarantine_schema
@@ -41,11 +41,11 @@ def stream_gather_transactions(
 
     def handle(release: Release) -> None:
         step = release.step
-        gathered, still_open = open_reads.gather(step, release.requests.where(HAS_TRANSACTION_ID))
+        gathered, read_changes = open_reads.gather(step, release.requests.where(HAS_TRANSACTION_ID))
         side_by_side(
             spark,
             lambda: transactions.write(step, clustered(gathered, "commit_seq", "ts_ms", "seq")),
-            lambda: open_reads.write(step, still_open),
+            lambda: open_reads.upsert(step, read_changes),
             lambda: quarantine.write(step, release.late.selectExpr("*", "'LATE' AS reason")),
         )
 
@@ -74,7 +74,7 @@ def stream_expire_transactions(
         requests = stack(
             open_reads.latest(release.step), release.requests.where(HAS_TRANSACTION_ID)
         )
-        uncommitted = _uncommitted_reads(materialize(gather(requests).where(IS_READ)), cleanup_ms)
+        uncommitted = uncommitted_reads(materialize(gather(requests).where(IS_READ)), cleanup_ms)
         is_over = f"deadline_ms < {release.complete_before_ms}L"
         expired = summarize_reads(
             uncommitted.where(is_over), "transaction_id", "opened_ms", "deadline_ms"
@@ -87,25 +87,3 @@ def stream_expire_transactions(
 
     TimeOrderedLog(run, lateness_ms, expire).drain()
     return expiries.read()
-
-
-def _uncommitted_reads(reads: DataFrame, cleanup_ms: int) -> DataFrame:
-    """The gathered READs that no COMMIT closes in time, with ``opened_ms`` and ``deadline_ms``.
-
-    The first READ after a deadline opens a new transaction under the same id. Each pass takes the
-    earliest one off every id, so there is one pass per cleanup interval that the reads span.
-    """
-    remaining = reads.selectExpr("*", "struct(transaction_id, commit_seq) AS stretch")
-    found = []
-    while True:
-        openings = (
-            remaining.groupBy("stretch", "commit_ms")
-            .agg(*exprs("min(ts_ms) AS opened_ms", f"min(ts_ms) + {cleanup_ms} AS deadline_ms"))
-            .where("commit_ms IS NULL OR commit_ms > deadline_ms")
-            .drop("commit_ms")
-        )
-        dated = materialize(lookup(remaining, openings, ["stretch"], "inner"))
-        found.append(dated.where("ts_ms <= deadline_ms"))
-        remaining = dated.where("ts_ms > deadline_ms").drop("opened_ms", "deadline_ms")
-        if remaining.isEmpty():
-            return stack(*found)

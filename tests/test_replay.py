@@ -1,5 +1,6 @@
 """The tables that a replay leaves behind, in one batch, hour by hour and after a backfill."""
 
+from functools import partialmethod
 from random import Random
 
 import pytest
@@ -7,6 +8,7 @@ import pytest
 from commitloom import plans
 from commitloom.plans.late_requests import apply_corrections
 from commitloom.sources.balance_store import BalanceStore
+from commitloom.sources.keyed import KeyedTable
 from commitloom.sources.steps import read_steps
 from commitloom.sources.tables import read_table
 from tests.building import balance, commit, deliver, read, request, write_tables
@@ -98,6 +100,23 @@ def test_hourly_runs_resume_repeat_and_take_in_stragglers(spark, tmp_path):
     assert rows_of(stored) == [("alice", 1, 1), ("bob", 50, 0), ("carol", 3, 1)]
 
 
+def test_an_hour_filled_late_reaches_the_store_past_a_compaction(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "__init__", partialmethod(KeyedTable.__init__, compact_after=2))
+    data, output = write_tables(tmp_path, balances=[]), tmp_path / "out"
+    for hours in [(1, 2, 3), (0,)]:
+        log = [read(2 * n, HOUR * n, f"t{n}", "k") for n in hours]
+        log += [commit(2 * n + 1, HOUR * n + 9, f"t{n}", **{f"k{n}": n}) for n in hours]
+        deliver(tmp_path, "requests", log + [read(-1, 5, "t3", "k0")] * (0 in hours))
+        summaries = plans.replay_hourly_increments(spark, data, output)
+
+    stored = rows_of(BalanceStore(spark, f"{output}/balances").read())
+    assert stored == rows_of(plans.replay_transaction_log(spark, data))
+    assert [row[0] for row in stored] == ["k0", "k1", "k2"]
+    assert max(row.store_rows for row in summaries.collect()) == 3
+    verdicts = read_steps(spark, output / "verdicts")
+    assert rows_of(verdicts) == rows_of(plans.commit_verdicts(spark, data))
+
+
 def test_backfill_inserts_deletes_and_takes_a_stamp_back(spark, tmp_path):
     on_time = [read(1, 10, "t", "k"), commit(2, 60_000, "t", alice=1, carol=2)]
     late = [read(3, 20, "late", "k"), commit(4, 30, "late", k=3)]

@@ -10,8 +10,12 @@ from pyspark.errors import StreamingQueryException
 
 from commitloom import plans, streaming
 from commitloom.definitions import sql_definitions
+from commitloom.operators.expiry import uncommitted_reads
+from commitloom.operators.gather import gather
 from commitloom.sources.balance_store import BalanceStore
-from commitloom.sources.steps import StepTable, read_current, read_latest, read_steps
+from commitloom.sources.keyed import read_current
+from commitloom.sources.scratch import materialize
+from commitloom.sources.steps import StepTable, read_latest, read_steps
 from commitloom.sources.tables import publish
 from commitloom.streaming import StreamOptions
 from tests.building import balance, commit, deliver, frame, read, request, write_tables
@@ -115,6 +119,19 @@ def test_expiry_holds_only_the_reads_of_open_transactions(spark, tmp_path):
     assert rows_of(read_latest(spark, tmp_path / "restart/open_reads").select("seq")) == [(6,)]
 
 
+def test_expiry_takes_no_more_jobs_for_a_monitor_that_runs_longer(spark):
+    n_jobs, context = {}, spark.sparkContext
+    for hours in (2, 48):
+        log = [read(n, 600_000 * n, "monitor", "k") for n in range(6 * hours)]
+        reads = materialize(gather(frame(spark, "requests", log)))
+        context.setJobGroup(f"{hours} hours", "")
+        found = uncommitted_reads(reads, 3_600_000).select("seq", "opened_ms").collect()
+        n_jobs[hours] = len(context.statusTracker().getJobIdsForGroup(f"{hours} hours"))
+        context.setLocalProperty("spark.jobGroup.id", None)
+        assert dict(found) == {n: 600_000 * (n - n % 7) for n in range(6 * hours)}
+    assert n_jobs[48] <= n_jobs[2] + 1
+
+
 def test_reads_are_answered_from_the_store_as_it_is_on_arrival(spark, tmp_path):
     for seq, amount in [(1, 10), (2, 20)]:
         publish(
@@ -210,12 +227,12 @@ def test_the_live_store_can_be_audited(spark, tmp_path):
     assert rows_of(quarantine.select("write_id", "reason")) == [(2, "STAMP_NOT_POSITIVE")]
 
 
-def test_rates_with_bounded_state_give_up_on_very_late_responses(spark, tmp_path):
+def test_rates_count_a_response_however_late_it_is(spark, tmp_path):
     for response_id, seconds in enumerate([1_000, 1_000, 0]):
         heard = {"response_id": response_id, "received_at": seconds * 10**6, "status": 200}
         deliver(tmp_path, "responses", [heard])
-    rates = streaming.stream_outcome_rates(spark, tmp_path, None, FINISH, forget_after_ms=60_000)
-    assert [row.n_committed for row in rates.collect()] == [2] * 6
+    rates = streaming.stream_outcome_rates(spark, tmp_path, None, FINISH)
+    assert [row.n_committed for row in sorted(rates.collect())] == [1] * 6 + [2] * 6
 
 
 def test_a_misdated_response_leaves_a_slow_answer_standing(spark, tmp_path):

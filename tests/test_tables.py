@@ -6,10 +6,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
+from commitloom.operators.incremental import OpenReads
+from commitloom.sources import keyed
 from commitloom.sources.files import OwnFolder
 from commitloom.sources.inputs import load
+from commitloom.sources.keyed import KeyedTable
 from commitloom.sources.scratch import LoopState, materialize, scratch_scope, shared_folder
-from commitloom.sources.steps import KeyedTable, StepTable
+from commitloom.sources.steps import StepTable
 from commitloom.sources.tables import publish, read_table
 from commitloom.streaming import stream_count_requests
 from tests.building import commit, frame, read
@@ -61,12 +64,52 @@ def test_compaction_changes_neither_the_present_nor_the_recent_past(spark, tmp_p
     )
     for step in [0, 1, 1, 2, 3, 4, 5, 6]:
         table.upsert(step, spark.range(step % 2 + 1).selectExpr("id AS key", "1 AS n"))
-    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+    pieces = {Path(file).parts[-3] for file in table.read().inputFiles()}
+    assert pieces == {"steps_0_3_2", "steps_4_5_1", "steps_6_6_0"}
     assert rows_of(table.read()) == [(0, 7), (1, 3)]
     assert rows_of(table.read(before=4)) == [(0, 4), (1, 2)]
     assert rows_of(table.read(before=5, matching=spark.range(1, 3).toDF("key"))) == [(1, 2)]
 
 
+def test_folded_steps_are_dropped_in_time_and_then_cannot_be_repeated(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "HISTORY", 1)
+    table = KeyedTable(spark, str(tmp_path), "key BIGINT, n BIGINT", ["key"], compact_after=2)
+    for step in range(3):
+        table.upsert(step, spark.sql(f"SELECT {step} AS key, 1 AS n"))
+    assert {folder.name for folder in tmp_path.iterdir()} == {"steps_0_1_1", "steps_2_2_0"}
+    assert rows_of(table.read()) == [(0, 1), (1, 1), (2, 1)]
+    with pytest.raises(ValueError, match="before step 1"):
+        table.read(before=1)
+
+
+def test_a_small_step_reads_and_writes_little_of_a_large_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "ROW_GROUP_BYTES", 32 << 10)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    table = KeyedTable(session, str(tmp_path), "key BIGINT, n BIGINT", ["key"], compact_after=2)
+    table.seed(session.range(500_000).selectExpr("id AS key", "0 AS n"))
+    for step in range(4):
+        table.upsert(step, session.sql(f"SELECT {step} AS key, 1 AS n"))
+
+    found = table.read(matching=session.range(2, 6).toDF("key"))
+    assert sorted(found.collect()) == [(2, 1), (3, 1), (4, 0), (5, 0)]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 4 <= scan.metrics().apply("numOutputRows").value() < 25_000
+    assert session.read.parquet(f"{tmp_path}/steps_[0-9]*/*").count() == 4 + 4 + 4
+
+
+def test_abandoned_reads_are_written_once(spark, tmp_path):
+    held = OpenReads(spark, str(tmp_path))
+    opened = [read(n, 0, f"t{n}", "k") for n in range(50)]
+    steps = [opened, [commit(50, 1, "t7"), read(51, 2, "t7")]]
+    changes = [
+        held.upsert(step, held.gather(step, frame(spark, "requests", log))[1])
+        for step, log in enumerate(steps)
+    ]
+    assert rows_of(changes[1].select("seq", "n")) == [(51, 1), (7, -1)]
+    assert {row.seq for row in held.read().collect()} == {*range(50), 51} - {7}
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_scope(spark):
     outer = folder_of(materialize(spark.range(1)))
     with scratch_scope():

@@ -21,7 +21,7 @@ from commitloom.sources.tables import read_table
 
 
 def corpus_table(spark: SparkSession, data: Tables, table: str) -> DataFrame:
-    """One of the tables ``documents``, ``labels``, ``benchmark`` and ``pages``."""
+    """An input table, such as ``documents``, ``labels``, ``benchmark`` or ``pages``."""
     return read_table(spark, locate(data, table))
 
 
@@ -110,7 +110,9 @@ def without_repeats(spark: SparkSession, data: Tables) -> DataFrame:
     return cut_repeats(corpus_table(spark, data, "documents"))
 
 
-def language_model_scores(spark: SparkSession, data: Tables, output: str | None = None) -> DataFrame:
+def language_model_scores(
+    spark: SparkSession, data: Tables, output: str | None = None
+) -> DataFrame:
     """Score every document with a model of all but a held-out seventh, saved in ``output``."""
     documents, folder = corpus_table(spark, data, "documents"), output_folder(spark, output)
     return train_and_score(documents, ~in_fold(7, 2), folder).selectExpr(

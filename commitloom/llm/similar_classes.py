@@ -146,10 +146,10 @@ def _open_buckets(members: DataFrame) -> DataFrame:
     The bucket's largest class, ``major``, fills ``n_major`` blocks and the rest ``n_minor``.
     """
     members = members.select("bucket", "item", "label", "tile", "load")
-    per_class = ("sum(load) AS load", "min(tile) AS low", "max(tile) AS high", "bit_xor(item) AS id")
+    tiles = ("min(tile) AS low", "max(tile) AS high")
     buckets = (
         members.groupBy("bucket", "label")
-        .agg(*exprs(*per_class))
+        .agg(*exprs("sum(load) AS load", "bit_xor(item) AS id", *tiles))
         .groupBy("bucket")
         .agg(
             *exprs(
@@ -175,7 +175,8 @@ def _without_loners(members: DataFrame, texts: DataFrame, similarity: Similarity
 
     def weigh(block: pa.Array) -> pa.Array:
         sets = similarity.sets_of_texts(block)
-        return lists(sets.offsets, structs(shingle=sets.shingles.view(np.int64), share=sets.shares()))
+        entries = structs(shingle=sets.shingles.view(np.int64), share=sets.shares())
+        return lists(sets.offsets, entries)
 
     weighed = text_udf(weigh, "ARRAY<STRUCT<shingle: BIGINT, share: DOUBLE>>")
     crowded = members.where("n_minor > 1")

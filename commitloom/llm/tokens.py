@@ -131,13 +131,13 @@ def _pieces(
     row, piece = owners(n_pieces), ranges(0, n_pieces)
     end = n_ids[row] - max_tokens * (n_pieces[row] - 1 - piece)
     start = np.maximum(end - max_tokens, 0)
-    buffers = (4 * offsets_of(end - start).astype(np.int32), ids.astype("<u4"))
+    buffers = map(pa.py_buffer, (4 * offsets_of(end - start).astype(np.int32), ids.astype("<u4")))
     return pa.record_batch(
         {
             "doc_id": doc_ids.take(row),
             "piece": piece.astype(np.int32),
             "start": start,
             "length": end - start,
-            "ids": pa.Array.from_buffers(pa.binary(), len(row), [None, *map(pa.py_buffer, buffers)]),
+            "ids": pa.Array.from_buffers(pa.binary(), len(row), [None, *buffers]),
         }
     )

@@ -23,6 +23,7 @@ from commitloom.llm.storage import create, map_file
 COSTS_PER_DECADE = 16
 
 NO_WORD = 0
+# The levels. The last three are also the bits that name the terms of a cost.
 MIDDLE, PAIR, CONTEXT, TRIGRAM = 0, 1, 2, 4
 
 
@@ -116,7 +117,7 @@ class Trie(NamedTuple):
 
 
 class Tally(NamedTuple):
-    """For the sorted ``keys`` of a level: the ``total`` count below each, and how many ``kinds``."""
+    """For each of a level's sorted ``keys``: the ``total`` count below it, of so many ``kinds``."""
 
     keys: np.ndarray
     total: np.ndarray
@@ -145,8 +146,9 @@ class ShardCounts:
         self._middles, root = np.unique(middle, return_inverse=True)
         self._n_ids = max(before.max(initial=0), word.max(initial=0)) + 1
         has_word, has_before = word != NO_WORD, before != NO_WORD
-        pairs, pair = np.unique((root * self._n_ids + word)[has_word], return_inverse=True)
-        contexts, context = np.unique((root * self._n_ids + before)[has_before], return_inverse=True)
+        root *= self._n_ids
+        pairs, pair = np.unique((root + word)[has_word], return_inverse=True)
+        contexts, context = np.unique((root + before)[has_before], return_inverse=True)
         self._word_costs = np.zeros(len(pairs), np.uint8)
         self._word_costs[pair] = word_cost[has_word]
 

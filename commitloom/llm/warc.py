@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from commitloom.functions.sql import exprs
 from commitloom.llm.storage import create, new_folder, open_file
-from commitloom.llm.warc_format import Record, gzip_record, read_records, sha1_label
+from commitloom.llm.warc_format import BLANK_LINE, Record, gzip_record, read_records, sha1_label
 from commitloom.operators.joins import lookup
 from commitloom.sources.scratch import materialize
 
@@ -26,7 +26,7 @@ BATCH_BYTES = 4 << 20
 BATCH_RECORDS = 4096
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d"
 
 RECORDS = pa.schema(
     {
@@ -136,7 +136,7 @@ def _page_record(
     if revisited is not None:
         headers["WARC-Profile"] = REVISIT_PROFILE
         headers["WARC-Refers-To"] = _record_id(revisited, digest)
-    return gzip_record(headers, HTTP_HEAD % n_bytes + payload)
+    return gzip_record(headers, HTTP_HEAD % n_bytes + BLANK_LINE + payload)
 
 
 def _record_id(page_id: int | None, digest: bytes) -> str:

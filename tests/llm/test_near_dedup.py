@@ -45,7 +45,8 @@ def expected_classes(rows):
 @settings(deadline=None)
 @given(st.lists(st.lists(st.sampled_from("ab"), max_size=30).map(" ".join), min_size=2, max_size=2))
 def test_exact_similarity_and_its_bound(texts):
-    sets, exact = WEIGHTED.sets_of_texts(pa.array(texts)), probability_jaccard(*map(weights_of, texts))
+    sets = WEIGHTED.sets_of_texts(pa.array(texts))
+    exact = probability_jaccard(*map(weights_of, texts))
     assert sets.similarity(0, 1) == pytest.approx(exact)
     assert sets.upper_bounds()[0, 1] >= exact - 1e-9
 

@@ -52,9 +52,9 @@ def test_tokenizing_by_word_changes_no_id(texts):
 def test_sample_is_packed_whole_and_tightly(spark, samples):
     data = str(samples / "sf0.001")
     packed = packed_documents(spark, data)
-    pieces = expected_pieces(rows_of(corpus_table(spark, data, "documents").select("doc_id", "text")))
+    texts = rows_of(corpus_table(spark, data, "documents").select("doc_id", "text"))
     assert rows_of(packed.drop("sequence_id", "offset")) == in_order(
-        (*piece, zlib.crc32(ids)) for *piece, ids in pieces
+        (*piece, zlib.crc32(ids)) for *piece, ids in expected_pieces(texts)
     )
     lengths = fills(packed)
     assert lengths[-1] == 2048 and len(lengths) < sum(lengths) / 2048 + 2

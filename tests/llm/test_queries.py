@@ -5,6 +5,8 @@ import pytest
 from commitloom import llm
 from commitloom.definitions import sql_definitions
 from commitloom.llm import queries
+from commitloom.llm.__main__ import main
+from commitloom.sources.tables import read_table
 from tests.comparing import assert_same_table, duck
 from tests.llm.corpora import ODD_DOCUMENTS, prose, table
 
@@ -54,3 +56,11 @@ def folders(spark, samples, tmp_path_factory):
 def test_job_matches_its_definition(spark, folders, job, tables):
     result = getattr(queries, job)(spark, str(folders[tables]))
     assert_same_table(result.toArrow(), duck(folders[tables], DEFINITIONS[job]))
+
+
+def test_a_job_runs_from_the_command_line(spark, folders, tmp_path):
+    for batch in ("monday", "tuesday"):
+        options = f"--data {folders['odd']} --index {tmp_path}/index --save {tmp_path}/{batch}"
+        main(f"exact_duplicates {options} --batch {batch}".split())
+    assert not read_table(spark, tmp_path / "monday").where("kept").isEmpty()
+    assert read_table(spark, tmp_path / "tuesday").where("kept").isEmpty()

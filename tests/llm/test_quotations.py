@@ -29,7 +29,7 @@ def test_quotes_and_their_attributions_are_taken_out():
 def test_rewrapped_trimmed_and_nested_quotes_find_their_messages(spark):
     rows = [
         (1, 10, "a", QUESTION),
-        (2, 30, "b", "> DOES anybody know a good\n> bakery? It should be open on  Sundays.\nNo idea."),
+        (2, 30, "b", "> DOES anybody know a good\n> bakery? It should be open on  Sundays.\nNo."),
         (3, 20, "c", "> It should be open on Sundays.\n\nThe one by the station is."),
         (4, 25, "a", f"> > {QUESTION}\n> The one by the station is.\nThanks."),
         (5, 40, "d", f"> > {QUESTION}\n> A message that is not in the archive.\nRight."),

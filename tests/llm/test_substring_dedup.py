@@ -1,7 +1,5 @@
 """Repeated paragraphs and pasted passages are cut, and nothing else is."""
 
-from random import Random
-
 import pytest
 
 from commitloom.llm.substring_dedup import cut_repeats
@@ -12,18 +10,15 @@ PASSAGE, PHRASE = prose("passage", 50), prose("phrase", 25)
 
 
 def variants() -> list[str]:
-    """Paragraphs near the threshold, whose edits leave no verbatim run of fifty words."""
-    random = Random(2)
-    return [
-        edited(prose(n // 4, 98), *([49] if n % 2 else []), *random.sample(range(45, 53), n % 4 // 2))
-        for n in range(60)
-    ]
+    """Families of paragraphs on either side of the threshold."""
+    edits = [(), (49,), (45, 52), (20, 50, 80), (20, 48, 50, 80), (10, 30, 47, 70, 90)]
+    return [edited(prose(n, 98), *places) for n in range(10) for places in edits]
 
 
 @pytest.fixture(scope="module")
 def results(spark):
     rows = [(n, f"Ünique {n}\n{text}\nlast {n}") for n, text in enumerate(variants())]
-    rows += [(100 + n, f"{prose(('a', n), 70 + n)} {PASSAGE} {prose(('b', n), 70)}") for n in range(30)]
+    rows += [(n, f"{prose(n, n)} {PASSAGE} {prose(-n, 70)}") for n in range(100, 130)]
     rows += [(200 + n, f"{PHRASE}\n{prose(('c', n), 60)} {PHRASE}") for n in range(10)]
     rows += [(300, f"{prose('twice', 50)}\nbetween\n{prose('twice', 50).upper()}")] * 2
     rows += [(400 + n, prose("long", 150_000)) for n in range(2)] + ODD_DOCUMENTS
@@ -38,7 +33,7 @@ def test_paragraphs_go_as_brute_force_says(results):
     sets = [set(shingles_of(text)) for text in variants()]
     groups = components(sets, lambda x, y: 5 * len(x & y) >= 4 * len(x | y))
     later = {index for group in groups for index in group[1:]}
-    assert len(later) >= 40
+    assert len(later) == 30
     for n, (row, text) in enumerate(zip(in_range(results, 0, 100), variants(), strict=True)):
         assert row.text == f"Ünique {n}\n{'' if n in later else text + '\n'}last {n}"
 
@@ -46,9 +41,9 @@ def test_paragraphs_go_as_brute_force_says(results):
 def test_a_passage_inside_other_paragraphs_stays_only_in_the_first(results):
     first, *others = in_range(results, 100, 200)
     assert first.n_cuts == 0 and PASSAGE in first.text
-    for n, row in enumerate(others, 1):
-        assert row.n_cuts == 1 and len(row.text.split()) <= 140 + n + 24
-        assert row.text.startswith(prose(("a", n), 70 + n)) and row.text.endswith(prose(("b", n), 70))
+    for n, row in enumerate(others, 101):
+        assert row.n_cuts == 1 and len(row.text.split()) <= n + 24 + 70
+        assert row.text.startswith(prose(n, n)) and row.text.endswith(prose(-n, 70))
 
 
 def test_short_repeats_stay(results):
@@ -56,7 +51,8 @@ def test_short_repeats_stay(results):
 
 
 def test_a_paragraph_goes_that_its_own_document_has_before(results):
-    assert [row.text for row in in_range(results, 300, 400)] == [f"{prose('twice', 50)}\nbetween\n"] * 2
+    remains = f"{prose('twice', 50)}\nbetween\n"
+    assert [row.text for row in in_range(results, 300, 400)] == [remains] * 2
 
 
 def test_a_long_copy_is_left_empty(results):

@@ -35,7 +35,7 @@ DAMAGED = {
 
 def test_pages_come_back_byte_for_byte(spark, tmp_path):
     copy = prose("copy", 200)
-    pages = [(n, f"https://example.invalid/{n}", prose(n, 30 * n) + "é\r\n\r\n") for n in range(20)]
+    pages = [(n, f"http://example.invalid/{n}", prose(n, 30 * n) + "é\r\n\r\n") for n in range(20)]
     pages += [(n, "https://example.invalid/copy", copy) for n in range(20, 30)]
     given, folder = table(spark, "page_id LONG, url STRING, html STRING", pages), tmp_path / "a b"
     written = write_archives(given, str(folder))
@@ -64,7 +64,8 @@ def test_records_of_any_size_are_framed_and_located():
 def test_a_record_of_another_writer_is_read():
     digest = hashlib.sha256(b"body").hexdigest()
     record = (
-        "WARC/1.0\r\nwarc-type: response\r\ncontent-type: application/http;\r\n msgtype=response\r\n"
+        "WARC/1.0\r\nwarc-type: response\r\n"
+        "content-type: application/http;\r\n msgtype=response\r\n"
         f"WARC-Payload-Digest: SHA-256:{digest}\r\nContent-Length:23\r\n\r\n"
         "HTTP/1.0 200 OK\r\n\r\nbody\r\n\r\n"
     )

@@ -10,8 +10,8 @@ PASSAGE, PHRASE = prose("passage", 50), prose("phrase", 25)
 
 
 def variants() -> list[str]:
-    """Families of paragraphs on either side of the threshold."""
-    edits = [(), (49,), (45, 52), (20, 50, 80), (20, 48, 50, 80), (10, 30, 47, 70, 90)]
+    """Families of paragraphs whose dissimilar members share no run of over 25 words."""
+    edits = [(), (49,), (45, 52), (24, 50, 75), (24, 48, 50, 75), (10, 30, 47, 70, 90)]
     return [edited(prose(n, 98), *places) for n in range(10) for places in edits]
 
 

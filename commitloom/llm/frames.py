@@ -14,6 +14,7 @@ from commitloom.runtime import setting
 from commitloom.sources.scratch import materialize_only
 
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+ALWAYS_SPLIT_SKEW = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
 DOC_ID = "bigint(doc_id) AS doc_id"
 TEXT = "string(text) AS text"
@@ -40,11 +41,13 @@ def stored(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
 
     The result is a table in the shared folder, so nothing needs the step's shuffle files and
     intermediate tables again. A job's disk use is then that of its largest step, not their sum.
+    Hot keys of a join are split even if an aggregation by the same key follows.
     """
 
     @wraps(step)
     def run(rows: DataFrame, *args, **kwargs) -> DataFrame:
-        with setting(rows.sparkSession, FREE_SHUFFLES, "true"):
+        spark = rows.sparkSession
+        with setting(spark, FREE_SHUFFLES, "true"), setting(spark, ALWAYS_SPLIT_SKEW, "true"):
             return materialize_only(lambda: step(rows, *args, **kwargs))
 
     return run

@@ -171,7 +171,7 @@ def _files_by_hour(spark: SparkSession, data: Tables, output: str) -> dict[int,
     """For each hour of the log, in order, a hash of the files that hold it and all before it."""
     catalogue = StepTable(spark, f"{output}/state/files", f"file {FILE_TYPE}, hour_ms BIGINT")
     present, known = list_files(spark, data, "requests"), catalogue.read()
-    # Spark holds the list of an input's files on the driver in any case.
+    # This is no longer than the list of files that Spark holds to plan any scan.
     if new := [row.file.file_path for row in present.join(known, "file", "left_anti").collect()]:
         added = load_files(spark, data, "requests", new).selectExpr(
             "file", f"{floor_to(TS_MS, HOUR_MS)} AS hour_ms"

@@ -11,7 +11,7 @@ separately. The shards exchange the tallies that smoothing needs, so no score de
 """
 
 from collections.abc import Iterator, Sequence
-from functools import partial
+from functools import lru_cache, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -36,6 +36,7 @@ from commitloom.llm.trie import (
     cost_of,
 )
 from commitloom.llm.vocabulary import Block, blocks_in, count_words, encoded, token_blocks
+from commitloom.operators.joins import stack
 from commitloom.sources.scratch import materialize
 from commitloom.sources.tables import publish, read_table
 
@@ -88,7 +89,7 @@ def train_and_score(
     is_training: Column,
     folder: str,
     discount: float = 0.75,
-    shard_tokens: int = 750_000,
+    shard_tokens: int = 500_000,
 ) -> DataFrame:
     """Learn a model from the rows where ``is_training``, save it in a new folder, and score all.
 
@@ -231,6 +232,18 @@ def _send(
 
 
 def _scores(corpus: DataFrame, model: Model) -> DataFrame:
+    # The questions are larger than the corpus, so only half of them are on disk at a time.
+    halves = (corpus.where(f"xxhash64(block) & 1 = {half}") for half in (0, 1))
+    return (
+        corpus.mapInArrow(partial(_unigram_scores, model), UNIGRAM_SCORES)
+        .withColumn("train_tokens", F.lit(model.n_tokens).cast("bigint"))
+        .join(stack(*(_trigram_scores(half, model) for half in halves)), ["block", "row"])
+        .drop("block", "row")
+    )
+
+
+@stored
+def _trigram_scores(corpus: DataFrame, model: Model) -> DataFrame:
     route = Route(model.n_shards)
 
     def ask(block: Block) -> pa.RecordBatch:
@@ -241,26 +254,20 @@ def _scores(corpus: DataFrame, model: Model) -> DataFrame:
 
     # Any task can open any trie, so a shard that is asked too much is simply split.
     questions = route.deliver(corpus.mapInArrow(lambda rows: map(ask, blocks_in(rows)), PACKETS))
-    costs = (
+    return (
         by_address(questions)
         .mapInArrow(partial(_look_up, model), "block BIGINT, row BIGINT, cost_sum BIGINT")
         .groupBy("block", "row")
         .agg(F.expr(f"-sum(cost_sum) / {COSTS_PER_DECADE} AS score"))
     )
-    return (
-        corpus.mapInArrow(partial(_unigram_scores, model), UNIGRAM_SCORES)
-        .withColumn("train_tokens", F.lit(model.n_tokens).cast("bigint"))
-        .join(costs, ["block", "row"])
-        .drop("block", "row")
-    )
 
 
 def _look_up(model: Model, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    open_trie = lru_cache(maxsize=1)(Trie.open)
     for shard, (*question, block, row) in gathered(batches):
-        costs = Trie.open(model.trie_path(shard)).costs(*question)
-        by_text = pa.table({"block": block, "row": row, "cost": costs}).group_by(
-            ["block", "row"], use_threads=False
-        )
+        costs = open_trie(model.trie_path(shard)).costs(*question)
+        answers = pa.table({"block": block, "row": row, "cost": costs})
+        by_text = answers.group_by(["block", "row"], use_threads=False)
         yield from by_text.aggregate([("cost", "sum")]).to_batches()
 
 

@@ -19,7 +19,7 @@ from commitloom.llm.arrays import run_offsets
 
 PACKETS = "address BIGINT, packet BINARY"
 FAN_OUT = 256
-ROWS_AT_ONCE = 1 << 20
+ROWS_AT_ONCE = 1 << 18
 
 
 def pack(*columns: np.ndarray) -> bytes:

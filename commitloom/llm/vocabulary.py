@@ -21,7 +21,7 @@ from commitloom.llm.frames import DOC_ID, TEXT, stored
 from commitloom.llm.packets import PACKETS, Route, pack, unpack, unpack_all
 from commitloom.llm.texts import Words, blocks
 
-BLOCK_BYTES = 6 << 20
+BLOCK_BYTES = 4 << 20
 END_HASH = 0
 # Block numbers have wide, regular gaps; their remainders by a prime do not.
 SCATTER = 1_000_000_007

@@ -114,9 +114,8 @@ def train_and_score(
 def score(documents: DataFrame, folder: str) -> DataFrame:
     """Score any documents, as ``train_and_score`` does, with the model saved in a folder."""
     spark = documents.sparkSession
-    figures = read_table(spark, f"{folder}/figures")
-    corpus = _with_vocabulary(documents, read_table(spark, f"{folder}/vocabulary"))
-    return _scores(corpus, Model(qualified(spark, folder), *figures.first()))
+    model = Model(qualified(spark, folder), *read_table(spark, f"{folder}/figures").first())
+    return _scores(_with_vocabulary(documents, model), model)
 
 
 @stored
@@ -124,12 +123,15 @@ def _with_new_vocabulary(
     documents: DataFrame, is_training: Column, folder: str, part_words: int
 ) -> DataFrame:
     corpus = materialize(token_blocks(documents, is_training))
-    return encoded(corpus, publish(count_words(corpus, part_words), f"{folder}/vocabulary"))
+    vocabulary = publish(count_words(corpus, part_words), f"{folder}/vocabulary")
+    return encoded(corpus, vocabulary, part_words)
 
 
 @stored
-def _with_vocabulary(documents: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    return encoded(materialize(token_blocks(documents, F.lit(False))), vocabulary)
+def _with_vocabulary(documents: DataFrame, model: Model) -> DataFrame:
+    corpus = materialize(token_blocks(documents, F.lit(False)))
+    vocabulary = read_table(documents.sparkSession, f"{model.folder}/vocabulary")
+    return encoded(corpus, vocabulary, model.shard_tokens)
 
 
 @stored

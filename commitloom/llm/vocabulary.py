@@ -69,8 +69,7 @@ def count_words(corpus: DataFrame, part_words: int) -> DataFrame:
     A part is one packet of sorted hashes, ids and counts. Ids start at 1, and within a part they
     rise as counts fall, so frequent words get small ids without a sort of all words.
     """
-    n_bytes = corpus.selectExpr("coalesce(sum(length(words)), 1)").first()[0]
-    n_parts = math.ceil(n_bytes / 8 / part_words)
+    n_parts = _parts_needed(corpus, part_words)
 
     def add_up(listed: pa.Table, part: pa.Table) -> pa.Table:
         address = part["address"][0].as_py()
@@ -87,7 +86,7 @@ def count_words(corpus: DataFrame, part_words: int) -> DataFrame:
     return lists_by_part.cogroup(parts).applyInArrow(add_up, VOCABULARY)
 
 
-def encoded(corpus: DataFrame, vocabulary: DataFrame) -> DataFrame:
+def encoded(corpus: DataFrame, vocabulary: DataFrame, part_words: int) -> DataFrame:
     """The blocks with the vocabulary's ids and counts; both are 0 for a word that it lacks."""
 
     def rewrite(own: pa.Table, answers: pa.Table) -> pa.Table:
@@ -102,15 +101,20 @@ def encoded(corpus: DataFrame, vocabulary: DataFrame) -> DataFrame:
         corpus.drop("words")
         .withColumn("address", F.col("block") % SCATTER % n_blocks)
         .groupBy("address")
-        .cogroup(_answers(corpus, vocabulary, n_blocks).groupBy("address"))
+        .cogroup(_answers(corpus, vocabulary, n_blocks, part_words).groupBy("address"))
         .applyInArrow(rewrite, f"{BLOCKS}, block BIGINT")
     )
 
 
 @stored
-def _answers(corpus: DataFrame, vocabulary: DataFrame, n_blocks: int) -> DataFrame:
-    """Packets for the blocks, with the id and count of each of their words."""
-    back = Route(n_blocks)
+def _answers(corpus: DataFrame, vocabulary: DataFrame, n_blocks: int, part_words: int) -> DataFrame:
+    """Packets for the blocks, with the id and count of each of their words.
+
+    For a corpus larger than the one it was counted on, each part answers in several copies.
+    """
+    back, n_parts = Route(n_blocks), vocabulary.count()
+    n_addresses = n_parts * math.ceil(_parts_needed(corpus, part_words) / n_parts)
+    copies = F.expr(f"explode(sequence(address, {n_addresses - 1}, {n_parts}))")
 
     def answer(listed: pa.Table, part: pa.Table) -> pa.Table:
         if not len(listed):
@@ -121,9 +125,14 @@ def _answers(corpus: DataFrame, vocabulary: DataFrame, n_blocks: int) -> DataFra
         found = (np.append(column, 0)[at] * known for column in (ids, counts))
         return pa.table(back.send(block % SCATTER % n_blocks, block, index, *found))
 
-    requests = _word_lists(corpus, vocabulary.count()).groupBy("address")
-    answers = requests.cogroup(vocabulary.groupBy("address")).applyInArrow(answer, PACKETS)
-    return back.deliver(answers)
+    requests = _word_lists(corpus, n_addresses).groupBy("address")
+    parts = vocabulary.withColumn("address", copies).groupBy("address")
+    return back.deliver(requests.cogroup(parts).applyInArrow(answer, PACKETS))
+
+
+def _parts_needed(corpus: DataFrame, part_words: int) -> int:
+    n_bytes = corpus.selectExpr("coalesce(sum(length(words)), 1)").first()[0]
+    return math.ceil(n_bytes / 8 / part_words)
 
 
 def _tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,8 +141,8 @@ def _tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             doc_ids, texts, is_training = batch[block].columns
             is_training = is_training.to_numpy(zero_copy_only=False)
             found = Words(texts.fill_null(""))
-            hashes, lengths = np.insert(found.hashes(), found.offsets[1:], END_HASH), found.counts + 1
-            coded = pa.array(hashes).dictionary_encode()
+            hashes = np.insert(found.hashes(), found.offsets[1:], END_HASH)
+            coded, lengths = pa.array(hashes).dictionary_encode(), found.counts + 1
             words, tokens = coded.dictionary.to_numpy(), coded.indices.to_numpy()
             counts = np.bincount(tokens[is_training.repeat(lengths)], minlength=len(words))
             yield pa.record_batch(

@@ -1,7 +1,7 @@
 """Non-decreasing integers in about 2 + log2(mean gap) bits each, searched without unpacking.
 
 The low bits of each value are stored as they are. The high bits are stored in unary: value ``i``
-sets bit ``i + high``, so a zero ends each bucket of values with equal high bits.
+sets bit ``i + high``.
 """
 
 from functools import cached_property
@@ -13,6 +13,8 @@ from commitloom.llm.arrays import eight_bytes
 HEADER_BYTES = 16
 # So many bits can be read with one 64-bit load, wherever in a byte they start.
 MAX_LOW_BITS = 56
+# A search starts from a skip pointer to every 2 ** SKIP_BITS-th value.
+SKIP_BITS = 3
 
 
 def encode(values: np.ndarray) -> bytes:
@@ -30,7 +32,7 @@ def encode(values: np.ndarray) -> bytes:
 class EliasFano:
     """A view of encoded bytes, such as part of a memory-mapped file.
 
-    The low bits are read in place. The high bits get their select directories on first use.
+    The low bits are read in place. The select directory and skip pointers are made on first use.
     """
 
     def __init__(self, buffer: memoryview | bytes):
@@ -45,19 +47,13 @@ class EliasFano:
 
     def successor(self, values: np.ndarray) -> np.ndarray:
         """The index of the first element that is at least each value, or else the length."""
-        bucket = np.minimum(values >> self._n_low, len(self._bucket_starts) - 2)
-        first, end = self._bucket_starts[bucket], self._bucket_starts[bucket + 1]
-        open_ = np.flatnonzero(first < end)
-        start, end, wanted = first[open_], end[open_], values[open_] & self._mask
-        while len(open_):
-            middle = start + end >> 1
-            is_less = self._low_bits(middle) < wanted
-            start += is_less * (middle + 1 - start)
-            end = middle + is_less * (end - middle)
-            first[open_] = start
-            going = np.flatnonzero(start < end)
-            open_, start, end, wanted = open_[going], start[going], end[going], wanted[going]
-        return first
+        n_skips, last = self._skips.searchsorted(values), len(self._ones) - 1
+        if last < 0:
+            return n_skips
+        less = np.maximum(n_skips - 1, 0) << SKIP_BITS
+        for bit in reversed(range(SKIP_BITS)):
+            less += (self[np.minimum(less + (1 << bit), last)] < values) * (1 << bit)
+        return np.minimum(less, last) + (n_skips > 0)
 
     def _low_bits(self, indices: np.ndarray) -> np.ndarray:
         at = indices * self._n_low
@@ -68,6 +64,5 @@ class EliasFano:
         return np.flatnonzero(np.unpackbits(self._high, bitorder="little").view(bool))
 
     @cached_property
-    def _bucket_starts(self) -> np.ndarray:
-        zeros = np.flatnonzero(np.unpackbits(~self._high, bitorder="little").view(bool))
-        return np.concatenate(([0], zeros - np.arange(len(zeros))))
+    def _skips(self) -> np.ndarray:
+        return self[np.arange(0, len(self._ones), 1 << SKIP_BITS)]

@@ -35,14 +35,14 @@ from commitloom.llm.trie import (
     Trie,
     cost_of,
 )
-from commitloom.llm.vocabulary import Block, blocks_in, count_words, encoded, token_blocks
+from commitloom.llm.vocabulary import SCATTER, Block, blocks_in, count_words, encoded, token_blocks
 from commitloom.operators.joins import stack
 from commitloom.sources.scratch import materialize
 from commitloom.sources.tables import publish, read_table
 
 TALLIES = "kind BIGINT, middle BIGINT, other BIGINT, total BIGINT, kinds BIGINT, address BIGINT"
 UNIGRAM_SCORES = """block BIGINT, row BIGINT, doc_id BIGINT, is_training BOOLEAN,
-    n_tokens BIGINT, n_known BIGINT, base_score DOUBLE"""
+    n_tokens BIGINT, n_known BIGINT, train_tokens BIGINT, base_score DOUBLE"""
 
 
 class Model(NamedTuple):
@@ -179,17 +179,21 @@ def _shared_tallies(corpus: DataFrame, model: Model) -> DataFrame:
     return full.where("is_shared").drop("is_shared", "is_first")
 
 
-def _trigrams(block: Block, model: Model, places: np.ndarray) -> tuple[np.ndarray, ...]:
+def _trigrams(
+    block: Block, model: Model, places: np.ndarray, is_new: np.ndarray | bool = True
+) -> tuple[np.ndarray, ...]:
     """What the tokens at some places ask of the shards: before, middle, word, terms and place.
 
-    At the start of a text, both predecessors are ends.
+    At the start of a text, both predecessors are ends. A trigram that is not new to the model has
+    all its terms in one shard.
     """
     before = np.roll(block.tokens, 2)
     before[offsets_of(block.lengths)[:-1]] = block.tokens[-1]
-    is_dealt = (model.spread(block.counts) > 1)[block.tokens[places - 1]]
-    dealt, no_word = places[is_dealt], len(block.words) - 1
-    terms = np.where(is_dealt, TRIGRAM, PAIR | CONTEXT | TRIGRAM)
-    places, terms = np.r_[places, dealt, dealt], np.r_[terms, np.repeat([PAIR, CONTEXT], len(dealt))]
+    is_split = is_new & (model.spread(block.counts) > 1)[block.tokens[places - 1]]
+    split, no_word = places[is_split], len(block.words) - 1
+    terms = np.where(is_split, TRIGRAM, PAIR | CONTEXT | TRIGRAM)
+    terms = np.r_[terms, np.repeat([PAIR, CONTEXT], len(split))]
+    places = np.r_[places, split, split]
     return (
         np.where(terms == PAIR, no_word, before[places]),
         block.tokens[places - 1],
@@ -206,7 +210,8 @@ def _training_trigrams(corpus: DataFrame, model: Model, min_spread: int) -> Data
     def count(block: Block) -> pa.RecordBatch:
         wanted = (model.spread(block.counts) >= min_spread)[np.roll(block.tokens, 1)]
         wanted &= block.is_training.astype(bool).repeat(block.lengths)
-        (before, middle, word), n = _trigrams(block, model, wanted.nonzero()[0])[:3], len(block.words)
+        before, middle, word, *_ = _trigrams(block, model, np.flatnonzero(wanted))
+        n = len(block.words)
         contexts, context = np.unique(middle * n + before, return_inverse=True)
         distinct, counts = np.unique(context * n + word, return_counts=True)
         (middle, before), word = np.divmod(contexts[distinct // n], n), distinct % n
@@ -234,43 +239,50 @@ def _send(
 
 
 def _scores(corpus: DataFrame, model: Model) -> DataFrame:
+    def add_up(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        texts = texts.sort_by([("block", "ascending"), ("row", "ascending")])
+        block, row, cost = unpack_all(answers)
+        costs = np.bincount(texts["block"].to_numpy().searchsorted(block) + row, -cost)
+        return texts.drop_columns("address").append_column("score", [costs / COSTS_PER_DECADE])
+
+    n_blocks = max(1, corpus.count())
     # The questions are larger than the corpus, so only half of them are on disk at a time.
     halves = (corpus.where(f"xxhash64(block) & 1 = {half}") for half in (0, 1))
     return (
         corpus.mapInArrow(partial(_unigram_scores, model), UNIGRAM_SCORES)
-        .withColumn("train_tokens", F.lit(model.n_tokens).cast("bigint"))
-        .join(stack(*(_trigram_scores(half, model) for half in halves)), ["block", "row"])
+        .withColumn("address", F.col("block") % SCATTER % n_blocks)
+        .groupBy("address")
+        .cogroup(stack(*(_costs(half, model, n_blocks) for half in halves)).groupBy("address"))
+        .applyInArrow(add_up, f"{UNIGRAM_SCORES}, score DOUBLE")
         .drop("block", "row")
     )
 
 
 @stored
-def _trigram_scores(corpus: DataFrame, model: Model) -> DataFrame:
-    route = Route(model.n_shards)
+def _costs(corpus: DataFrame, model: Model, n_blocks: int) -> DataFrame:
+    """Packets for the blocks, with what each of their texts costs in each shard."""
+    route, back = Route(model.n_shards), Route(n_blocks)
 
     def ask(block: Block) -> pa.RecordBatch:
         # In order of the middle word, questions compress well and search the same part of a trie.
-        *trigrams, terms, places = _trigrams(block, model, np.argsort(np.roll(block.tokens, 1)))
-        asker = np.broadcast_to(block.number, len(places)), owners(block.lengths)[places]
+        order, row_of = np.argsort(np.roll(block.tokens, 1)), owners(block.lengths)
+        is_new = block.is_training[row_of[order]] == 0
+        *trigrams, terms, places = _trigrams(block, model, order, is_new)
+        asker = np.broadcast_to(block.number, len(places)), row_of[places]
         return _send(route, model, block, trigrams, terms, *asker)
 
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        open_trie = lru_cache(maxsize=1)(Trie.open)
+        for shard, (*question, block, row) in gathered(batches):
+            costs = open_trie(model.trie_path(shard)).costs(*question)
+            found = pa.table({"block": block, "row": row, "cost": costs})
+            sums = found.group_by(["block", "row"], use_threads=False).aggregate([("cost", "sum")])
+            block, row, costs = (sums[name].to_numpy() for name in ("block", "row", "cost_sum"))
+            yield back.send(block % SCATTER % n_blocks, block, row, costs)
+
     # Any task can open any trie, so a shard that is asked too much is simply split.
     questions = route.deliver(corpus.mapInArrow(lambda rows: map(ask, blocks_in(rows)), PACKETS))
-    return (
-        by_address(questions)
-        .mapInArrow(partial(_look_up, model), "block BIGINT, row BIGINT, cost_sum BIGINT")
-        .groupBy("block", "row")
-        .agg(F.expr(f"-sum(cost_sum) / {COSTS_PER_DECADE} AS score"))
-    )
-
-
-def _look_up(model: Model, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    open_trie = lru_cache(maxsize=1)(Trie.open)
-    for shard, (*question, block, row) in gathered(batches):
-        costs = open_trie(model.trie_path(shard)).costs(*question)
-        answers = pa.table({"block": block, "row": row, "cost": costs})
-        by_text = answers.group_by(["block", "row"], use_threads=False)
-        yield from by_text.aggregate([("cost", "sum")]).to_batches()
+    return back.deliver(by_address(questions).mapInArrow(answer, PACKETS))
 
 
 def _unigram_scores(model: Model, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -284,6 +296,7 @@ def _unigram_scores(model: Model, batches: Iterator[pa.RecordBatch]) -> Iterator
                 "is_training": block.is_training.astype(bool),
                 "n_tokens": block.lengths,
                 "n_known": np.add.reduceat((block.counts > 0)[block.tokens], firsts, dtype=int),
+                "train_tokens": np.full(len(firsts), model.n_tokens),
                 "base_score": np.add.reduceat(logs[block.tokens], firsts),
             }
         )

@@ -23,29 +23,48 @@ ROWS_AT_ONCE = 1 << 18
 
 
 def pack(*columns: np.ndarray) -> bytes:
-    """Equally long columns of integers, compressed one byte position at a time."""
-    columns = [column.astype("<u8") for column in columns]
-    widths = [max(1, -(-int(column.max(initial=0)).bit_length() // 8)) for column in columns]
-    compressor = zstandard.ZstdCompressor(level=1).compressobj(sum(widths) * len(columns[0]))
-    parts = [bytes([len(widths), *widths])]
-    for column, width in zip(columns, widths):
-        for plane in column.view(np.uint8).reshape(-1, 8).T[:width]:
-            parts.append(compressor.compress(plane.copy()))
+    """Equally long columns of integers as one packet."""
+    return next(_packed(columns, slice(None), [0, len(columns[0])]))
+
+
+def _packed(
+    columns: Sequence[np.ndarray], order: np.ndarray | slice, offsets: Sequence[int]
+) -> Iterator[bytes]:
+    """A packet for each stretch of the rows, taken in an order.
+
+    A column is stored as its least value and as many bytes as its greatest excess needs. Each of
+    those bytes is compressed on its own, since low and high bytes have little in common.
+    """
+    widths, bases, planes = [], [], []
+    for column in columns:
+        excess = column[order].astype("<i8")
+        bases.append(excess.min() if len(excess) else 0)
+        excess -= bases[-1]
+        widths.append(-(-int(excess.view("<u8").max(initial=1)).bit_length() // 8))
+        planes.extend(excess.view(np.uint8)[byte::8].copy() for byte in range(widths[-1]))
+    header = bytes([len(widths), *widths]) + np.array(bases, "<i8").tobytes()
+    context = zstandard.ZstdCompressor(level=1)
+    for start, end in pairwise(offsets):
+        compressor, parts = context.compressobj(len(planes) * (end - start)), [header]
+        for plane in planes:
+            parts.append(compressor.compress(plane[start:end]))
             parts.append(compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
-    return b"".join((*parts, compressor.flush()))
+        yield b"".join((*parts, compressor.flush()))
 
 
 def unpack(packet: bytes) -> np.ndarray:
     """The columns of a packet, as the rows of a matrix of signed integers."""
     widths = packet[1 : 1 + packet[0]]
-    planes = np.frombuffer(zstandard.decompress(packet[1 + len(widths) :]), np.uint8)
+    bases = np.frombuffer(packet, "<i8", len(widths), 1 + len(widths))
+    planes = np.frombuffer(zstandard.decompress(packet[1 + 9 * len(widths) :]), np.uint8)
     planes = planes.reshape(sum(widths), -1)
-    columns, first = np.zeros((len(widths), planes.shape[1], 8), np.uint8), 0
-    for column, width in zip(columns, widths):
-        for position in range(width):
-            column[:, position] = planes[first + position]
+    columns, first = np.zeros((len(widths), planes.shape[1]), "<i8"), 0
+    for column, width in zip(columns.view(np.uint8), widths):
+        for byte in range(width):
+            column[byte::8] = planes[first + byte]
         first += width
-    return columns.view("<i8")[..., 0]
+    columns += bases[:, None]
+    return columns
 
 
 def unpack_all(packets: pa.Table) -> np.ndarray:
@@ -98,8 +117,7 @@ def _packets(addresses: np.ndarray, columns: Sequence[np.ndarray], stride: int)
     order = np.argsort(ranges.astype(np.uint8), kind="stable")
     offsets = run_offsets(ranges[order])
     columns = [*columns, within] if stride > 1 else columns
-    rows = (order[start:end] for start, end in pairwise(offsets))
-    packets = pa.array([pack(*(column[own] for column in columns)) for own in rows], pa.binary())
+    packets = pa.array(_packed(columns, order, offsets.tolist()), pa.binary())
     return pa.record_batch({"address": ranges[order[offsets[:-1]]] * stride, "packet": packets})
 
 

@@ -55,9 +55,11 @@ class Level:
 
     def find(self, parents: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which of the parents have a child with their symbol, as indices, and those children."""
-        keys = self._keys[self.pointers[parents]] + symbols + 1
+        runs = run_offsets(parents)
+        parents, repeats = parents[runs[:-1]], np.diff(runs)
+        keys = self._keys[self.pointers[parents]].repeat(repeats) + symbols + 1
         at = self._keys.successor(keys)
-        found = np.flatnonzero(at <= self.pointers[parents + 1])
+        found = np.flatnonzero(at <= self.pointers[parents + 1].repeat(repeats))
         found = found[self._keys[at[found]] == keys[found]]
         return found, at[found] - 1
 

@@ -33,8 +33,8 @@ def flood(rows: pa.Table) -> pa.Table:
                 heapq.heappush(waiting, (passed, neighbour))
     return pa.table(
         {
-            "node": nodes.take(list(labels)),
-            "label": list(labels.values()),
+            "node": nodes.take(pa.array(list(labels), pa.int64())),
+            "label": pa.array(list(labels.values()), pa.int64()),
             "origin": pa.repeat(rows["slice"][0], len(labels)),
         }
     )

@@ -19,8 +19,9 @@ from pyspark.sql.pandas.types import from_arrow_type
 from commitloom.functions.sql import MAX_LONG, MIN_LONG, exprs
 from commitloom.llm.frames import stored
 from commitloom.llm.texts import text_udf
+from commitloom.operators.joins import stack
 from commitloom.operators.scan import previous, running_sum, scan
-from commitloom.sources.scratch import LoopState, materialize
+from commitloom.sources.scratch import materialize
 
 MIN_SENTENCE_CHARS = 20
 
@@ -135,21 +136,25 @@ def _parents(parsed: DataFrame) -> DataFrame:
 
 
 def _with_roots(parents: DataFrame) -> DataFrame:
-    """Each reply's ``root`` and ``turn``. Every pass doubles how far up the replies point."""
-    state = LoopState()
-    replies = parents.selectExpr(
-        "node", "parent.message_id AS parent_id", "parent AS root", "1L AS turn"
+    """Each reply's ``root`` and ``turn``.
+
+    Every pass doubles how far up the replies point, and sets aside those that have reached a root.
+    """
+    climbing = parents.selectExpr(
+        "node", "parent.message_id AS parent_id", "parent AS root", "1L AS turn", "false AS at_root"
     )
-    while True:
-        above = replies.selectExpr("node AS reached", "root AS next_root", "turn AS more")
-        replies = state.replace(
-            replies.join(above, F.expr("root.node = reached"), "left").selectExpr(
+    arrived = []
+    while not (arrived and climbing.isEmpty()):
+        above = stack(climbing, *arrived).selectExpr("struct(node, root, turn, at_root) AS above")
+        higher = materialize(
+            climbing.join(above, F.expr("root.node = above.node"), "left").selectExpr(
                 "node",
                 "parent_id",
-                "nvl(next_root, root) AS root",
-                "turn + nvl(more, 0) AS turn",
-                "reached IS NOT NULL AS moved",
+                "nvl(above.root, root) AS root",
+                "turn + nvl(above.turn, 0) AS turn",
+                "nvl(above.at_root, true) AS at_root",
             )
         )
-        if replies.where("moved").isEmpty():
-            return replies
+        climbing = higher.where("NOT at_root")
+        arrived.append(higher.where("at_root"))
+    return stack(*arrived)

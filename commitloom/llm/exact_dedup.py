@@ -68,7 +68,10 @@ class DigestIndex:
             )
         )
         best = "min(struct(-length, doc_id IS NULL, doc_id, row_id))"
-        groups = rows.groupBy("digest").agg(*exprs("count(*) AS group_size", f"{best} AS best"))
+        # Stored, or the optimizer would join first and send all copies of a text to one task.
+        groups = materialize(
+            rows.groupBy("digest").agg(*exprs("count(*) AS group_size", f"{best} AS best"))
+        )
         new = self.unseen(groups).select("digest", "best.doc_id", F.lit(batch))
         new.write.insertInto(self._table)
 

@@ -22,7 +22,9 @@ TEXT = "string(text) AS text"
 
 def row_key() -> Column:
     """Tells documents apart even if their ids are null or repeated; equal only for equal rows."""
-    return F.expr(f"struct({DOC_ID}, xxhash64(string(text)) AS text_hash) AS row_key")
+    # With nullable fields, as a stored key has them. Otherwise a join casts it and shuffles anew.
+    key = F.expr("struct(doc_id, xxhash64(string(text)))")
+    return key.cast("STRUCT<doc_id: BIGINT, text_hash: BIGINT>").alias("row_key")
 
 
 def keep_rows(documents: DataFrame, keys: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 """The digest index outlives its session, takes batches once, and is never shuffled."""
 
 from commitloom.llm.exact_dedup import DigestIndex
+from commitloom.llm.frames import keep_rows, row_key
+from commitloom.sources.scratch import materialize
 from tests.comparing import in_order, rows_of
 from tests.llm.corpora import ODD_DOCUMENTS, documents
 
@@ -33,6 +35,12 @@ def test_only_the_batch_is_shuffled_for_the_merge(spark, tmp_path, capsys):
     assert plan.count("Exchange") == 1
 
 
+def test_rows_and_keys_are_each_shuffled_once(spark, capsys):
+    given = documents(spark, ODD_DOCUMENTS)
+    keep_rows(given, materialize(given.select(row_key())).hint("merge")).explain()
+    assert capsys.readouterr().out.count("Exchange") == 2
+
+
 def test_deduplicate_keeps_whole_rows(spark, tmp_path):
     given = documents(spark, ODD_DOCUMENTS)
     kept = DigestIndex(spark, str(tmp_path)).deduplicate(given, "all")

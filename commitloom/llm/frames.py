@@ -19,6 +19,9 @@ ALWAYS_SPLIT_SKEW = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 DOC_ID = "bigint(doc_id) AS doc_id"
 TEXT = "string(text) AS text"
 
+# Bounds the rows of the bitmap that ``with_texts`` broadcasts.
+BITMAP_WORDS = 1 << 21
+
 
 def row_key() -> Column:
     """Tells documents apart even if their ids are null or repeated; equal only for equal rows."""
@@ -33,6 +36,24 @@ def keep_rows(documents: DataFrame, keys: DataFrame) -> DataFrame:
     return keyed.join(keys.select("row_key"), "row_key", "left_semi").select("row.*")
 
 
+def with_texts(rows: DataFrame, documents: DataFrame) -> DataFrame:
+    """Join stored rows to the ``text``, empty if null, of each document with their ``row_key``.
+
+    A bitmap of the wanted texts' hashes spares most other documents the shuffle for the exact join.
+    """
+    word = F.expr(f"pmod(row_key.text_hash >> 6, {BITMAP_WORDS}) AS word")
+    bit = "shiftleft(1L, int(row_key.text_hash & 63))"
+    bitmap = rows.groupBy(word).agg(F.expr(f"bit_or({bit}) AS bits"))
+    return (
+        documents.select(row_key(), F.expr("coalesce(string(text), '') AS text"))
+        .withColumn("word", word)
+        .join(F.broadcast(bitmap), "word")
+        .where(f"bits & {bit} <> 0")
+        .select("row_key", "text")
+        .join(rows, "row_key")
+    )
+
+
 def in_fold(n_folds: int, fold: int) -> Column:
     """Whether the CRC-32 of a ``doc_id`` as text leaves this remainder. A null id leaves 0."""
     return F.expr(f"crc32(coalesce(string(doc_id), '')) % {n_folds} = {fold}")

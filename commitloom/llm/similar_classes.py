@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from commitloom.functions.sql import exprs
 from commitloom.llm.arrays import lists, offsets_of, portions, structs
-from commitloom.llm.frames import row_key, stored
+from commitloom.llm.frames import stored, with_texts
 from commitloom.llm.shingles import TOLERANCE, Similarity
 from commitloom.llm.texts import BLOCK_BYTES, row_sizes, text_udf
 from commitloom.operators.graphs import connected_components
@@ -34,8 +34,6 @@ from commitloom.sources.scratch import materialize
 # A block holds about so many items, or fewer if they have more than so many shingles in all.
 BLOCK_ITEMS = 256
 BLOCK_SHINGLES = 1 << 19
-# Bounds the rows of the one broadcast.
-BITMAP_WORDS = 1 << 21
 
 LINK = pa.struct({"source": pa.int64(), "target": pa.int64()})
 
@@ -103,22 +101,12 @@ def _homes(members: DataFrame) -> DataFrame:
 
 @stored
 def _texts_of(items: DataFrame, sketches: DataFrame, documents: DataFrame) -> DataFrame:
-    """The text of one passage for each item.
-
-    A bitmap of the wanted texts' hashes spares most other documents the shuffle for the exact join.
-    """
+    """The text of one passage for each item."""
     passages = sketches.join(items, "item", "left_semi").select("item", "row_key", "start", "end")
-    wanted = materialize(passages.dropDuplicates(["item"]))
-    word = F.expr(f"pmod(row_key.text_hash >> 6, {BITMAP_WORDS}) AS word")
-    bit = "shiftleft(1L, int(row_key.text_hash & 63))"
-    bitmap = wanted.groupBy(word).agg(F.expr(f"bit_or({bit}) AS bits"))
+    passage = "string(substring(binary(text), int(start) + 1, int(end - start))) AS text"
     return (
-        documents.select(row_key(), F.expr("binary(coalesce(string(text), '')) AS whole"))
-        .withColumn("word", word)
-        .join(F.broadcast(bitmap), "word")
-        .where(f"bits & {bit} <> 0")
-        .join(wanted, "row_key")
-        .selectExpr("item", "string(substring(whole, int(start) + 1, int(end - start))) AS text")
+        with_texts(materialize(passages.dropDuplicates(["item"])), documents)
+        .selectExpr("item", passage)
         .dropDuplicates(["item"])
     )
 

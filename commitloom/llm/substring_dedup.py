@@ -3,10 +3,8 @@
 Paragraphs, the lines of a text, are grouped by MinHash banding, verified by their exact Jaccard
 index and clustered into components, so a paragraph goes even if it was lightly edited.
 
-A passage that was pasted into the middle of other paragraphs does not make those similar. To catch
-it too, every window of ``min_words`` words is given a MinHash of one value: the least hash of the
-runs of half as many words inside it. Equal windows choose the same run wherever they lie, and
-neighbouring windows mostly do, so there are few of these.
+A passage that was pasted into the middle of other paragraphs does not make those similar.
+``verbatim`` catches it too, by a MinHash of every window of words that is verified likewise.
 """
 
 from functools import partial
@@ -17,17 +15,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from commitloom.functions.sql import MAX_LONG, exprs
-from commitloom.llm.arrays import lists, mix, offsets_of, owners, ranges, rolling, structs
+from commitloom.llm.arrays import lists, offsets_of, ranges, structs
 from commitloom.llm.frames import TEXT, row_key, stored
 from commitloom.llm.minhash import SKETCH, Bands, minhash
 from commitloom.llm.shingles import Similarity
 from commitloom.llm.similar_classes import BLOCK_ITEMS, similar_classes
 from commitloom.llm.texts import Words, text_udf, without_spans
+from commitloom.llm.verbatim import STRETCHES, repeated_windows, stretches_of
 from commitloom.sources.scratch import materialize
 
 JACCARD = Similarity()
-RUN = "STRUCT<start: BIGINT, end: BIGINT, run: BIGINT>"
 
 
 @stored
@@ -43,22 +40,23 @@ def repeated_spans(
 
     Documents are in order of ``doc_id``, null last, and repeated rows are one document. A paragraph
     of at least ``min_words`` words is repeated unless it is the first of its component; a pair at
-    the threshold is found with probability ``recall``. Any ``min_words`` or more words that an
-    earlier document has verbatim are always found, except for fewer than half that many at either
-    end; no verbatim run of up to half that many is. Spans may overlap.
+    the threshold is found with probability ``recall``. So is a word that lies in any ``min_words``
+    consecutive words which a document with a lesser id has too, whatever their case (A-Z) and white
+    space. Nothing else is, so null, empty and short texts have no spans. Spans may overlap.
     """
     bands = Bands.tuned(similarity.threshold, recall, max_hashes)
-    returns = f"paragraphs ARRAY<{SKETCH}>, runs ARRAY<{RUN}>"
+    returns = f"paragraphs ARRAY<{SKETCH}>, stretches {STRETCHES}"
     sketch = text_udf(partial(_sketch, min_words, similarity, bands), returns)
     sketches = documents.select(row_key(), sketch("text").alias("sketch"))
     sketches = materialize(sketches.select("row_key", "sketch.*"))
 
     paragraphs = sketches.selectExpr("row_key", "inline(paragraphs)")
+    stretches = sketches.selectExpr("row_key", "inline(stretches)")
     return (
         similar_classes(paragraphs, documents, similarity, block_items)
         .where("row_key <> first.row_key OR start <> first.start")
         .select("row_key", "start", "end")
-        .unionByName(_later_runs(sketches))
+        .unionByName(repeated_windows(stretches, documents, min_words))
         .groupBy("row_key")
         .agg(F.expr("sort_array(collect_set(struct(start, end))) AS spans"))
     )
@@ -83,15 +81,6 @@ def cut_repeats(documents: DataFrame, **options) -> DataFrame:
     )
 
 
-@stored
-def _later_runs(sketches: DataFrame) -> DataFrame:
-    """The chosen runs that an earlier document has chosen too."""
-    runs, rank = sketches.selectExpr("row_key", "inline(runs)"), f"nvl(row_key.doc_id, {MAX_LONG})"
-    holders = runs.groupBy("run").agg(*exprs(f"min({rank}) AS first", f"max({rank}) AS last"))
-    shared = materialize(holders.where("first < last").drop("last"))
-    return runs.join(shared, "run").where(f"{rank} > first").select("row_key", "start", "end")
-
-
 def _sketch(min_words: int, similarity: Similarity, bands: Bands, texts: pa.Array) -> pa.Array:
     lines = pc.split_pattern(texts, "\n")
     first_line = offsets_of(lines.value_lengths().to_numpy())
@@ -104,40 +93,7 @@ def _sketch(min_words: int, similarity: Similarity, bands: Bands, texts: pa.Arra
     sets = similarity.sets(hashes[ranges(words.offsets[long], n_words)], n_words)
     spans = words.text_starts[long] - base, words.text_starts[long + 1] - base
     paragraphs = bands.sketches(sets, minhash(sets, bands.n_hashes), *spans)
-
-    first_word = words.offsets[first_line]
-    text_of = owners(np.diff(first_word))
-    first, last, run = _chosen_runs(hashes, text_of, min_words)
-    base = text_starts[text_of[first]]
-    runs = structs(start=words.starts[first] - base, end=words.ends[last] - base, run=run)
     return structs(
         paragraphs=lists(long.searchsorted(first_line), paragraphs),
-        runs=lists(first.searchsorted(first_word), runs),
+        stretches=stretches_of(words, hashes, first_line, min_words),
     )
-
-
-def _chosen_runs(
-    word_hashes: np.ndarray, text_of: np.ndarray, window: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The first word, last word and hash of each run that is the least in some window of a text."""
-    if len(word_hashes) < window:
-        return (np.empty(0, np.int64),) * 3
-    run_words = window // 2 + 1
-    per_window = window - run_words + 1
-    runs = mix(rolling(word_hashes, run_words)) | 1
-    least = _sliding(np.minimum, runs, per_window)
-    least[text_of[: len(least)] != text_of[window - 1 :]] = 0
-    chosen = np.flatnonzero(runs == _sliding(np.maximum, np.pad(least, per_window - 1), per_window))
-
-    # A phrase that repeats itself chooses the same run over and over; those make one span.
-    is_edge = np.ones(len(chosen) + 1, bool)
-    is_edge[1:-1] = (np.diff(runs[chosen]) != 0) | (np.diff(chosen) >= run_words)
-    first, last = chosen[is_edge[:-1]], chosen[is_edge[1:]]
-    return first, last + run_words - 1, runs[first].view(np.int64)
-
-
-def _sliding(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
-    covered = 1
-    while step := min(covered, width - covered):
-        values, covered = extreme(values[:-step], values[step:]), covered + step
-    return values

@@ -1,12 +1,22 @@
 """Repeated paragraphs and pasted passages are cut, and nothing else is."""
 
+from random import Random
+
 import pytest
 
 from commitloom.llm.substring_dedup import cut_repeats
 from tests.comparing import in_order
-from tests.llm.corpora import ODD_DOCUMENTS, components, documents, edited, prose, shingles_of
+from tests.llm.corpora import (
+    ODD_DOCUMENTS,
+    components,
+    documents,
+    edited,
+    prose,
+    shingles_of,
+    words_of,
+)
 
-PASSAGE, PHRASE = prose("passage", 50), prose("phrase", 25)
+PASSAGE, PHRASE = prose("passage", 50), prose("phrase", 49)
 
 
 def variants() -> list[str]:
@@ -17,9 +27,9 @@ def variants() -> list[str]:
 
 @pytest.fixture(scope="module")
 def results(spark):
-    rows = [(n, f"Ünique {n}\n{text}\nlast {n}") for n, text in enumerate(variants())]
-    rows += [(n, f"{prose(n, n)} {PASSAGE} {prose(-n, 70)}") for n in range(100, 130)]
-    rows += [(200 + n, f"{PHRASE}\n{prose(('c', n), 60)} {PHRASE}") for n in range(10)]
+    rows = [(n, f"Ünique {n}\n{text}\n{n} ends") for n, text in enumerate(variants())]
+    rows += [(n, f"{prose(n, n)} {n} {PASSAGE} {n} {prose(-n, 70)}") for n in range(100, 130)]
+    rows += [(200 + n, f"{PHRASE}\n{n} {prose(('c', n), 60)} {n} {PHRASE}") for n in range(10)]
     rows += [(300, f"{prose('twice', 50)}\nbetween\n{prose('twice', 50).upper()}")] * 2
     rows += [(400 + n, prose("long", 150_000)) for n in range(2)] + ODD_DOCUMENTS
     return cut_repeats(documents(spark, rows)).collect()
@@ -35,15 +45,39 @@ def test_paragraphs_go_as_brute_force_says(results):
     later = {index for group in groups for index in group[1:]}
     assert len(later) == 30
     for n, (row, text) in enumerate(zip(in_range(results, 0, 100), variants(), strict=True)):
-        assert row.text == f"Ünique {n}\n{'' if n in later else text + '\n'}last {n}"
+        assert row.text == f"Ünique {n}\n{'' if n in later else text + '\n'}{n} ends"
 
 
 def test_a_passage_inside_other_paragraphs_stays_only_in_the_first(results):
     first, *others = in_range(results, 100, 200)
     assert first.n_cuts == 0 and PASSAGE in first.text
     for n, row in enumerate(others, 101):
-        assert row.n_cuts == 1 and len(row.text.split()) <= n + 24 + 70
-        assert row.text.startswith(prose(n, n)) and row.text.endswith(prose(-n, 70))
+        assert row.n_cuts == 1 and row.text == f"{prose(n, n)} {n}  {n} {prose(-n, 70)}"
+
+
+def collage(random: Random) -> str:
+    """Excerpts of a few common texts, some of them periodic, in lines too short to be compared."""
+    sources = [prose("one", 200), prose("two", 200), "lä " * 200, "tick tack tock " * 70]
+    words = []
+    for _ in range(random.randint(1, 4)):
+        start = random.randrange(150)
+        words += random.choice(sources).split()[start : start + random.randint(30, 110)]
+        words += prose(random.random(), random.choice([0, 1, 30])).split()
+    gaps = ("\n" if n % 20 == 19 else random.choice([" ", " \t"]) for n in range(len(words)))
+    return "".join(random.choice([word, word.title()]) + gap for word, gap in zip(words, gaps))
+
+
+def test_verbatim_passages_go_as_brute_force_says(spark):
+    texts = [collage(Random(n % 70)) for n in range(80)]
+    seen, expected = set(), []
+    for words in map(words_of, texts):
+        windows = [tuple(words[at : at + 50]) for at in range(len(words) - 49)]
+        cut = {at + n for at, window in enumerate(windows) if window in seen for n in range(50)}
+        expected.append([word for at, word in enumerate(words) if at not in cut])
+        seen.update(windows)
+    found = cut_repeats(documents(spark, list(enumerate(texts)))).orderBy("doc_id").collect()
+    assert 20 < sum(row.n_cuts > 0 for row in found) < 80
+    assert [words_of(row.text) for row in found] == expected
 
 
 def test_short_repeats_stay(results):

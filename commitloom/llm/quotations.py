@@ -2,8 +2,9 @@
 
 A line's quote depth is the number of ``>`` that lead it. Lines of one depth make paragraphs, and
 every paragraph and each of its longer sentences is a passage, hashed without regard to case or
-line wrapping. A quoted passage points to the latest earlier message that wrote it unquoted. The
-message with the most text quoted at the shallowest depth is the one replied to.
+line wrapping. A reply answers the earlier message that wrote most of the text quoted at the
+shallowest depth. Among equals, as the copies of a "Thanks.", it is the one that itself quotes most
+of what the reply shows deeper down, and then the latest.
 """
 
 import re
@@ -19,8 +20,8 @@ from pyspark.sql.pandas.types import from_arrow_type
 from commitloom.functions.sql import MAX_LONG, MIN_LONG, exprs
 from commitloom.llm.frames import stored
 from commitloom.llm.texts import text_udf
-from commitloom.operators.joins import stack
-from commitloom.operators.scan import previous, running_sum, scan
+from commitloom.operators.joins import lookup, stack
+from commitloom.operators.scan import max_before, running_sum, scan
 from commitloom.sources.scratch import materialize
 
 MIN_SENTENCE_CHARS = 20
@@ -119,20 +120,94 @@ def _parse_block(texts: pa.Array) -> pa.Array:
 def _parents(parsed: DataFrame) -> DataFrame:
     """The ``parent`` of each ``node`` that has one.
 
-    Quotes meet originals in an as-of scan, which splits a passage that very many messages have.
+    The messages that hold a passage at one depth are its ``circle``. A reply first tries its
+    smallest circle, which settles it if a member holds all that is quoted. Each larger circle is
+    tried too if a message outside the smaller ones could still do as well, so none is overlooked.
     """
-    passages = parsed.selectExpr(*ORDER, "message_id", "inline(parsed.passages)").withColumn(
-        "is_own", F.expr("int(depth = 0)")
+    passages = parsed.selectExpr(*ORDER, "message_id", "inline(parsed.passages)")
+    circles = materialize(
+        passages.groupBy("depth", "passage").agg(
+            *exprs("bit_xor(xxhash64(node)) AS circle", "count(*) AS n_holders"),
+            F.min(F.struct(*ORDER)).alias("first"),
+        )
     )
-    author = previous(f"if(depth = 0, struct({', '.join(ORDER)}, message_id), NULL)")
-    return (
-        scan(passages, ["passage"], [*ORDER, "is_own"], source=author)
-        .where("depth > 0 AND source IS NOT NULL")
-        .groupBy("node", "depth", "source")
-        .agg(F.sum("n_chars").alias("n_chars"))
+    members = materialize(
+        lookup(passages, circles, ["depth", "passage"], "inner")
+        .select(*ORDER, "message_id", "circle")
+        .distinct()
+    )
+    found = _best_holders(_clues(passages, circles), members)
+    unsettled = materialize(
+        found.where("size(clues) > 1")
+        .withColumn("start", F.expr("explode(sequence(2, size(clues)))"))
+        .withColumn("clues", F.expr("slice(clues, start, size(clues))"))
+        .where(f"{_weight('clues')} >= best.weight")
+        .select(*ORDER, "clues")
+    )
+    if not unsettled.isEmpty():
+        found = stack(found, _best_holders(unsettled, members))
+    return found.groupBy("node").agg(F.max("best")["source"].alias("parent"))
+
+
+@stored
+def _clues(passages: DataFrame, circles: DataFrame) -> DataFrame:
+    """The ``clues`` to each reply's parent: its circles, smallest first, with their characters.
+
+    The shallowest known quote is what the parent ``wrote``, and deeper ones what it ``quoted``.
+    """
+    is_known = F.col("first") < F.struct(*ORDER)
+    quotes = passages.where("depth > 0")
+    levels = (
+        lookup(quotes, circles.where("depth = 0").drop("depth"), ["passage"], "inner")
+        .where(is_known)
         .groupBy("node")
-        .agg(F.expr("max_by(source, struct(-depth, n_chars, source)) AS parent"))
+        .agg(F.min("depth").alias("level"))
     )
+    as_in_parent = (
+        quotes.join(levels, "node")
+        .where("depth >= level")
+        .withColumn("depth", F.expr("depth - level"))
+    )
+    return (
+        lookup(as_in_parent, circles, ["depth", "passage"], "inner")
+        .where(is_known)
+        .groupBy(*ORDER, "n_holders", "circle")
+        .agg(
+            F.expr("sum(if(depth = 0, n_chars, 0)) AS wrote"),
+            F.expr("sum(if(depth > 0, n_chars, 0)) AS quoted"),
+        )
+        .groupBy(*ORDER)
+        .agg(F.expr("sort_array(collect_list(struct(n_holders, circle, wrote, quoted))) AS clues"))
+    )
+
+
+@stored
+def _best_holders(replies: DataFrame, members: DataFrame) -> DataFrame:
+    """Add the earlier member of the first clue's circle that fits all the ``clues`` ``best``.
+
+    Replies with equal clues share one ``search``, which weighs each member once. They meet the
+    members in an as-of scan, so many copies of a text and their many replies are never paired.
+    """
+    replies = replies.withColumn("search", F.xxhash64("clues"))
+    searches = replies.selectExpr("search", "clues", "clues[0].circle AS circle").distinct()
+    holdings = members.groupBy("node").agg(F.collect_list("circle").alias("circles"))
+    weight = _weight("filter(clues, clue -> array_contains(circles, clue.circle))")
+    source = f"struct({', '.join(ORDER)}, message_id) AS source"
+    offers = lookup(members.join(searches, "circle"), holdings, ["node"], "inner").selectExpr(
+        "search", *ORDER, f"struct({weight} AS weight, {source}) AS offer"
+    )
+    rows = materialize(stack(replies, offers).selectExpr("*", "int(clues IS NULL) AS is_offer"))
+    return (
+        scan(rows, ["search"], [*ORDER, "is_offer"], best=max_before("offer"))
+        .where("is_offer = 0")
+        .select(*ORDER, "clues", "best")
+    )
+
+
+def _weight(clues: str) -> str:
+    """SQL for the characters of some clues: those written, then those quoted to break ties."""
+    sums = (f"aggregate({clues}, 0L, (n, each) -> n + each.{kind})" for kind in ("wrote", "quoted"))
+    return f"array({', '.join(sums)})"
 
 
 def _with_roots(parents: DataFrame) -> DataFrame:

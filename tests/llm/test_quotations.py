@@ -1,5 +1,7 @@
 """Threads are rebuilt from quotes alone. All messages here are made up for the test."""
 
+from random import Random
+
 from commitloom.llm.quotations import conversations, parse
 from tests.comparing import in_order, rows_of
 from tests.llm.corpora import prose, table
@@ -61,6 +63,55 @@ def test_a_deep_thread_and_a_much_quoted_message(sliced_spark):
     )
 
 
+def test_a_shared_footer_does_not_lead_a_reply_astray(spark):
+    footer = prose("footer", 40)
+    rows = [
+        (1, 1, "a", f"Lunch?\n\n{footer}"),
+        (2, 2, "b", f"The printer is broken.\n\n{footer}"),
+        (3, 3, "c", f"> Lunch?\n>\n> {footer}\nYes."),
+    ]
+    assert threads(spark, rows) == [(1, None, 1, 0, 0), (2, None, 2, 0, 0), (3, 1, 1, 1, 1)]
+
+
+def test_copies_of_a_turn_are_told_apart_by_what_they_quote(sliced_spark):
+    rows, expected = [], []
+    for n in range(100):
+        first, second = f"{prose(n, 8)}.", f"{prose(-n - 1, 8)}?"
+        shown = second if n % 2 else f"{first} {second}"
+        rows += [
+            (n, n, "a", f"{first} {second}"),
+            (100 + n, 100 + n, "b", f"> {first} {second}\nThanks."),
+            (200 + n, 200 + n, "a", f"> > {shown}\n> Thanks.\nYou are welcome."),
+        ]
+        expected += [(n, None, n, 0, 0), (100 + n, n, n, 1, 1), (200 + n, 100 + n, n, 2, 2)]
+    assert threads(sliced_spark, rows) == in_order(expected)
+
+
+def test_parents_are_those_that_comparing_all_messages_gives(sliced_spark):
+    random, pool = Random(0), [prose(n, 1 + n % 4) for n in range(40)]
+
+    def message() -> str:
+        depths = random.choices([0, 1, 2, 3], [4, 3, 2, 1], k=random.randint(1, 7))
+        picks = random.choices(pool, [(n + 1) ** -1.5 for n in range(40)], k=len(depths))
+        return "\n\n".join(">" * depth + pick for depth, pick in zip(depths, picks))
+
+    texts = [message() for _ in range(300)]
+    held = [set(parse(text)[1]) for text in texts]
+
+    def parent(reply: int) -> int | None:
+        fits = []
+        for level in (1, 2, 3):
+            shown = {(depth - level, *rest) for depth, *rest in held[reply]}
+            for earlier in range(reply):
+                common = shown & held[earlier]
+                if wrote := sum(n_chars for depth, _, n_chars in common if depth == 0):
+                    fits.append((-level, wrote, sum(n for *_, n in common), earlier))
+        return max(fits)[-1] if fits else None
+
+    found = threads(sliced_spark, [(n, n, "a", text) for n, text in enumerate(texts)])
+    assert [row[:2] for row in found] == in_order((n, parent(n)) for n in range(len(texts)))
+
+
 def test_odd_messages(spark):
     long = prose("long", 200_000)
     rows = [(1, 1, None, None), (2, 1, "a", ""), (3, None, "a", long), (None, 0, "a", f">{long}")]

@@ -1,7 +1,9 @@
 """Cutting repeated passages out of documents; the first occurrence stays.
 
 Paragraphs, the lines of a text, are grouped by MinHash banding, verified by their exact Jaccard
-index and clustered into components, so a paragraph goes even if it was lightly edited.
+index and clustered into components, so a paragraph goes even if it was lightly edited. Lines
+too short for that are joined with their short neighbours and divided anew at places that the words
+themselves decide, so copies are divided alike however they are wrapped.
 
 A passage that was pasted into the middle of other paragraphs does not make those similar.
 ``verbatim`` catches it too, by a MinHash of every window of words that is verified likewise.
@@ -15,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from commitloom.llm.arrays import lists, offsets_of, ranges, structs
+from commitloom.llm.arrays import lists, mix, offsets_of, ranges, rolling, structs
 from commitloom.llm.frames import TEXT, row_key, stored
 from commitloom.llm.minhash import SKETCH, Bands, minhash
 from commitloom.llm.shingles import Similarity
@@ -39,10 +41,11 @@ def repeated_spans(
     """The ``row_key`` of every document that repeats earlier text, and those byte ``spans``.
 
     Documents are in order of ``doc_id``, null last, and repeated rows are one document. A paragraph
-    of at least ``min_words`` words is repeated unless it is the first of its component; a pair at
-    the threshold is found with probability ``recall``. So is a word that lies in any ``min_words``
-    consecutive words which a document with a lesser id has too, whatever their case (A-Z) and white
-    space. Nothing else is, so null, empty and short texts have no spans. Spans may overlap.
+    of at least ``min_words`` words, or such a unit of shorter lines, is repeated unless it is the
+    first of its component; a pair at the threshold is found with probability ``recall``. So is a
+    word that lies in any ``min_words`` consecutive words which a document with a lesser id has too,
+    whatever their case (A-Z) and white space. Nothing else is, so null, empty and short texts have
+    no spans. Spans may overlap.
     """
     bands = Bands.tuned(similarity.threshold, recall, max_hashes)
     returns = f"paragraphs ARRAY<{SKETCH}>, stretches {STRETCHES}"
@@ -88,12 +91,35 @@ def _sketch(min_words: int, similarity: Similarity, bands: Bands, texts: pa.Arra
     words = Words(lines.flatten())
     hashes, text_starts = words.hashes(), words.text_starts[first_line]
 
-    long = np.flatnonzero(words.counts >= min_words)
-    n_words, base = words.counts[long], text_starts[first_line.searchsorted(long, "right") - 1]
-    sets = similarity.sets(hashes[ranges(words.offsets[long], n_words)], n_words)
-    spans = words.text_starts[long] - base, words.text_starts[long + 1] - base
-    paragraphs = bands.sketches(sets, minhash(sets, bands.n_hashes), *spans)
+    first, end = _units(words, hashes, first_line, min_words)
+    line, last_line = (words.offsets.searchsorted(word, "right") - 1 for word in (first, end - 1))
+    base = text_starts[first_line.searchsorted(line, "right") - 1]
+    starts = np.where(words.offsets[line] == first, words.text_starts[line], words.starts[first])
+    ends = np.minimum(words.text_starts[last_line + 1], np.r_[words.starts, len(words.data)][end])
+    sets = similarity.sets(hashes[ranges(first, end - first)], end - first)
+    paragraphs = bands.sketches(sets, minhash(sets, bands.n_hashes), starts - base, ends - base)
     return structs(
-        paragraphs=lists(long.searchsorted(first_line), paragraphs),
+        paragraphs=lists(line.searchsorted(first_line), paragraphs),
         stretches=stretches_of(words, hashes, first_line, min_words),
     )
+
+
+def _units(
+    lines: Words, hashes: np.ndarray, first_line: np.ndarray, min_words: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The first word and the end of each long line, and of each unit of a run of short lines.
+
+    A run is divided between two words whose hash is the least within ``min_words`` on both sides,
+    so no unit is shorter than that.
+    """
+    long = np.flatnonzero(lines.counts >= min_words)
+    edges = np.unique(lines.offsets[np.r_[first_line, long, long + 1]])
+    n_places = np.maximum(np.diff(edges) - 2 * min_words + 1, 0)
+    places = ranges(edges[:-1] + min_words, n_places * ~np.isin(edges[:-1], lines.offsets[long]))
+    gaps = mix(rolling(hashes, 2))
+    for distance in range(1, min_words):
+        before, own, after = (gaps[places - 1 + shift] for shift in (-distance, 0, distance))
+        places = places[(own < before) & (own <= after)]
+    edges = np.union1d(edges, places)
+    enough = np.diff(edges) >= min_words
+    return edges[:-1][enough], edges[1:][enough]

@@ -1,10 +1,14 @@
 """Repeated paragraphs and pasted passages are cut, and nothing else is."""
 
+from itertools import batched, pairwise
 from random import Random
 
+import pyarrow as pa
 import pytest
 
+from commitloom.llm.arrays import mix, rolling
 from commitloom.llm.substring_dedup import cut_repeats
+from commitloom.llm.texts import Words
 from tests.comparing import in_order
 from tests.llm.corpora import (
     ODD_DOCUMENTS,
@@ -56,7 +60,7 @@ def test_a_passage_inside_other_paragraphs_stays_only_in_the_first(results):
 
 
 def collage(random: Random) -> str:
-    """Excerpts of a few common texts, some of them periodic, in lines too short to be compared."""
+    """Excerpts of a few common texts, some of them periodic, in lines of twenty words."""
     sources = [prose("one", 200), prose("two", 200), "lä " * 200, "tick tack tock " * 70]
     words = []
     for _ in range(random.randint(1, 4)):
@@ -67,19 +71,58 @@ def collage(random: Random) -> str:
     return "".join(random.choice([word, word.title()]) + gap for word, gap in zip(words, gaps))
 
 
+def units_of(text: str) -> list[range]:
+    """The places of the words in each unit of a text that has only short lines."""
+    hashes = Words(pa.array([text])).hashes()
+    gaps = [None, *mix(rolling(hashes, 2)).tolist()]
+    places = range(50, len(hashes) - 49)
+    least = [at for at in places if at == min(range(at - 49, at + 50), key=gaps.__getitem__)]
+    return [range(*ends) for ends in pairwise([0, *least, len(hashes)]) if len(hashes) >= 50]
+
+
+def in_repeated_units(texts: list[str]) -> list[set[int]]:
+    """For each text, the places of the words in units that an earlier one resembles."""
+    units = [(n, unit) for n, text in enumerate(texts) for unit in units_of(text)]
+    sets = [set(shingles_of(texts[n])[unit.start : unit.stop - 4]) for n, unit in units]
+    places = [set() for _ in texts]
+    for _, *later in components(sets, lambda x, y: 5 * len(x & y) >= 4 * len(x | y)):
+        for n, unit in map(units.__getitem__, later):
+            places[n].update(unit)
+    return places
+
+
 def test_verbatim_passages_go_as_brute_force_says(spark):
     texts = [collage(Random(n % 70)) for n in range(80)]
     seen, expected = set(), []
-    for words in map(words_of, texts):
+    for words, similar in zip(map(words_of, texts), in_repeated_units(texts)):
         windows = [tuple(words[at : at + 50]) for at in range(len(words) - 49)]
         cut = {at + n for at, window in enumerate(windows) if window in seen for n in range(50)}
-        expected.append([word for at, word in enumerate(words) if at not in cut])
+        expected.append([word for at, word in enumerate(words) if at not in cut | similar])
         seen.update(windows)
     found = cut_repeats(documents(spark, list(enumerate(texts)))).orderBy("doc_id").collect()
     assert 20 < sum(row.n_cuts > 0 for row in found) < 80
     assert [words_of(row.text) for row in found] == expected
 
 
+def wrapped(text: str, line_words: int) -> str:
+    return "\n".join(map(" ".join, batched(text.split(" "), line_words)))
+
+
+def test_an_edited_repeat_in_short_lines_goes_however_it_is_wrapped(spark):
+    note, report = prose("note", 96), prose("report", 3_000)
+    texts = [
+        wrapped(note, 24),
+        wrapped(report, 12),
+        wrapped(edited(note, 20, 48, 70), 24),
+        wrapped(edited(note, 47), 24),
+        wrapped(f"{prose('lead', 7)} {edited(report, *range(25, 3_000, 50))}", 9),
+    ]
+    found = cut_repeats(documents(spark, list(enumerate(texts)))).orderBy("doc_id").collect()
+    assert [row.text for row in found[:4]] == [*texts[:3], ""]
+    # No 50 words are verbatim, and with so many edits some units fall below the threshold.
+    assert len(words_of(found[4].text)) < 2_000
+
+
 def test_short_repeats_stay(results):
     assert [row.n_chars_cut for row in in_range(results, 200, 300)] == [0] * 10
 

@@ -26,6 +26,7 @@ N_FILTERS = 32
 N_HIDDEN = 16
 
 CHUNKS_AT_ONCE = 16
+GRADIENTS_AT_ONCE = 128
 BATCH_TEXTS = 32
 LEARNING_RATE = 0.02
 
@@ -43,6 +44,10 @@ def chunks_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return chunks, counts
 
 
+def _few_at_once(rows: np.ndarray, n_rows: int = CHUNKS_AT_ONCE) -> list[np.ndarray]:
+    return np.split(rows, range(n_rows, len(rows), n_rows))
+
+
 class ByteNetwork(NamedTuple):
     """The weights of the network, or their gradients."""
 
@@ -71,17 +76,24 @@ class ByteNetwork(NamedTuple):
 
     def probabilities(self, chunks: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """The probability of label 1 for each text."""
-        few_at_once = np.split(chunks, range(CHUNKS_AT_ONCE, len(chunks), CHUNKS_AT_ONCE))
-        pooled = np.concatenate([self._convolve(few).max(axis=0) for few in few_at_once])
-        return self._combine(pooled, counts)[1]
+        pooled = np.concatenate([self._convolve(few).max(axis=0) for few in _few_at_once(chunks)])
+        of_chunks = self._activate(pooled) @ self.output + self.output_bias
+        logits = np.bincount(owners(counts), of_chunks) / counts
+        return (1 + np.tanh(logits / 2)) / 2
 
     def gradient(self, chunks: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> "ByteNetwork":
-        """The gradient of the texts' mean cross-entropy."""
+        """The gradient of the texts' mean cross-entropy, summed over a few chunks at a time."""
+        probabilities = self.probabilities(chunks, counts)
+        d_logit = np.repeat((probabilities - labels) / counts / len(counts), counts)
+        parts = (_few_at_once(rows, GRADIENTS_AT_ONCE) for rows in (chunks, d_logit))
+        return ByteNetwork(*map(sum, zip(*map(self._backward, *parts))))
+
+    def _backward(self, chunks: np.ndarray, d_logit: np.ndarray) -> "ByteNetwork":
+        """What some chunks add to the gradient, given that of their logits."""
         responses = self._convolve(chunks)
         pooled, strongest = responses.max(axis=0), responses.argmax(axis=0)
-        active, probabilities = self._combine(pooled, counts)
+        active = self._activate(pooled)
 
-        d_logit = np.repeat((probabilities - labels) / counts / len(counts), counts)
         d_hidden = np.outer(d_logit, self.output) * (1 - active**2)
         d_pooled = d_hidden @ self.hidden.T
         # Only the bytes under a filter's maximum have a gradient.
@@ -106,11 +118,9 @@ class ByteNetwork(NamedTuple):
         responses = windows.reshape(-1, len(self.filters)) @ self.filters
         return responses.reshape(-1, len(chunks), N_FILTERS)
 
-    def _combine(self, pooled: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The hidden layer of each chunk, and the probability of each text."""
-        active = np.tanh(pooled @ self.hidden + self.hidden_bias)
-        logits = np.bincount(owners(counts), active @ self.output + self.output_bias) / counts
-        return active, (1 + np.tanh(logits / 2)) / 2
+    def _activate(self, pooled: np.ndarray) -> np.ndarray:
+        """The hidden layer of each chunk."""
+        return np.tanh(pooled @ self.hidden + self.hidden_bias)
 
 
 def fit(chunks: np.ndarray, counts: np.ndarray, labels: np.ndarray, n_steps: int) -> ByteNetwork:

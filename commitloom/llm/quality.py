@@ -1,16 +1,15 @@
 """Scoring the quality of documents with a byte-level convolutional network."""
 
-from functools import partial
+from collections.abc import Iterable, Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from commitloom.llm.arrays import offsets_of
-from commitloom.llm.byte_network import CHUNK_BYTES, ByteNetwork, chunks_of, fit
+from commitloom.llm.byte_network import ByteNetwork, chunks_of, fit
 from commitloom.llm.frames import DOC_ID, TEXT
-from commitloom.llm.texts import text_udf, utf8
+from commitloom.llm.texts import text_udf
+from commitloom.sources.scratch import materialize, scratch_scope
 
 MIN_SCORE = 0.3
 
@@ -19,13 +18,13 @@ def learn_quality(
     documents: DataFrame,
     labels: DataFrame,
     max_examples: int = 8192,
-    max_chunks: int = 6,
+    max_bytes: int = 64 << 20,
     n_steps: int = 600,
 ) -> ByteNetwork:
     """Fit the network to the ``quality``, 0 or 1, that labels give to some ``doc_id``.
 
-    It learns from a pseudo-random sample of at most ``max_examples`` labelled documents, and of
-    each from at most ``max_chunks`` chunks spread evenly over the text: 12 MB by default. Labels
+    It learns from every byte of a pseudo-random sample of at most ``max_examples`` labelled
+    documents and ``max_bytes`` in all; a text that no longer fits is passed over, never cut. Labels
     with a null, or without a document that has text, are ignored. Repeated labels are averaged,
     and repeated documents count once. Without labels every text scores 0.5.
     """
@@ -39,19 +38,18 @@ def learn_quality(
         .orderBy(F.xxhash64("doc_id"))
         .limit(max_examples)
     )
-    excerpts = text_udf(partial(_excerpts, max_chunks), "BINARY")
-    examples = (
-        texts.where("text <> ''")
-        .join(F.broadcast(chosen), "doc_id")
-        .select("doc_id", "label", excerpts("text").alias("chunks"))
-        .distinct()
-        .orderBy(F.xxhash64("doc_id", "chunks"))
-        .limit(max_examples)
-        .toArrow()
-    )
-    data, offsets = utf8(examples["chunks"].combine_chunks())
-    chunks, counts = data.reshape(-1, CHUNK_BYTES), np.diff(offsets) // CHUNK_BYTES
-    return fit(chunks, counts, examples["label"].to_numpy(), n_steps)
+    with scratch_scope():
+        examples = materialize(
+            texts.where("text <> ''")
+            .join(F.broadcast(chosen), "doc_id")
+            .select(F.xxhash64("doc_id", "text").alias("draw"), "label", "text")
+            .dropDuplicates(["draw"])
+        )
+        sizes = examples.select("draw", F.octet_length("text")).orderBy("draw").limit(max_examples)
+        draws = pa.table({"draw": pa.array(_fitting(sizes.collect(), max_bytes), pa.int64())})
+        wanted = F.broadcast(documents.sparkSession.createDataFrame(draws))
+        sample = examples.join(wanted, "draw").toArrow().sort_by("draw")
+    return fit(*chunks_of(sample["text"].combine_chunks()), sample["label"].to_numpy(), n_steps)
 
 
 def quality_score(network: ByteNetwork, text: Column) -> Column:
@@ -67,10 +65,8 @@ def keep_good(
     return documents.where(quality_score(network, F.col("text")) >= min_score)
 
 
-def _excerpts(max_chunks: int, texts: pa.Array) -> pa.Array:
-    chunks, counts = chunks_of(texts)
-    taken = np.minimum(counts, max_chunks)
-    return pa.array(
-        chunks[first + (2 * np.arange(n) + 1) * count // (2 * n)].tobytes()
-        for first, count, n in zip(offsets_of(counts), counts, taken)
-    )
+def _fitting(sizes: Iterable[tuple[int, int]], room: int) -> Iterator[int]:
+    for draw, n_bytes in sizes:
+        if n_bytes <= room:
+            room -= n_bytes
+            yield draw

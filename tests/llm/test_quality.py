@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from commitloom.llm import quality
 from commitloom.llm.byte_network import FILTER_BYTES, PADDING, ByteNetwork, chunks_of
 from commitloom.llm.quality import keep_good, learn_quality, quality_score
 from commitloom.llm.queries import corpus_table, quality_scores
@@ -65,6 +66,18 @@ def test_odd_rows_train_and_score_and_the_end_of_a_long_text_counts(spark):
     assert {row.doc_id for row in kept.collect()} & {1, 2, -1, -2} == {2}
 
 
+def test_training_gets_whole_texts_and_the_sample_is_bounded(spark, monkeypatch):
+    monkeypatch.setattr(quality, "fit", lambda chunks, counts, *_: (chunks, counts))
+    texts = [prose(n, 2_000)[:10_000] for n in range(6)]
+    given = documents(spark, list(enumerate(texts)))
+    labels = table(spark, LABELS, [(n, n % 2) for n in range(6)])
+    whole = {chunks_of(pa.array([text]))[0].tobytes() for text in texts}
+    for bounds, n_texts in (({}, 6), ({"max_bytes": 35_000}, 3), ({"max_examples": 2}, 2)):
+        chunks, counts = learn_quality(given, labels, **bounds)
+        learned = {own.tobytes() for own in np.split(chunks, counts.cumsum()[:-1])}
+        assert len(learned) == n_texts and learned <= whole
+
+
 def test_without_labels_every_text_is_a_toss_up(spark):
     network = learn_quality(documents(spark, []), table(spark, LABELS, []))
     scores = documents(spark, ODD_DOCUMENTS[:4]).select(quality_score(network, F.col("text")))

@@ -35,12 +35,13 @@ from commitloom.llm.trie import (
     Trie,
     cost_of,
 )
-from commitloom.llm.vocabulary import SCATTER, Block, blocks_in, count_words, encoded, token_blocks
+from commitloom.llm.vocabulary import Block, blocks_in, count_words, encoded, token_blocks
 from commitloom.operators.joins import stack
 from commitloom.sources.scratch import materialize
 from commitloom.sources.tables import publish, read_table
 
 TALLIES = "kind BIGINT, middle BIGINT, other BIGINT, total BIGINT, kinds BIGINT, address BIGINT"
+COSTS = "block BIGINT, row BIGINT, cost BIGINT"
 UNIGRAM_SCORES = """block BIGINT, row BIGINT, doc_id BIGINT, is_training BOOLEAN,
     n_tokens BIGINT, n_known BIGINT, train_tokens BIGINT, base_score DOUBLE"""
 
@@ -239,29 +240,20 @@ def _send(
 
 
 def _scores(corpus: DataFrame, model: Model) -> DataFrame:
-    def add_up(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        texts = texts.sort_by([("block", "ascending"), ("row", "ascending")])
-        block, row, cost = unpack_all(answers)
-        costs = np.bincount(texts["block"].to_numpy().searchsorted(block) + row, -cost)
-        return texts.drop_columns("address").append_column("score", [costs / COSTS_PER_DECADE])
-
-    n_blocks = max(1, corpus.count())
     # The questions are larger than the corpus, so only half of them are on disk at a time.
     halves = (corpus.where(f"xxhash64(block) & 1 = {half}") for half in (0, 1))
     return (
         corpus.mapInArrow(partial(_unigram_scores, model), UNIGRAM_SCORES)
-        .withColumn("address", F.col("block") % SCATTER % n_blocks)
-        .groupBy("address")
-        .cogroup(stack(*(_costs(half, model, n_blocks) for half in halves)).groupBy("address"))
-        .applyInArrow(add_up, f"{UNIGRAM_SCORES}, score DOUBLE")
-        .drop("block", "row")
+        .join(stack(*(_costs(half, model) for half in halves)).hint("merge"), ["block", "row"])
+        .withColumn("score", -F.col("cost") / COSTS_PER_DECADE)
+        .drop("block", "row", "cost")
     )
 
 
 @stored
-def _costs(corpus: DataFrame, model: Model, n_blocks: int) -> DataFrame:
-    """Packets for the blocks, with what each of their texts costs in each shard."""
-    route, back = Route(model.n_shards), Route(n_blocks)
+def _costs(corpus: DataFrame, model: Model) -> DataFrame:
+    """The ``cost`` of each text, summed from one row for every shard that it asks."""
+    route = Route(model.n_shards)
 
     def ask(block: Block) -> pa.RecordBatch:
         # In order of the middle word, questions compress well and search the same part of a trie.
@@ -278,11 +270,12 @@ def _costs(corpus: DataFrame, model: Model, n_blocks: int) -> DataFrame:
             found = pa.table({"block": block, "row": row, "cost": costs})
             sums = found.group_by(["block", "row"], use_threads=False).aggregate([("cost", "sum")])
             block, row, costs = (sums[name].to_numpy() for name in ("block", "row", "cost_sum"))
-            yield back.send(block % SCATTER % n_blocks, block, row, costs)
+            yield pa.record_batch({"block": block, "row": row, "cost": costs.astype(np.int64)})
 
     # Any task can open any trie, so a shard that is asked too much is simply split.
     questions = route.deliver(corpus.mapInArrow(lambda rows: map(ask, blocks_in(rows)), PACKETS))
-    return back.deliver(by_address(questions).mapInArrow(answer, PACKETS))
+    answers = by_address(questions).mapInArrow(answer, COSTS)
+    return answers.groupBy("block", "row").agg(F.sum("cost").alias("cost"))
 
 
 def _unigram_scores(model: Model, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from commitloom.llm import language_model
 from commitloom.llm.elias_fano import EliasFano, encode
 from commitloom.llm.language_model import score, train_and_score
 from commitloom.llm.packets import Route, pack, unpack
@@ -114,6 +115,20 @@ def test_scores_equal_the_textbook_model_and_a_saved_model_scores_new_texts(spar
     assert_same_rows(rows_of(scored.select(*COLUMNS)), [model.row(*row) for row in new])
 
 
+def test_costs_come_back_as_one_typed_row_for_each_text(spark, tmp_path, monkeypatch):
+    costs_of, seen = language_model._costs, []
+
+    def watched(*args):
+        costs = costs_of(*args)
+        seen.extend(row.cost for row in costs.collect())
+        return costs
+
+    monkeypatch.setattr(language_model, "_costs", watched)
+    given = documents(spark, [(n, chatter(n, 50)) for n in range(5)])
+    scored = train_and_score(given, F.lit(True), str(tmp_path / "model"), shard_tokens=100)
+    assert len(seen) == 5 and sorted(seen) == sorted(-16 * row.score for row in scored.collect())
+
+
 def test_context_helps_on_held_out_documents(spark, samples):
     held_out = language_model_scores(spark, str(samples / "sf0.001")).where("held_out")
     trigram, unigram = held_out.selectExpr("sum(score)", "sum(base_score)").first()

@@ -30,10 +30,14 @@ def near_duplicates(spark: SparkSession, data: Tables) -> DataFrame:
     return near_duplicate_classes(corpus_table(spark, data, "documents")).drop("row_key")
 
 
+def checksummed_pieces(documents: DataFrame) -> DataFrame:
+    """The pieces of the documents, each with its token ``ids`` and a checksum for them."""
+    return token_pieces(documents).withColumn("ids_crc32", F.crc32("ids"))
+
+
 def packing_plan(documents: DataFrame) -> DataFrame:
     """Where each piece of the documents lies in the sequences, with a checksum for its ids."""
-    pieces = token_pieces(documents).withColumn("ids_crc32", F.crc32("ids"))
-    return pack(pieces.drop("ids"))
+    return pack(checksummed_pieces(documents).drop("ids"))
 
 
 def packed_documents(spark: SparkSession, data: Tables) -> DataFrame:

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from commitloom.llm.decontamination import drop_contaminated
 from commitloom.llm.exact_dedup import DigestIndex
 from commitloom.llm.near_dedup import drop_near_duplicates
+from commitloom.llm.packing import pack
 from commitloom.llm.quality import keep_good
-from commitloom.llm.queries import corpus_table, packing_plan, quality_network
+from commitloom.llm.queries import checksummed_pieces, corpus_table, quality_network
 from commitloom.sources.scratch import output_folder, scratch_scope
 from commitloom.sources.tables import publish
 
@@ -36,8 +37,11 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of every row its place in a sequence. A null text is the end token alone."""
-    return packing_plan(docs)
+    """Give each piece of every row, with its token ``ids``, its place in a sequence.
+
+    A null text is the end token alone. ``packing.sequences`` joins the pieces of each sequence.
+    """
+    return pack(checksummed_pieces(docs))
 
 
 STAGES = [

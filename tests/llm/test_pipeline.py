@@ -1,7 +1,11 @@
 """Each stage of the corpus pipeline removes what it is there for, and only that."""
 
+import zlib
+
 import corpus_pipeline
+from commitloom.llm.packing import sequences
 from commitloom.llm.queries import corpus_table
+from commitloom.sources.scratch import materialize
 from commitloom.sources.tables import read_table
 from tests.comparing import rows_of
 from tests.llm.corpora import ODD_DOCUMENTS, documents, edited
@@ -44,6 +48,15 @@ def test_planted_documents_go_at_their_stage(spark, samples, tmp_path):
     assert packed.where("piece = 0").count() == len(before)
 
 
+def test_the_last_stage_holds_the_tokens_of_the_sequences(spark):
+    packed = materialize(corpus_pipeline.pack_sequences(spark, documents(spark, ODD_DOCUMENTS), ""))
+    joined = dict(sequences(packed).select("sequence_id", "ids").collect())
+    assert packed.count() == len(ODD_DOCUMENTS)
+    for piece in packed.collect():
+        ids = joined[piece.sequence_id][4 * piece.offset :][: 4 * piece.length]
+        assert ids == piece.ids and zlib.crc32(ids) == piece.ids_crc32
+
+
 def test_no_documents(spark, samples, tmp_path):
     data = with_documents(spark, samples / "sf0.001", tmp_path, [])
     assert corpus_pipeline.run(spark, data).isEmpty()

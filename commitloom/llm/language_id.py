@@ -8,6 +8,7 @@ bit is set in most of its masks, once the hits that the filter gives by chance a
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,10 @@ GRAM_BYTES = (3, 5)
 N_PROBES = 3
 COUNT_BLOCK_BYTES = 4 << 20
 MAX_FILTER_BYTES = 128 << 20
-FILTER = "lang STRING, total BIGINT, bits BINARY"
+MIN_SLOT_BITS = 21
+SLOTS_PER_GRAM = 16
+SEGMENT_SLOTS = 1 << 18
+SEGMENT = "lang STRING, segment BIGINT, bits BINARY"
 
 BY_NON_LETTERS = folding(byte for byte in range(128) if not chr(byte).isalpha())
 BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(float)
@@ -75,44 +79,54 @@ class LanguageFilters:
 
 
 def learn_languages(
-    documents: DataFrame,
-    slot_bits: int = 21,
-    min_frequency: float = 1e-6,
-    min_ratio: float = 0.2,
+    documents: DataFrame, slot_bits: int | None = None, min_ratio: float = 0.2
 ) -> LanguageFilters:
     """Build the filters from all rows that have both a ``text`` and a ``lang``.
 
-    An n-gram is typical of a language if its relative frequency there is at least
-    ``min_frequency``, which bounds a filter's entries whatever the corpus, and at least
-    ``min_ratio`` of that in any other language, which keeps quoted foreign text out. Each filter
-    has ``2 ** slot_bits`` slots. Repeated rows count as often as they occur. So many languages that
-    the filters would pass ``MAX_FILTER_BYTES`` are an error.
+    An n-gram, however rare, is typical of a language if its relative frequency there is at least
+    ``min_ratio`` of that in any other language, which keeps quoted foreign text out. Repeated rows
+    count as often as they occur. Each filter has ``2 ** slot_bits`` slots; by default enough for
+    the language with the most typical n-grams, as far as ``MAX_FILTER_BYTES`` allows. Filters that
+    would pass that size, or have fewer slots than n-grams, are an error.
     """
-    n_slots = 1 << slot_bits
-    max_languages = 8 * MAX_FILTER_BYTES // n_slots
     labelled = documents.selectExpr("string(lang) AS lang", TEXT).dropna()
+    max_languages = 8 * MAX_FILTER_BYTES >> (slot_bits or MIN_SLOT_BITS)
     with scratch_scope():
         partial_counts = labelled.mapInArrow(_count_grams, "lang STRING, gram BIGINT, n BIGINT")
         counts = materialize(partial_counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")))
         totals = materialize(counts.groupBy("lang").agg(F.sum("n").alias("total")))
         if totals.count() > max_languages:
-            raise ValueError(f"Filters of {n_slots} slots can hold only {max_languages} languages.")
-        filters = (
+            raise ValueError(f"The filters can hold only {max_languages} languages.")
+        typical = materialize(
             counts.join(F.broadcast(totals), "lang")
-            .where(f"n / total >= {min_frequency}")
             .select("*", *exprs("n / total / max(n / total) OVER (PARTITION BY gram) AS ratio"))
             .where(f"ratio >= {min_ratio}")
-            .groupBy("lang")
-            .applyInArrow(lambda typical: _fill_filter(n_slots, typical), FILTER)
+            .select("lang", "total", "gram")
+        )
+        sizes = typical.groupBy("lang", "total").agg(F.expr("count(*) AS n_grams")).collect()
+        n_rows, n_grams = -(-len(sizes) // 8), max((row.n_grams for row in sizes), default=0)
+        n_slots = 1 << (slot_bits or _slot_bits(n_grams, n_rows))
+        if n_grams > n_slots:
+            raise ValueError(f"Filters of {n_slots} slots cannot hold {n_grams} n-grams.")
+        segments = (
+            typical.mapInArrow(partial(_slots, n_slots), "lang STRING, segment BIGINT, slot BIGINT")
+            .groupBy("lang", "segment")
+            .applyInArrow(_fill_segment, SEGMENT)
             .collect()
         )
-    filters.sort(key=lambda row: (-row.total, row.lang))
-    slots, rates = np.zeros((-(-len(filters) // 8), n_slots), np.uint8), []
-    for index, row in enumerate(filters):
-        bits = np.unpackbits(np.frombuffer(row.bits, np.uint8))
-        slots[index // 8] |= bits << 7 - index % 8
-        rates.append(bits.mean() ** N_PROBES)
-    return LanguageFilters([row.lang for row in filters], slots, np.array(rates))
+    languages = [row.lang for row in sorted(sizes, key=lambda row: (-row.total, row.lang))]
+    slots, n_set = np.zeros((n_rows, n_slots), np.uint8), np.zeros(len(languages))
+    for row in segments:
+        index = languages.index(row.lang)
+        bits = np.unpackbits(np.frombuffer(row.bits, np.uint8))[:n_slots]
+        slots[index // 8, row.segment * SEGMENT_SLOTS :][: len(bits)] |= bits << 7 - index % 8
+        n_set[index] += bits.sum()
+    return LanguageFilters(languages, slots, (n_set / n_slots) ** N_PROBES)
+
+
+def _slot_bits(n_grams: int, n_rows: int) -> int:
+    wanted = max(MIN_SLOT_BITS, (SLOTS_PER_GRAM * n_grams).bit_length())
+    return min(wanted, (MAX_FILTER_BYTES // max(n_rows, 1)).bit_length() - 1)
 
 
 def _ngrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -149,9 +163,16 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     yield pa.record_batch({"lang": pa.repeat(lang, len(n)), "gram": gram, "n": n})
 
 
-def _fill_filter(n_slots: int, typical: pa.Table) -> pa.Table:
-    bits = np.zeros(n_slots, bool)
-    for probe in _probes(typical["gram"].to_numpy().view(np.uint64), n_slots):
-        bits[probe] = True
-    language = typical.select(["lang", "total"])[:1]
-    return language.append_column("bits", [[np.packbits(bits).tobytes()]])
+def _slots(n_slots: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for probe in _probes(batch["gram"].to_numpy().view(np.uint64), n_slots):
+            segment, slot = np.divmod(probe, SEGMENT_SLOTS)
+            yield pa.record_batch({"lang": batch["lang"], "segment": segment, "slot": slot})
+
+
+def _fill_segment(probed: pa.Table) -> pa.Table:
+    """A filter is built in segments, so that no task needs all n-grams of a language."""
+    bits = np.zeros(SEGMENT_SLOTS, bool)
+    bits[probed["slot"].to_numpy()] = True
+    segment = probed.select(["lang", "segment"])[:1]
+    return segment.append_column("bits", [[np.packbits(bits).tobytes()]])

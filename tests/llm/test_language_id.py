@@ -59,6 +59,19 @@ def test_the_whole_text_decides_and_odd_texts_get_an_answer(spark, crowded_filte
     assert crowded_filters.languages[0] == "lang 7" and len(crowded_filters.languages) == 11
 
 
+def test_a_word_seen_once_in_a_large_corpus_is_known(spark):
+    rows = [("lang 0", speech("lang 0", 200_000)), ("lang 5", f"{speech('lang 5', 150_000)} xyzzy")]
+    filters = learn_languages(table(spark, "lang STRING, text STRING", rows))
+    assert spark.range(1).select(filters.identify(F.lit("xyzzy"))).first()[0] == ("lang 5", 1)
+
+
+def test_filters_grow_with_the_distinct_grams(spark):
+    text = "".join(Random(0).choices("abcdefghijklmnopqrstuvwxyz", k=400_000))
+    filters = learn_languages(table(spark, "lang STRING, text STRING", [("noise", text)]))
+    assert filters.false_positive_rates[0] < 0.01
+    assert filters.corrected_hits(pa.array([text]))[0, 0] == pytest.approx(len(grams_of(text)))
+
+
 def test_without_training_everything_is_undetermined(spark):
     filters = learn_languages(table(spark, "lang STRING, text STRING", []))
     assert spark.range(1).select(filters.identify(F.lit("words"))).first()[0] == ("und", 0)

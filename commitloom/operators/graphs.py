@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from commitloom.functions.sql import MAX_LONG, MIN_LONG, exprs
 from commitloom.operators import subgraphs
-from commitloom.operators.joins import lookup, stack
+from commitloom.operators.joins import lookup, shuffled, stack
 from commitloom.operators.slices import (
     cut_points,
     in_slices,
@@ -112,7 +112,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     schema = f"node {_node_type(edges)}, component {_node_type(edges)}"
     found = per_slice(edges.selectExpr("*", "0 AS slice"), 1, subgraphs.components, schema)
     for leaders in reversed(merges):
-        found = lookup(leaders, found.withColumnRenamed("node", "label"), ["label"]).selectExpr(
+        of_label = found.withColumnRenamed("node", "label")
+        found = lookup(shuffled(leaders), of_label, ["label"]).selectExpr(
             "node", "coalesce(component, label) AS component"
         )
     return found
@@ -193,7 +194,7 @@ def with_end_labels(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """Keep the edges whose ends both have a label, as ``source_label`` and ``target_label``."""
     for end in ("source", "target"):
         of_end = labels.selectExpr(f"node AS {end}", f"label AS {end}_label")
-        edges = lookup(edges, of_end, [end], "inner")
+        edges = lookup(shuffled(edges), of_end, [end], "inner")
     return edges
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from commitloom.functions.sql import exprs
 from commitloom.operators import subgraphs
 from commitloom.operators.graphs import with_end_labels
-from commitloom.operators.joins import lookup, stack
+from commitloom.operators.joins import lookup, shuffled, stack
 from commitloom.operators.scan import running_sum, scan
 from commitloom.operators.slices import per_slice, slice_number
 from commitloom.sources.scratch import materialize
@@ -30,7 +30,7 @@ def place_nodes(nodes: DataFrame, links: DataFrame, n_shards: int, even_load: fl
     heaviest = materialize(nodes.orderBy(F.desc("load"), "node").limit(MAX_ARRANGED))
     graph = stack(
         heaviest.selectExpr("node AS source", "node AS target", "load"),
-        with_end_labels(links, heaviest.withColumnRenamed("load", "label")),
+        with_end_labels(links, F.broadcast(heaviest.withColumnRenamed("load", "label"))),
     ).selectExpr(
         "source",
         "target",
@@ -41,7 +41,8 @@ def place_nodes(nodes: DataFrame, links: DataFrame, n_shards: int, even_load: fl
         "0 AS slice",
     )
     arranged = per_slice(graph, 1, subgraphs.balanced_parts, "node STRING, part INT")
-    placed = materialize(nodes.join(arranged.withColumnRenamed("part", "shard"), "node", "left"))
+    shards = F.broadcast(arranged.withColumnRenamed("part", "shard"))
+    placed = materialize(nodes.join(shards, "node", "left"))
     if placed.where("shard IS NULL").isEmpty():
         return placed
     return _filled(_moved(placed, links, "shard IS NULL", n_shards, even_load), n_shards, even_load)
@@ -75,13 +76,14 @@ def _moved(
     gives up what it can spare. Where not all wishes can be granted, a hash picks a share of them.
     """
     both_ways = links.selectExpr("stack(2, source, target, target, source) AS (node, to)", "weight")
+    goals = nodes.selectExpr("node AS to", "shard AS goal").dropna()
     pulls = (
-        lookup(both_ways, nodes.selectExpr("node AS to", "shard AS goal").dropna(), ["to"], "inner")
+        lookup(shuffled(both_ways), goals, ["to"], "inner")
         .groupBy("node", "goal")
         .agg(F.sum("weight").alias("pull"))
     )
     wishes = materialize(
-        pulls.join(nodes.where(may_move), "node")
+        pulls.join(shuffled(nodes.where(may_move)), "node")
         .groupBy("node", "load", *exprs("nvl(shard, -1) AS origin"))
         .agg(F.expr("max_by(goal, struct(pull, goal <=> shard, xxhash64(node, goal))) AS goal"))
         .where("goal <> origin")
@@ -104,9 +106,8 @@ def _moved(
     shares = ", ".join(f"array{pair}, {granted(*pair)}D" for pair in demand)
     draw = "pmod(xxhash64(goal, node), 1000000) / 1e6"
     moves = wishes.where(f"{draw} < map({shares})[array(origin, goal)]").drop("load")
-    return materialize(
-        nodes.join(moves, "node", "left").selectExpr("node", "load", "nvl(goal, shard) AS shard")
-    )
+    moved = nodes.join(shuffled(moves), "node", "left")
+    return materialize(moved.selectExpr("node", "load", "nvl(goal, shard) AS shard"))
 
 
 def _filled(nodes: DataFrame, n_shards: int, even_load: float) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from commitloom.functions.requests import HAS_TRANSACTION_ID, NAMED_KEYS
 from commitloom.functions.sql import exprs
 from commitloom.operators.graphs import connected_components, with_end_labels
-from commitloom.operators.joins import lookup
+from commitloom.operators.joins import lookup, shuffled
 from commitloom.operators.placement import MAX_ARRANGED, MAX_IMBALANCE, place_nodes, refine
 from commitloom.runtime import side_by_side
 from commitloom.sources.scratch import materialize
@@ -69,7 +69,9 @@ def place_keys(loads: DataFrame, links: DataFrame, n_shards: int) -> DataFrame:
 
     clusters = materialize(keys.groupBy("node").agg(F.sum("load").alias("load")))
     shards = place_nodes(clusters, coarse_links, n_shards, even_load).drop("load")
-    placed = lookup(keys, shards, ["node"]).selectExpr("account_key AS node", "load", "shard")
+    placed = lookup(shuffled(keys), shards, ["node"]).selectExpr(
+        "account_key AS node", "load", "shard"
+    )
     return refine(materialize(placed), links, n_shards, even_load).selectExpr(
         "node AS account_key", "shard", "load"
     )
@@ -84,7 +86,7 @@ def _whole_groups(
 ) -> list[DataFrame]:
     """Make one cluster of each connected group, unless it would overfill the emptiest shard."""
     groups = connected_components(links).withColumnRenamed("node", "account_key")
-    members = materialize(loads.join(groups, "account_key", "left"))
+    members = materialize(loads.join(shuffled(groups), "account_key", "left"))
     sizes = members.dropna().groupBy("component").agg(F.sum("load").alias("load"))
     # There are at most n_shards / CLUSTER_SHARE of these.
     heavy = sizes.where(f"load > {CLUSTER_SHARE * even_load}").select("load", "component").collect()
@@ -122,13 +124,12 @@ def _merge_partners(keys: DataFrame, links: DataFrame, max_load: float) -> list[
     )
     demand = choices.groupBy("partner").agg(F.sum("load").alias("demand"))
     moves = (
-        lookup(choices, demand, ["partner"], "inner")
+        lookup(shuffled(choices), demand, ["partner"], "inner")
         .where("pmod(xxhash64(node, partner), 1000) < 1000 * room / demand")
-        .join(demand.selectExpr("partner AS node"), "node", "left_anti")
-    )
-    merged = materialize(
-        clusters.join(moves, "node", "left").selectExpr("node", "coalesce(partner, node) AS label")
+        .join(shuffled(demand.selectExpr("partner AS node")), "node", "left_anti")
     )
+    moved = clusters.join(shuffled(moves), "node", "left")
+    merged = materialize(moved.selectExpr("node", "coalesce(partner, node) AS label"))
     return _coarsened(keys, links, merged)
 
 
@@ -145,7 +146,9 @@ def _coarsened(keys: DataFrame, links: DataFrame, merged: DataFrame) -> list[Dat
         )
         .agg(F.sum("weight").alias("weight"))
     )
-    coarser_keys = lookup(keys, merged, ["node"]).selectExpr("account_key", "load", "label AS node")
+    coarser_keys = lookup(shuffled(keys), merged, ["node"]).selectExpr(
+        "account_key", "load", "label AS node"
+    )
     return side_by_side(
         keys.sparkSession, lambda: materialize(coarser_keys), lambda: materialize(coarser_links)
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from commitloom.functions.sql import exprs
 from commitloom.operators.graphs import connected_components
-from commitloom.operators.joins import lookup
+from commitloom.operators.joins import lookup, shuffled
 from commitloom.operators.sharding import key_links, key_memberships, place_keys
 from commitloom.sources.inputs import Tables, load
 from commitloom.sources.scratch import materialize, output_folder, scratch_scope
@@ -21,13 +21,13 @@ def independent_key_groups(spark: SparkSession, data: Tables) -> DataFrame:
     members = materialize(
         memberships.select("account_key")
         .distinct()
-        .join(linked, "account_key", "left")
+        .join(shuffled(linked), "account_key", "left")
         .selectExpr("account_key", "coalesce(component, account_key) AS component")
     )
     groups = members.groupBy("component").agg(
         *exprs("min(account_key) AS group_key", "count(*) AS group_size")
     )
-    return lookup(members, groups, ["component"], "inner").drop("component")
+    return lookup(shuffled(members), groups, ["component"], "inner").drop("component")
 
 
 def assign_key_shards(
@@ -47,7 +47,7 @@ def assign_key_shards(
         )
         hashed = f"pmod(hash(account_key), {n_shards})"
         metrics = (
-            lookup(memberships, shards, ["account_key"], "inner")
+            lookup(shuffled(memberships), shards, ["account_key"], "inner")
             .groupBy("unit")
             .agg(
                 *exprs(

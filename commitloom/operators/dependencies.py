@@ -7,7 +7,7 @@ from commitloom.functions.sql import MAX_LONG, exprs
 from commitloom.functions.versions import STORED_AMOUNT
 from commitloom.operators.entries import explode_entries
 from commitloom.operators.graphs import cyclic_components, spread_least_label, with_end_labels
-from commitloom.operators.joins import stack
+from commitloom.operators.joins import shuffled, stack
 from commitloom.operators.scan import following, previous, scan
 from commitloom.operators.versions import store_versions
 from commitloom.runtime import side_by_side
@@ -49,7 +49,7 @@ def transactions_on_cycles(
     edges = with_end_labels(dependencies, numbers).selectExpr(
         "source_label AS source", "target_label AS target"
     )
-    names = numbers.selectExpr("label AS node", "node AS transaction_id")
+    names = shuffled(numbers.selectExpr("label AS node", "node AS transaction_id"))
     return cyclic_components(materialize(edges.distinct())).join(names, "node").drop("node")
 
 

@@ -50,8 +50,9 @@ def spread_least_label(edges: DataFrame, seeds: DataFrame) -> DataFrame:
         return stack(*labels).groupBy("node").agg(*best)
 
     def offers_to(open_edges: DataFrame, labels: DataFrame) -> DataFrame:
+        of_source = labels.withColumnRenamed("node", "source")
         return (
-            lookup(open_edges, labels.withColumnRenamed("node", "source"), ["source"], "inner")
+            lookup(shuffled(open_edges), of_source, ["source"], "inner")
             .where("label < below AND slice <> origin")
             .select("slice", "source", "label")
             .distinct()
@@ -74,7 +75,7 @@ def spread_least_label(edges: DataFrame, seeds: DataFrame) -> DataFrame:
         reached = least(per_slice(work, n_slices, subgraphs.flood, schema))
         before = stack(*known).selectExpr("node AS known_node", "label AS known_label")
         no_better = exprs("node = known_node", "label >= known_label")
-        changed = materialize(reached.join(before, no_better, "left_anti"))
+        changed = materialize(reached.join(shuffled(before), no_better, "left_anti"))
         known.append(changed)
         if len(known) > MAX_LABEL_TABLES:
             known = [merged_state.replace(least(*known))]
@@ -173,10 +174,10 @@ def _split(edges: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:
         lambda: least_rank("source", "target"),
         lambda: least_rank("target", "source"),
     )
-    ranked = materialize(along.join(against, "node"))
+    ranked = materialize(along.join(shuffled(against), "node"))
     closed = ranked.where("from_source = from_target")
     sizes = closed.groupBy("from_source").agg(*exprs("min(node) AS component", "count(*) AS n"))
-    components = lookup(closed, sizes.where("n > 1"), ["from_source"], "inner")
+    components = lookup(shuffled(closed), sizes.where("n > 1"), ["from_source"], "inner")
     classes = ranked.where("from_source <> from_target").selectExpr(
         "node", "struct(from_source, from_target) AS label"
     )

@@ -32,3 +32,14 @@ def test_sharding_broadcasts_only_the_places_of_the_heaviest_keys(spark, tmp_pat
     # The graph is built once, by two joins for which Spark may broadcast a log as small as this.
     graph = [["unit", "account_key"], ["source", "target", "weight"]]
     assert broadcasting == [*graph, ["node", "load", "shard"]]
+
+
+def test_the_search_for_cycles_broadcasts_nothing(spark, tmp_path, broadcasting):
+    crossed = [("a", "t"), ("a", "u"), ("b", "u"), ("b", "t")]
+    writes = [
+        {"write_id": n, "applied_at": 0, "account_key": key, "stamp": n, "transaction_id": writer}
+        for n, (key, writer) in enumerate(crossed, 1)
+    ]
+    data = write_tables(tmp_path, store_writes=writes, responses=[], balances=[])
+    assert plans.serialization_cycles(spark, data).count() == 2
+    assert broadcasting == []

@@ -6,7 +6,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from commitloom import plans
 from commitloom.operators import sweep
+from commitloom.runtime import setting
+from tests.building import commit, read, write_tables
+from tests.comparing import rows_of
 
 SCHEMA = pa.schema(
     dict.fromkeys(("turn", "seq", "commit_ms", "oldest_ok", "newest_ok", "assumed"), pa.int64())
@@ -48,3 +52,22 @@ def test_a_long_slice_is_never_held_whole():
     before = pa.total_allocated_bytes()
     held = max(pa.total_allocated_bytes() - before for _ in sweep.sweep_in_pieces(batches))
     assert held < accesses(0, 600_000).nbytes / 10
+
+
+def test_both_replays_of_a_backfill_go_piece_by_piece(spark, tmp_path, monkeypatch):
+    sweep_slice = sweep.sweep_slice
+
+    def only_small(rows, *keys):
+        if len(rows) > 20:
+            raise MemoryError(len(rows))
+        return sweep_slice(rows, *keys)
+
+    monkeypatch.setattr(sweep, "PIECE_ROWS", 10)
+    monkeypatch.setattr(sweep, "sweep_slice", only_small)
+    log = [read(2 * n, 1_000 * n, f"t{n}", "k") for n in range(100)]
+    log += [commit(2 * n + 1, 1_000 * n + 1, f"t{n}", k=n) for n in range(100)]
+    log += [read(200, 5, "late", "x"), commit(201, 6, "late", x=3)]
+    data = write_tables(tmp_path, requests=log, balances=[])
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "5"):
+        corrections = plans.backfill_late_requests(spark, data)
+    assert rows_of(corrections) == [("x", "INSERT", None, None, 3, 6)]

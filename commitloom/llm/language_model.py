@@ -20,9 +20,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from commitloom.functions.sql import exprs
-from commitloom.llm.arrays import GOLDEN, mix, offsets_of, owners, ranges
+from commitloom.llm.arrays import GOLDEN, lists, mix, offsets_of, owners, ranges, run_offsets
 from commitloom.llm.frames import stored
-from commitloom.llm.packets import PACKETS, Route, by_address, gathered, pack, unpack_all
+from commitloom.llm.packets import (
+    PACKETS,
+    ROWS_AT_ONCE,
+    Route,
+    by_address,
+    gathered,
+    pack,
+    unpack_all,
+)
 from commitloom.llm.storage import new_folder, qualified
 from commitloom.llm.trie import (
     CONTEXT,
@@ -41,6 +49,7 @@ from commitloom.sources.scratch import materialize
 from commitloom.sources.tables import publish, read_table
 
 TALLIES = "kind BIGINT, middle BIGINT, other BIGINT, total BIGINT, kinds BIGINT, address BIGINT"
+SHARES = "block BIGINT, rows ARRAY<INT>, costs ARRAY<BIGINT>"
 COSTS = "block BIGINT, row BIGINT, cost BIGINT"
 UNIGRAM_SCORES = """block BIGINT, row BIGINT, doc_id BIGINT, is_training BOOLEAN,
     n_tokens BIGINT, n_known BIGINT, train_tokens BIGINT, base_score DOUBLE"""
@@ -252,7 +261,11 @@ def _scores(corpus: DataFrame, model: Model) -> DataFrame:
 
 @stored
 def _costs(corpus: DataFrame, model: Model) -> DataFrame:
-    """The ``cost`` of each text, summed from one row for every shard that it asks."""
+    """The ``cost`` of each text.
+
+    A task adds up a text's share over the shards that it answers for, and returns the shares to
+    the text's block. However many shards there are, a block gets at most one share per question.
+    """
     route = Route(model.n_shards)
 
     def ask(block: Block) -> pa.RecordBatch:
@@ -264,18 +277,42 @@ def _costs(corpus: DataFrame, model: Model) -> DataFrame:
         return _send(route, model, block, trigrams, terms, *asker)
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        open_trie = lru_cache(maxsize=1)(Trie.open)
+        open_trie, held = lru_cache(maxsize=1)(Trie.open), np.empty((3, 0), np.int64)
         for shard, (*question, block, row) in gathered(batches):
             costs = open_trie(model.trie_path(shard)).costs(*question)
-            found = pa.table({"block": block, "row": row, "cost": costs})
-            sums = found.group_by(["block", "row"], use_threads=False).aggregate([("cost", "sum")])
-            block, row, costs = (sums[name].to_numpy() for name in ("block", "row", "cost_sum"))
-            yield pa.record_batch({"block": block, "row": row, "cost": costs.astype(np.int64)})
+            held = _by_text(*np.hstack([held, [block, row, costs]]))
+            if held.shape[1] >= ROWS_AT_ONCE:
+                yield _shares(*held)
+                held = held[:, :0]
+        yield _shares(*held)
+
+    def add_up(shares: pa.Table) -> pa.Table:
+        rows, costs = (shares[name].combine_chunks().flatten() for name in ("rows", "costs"))
+        sums = np.bincount(rows.to_numpy(), costs.to_numpy()).astype(np.int64)
+        block = pa.repeat(shares["block"][0], len(sums))
+        return pa.table({"block": block, "row": np.arange(len(sums)), "cost": sums})
 
     # Any task can open any trie, so a shard that is asked too much is simply split.
     questions = route.deliver(corpus.mapInArrow(lambda rows: map(ask, blocks_in(rows)), PACKETS))
-    answers = by_address(questions).mapInArrow(answer, COSTS)
-    return answers.groupBy("block", "row").agg(F.sum("cost").alias("cost"))
+    answers = by_address(questions).mapInArrow(answer, SHARES)
+    return answers.groupBy("block").applyInArrow(add_up, COSTS)
+
+
+def _by_text(block: np.ndarray, row: np.ndarray, cost: np.ndarray) -> np.ndarray:
+    """The same three columns with the costs of each text added up, in order of block."""
+    runs, width = run_offsets(block), row.max() + 1
+    blocks, number = np.unique(block[runs[:-1]], return_inverse=True)
+    coded = pa.array(number.repeat(np.diff(runs)) * width + row).dictionary_encode()
+    texts, sums = coded.dictionary.to_numpy(), np.bincount(coded.indices.to_numpy(), cost)
+    order = np.argsort(texts)
+    number, row = np.divmod(texts[order], width)
+    return np.stack([blocks[number], row, sums[order].astype(np.int64)])
+
+
+def _shares(block: np.ndarray, row: np.ndarray, cost: np.ndarray) -> pa.RecordBatch:
+    runs = run_offsets(block)
+    rows, costs = lists(runs, row.astype(np.int32)), lists(runs, cost)
+    return pa.record_batch({"block": block[runs[:-1]], "rows": rows, "costs": costs})
 
 
 def _unigram_scores(model: Model, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

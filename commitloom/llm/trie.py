@@ -195,7 +195,7 @@ class ShardCounts:
         of_trigram = (self._counts - discount) / contexts.total[self._context]
         of_trigram += context_backoff[self._context] * of_pair[self._pair]
 
-        ranks = (np.arange(len(root)) - run_offsets(root)[root])[self._pair]
+        ranks = (np.arange(len(root)) - root.searchsorted(root))[self._pair]
         n_roots = len(self._middles)
         levels = pa.RecordBatch.from_pylist(
             [

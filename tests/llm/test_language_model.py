@@ -129,6 +129,22 @@ def test_costs_come_back_as_one_typed_row_for_each_text(spark, tmp_path, monkeyp
     assert len(seen) == 5 and sorted(seen) == sorted(-16 * row.score for row in scored.collect())
 
 
+def test_a_task_returns_one_share_per_text_however_many_shards(spark, tmp_path, monkeypatch):
+    given, n_shares = documents(spark, [(n, chatter(n, 200)) for n in range(5)]), []
+    map_in_arrow = type(given).mapInArrow
+
+    def watched(rows, function, schema):
+        if getattr(function, "__name__", None) == "answer":
+            (batch,) = function(rows.toArrow().to_batches())
+            n_shares.append(len(batch["costs"].flatten()))
+        return map_in_arrow(rows, function, schema)
+
+    monkeypatch.setattr(type(given), "mapInArrow", watched)
+    train_and_score(given, F.lit(True), str(tmp_path / "model"), shard_tokens=50)
+    assert len(list((tmp_path / "model").glob("trie-*"))) > 20
+    assert sum(n_shares) == 5
+
+
 def test_context_helps_on_held_out_documents(spark, samples):
     held_out = language_model_scores(spark, str(samples / "sf0.001")).where("held_out")
     trigram, unigram = held_out.selectExpr("sum(score)", "sum(base_score)").first()
